@@ -82,10 +82,9 @@ def load_new_files(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
     if ledger is not None:
         lines = lines.join(ledger, "file_id", "left_anti")
     with scratch(spark, "new-files") as work:
-        digests, n_files = work.store_measured(file_digests(lines), F.count("*"))
+        entries, n_files = work.store_measured(_with_originals(file_digests(lines, work), ledger), F.count("*"))
         if not n_files and ledger is not None:
             return 0
-        entries = work.store(_with_originals(digests, ledger))
         to_load = lines.join(entries.where(F.col("copy_of").isNull()), "file_id", "left_semi")
         records = records_by_header(to_load, schema, work, keep=["file_id"])
         loaded = publish(records, f"{lake.path('silver', dataset)}/{run}").groupBy("file_id").count()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.linear import Settings, feature_columns, fit_weighted
-from tierlake.models.registry import load_model, save_run
+from tierlake.models.registry import save_run
 from tierlake.sources.workspace import scratch
 
 DEFAULT_SETTINGS = Settings(("airline", "from_airport", "to_airport", "season"), shrinkage=10.0)
@@ -31,7 +31,7 @@ def fit(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineMo
     means = flights.groupBy(*feature_columns(settings.features)).agg(F.avg(bounded).alias("label"), F.count("*").alias("weight"))
     with scratch(flights.sparkSession, "training") as work:
         estimator = LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4)
-        return fit_weighted(estimator, *work.store_measured(means, F.sum("weight")), settings)
+        return fit_weighted(estimator, *work.store_measured(means, F.sum("weight")), settings, prior_labels=(0.0,))
 
 
 def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -40,19 +40,23 @@ def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
     return model.transform(flights).select(*flights.columns, predicted.alias("predicted_delay"))
 
 
-def train_and_score(flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Train on the flights before ``test_from``, save the run, and score the others with the saved model."""
-    flown = flights.dropna(subset=["fl_date", "dep_delay", "taxi_out", "arr_delay"])
-    model, test = fit(flown.where(F.col("fl_date") < test_from), settings), flown.where(F.col("fl_date") >= test_from)
+def evaluate(predicted: DataFrame) -> dict[str, float | None]:
+    """The mean absolute error of the predictions, and that of simply taking the departure delay."""
     actual = F.col("arr_delay").cast("double")
-    scores = predict(model, test).agg(
+    scores = predicted.agg(
         F.count("*").alias("n_tested"),
         F.avg(F.abs(F.col("predicted_delay") - actual)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("dep_delay") - actual)).alias("mean_absolute_error_of_dep_delay"),
     )
+    return scores.first().asDict()
+
+
+def train_and_score(flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Train on the flights before ``test_from``, save the run, and score the others with the saved model."""
+    flown = flights.dropna(subset=["fl_date", "dep_delay", "taxi_out", "arr_delay"])
+    model, test = fit(flown.where(F.col("fl_date") < test_from), settings), flown.where(F.col("fl_date") >= test_from)
     described = {**asdict(settings), "test_from": test_from.isoformat()}
-    save_run(flights.sparkSession, run_path, model, described, scores.first().asDict())
-    return predict(load_model(run_path), test)
+    return predict(save_run(flights.sparkSession, run_path, model, described, lambda m: evaluate(predict(m, test))), test)
 
 
 def _lost_on_ground() -> Column:

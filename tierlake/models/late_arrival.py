@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.models.linear import Settings, feature_columns, fit_weighted
-from tierlake.models.registry import load_model, save_run
+from tierlake.models.registry import save_run
 from tierlake.sources.workspace import scratch
 
 DEFAULT_SETTINGS = Settings(("airline", "from_airport", "to_airport", "dep_hour", "season"), shrinkage=20.0)
 
-# No outcome is certain, even if the training data held only one.
+# No outcome is certain, although a chance can round to 0 or 1.
 _LEAST_CHANCE = 1e-6
 
 
@@ -37,12 +37,13 @@ def outcome_counts(flights: DataFrame, features: Sequence[str], *further_keys: C
 
 def fit(counts: DataFrame, n_flights: int | None, settings: Settings) -> PipelineModel:
     """Fit a logistic regression to :func:`outcome_counts`."""
-    return fit_weighted(LogisticRegression(family="binomial", maxIter=50, tol=1e-4), counts, n_flights, settings)
+    estimator = LogisticRegression(family="binomial", maxIter=50, tol=1e-4)
+    return fit_weighted(estimator, counts, n_flights, settings, prior_labels=(0.0, 1.0))
 
 
 def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """The flights with ``p_late``."""
-    chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    chance = vector_to_array(F.col("probability"))[1]
     bounded = F.greatest(F.least(chance, F.lit(1 - _LEAST_CHANCE)), F.lit(_LEAST_CHANCE))
     return model.transform(flights).select(*flights.columns, bounded.alias("p_late"))
 
@@ -64,6 +65,6 @@ def train_and_score(flights: DataFrame, run_path: str, test_from: date, settings
     training, test = flights.where(F.col("fl_date") < test_from), flights.where(F.col("fl_date") >= test_from)
     with scratch(spark, "training") as work:
         model = fit(*work.store_measured(outcome_counts(training, settings.features), F.sum("weight")), settings)
-    scores = evaluate(predict(model, test), F.col("is_late"), F.lit(1))
-    save_run(spark, run_path, model, {**asdict(settings), "test_from": test_from.isoformat()}, scores)
-    return predict(load_model(run_path), test)
+    described = {**asdict(settings), "test_from": test_from.isoformat()}
+    saved = save_run(spark, run_path, model, described, lambda m: evaluate(predict(m, test), F.col("is_late"), F.lit(1)))
+    return predict(saved, test)

@@ -46,16 +46,26 @@ def feature_columns(features: Sequence[str]) -> list[Column]:
 
 
 def fit_weighted(
-    estimator: LogisticRegression | LinearRegression, combinations: DataFrame, n_flights: int | None, settings: Settings
+    estimator: LogisticRegression | LinearRegression,
+    combinations: DataFrame,
+    n_flights: int | None,
+    settings: Settings,
+    prior_labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit on rows of features, ``label`` and ``weight`` that stand for ``n_flights`` flights."""
-    if not n_flights:
-        raise ValueError("there are no flights to train on")
+    """Fit on rows of features, ``label`` and ``weight`` that stand for ``n_flights`` flights.
+
+    Each of the ``prior_labels`` counts as one more flight without features, as in Laplace smoothing. The fit
+    thus exists even if there are no flights or all had the same outcome.
+    """
+    prior = combinations.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(1).alias("weight")
+    )
+    total_weight = (n_flights or 0) + len(prior_labels)
     features = list(settings.features)
     derived = ", ".join(f"{FEATURES[name]} AS {name}" for name in features)
     hasher = FeatureHasher(inputCols=features, categoricalCols=features, numFeatures=settings.slots, outputCol="features")
-    estimator.setParams(weightCol="weight", regParam=settings.shrinkage / n_flights, standardization=False)
-    model = estimator.fit(hasher.transform(combinations))
+    estimator.setParams(weightCol="weight", regParam=settings.shrinkage / total_weight, standardization=False)
+    model = estimator.fit(hasher.transform(combinations.unionByName(prior, allowMissingColumns=True)))
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"), hasher, model])
 
 

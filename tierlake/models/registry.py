@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -12,11 +12,21 @@ from tierlake.sources import files
 
 
 def save_run(
-    spark: SparkSession, path: str, model: PipelineModel, settings: Mapping[str, Any], scores: Mapping[str, Any]
-) -> None:
-    """Store a training run in a new folder. Its description comes last and shows that the model is complete."""
+    spark: SparkSession,
+    path: str,
+    model: PipelineModel,
+    settings: Mapping[str, Any],
+    evaluate: Callable[[PipelineModel], Mapping[str, Any]],
+) -> PipelineModel:
+    """Store a training run in a new folder, and return the model as read back from there.
+
+    ``evaluate`` scores that copy, so the recorded scores belong to the very files that later jobs will load.
+    The run's description is written last and shows that the folder is complete.
+    """
     model.save(f"{path}/model")
-    files.write_json(spark, f"{path}/run.json", {"settings": dict(settings), "scores": dict(scores)})
+    saved = load_model(path)
+    files.write_json(spark, f"{path}/run.json", {"settings": dict(settings), "scores": dict(evaluate(saved))})
+    return saved
 
 
 def describe_run(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -6,14 +6,16 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import date
+from functools import partial
 from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models import late_arrival
 from tierlake.models.linear import Settings, on_features
-from tierlake.models.registry import save_run
+from tierlake.models.registry import describe_run, save_run
 from tierlake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
 from tierlake.session import side_by_side
 from tierlake.sources.parquet import publish
@@ -73,10 +75,9 @@ def select_model(
         def run(name: str, fold: int) -> _Run:
             settings, n_trained = candidates[name], sum(sizes[: fold + 1])
             model = late_arrival.fit(counts.where(F.col("period") <= fold), n_trained, settings)
-            predicted = late_arrival.predict(on_features(model), counts.where(F.col("period") == fold + 1))
-            scores = late_arrival.evaluate(predicted, F.col("label") == 1, F.col("weight"))
             folder = f"candidates/{name}/{starts[fold]}"
-            save_run(spark, f"{path}/{folder}", model, asdict(settings), scores)
+            save_run(spark, f"{path}/{folder}", model, asdict(settings), partial(_score, counts.where(F.col("period") == fold + 1)))
+            scores = describe_run(spark, f"{path}/{folder}")["scores"]
             return _Run(name, json.dumps(asdict(settings)), starts[fold], n_trained, run_folder=folder, **scores)
 
         folds = [fold for fold in range(len(starts)) if any(sizes[: fold + 1]) and sizes[fold + 1]]
@@ -86,7 +87,12 @@ def select_model(
         if runs:
             scores = {"log_loss": total_loss[best] / sum(sizes[fold + 1] for fold in folds)}
             model = late_arrival.fit(counts, sum(sizes), candidates[best])
-            save_run(spark, f"{path}/best", model, {"candidate": best, **asdict(candidates[best])}, scores)
+            save_run(spark, f"{path}/best", model, {"candidate": best, **asdict(candidates[best])}, lambda _: scores)
 
     rows = [(*astuple(each), each.candidate == best) for each in runs]
     return publish(literal_table(spark, rows, _RUNS_SCHEMA), f"{path}/runs")
+
+
+def _score(counts: DataFrame, model: PipelineModel) -> dict[str, float | None]:
+    predicted = late_arrival.predict(on_features(model), counts)
+    return late_arrival.evaluate(predicted, F.col("label") == 1, F.col("weight"))

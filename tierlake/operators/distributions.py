@@ -64,14 +64,16 @@ def approximate_percentiles(
 def correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two columns, each pair over all rows in which both values are finite."""
     pairs = list(combinations(sorted(names), 2))
-    numbers = {name: column(name).cast("double") for name in names}
-    values = F.array(*[F.struct(numbers[a].alias("x"), numbers[b].alias("y")) for a, b in pairs])
+    numbers = frame.select(*[column(name).cast("double") for name in names])
+    # One row without values makes every pair appear, even for an empty table.
+    numbers = numbers.unionByName(frame.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    values = F.array(*[F.struct(column(a).alias("x"), column(b).alias("y")) for a, b in pairs])
     usable = is_finite(F.col("values.x")) & is_finite(F.col("values.y"))
     # Rounding can leave a constant column with a tiny variance, so constancy is judged by its range.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        frame.select(F.posexplode(values).alias("pair", "values"))
+        numbers.select(F.posexplode(values).alias("pair", "values"))
         .select("pair", F.when(usable, F.col("values.x")).alias("x"), F.when(usable, F.col("values.y")).alias("y"))
         .groupBy("pair")
         .agg(F.count("x").alias("n_rows"), F.when(varies, pearson).alias("correlation"))

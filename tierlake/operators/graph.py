@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tierlake.sources.workspace import WorkFolder
 
 _ITERATIONS_PER_CUT = 5
 
+# Doubling the depth of a search makes about this many candidates for each path known, at most.
+_FEW_PATHS_PER_NODE = 32
+
 
 def page_rank(edges: DataFrame, work: WorkFolder, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``, starting from equal scores. Edges have a ``weight``.
@@ -63,21 +67,22 @@ def page_rank(edges: DataFrame, work: WorkFolder, iterations: int = 20, damping:
 def hop_counts(edges: DataFrame, work: WorkFolder, by: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` from every node to each other node it can reach, in one graph per ``by`` group.
 
-    A breadth-first search from all nodes at once: each step extends only the paths found in the step before.
+    A breadth-first search from all nodes at once, in which each step extends only the longest paths known.
+    While those are many they grow by one edge. When they are few they grow by every known path, which doubles
+    the depth, so that a long thin graph takes a logarithmic number of steps.
     """
-    pair = [*by, "src", "dst"]
-    frontier, n_new = work.store_measured(edges.select(*pair).where("src != dst").distinct(), F.count("*"))
-    onward = frontier.withColumnRenamed("src", "via")
-    hops = 1
-    known = frontier.withColumn("hops", F.lit(hops))
-    while n_new:
-        hops += 1
-        extended = frontier.withColumnRenamed("dst", "via").join(onward, [*by, "via"]).where("src != dst")
-        shortest = known.union(extended.select(*pair, F.lit(hops))).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        frontier, n_new = work.store_measured(shortest.where(F.col("hops") == hops), F.count("*"))
-        known = known.union(frontier)
-        if hops % (4 * _ITERATIONS_PER_CUT) == 0:
-            known = work.store(known)
+    pair, hops = [*by, "src", "dst"], F.col("hops")
+    direct = edges.select(*pair).where("src != dst").distinct().withColumn("hops", F.lit(1))
+    known, (n_longest, n_nodes) = work.store_measured(direct, F.array(F.count("*"), F.approx_count_distinct(F.xxhash64(*by, "src"))))
+    depth = 1
+    while n_longest:
+        stride = depth if n_longest <= _FEW_PATHS_PER_NODE * n_nodes else 1
+        longest = known.where(hops == depth).select(*by, "src", F.col("dst").alias("via"))
+        onward = known.where(hops <= stride).withColumnRenamed("src", "via")
+        extended = longest.join(onward, [*by, "via"]).where("src != dst").select(*pair, hops + depth)
+        depth += stride
+        shortest = known.union(extended).groupBy(*pair).agg(F.min(hops).alias("hops"))
+        known, n_longest = work.store_measured(shortest, F.count_if(hops == depth))
     return known
 
 
@@ -88,24 +93,25 @@ def earliest_arrivals(
 
     Connections have a ``departure`` and a later ``arrival``, as timestamps without a zone. Changing takes at
     least ``transfer``. Each step follows only the connections out of nodes whose arrival has just improved.
+    From time to time, connections that arrive too late to improve anything are dropped; that is soon nearly all.
     """
     first_moment = F.lit(not_before.isoformat()).cast("timestamp_ntz")
-    usable = connections.where((F.col("departure") >= first_moment) & (F.col("dst") != start))
-    timetable = work.store(usable.select("src", "dst", "departure", "arrival"))
-
-    reached = timetable.where(F.col("src") == start)
-    best = None
-    while True:
-        candidates = reached.select(F.col("dst").alias("node"), "arrival", F.lit(None).cast("timestamp_ntz").alias("known"))
-        if best is not None:
-            candidates = candidates.union(best.select("node", "arrival", "arrival"))
-        best, n_improved = work.store_measured(
-            candidates.groupBy("node").agg(
-                F.min("arrival").alias("arrival"), (~F.min("arrival").eqNullSafe(F.min("known"))).alias("improved")
-            ),
-            F.count_if("improved"),
-        )
+    timetable = work.store(
+        connections.where((F.col("departure") >= first_moment) & (F.col("dst") != start))
+        .groupBy("src", F.col("dst").alias("node"), "departure")
+        .agg(F.min("arrival").alias("arrival"))
+    )
+    earliest = [F.min("arrival").alias("arrival"), (~F.min("arrival").eqNullSafe(F.min("known"))).alias("improved")]
+    candidates = timetable.where(F.col("src") == start).withColumn("known", F.lit(None).cast("timestamp_ntz"))
+    for step in count(1):
+        best, n_improved = work.store_measured(candidates.groupBy("node").agg(*earliest), F.count_if("improved"))
         if not n_improved:
-            return best.drop("improved")
+            break
+        known = best.select("node", F.col("arrival").alias("known"))
+        if step % _ITERATIONS_PER_CUT == 0:
+            promising = timetable.join(known, "node", "left").where("known IS NULL OR arrival < known")
+            timetable = work.store(promising.drop("known"))
         ready = best.where("improved").select(F.col("node").alias("src"), (F.col("arrival") + transfer).alias("ready"))
-        reached = timetable.join(ready, "src").where(F.col("departure") >= F.col("ready"))
+        reached = timetable.join(ready, "src").where("departure >= ready").select("node", "arrival")
+        candidates = known.withColumn("arrival", F.col("known")).unionByName(reached, allowMissingColumns=True)
+    return best.drop("improved")

@@ -36,7 +36,7 @@ def describe(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hash aggregate, which a minimum of text would turn into a sort.
     """
     fields = [field for field in frame.schema if field.name not in by]
-    numbers = {f.name: _number_statistics(column(f.name)) for f in fields if isinstance(f.dataType, T.NumericType)}
+    numbers = {f.name: _number_statistics(frame, f) for f in fields if isinstance(f.dataType, T.NumericType)}
     texts = {f.name: _text_statistics(column(f.name)) for f in fields if isinstance(f.dataType, T.StringType)}
     if not numbers and not texts:
         raise ValueError("there is no numeric or text column to describe")
@@ -123,12 +123,17 @@ def key_skew(frame: DataFrame, candidates: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_statistics(value: Column) -> dict[str, Column]:
-    number = value.cast("double")
+def _number_statistics(frame: DataFrame, field: T.StructField) -> dict[str, Column]:
+    value = column(field.name)
+    number = centered = value.cast("double")
+    if isinstance(field.dataType, T.LongType):
+        # Large ids that lie close together lose their spread to rounding, unless it is measured from one of them.
+        pivot = frame.select(value).where(value.isNotNull()).limit(1).scalar()
+        centered = F.coalesce(F.try_subtract(value, pivot), number - pivot)
     return {
         "n_values": F.count(number),
         "mean": F.avg(number),
-        "stddev": F.stddev_samp(number),
+        "stddev": F.stddev_samp(centered),
         "min_number": F.min(number),
         "max_number": F.max(number),
     }

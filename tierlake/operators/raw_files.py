@@ -17,6 +17,8 @@ from tierlake.operators.column_types import conform, infer_schema
 from tierlake.sources.lines import first_header, header_lines, record_cells, record_lines
 from tierlake.sources.workspace import WorkFolder
 
+_BLOCK_BITS = 18
+
 
 def delivered_schema(lines: DataFrame) -> T.StructType:
     """The schema that a load of headed files would infer: names from the first header, types from all records."""
@@ -80,10 +82,22 @@ def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def file_digests(lines: DataFrame) -> DataFrame:
-    """Per file, a ``digest`` that it shares only with files that have the same lines in the same places."""
-    hashed = lines.select("file_id", line_digest(F.col("line_no"), F.col("line")).alias("digest"))
-    return hashed.groupBy("file_id").agg(combined_digest(F.col("digest")).alias("digest"))
+def file_digests(lines: DataFrame, work: WorkFolder) -> DataFrame:
+    """Per file, a ``digest`` that it shares only with files that have the same lines in the same order.
+
+    Lines are digested where they are read, so only one row per file and task is shuffled.
+    """
+
+    def digested(numbered: DataFrame) -> DataFrame:
+        hashed = numbered.withColumn("digest", line_digest(F.col("line_no"), F.col("line")))
+        has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
+        return hashed.groupBy("file_id").agg(combined_digest(F.col("digest")).alias("digest"), has_gaps.alias("has_gaps"))
+
+    digests, any_gaps = work.store_measured(digested(lines), F.bool_or("has_gaps"))
+    if any_gaps:
+        gapped = lines.join(digests.where("has_gaps"), "file_id", "left_semi")
+        digests = work.store(digests.where("NOT has_gaps").union(digested(_renumbered(gapped))))
+    return digests.drop("has_gaps")
 
 
 def records_by_header(lines: DataFrame, schema: T.StructType, work: WorkFolder, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,6 +162,15 @@ def validate_records(lines: DataFrame, schema: T.StructType, required: Sequence[
     )
 
 
+def _renumbered(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1 without gaps, block by block so that no task sorts a whole file."""
+    blocks = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+    lines_before = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
+    offsets = blocks.groupBy("file_id", "block").count().select("file_id", "block", lines_before.alias("offset"))
+    in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
+    return blocks.join(offsets, ["file_id", "block"]).select("file_id", (F.col("offset") + in_block).alias("line_no"), "line")
+
+
 def _ordinal(names: Column, name: Column) -> Column:
     """The place of the name's first occurrence, from 0, or null."""
     return (F.nullif(F.array_position(names, name), F.lit(0)) - 1).cast("int")

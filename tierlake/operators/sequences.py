@@ -100,7 +100,8 @@ def _join_pieces(pieces: DataFrame, key: str, time: str, continues: Continues, s
     """Unite successive pieces of runs per key and block. A piece that has its ``next_start`` is closed."""
     begins = F.col("first")[time]
     in_order = Window.partitionBy(key, "block").orderBy("begins")
-    joins = F.lag("next_start").over(in_order).isNull() & continues(F.col("previous"), F.col("first"))
+    follows_open_piece = F.col("previous").isNotNull() & F.lag("next_start").over(in_order).isNull()
+    joins = follows_open_piece & continues(F.col("previous"), F.col("first"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         pieces.withColumn("begins", begins)

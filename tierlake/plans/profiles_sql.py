@@ -14,11 +14,11 @@ def _column_statistics(table: str, by: str = "", without: str = "") -> str:
         return f"""
         SELECT {by} '{name}' AS column_name, count({name}) AS n_values, avg(x) AS mean,
                CASE WHEN count(x) < 2 THEN NULL
-                    WHEN bool_and(isfinite(x)) THEN stddev_samp(x) FILTER (isfinite(x))
+                    WHEN bool_and(isfinite(x)) THEN stddev_samp(x - least_x) FILTER (isfinite(x - least_x))
                     ELSE 'NaN'::DOUBLE END AS stddev,
                min({ranged_number}) AS min_number, max({ranged_number}) AS max_number,
                min({ranged_text}) AS min_text, max({ranged_text}) AS max_text
-        FROM (SELECT *, {number} AS x FROM {table})
+        FROM (SELECT *, {number} AS x, min(x) OVER (PARTITION BY {by} true) AS least_x FROM {table})
         GROUP BY {by} ()"""
 
     described = [f for f in FLIGHTS if isinstance(f.dataType, (T.NumericType, T.StringType)) and f.name != without]

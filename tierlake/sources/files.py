@@ -38,6 +38,13 @@ def folders_holding(spark: SparkSession, folder_pattern: str, file_name: str) ->
     return [path.removesuffix(f"/{file_name}") for path in matching(spark, f"{folder_pattern}/{file_name}")]
 
 
+def parquet_write_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """On a local or mounted disk, spare each Parquet file its hidden checksum twin; its pages carry checksums."""
+    if not _qualified(spark, path).startswith("file:"):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: overwriting it would destroy the input."""
     first, second = (_qualified(spark, path).rstrip("/") + "/" for path in (source, target))

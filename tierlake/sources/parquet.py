@@ -24,6 +24,9 @@ WriteMode = Literal["overwrite", "overwrite_partitions", "append", "errorifexist
 
 _SCHEMA_FILE = "_schema.json"
 
+# Creating a file costs the same however few rows it gets, so even a small write should use all cores.
+_MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Open a dataset at its root.
@@ -81,19 +84,19 @@ def write_parquet(
     folder. Spark spreads a large key over many tasks, so a hub does not become a straggler. Turn ``cluster``
     off for rows that are already arranged, or that have only a handful of keys.
     """
+    spark, settings = frame.sparkSession, {}
     if partition_by and cluster:
-        frame = frame.hint("rebalance", *map(column, partition_by))
+        frame, settings = frame.hint("rebalance", *map(column, partition_by)), _MANY_FILES_SETTINGS
+    options = files.parquet_write_options(spark, path)
+    options["partitionOverwriteMode"] = "dynamic" if mode == "overwrite_partitions" else "static"
+    if max_file_rows:
+        options["maxRecordsPerFile"] = str(max_file_rows)
     observation = Observation()
-    (
-        frame.observe(observation, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite" if mode == "overwrite_partitions" else mode)
-        .option("partitionOverwriteMode", "dynamic" if mode == "overwrite_partitions" else "static")
-        .options(**({"maxRecordsPerFile": max_file_rows} if max_file_rows else {}))
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**options)
+    with preferred_settings(spark, settings):
+        writer.mode(mode.removesuffix("_partitions")).partitionBy(*partition_by).parquet(path)
     if partition_by:
-        declare_schema(frame.sparkSession, path, frame.schema)
+        declare_schema(spark, path, frame.schema)
     return observation.get["rows"]
 
 

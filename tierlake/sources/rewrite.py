@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tierlake.functions.columns import column, quoted
 from tierlake.sources import files
 from tierlake.sources.parquet import batched_listing, read_parquet, write_parquet
-from tierlake.sources.partitions import Partition, observe_partitions
+from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
 from tierlake.sources.workspace import WorkFolder
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ class Rewrite:
         """
         staged = f"{self._folder.path}/rows-{len(self._plan)}"
         observed, filled = observe_partitions(rows, partition_by)
-        observed.write.parquet(staged)
+        write_parquet(observed, staged)
         emptied = list(set(covers) - filled())
         self._plan.append(_Overwrite(staged, rows.schema.jsonValue(), target, list(partition_by), emptied, cluster))
         return _staged_rows(self._spark, self._plan[-1])
@@ -136,11 +136,12 @@ def _overwrite(
         cluster=step.cluster and not arrange,
         max_file_rows=max_file_rows,
     )
-    if step.emptied:
-        _overwrite_with_nothing(rows.limit(0), step)
+    folders = {tuple(values): partition_folder(step.target, dict(zip(step.partition_by, values))) for values in step.emptied}
+    if left_over := [values for values, folder in folders.items() if files.exists(spark, folder)]:
+        _overwrite_with_nothing(rows.limit(0), step, left_over)
 
 
-def _overwrite_with_nothing(no_rows: DataFrame, step: _Overwrite) -> None:
+def _overwrite_with_nothing(no_rows: DataFrame, step: _Overwrite, partitions: Sequence[Partition]) -> None:
     """A dynamic overwrite only reaches partitions that get rows; the others have to be named one by one."""
     spark = no_rows.sparkSession
     values = no_rows.select(*[column(name) for name in no_rows.columns if name not in step.partition_by])
@@ -149,7 +150,7 @@ def _overwrite_with_nothing(no_rows: DataFrame, step: _Overwrite) -> None:
     with batched_listing(spark):
         spark.read.schema(no_rows.schema).parquet(step.target).createTempView(view)
         try:
-            for partition in step.emptied:
+            for partition in partitions:
                 spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{values}}", list(partition), values=values)
         finally:
             spark.catalog.dropTempView(view)

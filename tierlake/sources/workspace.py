@@ -50,7 +50,7 @@ class WorkFolder:
         """
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        frame.write.parquet(path)
+        frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def store_measured(self, frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
