@@ -48,7 +48,7 @@ def split_cells(line: Column | str, names: Sequence[str]) -> Column:
 def count_cells(line: Column) -> Column:
     """The number of cells on the line, empty ones included."""
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_CELL, "")).otherwise(line)
-    return F.regexp_count(unquoted, F.lit(",")) + 1
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def header_names(line: Column) -> Column:

@@ -8,6 +8,9 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tierlake.functions.times import epoch_micros
 
 
 def quoted(name: str) -> str:
@@ -20,10 +23,37 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def as_spelled(schema: T.StructType, names: Iterable[str]) -> list[str]:
+    """The names in the schema's own case. Spark ignores case in column names, but folder names do not."""
+    spelling = {name.lower(): name for name in schema.names}
+    try:
+        return [name if name in schema.names else spelling[name.lower()] for name in names]
+    except KeyError as unknown:
+        raise ValueError(f"there is no column {unknown}") from None
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def comparable(field: T.StructField) -> tuple[Column, str]:
+    """A flat column as ``bigint``, ``double`` or ``string``, and which of the three; distinct values stay distinct."""
+    value, data_type = column(field.name), field.dataType
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        raise TypeError(f"the column {field.name} is nested")
+    if isinstance(data_type, (T.IntegralType, T.BooleanType)):
+        return value.cast("bigint"), "bigint"
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(value).cast("bigint"), "bigint"
+    if isinstance(data_type, T.TimestampNTZType):
+        return epoch_micros(value), "bigint"
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(value), "bigint"
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return value + 0.0, "double"  # turns -0.0 into 0.0
+    return F.hex(value) if isinstance(data_type, T.BinaryType) else value.cast("string"), "string"
+
+
 def row_per_column(fields: Mapping[str, Iterable[Column]]) -> Column:
     """A generator that yields one row for each entry: its key as ``column_name``, then its fields."""
     structs = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in fields.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column
+from tierlake.functions.columns import comparable
 
 _HEX_DIGITS_PER_WORD = 15
 _WORDS = 4
@@ -14,7 +14,7 @@ _WORDS = 4
 
 def row_digest(schema: T.StructType) -> Column:
     """32 bytes that are equal for rows that are equal in every column, null equalling null."""
-    values = F.array(*[_exact_text(field) for field in schema])
+    values = F.array(*[comparable(field)[0].cast("string") for field in schema])
     return F.unhex(F.sha2(F.to_json(values), 256))
 
 
@@ -30,16 +30,3 @@ def combined_digest(digest: Column) -> Column:
         for word in range(_WORDS)
     ]
     return F.concat_ws("-", *[F.hex(F.bit_xor(word)) for word in words])
-
-
-def _exact_text(field: T.StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        raise TypeError(f"cannot digest the nested column {field.name}")
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        value = value + 0.0  # turns -0.0 into 0.0
-    elif isinstance(field.dataType, T.TimestampType):
-        value = F.unix_micros(value)
-    elif isinstance(field.dataType, T.BinaryType):
-        value = F.hex(value)
-    return value.cast("string")

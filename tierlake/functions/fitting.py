@@ -20,11 +20,13 @@ _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
+_INT_RANGE = (-(2**31), 2**31 - 1)
+_BIGINT_RANGE = (-(2**63), 2**63 - 1)
 MAX_DECIMAL_DIGITS = 38
 
 
 class Kind(IntFlag):
-    """The narrowest type that a cell fits. As flags, the kinds of a column combine with ``bit_or``."""
+    """The narrowest type that a cell fits. The kinds found in a column combine as flags."""
 
     INT = auto()
     BIGINT = auto()
@@ -63,27 +65,34 @@ def refit(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
 
 
 def cell_kind(cell: Column) -> Column:
-    """The :class:`Kind` of a cell as an integer, or null for an empty cell."""
+    """The :class:`Kind` of a cell as an integer, or null for an empty cell.
+
+    This runs on every cell of a load, so a cell's length and first character rule out most types before any
+    pattern is matched, and no cast is tried that is likely to fail, which is slow.
+    """
+    length = F.octet_length(cell)
 
     def fits(data_type: T.DataType) -> Column:
         return fit(cell, data_type).isNotNull()
 
+    long_number = cell.try_cast(T.DecimalType(MAX_DECIMAL_DIGITS, 0))
     whole_number_kind = (
-        # Lengths settle nearly every cell without a cast, which is slow when it fails.
-        F.when(F.length(cell) <= 9, Kind.INT.value)
-        .when(cell.try_cast("bigint").between(-(2**31), 2**31 - 1), Kind.INT.value)
-        .when(cell.try_cast("bigint").isNotNull(), Kind.BIGINT.value)
-        .when(fits(T.DecimalType(MAX_DECIMAL_DIGITS, 0)), Kind.DECIMAL.value)
+        F.when(length <= 9, Kind.INT.value)
+        .when(length <= 18, F.when(cell.cast("bigint").between(*_INT_RANGE), Kind.INT.value).otherwise(Kind.BIGINT.value))
+        .when(long_number.between(*_INT_RANGE), Kind.INT.value)
+        .when(long_number.between(*_BIGINT_RANGE), Kind.BIGINT.value)
+        .when(long_number.isNotNull(), Kind.DECIMAL.value)
         .when(fits(T.DoubleType()), Kind.DOUBLE.value)
         .otherwise(Kind.TEXT.value)
     )
+    word_kind = F.when(length.between(4, 5) & cell.rlike(_BOOLEAN), Kind.BOOLEAN.value).otherwise(Kind.TEXT.value)
     return (
         F.when(cell.isNull(), None)
+        .when(cell >= "A", word_kind)
+        .when((length >= len("yyyy-MM-dd HH:mm:ss")) & fits(T.TimestampNTZType()), Kind.TIMESTAMP.value)
+        .when((length == len("yyyy-MM-dd")) & fits(T.DateType()), Kind.DATE.value)
         .when(cell.rlike(_WHOLE), whole_number_kind)
-        .when(fits(T.TimestampNTZType()), Kind.TIMESTAMP.value)
-        .when(cell.rlike(_BOOLEAN), Kind.BOOLEAN.value)
         .when(fits(T.DoubleType()), Kind.DOUBLE.value)
-        .when(fits(T.DateType()), Kind.DATE.value)
         .otherwise(Kind.TEXT.value)
     )
 

@@ -7,23 +7,26 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
+MINUTE = timedelta(minutes=1)
 
-def minutes(count: Column) -> Column:
-    """A whole number of minutes as an interval."""
-    return count * F.expr("INTERVAL 1 MINUTE")
 
+def epoch_micros(moment: Column) -> Column:
+    """The microseconds since 1970."""
+    return _micros(moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
-def floor_minutes(span: Column) -> Column:
-    """An interval in whole minutes, rounded down also when it is negative."""
-    towards_zero = span.cast("interval minute")
-    return towards_zero.cast("bigint") - (span < towards_zero).cast("int")
 
+def whole_units(span: Column, unit: timedelta) -> Column:
+    """An interval in whole units, rounded down also when it is negative."""
+    micros, size = _micros(span), F.lit(unit // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
 
-def time_block(moment: Column, length: timedelta) -> Column:
-    """The number of the stretch of time that holds the moment; later moments never get a lower one."""
-    seconds = (moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
-    return F.floor(seconds / int(length.total_seconds()))
 
+def cut_to(moment: Column, unit: timedelta) -> Column:
+    """The moment rounded down to a whole number of units since 1970."""
+    return moment - F.pmod(epoch_micros(moment), unit // MICROSECOND) * MICROSECOND
 
-def cut_to_milliseconds(moment: Column) -> Column:
-    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % F.expr("0.001"))
+
+def _micros(span: Column) -> Column:
+    return F.call_function("div", span, F.lit(MICROSECOND))

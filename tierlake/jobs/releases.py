@@ -44,6 +44,11 @@ class ReleasedDataset:
         numbered = files.matching(self._spark, f"{self._root}/releases/*.json")
         return Release(**files.read_json(self._spark, numbered[-1])) if numbered else None
 
+    def current_path(self) -> str | None:
+        """The folder of the current version, for readers that want single partitions of it."""
+        release = self.current()
+        return release and f"{self._root}/{release.version}"
+
     def read(self, release: Release | None = None) -> DataFrame:
         """The rows of the current release, or of an earlier one."""
         release = release or self.current()

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.times import minutes
+from tierlake.functions.times import MINUTE
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.operators.sequences import collapse_runs, daily_overlap_peaks
 
@@ -46,13 +46,13 @@ def delay_chains(flights: DataFrame, max_spacing: timedelta = timedelta(hours=12
 
 def taxi_peaks(flights: DataFrame) -> DataFrame:
     """Per origin and UTC day, the most aircraft that were taxiing out at once, and when that first happened."""
-    off_gate = F.col("sched_dep") + minutes(F.col("dep_delay"))
+    off_gate = F.col("sched_dep") + F.col("dep_delay") * MINUTE
     taxiing = (
         flights.select("flight_id", "origin", "sched_dep", "dep_delay", "taxi_out")
         .where(F.col("taxi_out") > 0)
         .dropna()
         .distinct()
-        .select("origin", off_gate.alias("off_gate"), (off_gate + minutes(F.col("taxi_out"))).alias("take_off"))
+        .select("origin", off_gate.alias("off_gate"), (off_gate + F.col("taxi_out") * MINUTE).alias("take_off"))
     )
     peaks = daily_overlap_peaks(taxiing, "origin", "off_gate", "take_off")
     return peaks.withColumnsRenamed({"day": "dep_date", "n_starts": "n_departures", "peak": "peak_queue"})

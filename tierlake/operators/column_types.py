@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from tierlake.functions.columns import column
 from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, refit
+from tierlake.session import balanced_scans
 
 # The census reports whole numbers as one kind, and those too large for it as doubles.
 _CENSUS_KINDS = {
@@ -27,17 +29,21 @@ _CENSUS_KINDS = {
 def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructType:
     """The narrowest type that all cells of each text column fit; a single misfit keeps the column text.
 
-    One pass reduces every column to the kinds of cell seen and the most digits, so only one row per column
-    leaves the executors.
+    One pass reduces every column to the kinds of cell seen and their most digits, so only a few rows per column
+    leave the executors.
     """
     kept = {name.lower() for name in keep_text}
     names = [name for name in cells.columns if name.lower() not in kept]
-    types = {}
-    if names:
-        cell = F.col("cell")
-        digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
-        seen = _cell_rows(cells, names).groupBy("position").agg(F.bit_or(cell_kind(cell)), F.max(digits))
-        types = {names[position]: _narrowest_type(Kind(kinds), most) for position, kinds, most in seen.collect() if kinds}
+    cell = F.col("cell")
+    n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
+    seen = _cell_rows(cells, names).where(cell.isNotNull()).groupBy("position", cell_kind(cell)).agg(F.max(n_digits))
+    kinds, digits = defaultdict(lambda: Kind(0)), defaultdict(int)
+    with balanced_scans(cells.sparkSession):
+        found = seen.collect()
+    for position, kind, most in found:
+        kinds[names[position]] |= kind
+        digits[names[position]] = max(digits[names[position]], most)
+    types = {name: _narrowest_type(kinds[name], digits[name]) for name in kinds}
     return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in cells.columns])
 
 
@@ -71,7 +77,7 @@ def conform(frame: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
 
 
 def _cell_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    return cells.select(F.posexplode(F.array(*map(column, names))).alias("position", "cell"))
+    return cells.select(F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("position", "cell"))
 
 
 def _narrowest_type(kinds: Kind, digits: int) -> T.DataType:

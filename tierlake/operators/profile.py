@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column, row_per_column, stacked
+from tierlake.functions.columns import all_of, column, comparable, row_per_column, stacked
 from tierlake.functions.fitting import fit
 from tierlake.functions.text import is_blank, null_if_empty
 from tierlake.operators.ranking import top_per_group
 
+_SLOTS = ("bigint", "double", "string")
+
 _STATISTICS = {
     "n_values": "bigint",
     "mean": "double",
@@ -49,21 +51,22 @@ def completeness(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each task counts its values before the shuffle, so a frequent value or a mostly null column travels once.
     """
     keys = [column(name) for name in by]
-    values = {field.name: _comparable(field) for field in frame.schema if field.name not in by}
-    is_null = F.col("whole").isNull() & F.col("real").isNull() & F.col("text").isNull()
+    fields = [field for field in frame.schema if field.name not in by]
+    is_null = all_of(F.col(slot).isNull() for slot in _SLOTS)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        frame.select(*keys, row_per_column(values))
-        .groupBy(*keys, "column_name", "whole", "real", "text")
+        frame.select(*keys, F.posexplode(F.array(*map(_in_slots, fields))).alias("_position", "_value"))
+        .select(*keys, "_position", "_value.*")
+        .groupBy(*keys, "_position", *_SLOTS)
         .count()
-        .groupBy(*keys, "column_name")
+        .groupBy(*keys, F.get(F.lit([field.name for field in fields]), "_position").alias("column_name"))
         .agg(
             F.sum("count").alias("n_rows"),
             rows_where(is_null).alias("n_null"),
-            rows_where(is_blank("text")).alias("n_blank"),
+            rows_where(is_blank("string")).alias("n_blank"),
             F.count_if(~is_null).alias("n_distinct"),
         )
     )
@@ -156,18 +159,7 @@ def _aggregate_per_column(frame: DataFrame, by: Sequence[str], statistics: dict[
     return frame.groupBy(*map(column, by)).agg(row_per_column(rows))
 
 
-def _comparable(field: T.StructField) -> list[Column]:
-    """A value of any flat type in one of three slots, so that all columns can be counted in one aggregate."""
-    value, data_type = column(field.name), field.dataType
-    if isinstance(data_type, (T.IntegralType, T.BooleanType)):
-        filled = {"whole": value}
-    elif isinstance(data_type, T.DateType):
-        filled = {"whole": F.unix_date(value)}
-    elif isinstance(data_type, T.TimestampType):
-        filled = {"whole": F.unix_micros(value)}
-    elif isinstance(data_type, (T.FloatType, T.DoubleType)):
-        filled = {"real": value}
-    else:
-        filled = {"text": value}
-    slots = {"whole": "bigint", "real": "double", "text": "string"}
-    return [filled.get(slot, F.lit(None)).cast(slot_type).alias(slot) for slot, slot_type in slots.items()]
+def _in_slots(field: T.StructField) -> Column:
+    """A value in the slot of its type, beside empty ones, so that all columns can be counted in one aggregate."""
+    value, own = comparable(field)
+    return F.struct(*[(value if slot == own else F.lit(None).cast(slot)).alias(slot) for slot in _SLOTS])

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.times import time_block
+from tierlake.functions.times import cut_to
 
 Continues = Callable[[Column, Column], Column]
 
@@ -34,7 +34,7 @@ def collapse_runs(
     event = F.struct(time, *[name for name in events.columns if name not in (key, time)])
     singles = events.select(
         key,
-        time_block(F.col(time), block).alias("block"),
+        cut_to(F.col(time), block).alias("block"),
         event.alias("first"),
         event.alias("last"),
         F.lit(None).cast(events.schema[time].dataType).alias("next_start"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.times import cut_to_milliseconds
+from tierlake.functions.times import MILLISECOND, cut_to
 from tierlake.jobs import loads
 from tierlake.jobs.audit import read_audit, record_load
 from tierlake.operators.column_types import conform
@@ -42,7 +42,7 @@ def land_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
         loads.land_to_raw(spark, lake, export.path, "claims")
     landed = read_csv(spark, lake.path("raw", "claims"), header=False, schema=CLAIM)
     # A time column that one stray cell kept as text has landed with its microseconds.
-    return landed.withColumn("updated_at", cut_to_milliseconds(F.col("updated_at")))
+    return landed.withColumn("updated_at", cut_to(F.col("updated_at"), MILLISECOND))
 
 
 def untyped_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

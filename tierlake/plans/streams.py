@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierlake.lake import YEAR_COLUMN, Zone
 from tierlake.plans import inputs
-from tierlake.plans.inputs import DATASET, YEAR
+from tierlake.plans.inputs import BY_ORIGIN, DATASET, YEAR
 from tierlake.plans.upkeep import CORRECTIONS
-from tierlake.schemas import BIGINT, FLIGHT_MINUTES, FLIGHT_REPORT, FLIGHTS, amended
+from tierlake.schemas import BIGINT, FLIGHT_MINUTES, FLIGHT_REPORT, amended
 from tierlake.sources.lines import record_cells
 from tierlake.sources.parquet import read_parquet
 from tierlake.sources.tables import TABLES, table_path
@@ -30,8 +30,8 @@ def stream_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish silver rows by origin as they arrive, dropping those that were delivered before."""
     gold = _destination(spark, "gold", DATASET)
     stored = inputs.flights(spark, tables_dir)
-    loads.publish_distinct(_stream(spark, tables_dir, "flights"), gold, "origin", stored).awaitTermination()
-    return read_parquet(spark, gold.path, FLIGHTS)
+    loads.publish_distinct(_stream(spark, tables_dir, "flights"), gold, BY_ORIGIN, stored).awaitTermination()
+    return read_parquet(spark, gold.path)
 
 
 def stream_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

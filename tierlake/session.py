@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +44,21 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
             spark.conf.unset(key)
 
 
+def balanced_scans(spark: SparkSession) -> AbstractContextManager:
+    """Share files among tasks by their real sizes.
+
+    By default Spark charges 4 MB for opening a file, so in a dataset of many small partitions the few files
+    that hold most of the rows all land in one task.
+    """
+    return preferred_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List a dataset's folders with one task per core instead of one task per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return preferred_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
     """Run a Spark job for each item, several at a time, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:

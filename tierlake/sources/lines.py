@@ -6,7 +6,8 @@ deliveries have greater file ids, which may be numbers or paths.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,37 +16,27 @@ from pyspark.sql import types as T
 from tierlake.functions.cells import split_cells
 from tierlake.functions.text import is_blank
 from tierlake.operators.column_types import conform
-from tierlake.sources.workspace import WorkFolder
+from tierlake.sources.workspace import WorkFolder, scratch
 
 # monotonically_increasing_id() counts the rows of a task in its low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
 
-def read_lines(spark: SparkSession, path: str, work: WorkFolder) -> DataFrame:
-    """Number the lines of the text files under a path, with each file's path as its id.
+@contextmanager
+def open_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The lines of the text files under a path, valid within the block. Each file's path is its id.
 
-    A large file is read in splits by many tasks. A line's number is its place in its split plus the lines of
-    the splits before, so no task needs a whole file. The result lives in ``work``.
+    Keys in folder names, such as ``load_year``, become columns. Files whose ``file_id`` is in ``skip`` are
+    listed but not read.
     """
-    scanned = work.store(
-        spark.read.text(path).select(
-            "*",
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
-    offsets = work.store(
-        scanned.groupBy("file_id", "split")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-        .select("file_id", "split", (lines_before + 1 - F.col("first_serial")).alias("offset"))
-    )
-    folder_keys = [name for name in scanned.columns if name not in ("value", "file_id", "split", "serial")]
-    return scanned.join(offsets, ["file_id", "split"]).select(
-        "file_id", (F.col("serial") + F.col("offset")).alias("line_no"), F.col("value").alias("line"), *folder_keys
-    )
+    text = spark.read.text(path)
+    file_id = F.col("_metadata.file_path").alias("file_id")
+    if skip is not None:
+        listed = spark.read.format("binaryFile").load(path).select(file_id)
+        text = text.where(file_id.isin([row.file_id for row in listed.join(skip, "file_id", "left_anti").collect()]))
+    split, serial = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial")
+    with scratch(spark, "lines") as work:
+        yield _numbered(work.store(text.select(file_id, split, serial, "*").withColumnRenamed("value", "line")), work)
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -89,3 +80,15 @@ def write_records(records: DataFrame, path: str, header: str | None = None) -> N
         header_only = records.sparkSession.range(1, numPartitions=1).select(F.lit(header))
         content = header_only.union(records.select(F.concat_ws("\n", F.when(opens_file, header), line)))
     content.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def _numbered(scanned: DataFrame, work: WorkFolder) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the splits before, so no task needs a whole file."""
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("n_lines")
+    offsets = work.store(
+        scanned.groupBy("file_id", "split")
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
+        .select("file_id", "split", (lines_before + 1 - F.col("first_serial")).alias("offset"))
+    )
+    numbered = scanned.join(offsets, ["file_id", "split"]).withColumn("line_no", F.col("serial") + F.col("offset"))
+    return numbered.drop("split", "serial", "offset")

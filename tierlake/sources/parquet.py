@@ -8,15 +8,14 @@ dataset's root, where the readers here find it. Other tools ignore that file.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column
-from tierlake.session import preferred_settings
+from tierlake.functions.columns import as_spelled, column
+from tierlake.session import balanced_scans, batched_listing, preferred_settings
 from tierlake.sources import files
 from tierlake.sources.partitions import partition_folder
 
@@ -52,10 +51,7 @@ def read_partitions(spark: SparkSession, path: str, keys: Sequence[str], wanted:
     """Open some partitions, each given by its values of the leading keys. No other folder is listed or read."""
     schema = stored_schema(spark, path)
     if schema is not None:
-        spelled = {name.lower(): name for name in schema.names}
-        if unknown := [key for key in keys if key.lower() not in spelled]:
-            raise ValueError(f"{path} has no column {', '.join(unknown)}")
-        keys = [spelled[key.lower()] for key in keys]
+        keys = as_spelled(schema, keys)
     folders = {partition_folder(path, dict(zip(keys, values, strict=True))) for values in wanted}
     present = sorted(folder for folder in folders if files.exists(spark, folder))
     if schema is None and not present:
@@ -93,8 +89,8 @@ def write_parquet(
         options["maxRecordsPerFile"] = str(max_file_rows)
     observation = Observation()
     writer = frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**options)
-    with preferred_settings(spark, settings):
-        writer.mode(mode.removesuffix("_partitions")).partitionBy(*partition_by).parquet(path)
+    with balanced_scans(spark), preferred_settings(spark, settings):
+        writer.mode(mode.removesuffix("_partitions")).partitionBy(*as_spelled(frame.schema, partition_by)).parquet(path)
     if partition_by:
         declare_schema(spark, path, frame.schema)
     return observation.get["rows"]
@@ -117,9 +113,3 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     if not files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         return None
     return T.StructType.fromJson(files.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """List a dataset's folders with one task per core instead of one task per folder."""
-    tasks = spark.sparkContext.defaultParallelism
-    return preferred_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

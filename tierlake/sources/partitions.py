@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column
+from tierlake.functions.columns import as_spelled, column
 from tierlake.functions.text import null_if_empty
 from tierlake.lake import YEAR_COLUMN
 
@@ -52,7 +52,7 @@ def observe_partitions(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
 
 def as_partitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows as a dataset partitioned by the keys would return them, that is, with empty keys as null."""
-    texts = [key for key in keys if isinstance(frame.select(column(key)).schema[0].dataType, T.StringType)]
+    texts = [key for key in as_spelled(frame.schema, keys) if isinstance(frame.schema[key].dataType, T.StringType)]
     return frame.withColumns({key: null_if_empty(column(key)) for key in texts})
 
 

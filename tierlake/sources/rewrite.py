@@ -21,9 +21,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column, quoted
+from tierlake.functions.columns import as_spelled, column, quoted
+from tierlake.session import batched_listing
 from tierlake.sources import files
-from tierlake.sources.parquet import batched_listing, read_parquet, write_parquet
+from tierlake.sources.parquet import read_parquet, write_parquet
 from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
 from tierlake.sources.workspace import WorkFolder
 
@@ -76,7 +77,7 @@ class Rewrite:
         observed, filled = observe_partitions(rows, partition_by)
         write_parquet(observed, staged)
         emptied = list(set(covers) - filled())
-        self._plan.append(_Overwrite(staged, rows.schema.jsonValue(), target, list(partition_by), emptied, cluster))
+        self._plan.append(_Overwrite(staged, rows.schema.jsonValue(), target, as_spelled(rows.schema, partition_by), emptied, cluster))
         return _staged_rows(self._spark, self._plan[-1])
 
     def commit(self, arrange: Arrange | None = None, max_file_rows: int | None = None) -> None:

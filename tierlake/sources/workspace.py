@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tierlake.session import balanced_scans
 from tierlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,7 +51,8 @@ class WorkFolder:
         """
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
+        with balanced_scans(self._spark):
+            frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def store_measured(self, frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

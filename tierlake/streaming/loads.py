@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tierlake.functions.columns import column
 from tierlake.functions.digests import row_digest
 from tierlake.operators.changes import ChangeFeed, last_changes
 from tierlake.operators.column_types import conform
+from tierlake.sources.parquet import declare_schema
 from tierlake.sources.partitions import as_partitioned
 from tierlake.streaming.sinks import Destination, KeyedTable, append_rows, hash_shard, on_updates
 
@@ -23,16 +25,20 @@ def load_silver(cells: DataFrame, schema: T.StructType, destination: Destination
     return append_rows(conform(cells, schema, keep=["file_id"]), destination)
 
 
-def publish_distinct(rows: DataFrame, destination: Destination, key: str, typical_rows: DataFrame) -> StreamingQuery:
-    """Append rows to gold, partitioned by ``key``, dropping each that equals an earlier one, however old.
+def publish_distinct(
+    rows: DataFrame, destination: Destination, partition_by: Sequence[str], typical_rows: DataFrame
+) -> StreamingQuery:
+    """Append rows to partitioned gold, dropping each that equals an earlier one, however old.
 
-    The state holds a 32-byte digest per distinct row and not the row. Streams are not rebalanced at run time,
-    so ``typical_rows``, such as what silver holds at the start, tells which keys need more than one writer.
+    The state holds a 32-byte digest per distinct row and not the row. Streams are not rebalanced at run time, so
+    ``typical_rows``, such as what silver holds at the start, tells which partitions need more than one writer.
     """
-    digested = as_partitioned(rows, [key]).withColumn("_digest", row_digest(rows.schema))
-    writer = F.pmod(F.xxhash64("_digest"), _writers_of_key(typical_rows, key))
-    distinct = digested.dropDuplicates(["_digest"]).repartition(column(key), writer).drop("_digest")
-    return append_rows(distinct, destination, [key])
+    keys = [column(name) for name in partition_by]
+    digested = as_partitioned(rows, partition_by).withColumn("_digest", row_digest(rows.schema))
+    writer = F.pmod(F.xxhash64("_digest"), _writers_of_partition(typical_rows, keys))
+    distinct = digested.dropDuplicates(["_digest"]).repartition(*keys, writer).drop("_digest")
+    declare_schema(rows.sparkSession, destination.path, rows.schema)
+    return append_rows(distinct, destination, partition_by)
 
 
 def apply_changes(changes: DataFrame, feed: ChangeFeed, destination: Destination, shards: int = 16) -> StreamingQuery:
@@ -46,10 +52,10 @@ def apply_changes(changes: DataFrame, feed: ChangeFeed, destination: Destination
     return on_updates(last, destination, lambda updates: table.upsert(updates, deleted="_deleted"))
 
 
-def _writers_of_key(typical_rows: DataFrame, key: str) -> Column:
-    """How many tasks share the rows of a row's key: as many as its share of all rows calls for."""
+def _writers_of_partition(typical_rows: DataFrame, keys: Sequence[Column]) -> Column:
+    """How many tasks share a row's partition: as many as its share of all rows calls for."""
     tasks = int(typical_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    value = F.coalesce(column(key).cast("string"), F.lit(""))
+    value = F.concat_ws("/", *keys)
     sizes = dict(typical_rows.groupBy(value).count().collect())
     fair_share = sum(sizes.values()) / tasks
     writers = {name: math.ceil(size / fair_share) for name, size in sizes.items() if size > fair_share}

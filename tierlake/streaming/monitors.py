@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.columns import stacked
-from tierlake.functions.times import floor_minutes, time_block
+from tierlake.functions.times import MINUTE, cut_to, whole_units
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.sources.partitions import as_partitioned
 from tierlake.streaming.sinks import Destination, KeyedTable, hash_shard, month_shard, on_updates
@@ -67,7 +67,7 @@ def track_reporting_lag(flights: DataFrame, destination: Destination) -> Streami
             F.count("*").alias("n_reports"),
             F.count_if(lag > timedelta(days=1)).alias("n_over_day"),
             F.count_if(lag > timedelta(weeks=1)).alias("n_over_week"),
-            floor_minutes(F.max(lag)).alias("max_lag_minutes"),
+            whole_units(F.max(lag), MINUTE).alias("max_lag_minutes"),
         )
     )
     table = KeyedTable(destination.path, ["carrier", "report_date"], month_shard("report_date"))
@@ -87,7 +87,7 @@ def track_disruptions(
     per_slot = (
         flights.where(disrupted)
         .dropna(subset=["origin", "sched_dep"])
-        .groupBy("origin", time_block(F.col("sched_dep"), max_gap).alias("slot"))
+        .groupBy("origin", cut_to(F.col("sched_dep"), max_gap).alias("slot"))
         .agg(
             F.min("sched_dep").alias("first_dep"),
             F.max("sched_dep").alias("last_dep"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierlake.functions.columns import all_of
+from tierlake.functions.columns import all_of, as_spelled
 from tierlake.session import preferred_settings
 from tierlake.sources.parquet import read_parquet, read_partitions, stored_schema, write_parquet
 from tierlake.sources.partitions import partitions_in
@@ -47,7 +47,7 @@ class Destination:
 def append_rows(stream: DataFrame, destination: Destination, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append to a Parquet dataset. Spark's log of finished batches hides the files of any other from readers."""
     writer = stream.writeStream.format("parquet").option("path", destination.path)
-    return _start(stream.sparkSession, writer.partitionBy(*partition_by), destination)
+    return _start(stream.sparkSession, writer.partitionBy(*as_spelled(stream.schema, partition_by)), destination)
 
 
 def on_updates(stream: DataFrame, destination: Destination, apply: Callable[[DataFrame], None]) -> StreamingQuery:
