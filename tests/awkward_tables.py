@@ -27,7 +27,8 @@ REMARKS = [*TEXTS, "\\N", "\\", "%0A", "two\nlines", "cr\r", "crlf\r\n", '"', '"
 DAYS = [(2017, 6, 30), (2017, 11, 4), (2017, 11, 14), (2017, 12, 31), (2018, 2, 14), (2018, 3, 11), (2018, 11, 30)]
 
 # Deliberately corrupted cells, most of which a lenient cast would accept.
-MISFITS = ["NA", "412D", " 7", "7 ", "1_0", "2018-02-30", "2018-1-5", "2018-01-01T10:00:00", "2018-01-01 24:00:00", "yes"]
+MISFITS = ["NA", "412D", " 7", "7 ", "1_0", "yes"]
+MISFITS += ["2018-02-30", "2018-1-5", "2018-01-01T10:00:00", "2018-01-01 24:00:00"]
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[dict]]) -> str:
@@ -96,7 +97,8 @@ def _flight(random: Random) -> dict:
         remark=random.choice(REMARKS),
         **{name: random.choice(DELAYS) for name in FLIGHTS.names if name.endswith("_delay") or name == "air_time"},
     )
-    return {name: value for name, value in flight.items() if random.random() > 0.04} | {"load_year": random.choice([2017, 2018])}
+    with_nulls = {name: value for name, value in flight.items() if random.random() > 0.04}
+    return with_nulls | {"load_year": random.choice([2017, 2018])}
 
 
 def _change(random: Random, change_id: int) -> dict:
@@ -114,7 +116,8 @@ def _line(random: Random, values: Sequence) -> str:
     """The values as a CSV line, now and then blank, too short or too long."""
     cells = ["" if value is None else str(value) for value in values]
     cells = ['"' + c.replace('"', '\\"') + '"' if "," in c or '"' in c or random.random() < 0.05 else c for c in cells]
-    return ",".join(random.choice([cells] * 20 + [cells[:3], [*cells, ""], [*cells, "x"], [""], ["  "], [""] * len(cells)]))
+    misshapen = [cells[:3], [*cells, ""], [*cells, "x"], [""], ["  "], [""] * len(cells)]
+    return ",".join(random.choice([cells] * 20 + misshapen))
 
 
 def _numbered(file_id: int, lines: Sequence[str], first: int = 1, **columns) -> list[dict]:
@@ -127,7 +130,8 @@ def _flight_lines(random: Random, stored: Sequence[dict]) -> list[dict]:
     def file(header: Sequence[str], records: int) -> list[str]:
         lines = []
         for _ in range(records):
-            flight = random.choice([random.choice(stored), {**_flight(random), "flight_id": random.randrange(100, 300)}])
+            resent, fresh = random.choice(stored), {**_flight(random), "flight_id": random.randrange(100, 300)}
+            flight = random.choice([resent, fresh])
             flight = {**flight, "remark": random.choice(TEXTS), "gate": "G1"}
             if random.random() < 0.2:
                 flight[random.choice(["flight_id", "fl_num", "sched_arr", "diverted"])] = random.choice(MISFITS)

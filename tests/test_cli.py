@@ -17,7 +17,9 @@ HEADER = "ID,ORIGIN,DAY"
 @pytest.fixture
 def tierlake(spark, lake, tmp_path, capsys):
     """Run a command line on a lake that has one raw file, and return what it printed, without spaces."""
-    write_file(f"{lake.path('raw', 'f', 2018)}/1.csv", HEADER, "1,ABR,2018-01-01", "2,ABR,2018-02-01", "3,007,2018-03-01")
+    write_file(
+        f"{lake.path('raw', 'f', 2018)}/1.csv", HEADER, "1,ABR,2018-01-01", "2,ABR,2018-02-01", "3,007,2018-03-01"
+    )
 
     def run(line: str) -> str:
         cli.run(spark, cli.parse_arguments(["--root", str(tmp_path / "lake"), *shlex.split(line)]))
@@ -44,12 +46,15 @@ def test_loading_publishing_and_exploring(spark, lake, tierlake, tmp_path):
 def test_maintaining_gold(spark, lake, tierlake, tmp_path):
     tierlake("refresh f --year 2018 --partition-by ORIGIN")
     change = (1, datetime(2019, 1, 1), "U", 3, "ABR")
-    table(spark, "change_id int, changed_at timestamp_ntz, op string, ID int, ORIGIN string", [change]).write.parquet(f"{tmp_path}/feed")
+    feed = table(spark, "change_id int, changed_at timestamp_ntz, op string, ID int, ORIGIN string", [change])
+    feed.write.parquet(f"{tmp_path}/feed")
     tierlake(f"merge-changes {tmp_path}/feed f --partition-by ORIGIN --key ID --values ORIGIN")
     assert "|007|1|0|1|0|false|" in tierlake("reconcile-zones f --year 2018 --partition-by ORIGIN")
     tierlake("archive f --partition-by ORIGIN --day DAY --before 2018-02-01")
     tierlake("compact f --partition-by ORIGIN")
-    assert_rows(read_parquet(spark, lake.path("gold", "f")), [(2, "ABR", date(2018, 2, 1)), (3, "ABR", date(2018, 3, 1))])
+    assert_rows(
+        read_parquet(spark, lake.path("gold", "f")), [(2, "ABR", date(2018, 2, 1)), (3, "ABR", date(2018, 3, 1))]
+    )
 
 
 def test_checking_and_loading_delivered_files(spark, lake, tierlake):
@@ -72,7 +77,9 @@ def test_loading_new_files(spark, lake, tierlake):
     settled = data_files(lake.silver)
     tierlake(f"load-new f {SCHEMA}")
     assert data_files(lake.silver) == settled
-    assert_rows(read_ledger(spark, lake, "f").select("status", "rows_loaded"), [("loaded", 3), ("loaded", 1), ("copy", 0)])
+    assert_rows(
+        read_ledger(spark, lake, "f").select("status", "rows_loaded"), [("loaded", 3), ("loaded", 1), ("copy", 0)]
+    )
 
 
 def test_releasing_and_rolling_back(lake, tierlake):
@@ -88,7 +95,9 @@ def test_releasing_and_rolling_back(lake, tierlake):
 def test_streaming_from_raw_to_gold(spark, lake, tierlake):
     tierlake(f"stream-raw-to-silver f {SCHEMA}")
     tierlake("stream-silver-to-gold f --partition-by origin")
-    assert_rows(read_parquet(spark, lake.path("gold", "f")).select("id", "origin"), [(1, "ABR"), (2, "ABR"), (3, "007")])
+    assert_rows(
+        read_parquet(spark, lake.path("gold", "f")).select("id", "origin"), [(1, "ABR"), (2, "ABR"), (3, "007")]
+    )
     assert "|2|" in tierlake("count gold f --partition origin=ABR")
 
 
@@ -99,7 +108,9 @@ def test_a_named_query_can_be_written_to_a_folder(spark, tierlake, empty_tables,
 
 def test_zone_and_store_options():
     zones = "--raw s3a://raw --silver s3a://silver --gold s3a://gold --plain-years"
-    args = cli.parse_arguments(f"{zones} --s3-endpoint store.test --s3-proxy proxy.test:9000 --s3-no-tls count gold f".split())
+    args = cli.parse_arguments(
+        f"{zones} --s3-endpoint store.test --s3-proxy proxy.test:9000 --s3-no-tls count gold f".split()
+    )
     assert args.lake.path("silver", "f", 2018) == "s3a://silver/f/2018"
     store = cli.object_store(args)
     assert (store.endpoint, store.proxy_host, store.proxy_port, store.tls) == ("store.test", "proxy.test", 9000, False)

@@ -38,7 +38,8 @@ def test_each_column_gets_the_narrowest_type_that_all_its_cells_fit(spark):
     height = max(len(cells) for cells, _ in INFERRED_TYPES)
     rows = zip(*[cells + [None] * (height - len(cells)) for cells, _ in INFERRED_TYPES])
     inferred = infer_schema(table(spark, ", ".join(f"c{n} string" for n in range(len(INFERRED_TYPES))), rows))
-    assert [(cells, field.dataType.simpleString()) for (cells, _), field in zip(INFERRED_TYPES, inferred)] == INFERRED_TYPES
+    found = [(cells, field.dataType.simpleString()) for (cells, _), field in zip(INFERRED_TYPES, inferred)]
+    assert found == INFERRED_TYPES
 
 
 def test_ragged_records_are_padded_or_cut_and_blank_lines_skipped(spark, tmp_path):
@@ -69,11 +70,15 @@ def test_columns_can_be_kept_as_text(spark, tmp_path):
 
 def test_a_declared_schema_nulls_what_does_not_fit(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", "X,Y", "1,2018-01-31", "1.5,2018-02-31")
-    assert_rows(read_csv(spark, path, schema=T.StructType.fromDDL("n int, day date")), [(1, date(2018, 1, 31)), (None, None)])
+    assert_rows(
+        read_csv(spark, path, schema=T.StructType.fromDDL("n int, day date")), [(1, date(2018, 1, 31)), (None, None)]
+    )
 
 
 def test_stored_values_are_refitted_by_position(spark):
-    stored = table(spark, "a double, b bigint, c date, d int", [(12.0, 5, date(2018, 1, 1), 7), (12.5, 2**31, None, None)])
+    stored = table(
+        spark, "a double, b bigint, c date, d int", [(12.0, 5, date(2018, 1, 1), 7), (12.5, 2**31, None, None)]
+    )
     wanted = T.StructType.fromDDL("w int, x int, y timestamp_ntz, z string, missing boolean")
     assert_rows(conform(stored, wanted), [(12, 5, None, "7", None), (None,) * 5])
 
@@ -127,9 +132,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 400)]
     large = write_file(tmp_path / "load_year=2018" / "large.csv", *texts)
     small = write_file(tmp_path / "load_year=2019" / "small.csv", "only")
-    with preferred_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}), open_lines(spark, str(tmp_path)) as lines:
+    small_splits = preferred_settings(spark, {"spark.sql.files.maxPartitionBytes": 300})
+    with small_splits, open_lines(spark, str(tmp_path)) as lines:
         expected = [(f"file:{large}", n, text, 2018) for n, text in enumerate(texts, 1)]
-        assert_rows(lines.select("file_id", "line_no", "line", "load_year"), [*expected, (f"file:{small}", 1, "only", 2019)])
+        assert_rows(
+            lines.select("file_id", "line_no", "line", "load_year"), [*expected, (f"file:{small}", 1, "only", 2019)]
+        )
     with open_lines(spark, str(tmp_path), skip=table(spark, "file_id string", [(f"file:{large}",)])) as lines:
         assert_rows(lines.select("line"), [("only",)])
 

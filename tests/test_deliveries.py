@@ -30,7 +30,8 @@ def test_every_record_ends_in_silver_or_in_the_quarantine(spark, lake):
 
 
 def test_a_stopped_backfill_loads_only_the_unfinished_years(spark, lake):
-    lines = lines_of(spark, {1: ["ID,DELAY", "1,5"]}, 2017).union(lines_of(spark, {2: ["delay,x,origin,id", "6,?,ABR,2"]}))
+    lines = lines_of(spark, {1: ["ID,DELAY", "1,5"]}, 2017)
+    lines = lines.union(lines_of(spark, {2: ["delay,x,origin,id", "6,?,ABR,2"]}, 2018))
     with stopped_at(files, "mark_finished", call=2):
         deliveries.backfill_years(lines, lake, "f", SCHEMA)
     finished = data_files(lake.path("silver", "f", 2017))
@@ -61,7 +62,9 @@ def test_no_file_is_loaded_twice_across_runs_and_stops(spark, lake, owner, step)
 def test_an_upsert_moves_resent_flights_and_survives_a_stop(spark, lake):
     silver = lake.path("silver", "f")
     kept = [(7, "OLD", 0, 2016), (None, "ABR", 3, 2018), (2, "ABR", 4, 2018), (2, "ABR", 4, 2018)]
-    stored = table(spark, "id bigint, origin string, delay int, load_year int", [*kept, (1, "ABR", 1, 2017), (1, "ABR", 2, 2018)])
+    stored = table(
+        spark, "id bigint, origin string, delay int, load_year int", [*kept, (1, "ABR", 1, 2017), (1, "ABR", 2, 2018)]
+    )
     write_parquet(stored, silver, ["load_year"])
     untouched = data_files(lake.path("silver", "f", 2016))
     lines = lines_of(spark, {1: [HEADER, "3,NEW,8", "1,ABR,9", "1,ABR,10"], 2: [HEADER, "1,,", "?,ABR,1"]})
@@ -76,7 +79,9 @@ def test_an_upsert_moves_resent_flights_and_survives_a_stop(spark, lake):
 
 def test_the_last_record_of_each_key_is_kept_and_incomplete_ones_set_aside(spark, lake):
     lines = lines_of(spark, {1: ["1,A,9", "1,B,5", "2,A,", "3,,1"], 2: ["2,B,"]})
-    latest = deliveries.load_latest_records(lines, lake, "f", SCHEMA, ["id"], ["delay"], ["origin"], ["origin"], headed=False)
+    latest = deliveries.load_latest_records(
+        lines, lake, "f", SCHEMA, ["id"], ["delay"], ["origin"], ["origin"], headed=False
+    )
     assert_rows(latest, [(1, "A", 9), (2, "B", None)])
     assert folders(lake.path("silver", "f")) == {"origin=A", "origin=B"}
     assert_rows(read_parquet(spark, lake.quarantine("f")).select("line"), [("3,,1",)])

@@ -52,7 +52,9 @@ def test_a_keyed_sample_does_not_depend_on_the_layout(spark):
     assert _is_plausible(samples[0].count(), 2000)
 
 
-@pytest.mark.parametrize("query, rows", [(profiles.approx_row_count, "true"), (profiles.approx_partition_count, "origin = 'ABR'")])
+@pytest.mark.parametrize(
+    "query, rows", [(profiles.approx_row_count, "true"), (profiles.approx_partition_count, "origin = 'ABR'")]
+)
 def test_estimated_sizes(spark, any_tables, query, rows):
     [(n_sampled, n_estimated)] = rows_of(query(spark, any_tables))
     [(n_rows,)] = _exact(any_tables, f"SELECT count(*) FROM flights WHERE {rows}")
@@ -68,14 +70,16 @@ def test_every_partition_gives_a_hundred_rows_or_all(spark, any_tables):
 
 @pytest.mark.parametrize("size", [1000, 2000])
 def test_all_rows_of_a_group_have_the_same_chance_however_they_are_spread_over_tasks(spark, size):
-    rows = spark.range(9000, numPartitions=1).union(spark.range(9000, 10_000, numPartitions=5)).withColumn("group", F.lit("a"))
+    uneven = spark.range(9000, numPartitions=1).union(spark.range(9000, 10_000, numPartitions=5))
+    rows = uneven.withColumn("group", F.lit("a"))
     drawn = [row[0] for row in rows_of(sampling.sample_per_group(rows, ["group"], size, seed=3))]
     assert len(set(drawn)) == len(drawn) == size
     assert all(_is_plausible(count, size / 10) for count in Counter(n // 1000 for n in drawn).values())
 
 
 def test_sampled_means_lie_within_their_carriers_range(spark, tables):
-    sql = "SELECT carrier, count(arr_delay), min(arr_delay), max(arr_delay) FROM flights WHERE carrier NOT NULL GROUP BY 1"
+    sql = """SELECT carrier, count(arr_delay), min(arr_delay), max(arr_delay)
+             FROM flights WHERE carrier NOT NULL GROUP BY carrier"""
     truth = {carrier: rest for carrier, *rest in _exact(tables, sql)}
     for carrier, n_sampled, mean, std_error in rows_of(profiles.sampled_delay_estimate(spark, tables)):
         n_rows, least, greatest = truth[carrier]

@@ -56,7 +56,9 @@ def test_loading_a_year_again_replaces_it_and_leaves_other_years_alone(spark, de
     for _ in range(2):
         loads.raw_to_silver(spark, delivered, "flights", 2018)
     assert data_files(delivered.path("silver", "flights", 2017)) == earlier
-    assert_rows(read_parquet(spark, delivered.path("silver", "flights")).groupBy("load_year").count(), [(2017, 1), (2018, 5)])
+    assert_rows(
+        read_parquet(spark, delivered.path("silver", "flights")).groupBy("load_year").count(), [(2017, 1), (2018, 5)]
+    )
 
 
 def test_gold_is_untouched_when_the_silver_stage_fails(spark, delivered):

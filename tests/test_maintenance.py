@@ -48,7 +48,9 @@ def test_a_reload_replaces_only_its_own_partitions(spark, lake, gold):
 def test_a_merge_moves_rows_removes_emptied_partitions_and_spares_the_rest(spark, lake, gold):
     unaffected = data_files(f"{gold}/origin=007")
     _merge(spark, lake, (1, "U", "HUB"), (4, "D", None), (6, "I", "NEW"), (7, "D", None))
-    assert_rows(read_parquet(spark, gold), [(1, "HUB", OLD), (1, "HUB", OLD), *STORED[2:4], STORED[5], (6, "NEW", None)])
+    assert_rows(
+        read_parquet(spark, gold), [(1, "HUB", OLD), (1, "HUB", OLD), *STORED[2:4], STORED[5], (6, "NEW", None)]
+    )
     assert folders(gold) == {"origin=HUB", "origin=007", "origin=NEW"}
     assert data_files(f"{gold}/origin=007") == unaffected
 
@@ -116,15 +118,22 @@ def test_compaction_merges_small_files_and_splits_a_hub_of_identical_rows(spark,
 def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, lake, gold, monkeypatch):
     write_parquet(table(spark, COLUMNS, STORED), gold, ["origin"], mode="append")
     before, stage = data_files(gold), rewrite.Rewrite.stage
-    monkeypatch.setattr(rewrite.Rewrite, "stage", lambda self, rows, *rest, **named: stage(self, rows.where("id > 1"), *rest, **named))
+
+    def lose_rows(self, rows, *args, **kwargs):
+        return stage(self, rows.where("id > 1"), *args, **kwargs)
+
+    monkeypatch.setattr(rewrite.Rewrite, "stage", lose_rows)
     with pytest.raises(RuntimeError, match="row counts"):
         maintenance.compact(spark, lake, "f", ["origin"], 10)
     assert data_files(gold) == before
 
 
-@pytest.mark.parametrize("owner, step, call", [(monthly, "write_parquet", 2), (monthly, "write_parquet", 3), (files, "mark_finished", 1)])
+@pytest.mark.parametrize(
+    "owner, step, call", [(monthly, "write_parquet", 2), (monthly, "write_parquet", 3), (files, "mark_finished", 1)]
+)
 def test_a_late_report_reaches_its_month_once(spark, lake, owner, step, call):
-    loads = {year: [dict(origin="ABR", fl_date=date(2017, 12, 30), dep_delay=delay, load_year=year)] for year, delay in [(2017, 10), (2018, 30)]}
+    december = dict(origin="ABR", fl_date=date(2017, 12, 30))
+    loads = {year: [dict(december, dep_delay=delay, load_year=year)] for year, delay in [(2017, 10), (2018, 30)]}
     assert monthly.append_load(records(spark, loads[2017]), lake, "f", 2017)
     first_load = data_files(lake.path("gold", "f"))
     with stopped_at(owner, step, call):
@@ -147,7 +156,9 @@ def test_a_date_range_opens_only_its_months(spark, lake):
 def test_the_gate_publishes_passing_years_whole_and_leaves_failing_ones_as_they_were(spark, lake):
     def gate(missing_ids: dict[int, int]):
         rows = [(None if n < missing else n, year) for year, missing in missing_ids.items() for n in range(20)]
-        return publish_passing_years(table(spark, "id int, load_year int", rows), lake, "f", [RowRule("has_id", F.isnull("id"))])
+        return publish_passing_years(
+            table(spark, "id int, load_year int", rows), lake, "f", [RowRule("has_id", F.isnull("id"))]
+        )
 
     gate({2017: 0, 2018: 0})
     assert_rows(gate({2017: 1, 2018: 2}), [(2017, "has_id", 20, 1, True, True), (2018, "has_id", 20, 2, False, False)])

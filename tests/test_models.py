@@ -39,13 +39,16 @@ def _evening_delays(spark):
     for day in pd.date_range("2018-01-01", "2018-12-31").date:
         for hour, chance in [(8, 0.1), (20, 0.8)]:
             departure = datetime(day.year, day.month, day.day, hour)
-            flights.append(dict(fl_date=day, carrier="AA", sched_dep=departure, arr_delay=30 * (random.random() < chance)))
+            flights.append(
+                dict(fl_date=day, carrier="AA", sched_dep=departure, arr_delay=30 * (random.random() < chance))
+            )
     return records(spark, [*flights, dict(fl_date=date(2018, 12, 1), arr_delay=0, carrier="unseen"), dict(arr_delay=0)])
 
 
 def test_the_classifier_beats_the_overall_and_the_carriers_late_share(spark, tables):
     scored = _frame(predictions.late_arrival_classifier(spark, tables))
-    known = connect(tables).sql("SELECT carrier, fl_date, arr_delay >= 15 AS late FROM flights WHERE late NOT NULL").df()
+    sql = "SELECT carrier, fl_date, arr_delay >= 15 AS late FROM flights WHERE late NOT NULL"
+    known = connect(tables).sql(sql).df()
     training = known[known.fl_date < pd.Timestamp(TEST_FROM)]
     assert len(scored) == (known.fl_date >= pd.Timestamp(TEST_FROM)).sum()
     by_carrier = scored.carrier.map(training.groupby("carrier").late.mean()).fillna(training.late.mean())
@@ -65,7 +68,10 @@ def test_a_run_is_saved_with_its_settings_and_test_score(spark, tmp_path):
 def test_outcomes_of_scored_flights_never_reach_the_classifier(spark, tmp_path):
     flights = _evening_delays(spark)
     flipped = flights.withColumn("arr_delay", F.when(F.col("fl_date") < TEST_FROM, F.col("arr_delay")).otherwise(99))
-    results = [late_arrival.train_and_score(rows, str(tmp_path / str(n)), TEST_FROM) for n, rows in enumerate([flights, flipped])]
+    results = [
+        late_arrival.train_and_score(rows, str(tmp_path / name), TEST_FROM)
+        for name, rows in [("true", flights), ("flipped", flipped)]
+    ]
     assert_rows(*[result.select("sched_dep", F.round("p_late", 4)) for result in results])
 
 
@@ -86,9 +92,10 @@ def test_selection_records_every_run_and_keeps_the_candidate_that_sees_the_signa
     candidates = {"blind": Settings(["airline"], 1.0), "hourly": Settings(["dep_hour"], 1.0)}
     folds, flights = [date(2017, 1, 1), date(2018, 5, 1), date(2018, 9, 1)], _evening_delays(spark)
     runs = select_model(flights, str(tmp_path), folds, candidates)
+    usable_folds = [(folds[1], 240, 246), (folds[2], 486, 245)]
     assert_rows(
         runs.select("candidate", "test_from", "n_trained", "n_tested", "is_best"),
-        [(name, *fold, name == "hourly") for name in candidates for fold in [(folds[1], 240, 246), (folds[2], 486, 245)]],
+        [(name, *fold, name == "hourly") for name in candidates for fold in usable_folds],
     )
     for run in runs.collect():
         assert describe_run(spark, f"{tmp_path}/{run.run_folder}")["scores"]["log_loss"] == run.log_loss
@@ -102,10 +109,14 @@ def test_selection_without_flights_has_no_runs(spark, empty_tables):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, tables):
-    counts = Counter(connect(tables).sql("SELECT origin, fl_date FROM flights WHERE origin NOT NULL AND fl_date NOT NULL").fetchall())
+    sql = "SELECT origin, fl_date FROM flights WHERE origin NOT NULL AND fl_date NOT NULL"
+    counts = Counter(connect(tables).sql(sql).fetchall())
     forecast = rows_of(predictions.origin_volume_forecast(spark, tables))
-    origins, days = {origin for origin, day in counts if day <= FORECAST_AFTER}, pd.date_range("2018-12-01", "2018-12-28").date
-    assert_rows([row[:3] for row in forecast], [(origin, day, counts[origin, day]) for origin in origins for day in days])
+    origins = {origin for origin, day in counts if day <= FORECAST_AFTER}
+    days = pd.date_range("2018-12-01", "2018-12-28").date
+    assert_rows(
+        [row[:3] for row in forecast], [(origin, day, counts[origin, day]) for origin in origins for day in days]
+    )
     last_week = {day: FORECAST_AFTER - timedelta(days=(FORECAST_AFTER - day).days % 7) for day in days}
     naive_error = sum((counts[origin, last_week[day]] - actual) ** 2 for origin, day, actual, _ in forecast)
     assert sum((predicted - actual) ** 2 for *_, actual, predicted in forecast) < naive_error
@@ -116,14 +127,18 @@ def test_the_forecast_follows_weekdays_and_closures_and_ignores_the_future(spark
     past = [dict(origin="OPEN", fl_date=day) for day in days for _ in range(20 if day.weekday() == 5 else 60)]
     past += [{**flight, "origin": "CLOSED"} for flight in past if flight["fl_date"] < date(2018, 10, 20)]
     future = [dict(origin=origin, fl_date=date(2018, 12, 3)) for origin in ["OPEN", "NEW"] * 500]
-    blind, peeking = (forecast_volumes(records(spark, rows), work, FORECAST_AFTER).drop("n_actual") for rows in (past, past + future))
+    blind, peeking = (
+        forecast_volumes(records(spark, rows), work, FORECAST_AFTER).drop("n_actual") for rows in (past, past + future)
+    )
     assert_rows(blind, peeking)
     for origin, day, predicted in rows_of(blind):
         assert predicted == pytest.approx(0 if origin == "CLOSED" else 20 if day.weekday() == 5 else 60, abs=3)
 
 
 def test_a_forecast_from_one_old_flight_is_zero(spark, work):
-    forecast = forecast_volumes(records(spark, [dict(origin="", fl_date=date(2017, 1, 1))]), work, FORECAST_AFTER, days=2)
+    forecast = forecast_volumes(
+        records(spark, [dict(origin="", fl_date=date(2017, 1, 1))]), work, FORECAST_AFTER, days=2
+    )
     assert_rows(forecast, [("", date(2018, 12, day), 0, 0.0) for day in (1, 2)])
 
 

@@ -25,11 +25,15 @@ def test_runs_do_not_depend_on_the_blocks_they_are_found_in(spark, block):
         own = [(key, START + n * HOUR, colour, n) for n, colour in enumerate(colours)]
         runs = [list(run) for _, run in groupby(own, lambda event: event[2])]
         following = [run[0][1] for run in runs[1:]] + [None]
-        expected += [(key, run[0][1], run[-1][1], len(run), sum(e[3] for e in run), then) for run, then in zip(runs, following)]
+        for run, next_start in zip(runs, following):
+            expected.append((key, run[0][1], run[-1][1], len(run), sum(event[3] for event in run), next_start))
         events += own
     frame = table(spark, "key string, at timestamp_ntz, colour int, n int", random.sample(events, len(events)))
     found = collapse_runs(frame, "key", "at", lambda a, b: a["colour"].eqNullSafe(b["colour"]), ["n"], 2, block)
-    assert_rows(found.select("key", "first.at", "last.at", "n_events", "n", "next_start"), [run for run in expected if run[3] > 1])
+    assert_rows(
+        found.select("key", "first.at", "last.at", "n_events", "n", "next_start"),
+        [run for run in expected if run[3] > 1],
+    )
 
 
 def test_overlap_peaks_count_intervals_left_open_by_earlier_days(spark):
@@ -44,7 +48,9 @@ def test_overlap_peaks_count_intervals_left_open_by_earlier_days(spark):
     assert_rows(daily_overlap_peaks(frame, "key", "begin", "finish"), expected)
 
 
-@pytest.mark.parametrize("edges", [[(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 3, 2), (4, 5, 2)], [(1, 2, 1), (2, 3, 1), (3, 2, 5)]])
+@pytest.mark.parametrize(
+    "edges", [[(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 3, 2), (4, 5, 2)], [(1, 2, 1), (2, 3, 1), (3, 2, 5)]]
+)
 def test_page_rank_with_and_without_dead_ends(spark, work, edges):
     nodes = {node for edge in edges for node in edge[:2]}
     out = {node: sum(weight for src, _, weight in edges if src == node) for node in nodes}

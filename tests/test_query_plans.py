@@ -41,7 +41,9 @@ def test_rows_are_aggregated_before_their_first_shuffle_and_stay_in_the_jvm(spar
         assert "FileScan" not in stage or "partial_" in stage or "functions=[]" in stage
 
 
-@pytest.mark.parametrize("query", [profiles.frequent_values, profiles.sample_per_partition, reports.worst_delays_per_origin])
+@pytest.mark.parametrize(
+    "query", [profiles.frequent_values, profiles.sample_per_partition, reports.worst_delays_per_origin]
+)
 def test_each_task_keeps_only_its_best_rows_of_a_group(spark, small_tables, query):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(query(spark, small_tables)))
 

@@ -24,7 +24,9 @@ def test_zone_paths():
     assert Lake("r", "s", "g", year_folder="{year}").path("silver", "delays", 2018) == "s/delays/2018"
 
 
-@pytest.mark.parametrize("zone, dataset", [("bronze", "x"), ("gold", ""), ("gold", "."), ("gold", "../silver"), ("gold", "/x")])
+@pytest.mark.parametrize(
+    "zone, dataset", [("bronze", "x"), ("gold", ""), ("gold", "."), ("gold", "../silver"), ("gold", "/x")]
+)
 def test_a_path_cannot_leave_its_zone_or_be_the_whole_zone(zone, dataset):
     with pytest.raises(ValueError):
         Lake.under("/lake").path(zone, dataset)
@@ -33,7 +35,9 @@ def test_a_path_cannot_leave_its_zone_or_be_the_whole_zone(zone, dataset):
 def test_object_store_settings():
     # The keys and host names are made up for this test.
     environment = {"AWS_ACCESS_KEY_ID": "made-up-id", "AWS_SECRET_ACCESS_KEY": "made-up-secret"}
-    store = ObjectStore.from_environment(environment, endpoint="store.test", proxy_host="proxy.test", proxy_port=9000, tls=False)
+    store = ObjectStore.from_environment(
+        environment, endpoint="store.test", proxy_host="proxy.test", proxy_port=9000, tls=False
+    )
     assert store.spark_settings() == {
         "spark.hadoop.fs.s3.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
         "spark.hadoop.fs.s3a.endpoint": "store.test",

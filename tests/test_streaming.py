@@ -36,7 +36,8 @@ class Job:
 
 
 def _load_silver(lines, to):
-    return loads.load_silver(record_cells(lines.where("load_year = 2018"), FLIGHT_REPORT.names, keep=["file_id"]), FLIGHT_REPORT, to)
+    cells = record_cells(lines.where("load_year = 2018"), FLIGHT_REPORT.names, keep=["file_id"])
+    return loads.load_silver(cells, FLIGHT_REPORT, to)
 
 
 def _publish(rows, to):
@@ -79,7 +80,8 @@ def test_shuffled_arrivals_stops_and_replays_change_nothing(spark, awkward_table
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
 
     def catch_up() -> None:
-        job.start(parquet_stream(spark, str(inbox), TABLES[job.table], files_per_batch=1), destination).awaitTermination()
+        arriving = parquet_stream(spark, str(inbox), TABLES[job.table], files_per_batch=1)
+        job.start(arriving, destination).awaitTermination()
 
     deliver(0)
     deliver(1)
@@ -140,7 +142,8 @@ def test_a_hub_gets_several_writers_and_streamed_gold_refuses_rewrites(spark, la
     origin = F.when(F.col("id") % 4 > 0, "HUB").otherwise(F.concat(F.lit("A"), F.col("id") % 20))
     spark.range(400).withColumn("origin", origin).write.parquet(str(tmp_path / "silver"))
     stored, gold = spark.read.parquet(str(tmp_path / "silver")), Destination.at(lake.path("gold", "f"))
-    loads.publish_distinct(parquet_stream(spark, str(tmp_path / "silver"), stored.schema), gold, ["origin"], stored).awaitTermination()
+    arriving = parquet_stream(spark, str(tmp_path / "silver"), stored.schema)
+    loads.publish_distinct(arriving, gold, ["origin"], stored).awaitTermination()
     assert len(data_files(f"{gold.path}/origin=HUB")) > 2
     assert len(data_files(f"{gold.path}/origin=A0")) == 1
     with pytest.raises(ValueError, match="belongs to a stream"):

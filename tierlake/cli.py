@@ -256,7 +256,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser.add_argument("--s3-endpoint", metavar="HOST", help="an S3-compatible store; keys come from the environment")
     parser.add_argument("--s3-proxy", metavar="HOST:PORT")
     parser.add_argument("--s3-no-tls", action="store_true")
-    parser.add_argument("--output", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+    parser.add_argument("--output", metavar="PATH", help="a new Parquet folder for the whole result")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, required, optional in _COMMANDS:
         name = command.__name__.replace("_", "-")
@@ -296,7 +296,10 @@ def object_store(args: Namespace) -> ObjectStore | None:
         return None
     host, _, port = (args.s3_proxy or "").partition(":")
     return ObjectStore.from_environment(
-        endpoint=args.s3_endpoint, proxy_host=host or None, proxy_port=int(port) if port else None, tls=not args.s3_no_tls
+        endpoint=args.s3_endpoint,
+        proxy_host=host or None,
+        proxy_port=int(port) if port else None,
+        tls=not args.s3_no_tls,
     )
 
 

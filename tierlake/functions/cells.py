@@ -29,7 +29,10 @@ def column_names(header: str) -> list[str]:
     """The names Spark gives to the columns under this header: empty and repeated ones get their position."""
     cells = next(csv.reader([header], escapechar="\\", doublequote=False))
     uses = Counter(cell.lower() for cell in cells)
-    return [cell if cell and uses[cell.lower()] == 1 else f"{cell or '_c'}{position}" for position, cell in enumerate(cells)]
+    return [
+        cell if cell and uses[cell.lower()] == 1 else f"{cell or '_c'}{position}"
+        for position, cell in enumerate(cells)
+    ]
 
 
 def text_schema(names: Sequence[str]) -> str:

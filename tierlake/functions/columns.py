@@ -36,6 +36,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return all_of(column(name).isNotNull() for name in names)
+
+
 def comparable(field: T.StructField) -> tuple[Column, str]:
     """A flat column as ``bigint``, ``double`` or ``string``, and which of the three; distinct values stay distinct."""
     value, data_type = column(field.name), field.dataType

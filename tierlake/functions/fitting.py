@@ -75,10 +75,11 @@ def cell_kind(cell: Column) -> Column:
     def fits(data_type: T.DataType) -> Column:
         return fit(cell, data_type).isNotNull()
 
+    in_int_range = cell.try_cast("bigint").between(*_INT_RANGE)
     long_number = cell.try_cast(T.DecimalType(MAX_DECIMAL_DIGITS, 0))
     whole_number_kind = (
         F.when(length <= 9, Kind.INT.value)
-        .when(length <= 18, F.when(cell.cast("bigint").between(*_INT_RANGE), Kind.INT.value).otherwise(Kind.BIGINT.value))
+        .when(length <= 18, F.when(in_int_range, Kind.INT.value).otherwise(Kind.BIGINT.value))
         .when(long_number.between(*_INT_RANGE), Kind.INT.value)
         .when(long_number.between(*_BIGINT_RANGE), Kind.BIGINT.value)
         .when(long_number.isNotNull(), Kind.DECIMAL.value)

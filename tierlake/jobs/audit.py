@@ -18,7 +18,9 @@ from tierlake.sources.tables import literal_table
 log = logging.getLogger(__name__)
 
 AUDIT_DATASET = "load_audit"
-_AUDIT_SCHEMA = schema_of(stage=TEXT, rows_written=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, elapsed_seconds=DOUBLE)
+_AUDIT_SCHEMA = schema_of(
+    stage=TEXT, rows_written=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, elapsed_seconds=DOUBLE
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ def run_load(stage: str, load: Callable[[], int]) -> LoadRecord:
 
 def record_load(spark: SparkSession, lake: Lake, record: LoadRecord) -> None:
     """Add a load to the lake's audit table in gold."""
-    write_parquet(literal_table(spark, [astuple(record)], _AUDIT_SCHEMA), lake.path("gold", AUDIT_DATASET), mode="append")
+    row = literal_table(spark, [astuple(record)], _AUDIT_SCHEMA)
+    write_parquet(row, lake.path("gold", AUDIT_DATASET), mode="append")
 
 
 def read_audit(spark: SparkSession, lake: Lake) -> DataFrame:

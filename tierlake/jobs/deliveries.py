@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import all_of, column
+from tierlake.functions.columns import column, present
 from tierlake.lake import YEAR_COLUMN, Lake
 from tierlake.operators.ranking import latest_per_key
 from tierlake.operators.raw_files import file_digests, records_by_header, validate_records
@@ -54,9 +54,11 @@ def backfill_years(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
     All years get the same schema, however their files differ. A year is marked when it is complete and skipped
     from then on, so a stopped backfill resumes where it was. Returns the years loaded by this run.
     """
-    spark = lines.sparkSession
-    declare_schema(spark, lake.path("silver", dataset), amended(schema, **{YEAR_COLUMN: INT}))
-    unfinished = [year for year in years_in(lines) if not files.is_finished(spark, lake.path("silver", dataset, year))]
+    spark, silver = lines.sparkSession, lake.path("silver", dataset)
+    declare_schema(spark, silver, amended(schema, **{YEAR_COLUMN: INT}))
+    # The marks lie outside the year folders, which later jobs replace.
+    marks = {year: f"{silver}/_backfilled/{year}" for year in years_in(lines)}
+    unfinished = [year for year, mark in marks.items() if not files.is_finished(spark, mark)]
     if not unfinished:
         return []
     with scratch(spark, "backfill") as work:
@@ -64,7 +66,7 @@ def backfill_years(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
         for year in unfinished:
             folder = lake.path("silver", dataset, year)
             rows = write_parquet(records.where(F.col(YEAR_COLUMN) == year).drop(YEAR_COLUMN), folder)
-            files.mark_finished(spark, folder)
+            files.mark_finished(spark, marks[year])
             log.info("%s %s: loaded %d records", dataset, year, rows)
     return unfinished
 
@@ -114,12 +116,14 @@ def upsert_delivery(lines: DataFrame, lake: Lake, dataset: str, year: int, schem
     """
     spark, path = lines.sparkSession, lake.path("silver", dataset)
     silver = open_for_rewrite(spark, path)
-    records = _set_aside_incomplete(typed_records(lines, schema, keep=_PROVENANCE), [key], lake.quarantine(dataset, year))
+    records = typed_records(lines, schema, keep=_PROVENANCE)
+    keyed = _set_aside_incomplete(records, [key], lake.quarantine(dataset, year))
     with scratch(spark, "upsert") as work:
-        latest = work.store(latest_per_key(records, [key], ["file_id", "line_no"]).drop("file_id", "line_no"))
+        latest = work.store(latest_per_key(keyed, [key], ["file_id", "line_no"]).drop("file_id", "line_no"))
         years = partitions_in(silver.join(latest, key, "left_semi"), [YEAR_COLUMN]) | {(str(year),)}
         untouched = silver.where(in_partitions([YEAR_COLUMN], years)).join(latest, key, "left_anti")
-        merged = untouched.unionByName(latest.withColumn(YEAR_COLUMN, F.lit(year))).select(*map(column, silver.columns))
+        delivered = latest.withColumn(YEAR_COLUMN, F.lit(year).cast(silver.schema[YEAR_COLUMN].dataType))
+        merged = untouched.unionByName(delivered).select(*map(column, silver.columns))
         rewrite_partitions(merged, path, [YEAR_COLUMN], years, cluster=False)
 
 
@@ -147,7 +151,7 @@ def load_latest_records(
 
 def _set_aside_incomplete(records: DataFrame, required: Sequence[str], quarantine: str) -> DataFrame:
     """Quarantine the lines of records that lack a required value, and return the other records."""
-    complete = all_of(column(name).isNotNull() for name in required)
+    complete = present(*required)
     write_parquet(records.where(~complete).select(*_PROVENANCE, F.lit("missing_key").alias("reason")), quarantine)
     return records.where(complete).drop("line")
 
@@ -158,7 +162,8 @@ def _with_originals(digests: DataFrame, ledger: DataFrame | None) -> DataFrame:
     if ledger is not None:
         candidates = candidates.union(ledger.where(F.col("copy_of").isNull()).select("file_id", "digest", F.lit(False)))
     originals = candidates.groupBy("digest").agg(F.min(F.struct("is_new", "file_id"))["file_id"].alias("original"))
-    return digests.join(originals, "digest").select("file_id", F.nullif("original", "file_id").alias("copy_of"), "digest")
+    copy_of = F.nullif("original", "file_id").alias("copy_of")
+    return digests.join(originals, "digest").select("file_id", copy_of, "digest")
 
 
 def _ledger_path(lake: Lake, dataset: str) -> str:

@@ -49,7 +49,8 @@ def publish_passing_years(
     finish_stopped_rewrite(silver.sparkSession, lake.path("gold", dataset))
     for year, passed in sorted(set(report.select(YEAR_COLUMN, "year_passed").collect())):
         if passed:
-            write_parquet(silver.where(F.col(YEAR_COLUMN) == year).drop(YEAR_COLUMN), lake.path("gold", dataset, year), then_by)
+            of_year = silver.where(F.col(YEAR_COLUMN) == year).drop(YEAR_COLUMN)
+            write_parquet(of_year, lake.path("gold", dataset, year), then_by)
         else:
             log.warning("%s %s failed the quality gate and was not published", dataset, year)
     return report

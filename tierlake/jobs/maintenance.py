@@ -44,17 +44,17 @@ def merge_changes(changes: DataFrame, feed: ChangeFeed, lake: Lake, dataset: str
     spark, path = changes.sparkSession, lake.path("gold", dataset)
     gold = open_for_rewrite(spark, path)
 
-    def as_gold_rows(upserts: DataFrame) -> DataFrame:
-        return gold.limit(0).unionByName(upserts.select(feed.key, *feed.values), allowMissingColumns=True)
+    def widened(rows: DataFrame) -> DataFrame:
+        """The rows with gold's columns, null in those that they lack."""
+        return gold.limit(0).unionByName(rows, allowMissingColumns=True)
 
     with scratch(spark, "merge") as work:
         last = work.store(last_changes(changes, feed))
-        upserts = last.where(~feed.is_delete)
-        found = work.store(gold.select(feed.key, *partition_by).join(last, feed.key, "left_semi").distinct())
-        inserts = as_gold_rows(upserts.join(found, feed.key, "left_anti"))
-        moved = update_and_delete(gold.limit(0).unionByName(found, allowMissingColumns=True), last, feed)
-        affected = partitions_in(inserts.union(moved).select(*found.columns).union(found), partition_by)
-        if affected:
+        old_places = work.store(gold.select(feed.key, *partition_by).join(last, feed.key, "left_semi").distinct())
+        unknown = last.where(~feed.is_delete).join(old_places, feed.key, "left_anti")
+        inserts = widened(unknown.select(feed.key, *feed.values))
+        new_places = update_and_delete(widened(old_places), last, feed).union(inserts).select(*old_places.columns)
+        if affected := partitions_in(old_places.union(new_places), partition_by):
             updated = update_and_delete(gold.where(in_partitions(partition_by, affected)), last, feed)
             rewrite_partitions(updated.union(inserts), path, partition_by, affected)
 
@@ -74,10 +74,10 @@ def archive_before(
         return
     rows = gold.where(in_partitions(partition_by, affected))
     archived = rows.where(expired).withColumn(_ARCHIVE_RUN, F.lit(f"before-{cutoff}-{uuid.uuid4().hex}"))
-    rewrite = Rewrite(spark, path)
-    rewrite.stage(archived, _archive_path(lake, dataset), [_ARCHIVE_RUN], cluster=False)
-    rewrite.stage(rows.where(column(day).isNull() | ~expired), path, partition_by, affected, cluster=False)
-    rewrite.commit()
+    with Rewrite(spark, path) as rewrite:
+        rewrite.stage(archived, _archive_path(lake, dataset), [_ARCHIVE_RUN], cluster=False)
+        rewrite.stage(rows.where(column(day).isNull() | ~expired), path, partition_by, affected, cluster=False)
+        rewrite.commit()
 
 
 def read_archive(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
@@ -95,33 +95,17 @@ def compact(spark: SparkSession, lake: Lake, dataset: str, partition_by: Sequenc
     """
     path = lake.path("gold", dataset)
     gold = open_for_rewrite(spark, path)
-    partition = partition_of_row(partition_by).alias("_partition")
-    needed = F.when(F.col("n_rows") <= max_file_rows, 1).otherwise(F.ceil(F.col("n_rows") / (max_file_rows * _PLANNED_FILL)))
-    untidy = (
-        file_layout(gold, partition_by)
-        .where((F.col("n_files") > needed) | (F.col("max_file_rows") > max_file_rows))
-        .select(partition, "n_rows", needed.alias("_files"))
-    )
-    with scratch(spark, "compaction") as work:
-        plan = work.store(untidy)
-        expected = {tuple(row._partition): row.n_rows for row in plan.collect()}
-        if not expected:
+    with scratch(spark, "compaction") as work, Rewrite(spark, path) as rewrite:
+        plan = work.store(_untidy_partitions(gold, partition_by, max_file_rows))
+        sizes = _by_partition(plan.select("_partition", "n_rows"))
+        if not sizes:
             return 0
-        rewrite = Rewrite(spark, path)
-        staged = rewrite.stage(gold.where(in_partitions(partition_by, expected)), path, partition_by)
-        if {tuple(values): rows for values, rows in staged.groupBy(partition).count().collect()} != expected:
-            rewrite.abandon()
+        staged = rewrite.stage(gold.where(in_partitions(partition_by, sizes)), path, partition_by)
+        if _by_partition(staged.groupBy(partition_of_row(partition_by)).count()) != sizes:
             raise RuntimeError(f"the row counts of {path} changed during compaction; it was left as it is")
-
-        def deal_into_files(rows: DataFrame) -> DataFrame:
-            # A row's place in its staged file tells copies apart and is the same when a task is retried.
-            place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-            planned = rows.select("*", partition, place).join(plan.drop("n_rows"), "_partition")
-            tasks = max(spark.sparkContext.defaultParallelism, sum(expected.values()) // max_file_rows)
-            return planned.repartition(tasks, "_partition", F.pmod("_place", "_files")).select(*map(column, rows.columns))
-
-        rewrite.commit(deal_into_files, max_file_rows)
-    return len(expected)
+        tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // max_file_rows)
+        rewrite.commit(lambda rows: _deal_into_files(rows, partition_by, plan, tasks), max_file_rows)
+    return len(sizes)
 
 
 def file_layout(dataset: DataFrame, partition_by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
@@ -140,5 +124,31 @@ def file_layout(dataset: DataFrame, partition_by: Sequence[str], summed: Sequenc
     )
 
 
+def _untidy_partitions(dataset: DataFrame, partition_by: Sequence[str], max_file_rows: int) -> DataFrame:
+    """Each ``_partition`` that needs compacting, with its ``n_rows`` and the number of ``_files`` it should have."""
+    n_rows = F.col("n_rows")
+    needed = F.when(n_rows <= max_file_rows, 1).otherwise(F.ceil(n_rows / (max_file_rows * _PLANNED_FILL)))
+    return (
+        file_layout(dataset, partition_by)
+        .where((F.col("n_files") > needed) | (F.col("max_file_rows") > max_file_rows))
+        .select(partition_of_row(partition_by).alias("_partition"), n_rows, needed.alias("_files"))
+    )
+
+
+def _deal_into_files(staged: DataFrame, partition_by: Sequence[str], plan: DataFrame, tasks: int) -> DataFrame:
+    # A row's place in its staged file tells copies apart and is the same when a task is retried.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+    return (
+        staged.select("*", partition_of_row(partition_by).alias("_partition"), place)
+        .join(plan.select("_partition", "_files"), "_partition")
+        .repartition(tasks, "_partition", F.pmod("_place", "_files"))
+        .select(*map(column, staged.columns))
+    )
+
+
+def _by_partition(counts: DataFrame) -> dict[Partition, int]:
+    return {tuple(partition): n_rows for partition, n_rows in counts.collect()}
+
+
 def _archive_path(lake: Lake, dataset: str) -> str:
     return lake.path("gold", f"{dataset}_archive")

@@ -16,7 +16,9 @@ from tierlake.sources.partitions import as_partitioned, years_in
 from tierlake.sources.rewrite import finish_stopped_rewrite
 
 
-def publish_by_month(rows: DataFrame, lake: Lake, dataset: str, day: str, month: str, then_by: Sequence[str] = ()) -> int:
+def publish_by_month(
+    rows: DataFrame, lake: Lake, dataset: str, day: str, month: str, then_by: Sequence[str] = ()
+) -> int:
     """Publish the rows partitioned by ``month``, a new ``yyyy-MM`` column made from ``day``, and further keys."""
     keyed = rows.withColumn(month, F.date_format(column(day), "yyyy-MM"))
     return write_parquet(keyed, lake.path("gold", dataset), [month, *then_by])
@@ -54,7 +56,8 @@ def append_load(flights: DataFrame, lake: Lake, dataset: str, year: int) -> bool
     if files.is_finished(spark, own_subtotals):
         return False
     finish_stopped_rewrite(spark, gold)
-    write_parquet(flights.withColumn(YEAR_COLUMN, F.lit(year)), gold, ["origin", YEAR_COLUMN], mode="overwrite_partitions")
+    stamped = flights.withColumn(YEAR_COLUMN, F.lit(year))
+    write_parquet(stamped, gold, ["origin", YEAR_COLUMN], mode="overwrite_partitions")
     of_load = monthly_subtotals(flights)
     write_parquet(of_load, own_subtotals)
     write_parquet(monthly_summary(read_parquet(spark, subtotals, of_load.schema)), summary_path(lake, dataset))

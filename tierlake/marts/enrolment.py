@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
+
 
 def school_flows(enrolments: DataFrame) -> DataFrame:
     """Distinct students per school and year, split by where they were the year before.
 
     They were at this school (``n_stayed``), only at others (``n_transferred``) or at none (``n_new``).
     Records are first reduced to each student's years at each school, so repeats never reach the join.
+    Both of its sides grow with the students, so neither may be broadcast.
     """
     keys = ["student_id", "school_code", "school_year"]
     year = F.col("school_year").cast("bigint")
     attended = (
-        enrolments.dropna(subset=keys)
+        enrolments.where(present(*keys))
         .groupBy("student_id", "school_code")
         .agg(F.collect_set("school_year").alias("years"))
         .withColumn("school_year", F.explode("years"))
         .select(*keys, year.alias("year"), F.array_contains("years", year - 1).alias("stayed"))
     )
-    carried_over = attended.select("student_id", (F.col("year") + 1).alias("year"), F.lit(True).alias("known")).distinct()
+    next_year = (F.col("year") + 1).alias("year")
+    carried_over = attended.select("student_id", next_year, F.lit(True).alias("known")).distinct()
     known = F.col("known").isNotNull()
     return (
-        attended.join(carried_over, ["student_id", "year"], "left")
+        attended.join(carried_over.hint("merge"), ["student_id", "year"], "left")
         .groupBy("school_code", "school_year")
         .agg(
             F.count("*").alias("n_students"),

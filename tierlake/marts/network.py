@@ -7,16 +7,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.operators.graph import earliest_arrivals, hop_counts, page_rank
 from tierlake.sources.workspace import WorkFolder
 
+MIN_TRANSFER = timedelta(minutes=45)
+
 
 def frequent_routes(flights: DataFrame, min_share: float) -> DataFrame:
     """The routes with at least this share of all flights, and their ``n_flights``.
 
     Routes are few compared with flights, so exact counts summed up in each task are as cheap as a sketch.
     """
-    routes = flights.dropna(subset=["origin", "dest"]).groupBy("origin", "dest").agg(F.count("*").alias("n_flights"))
+    routes = flights.where(present("origin", "dest")).groupBy("origin", "dest").agg(F.count("*").alias("n_flights"))
     return routes.where(F.col("n_flights") / routes.select(F.sum("n_flights")).scalar() >= min_share)
 
 
@@ -29,11 +32,12 @@ def airport_importance(flights: DataFrame, work: WorkFolder, iterations: int = 2
 def fewest_legs_by_year(flights: DataFrame, work: WorkFolder) -> DataFrame:
     """For each year's routes, the fewest flights from every airport to each other one that can be reached."""
     routes = _links(flights).where(F.col("fl_date").isNotNull()).withColumn("fl_year", F.year("fl_date"))
-    return hop_counts(routes, work, by=["fl_year"]).withColumnsRenamed({"src": "origin", "dst": "dest", "hops": "n_legs"})
+    paths = hop_counts(routes, work, by=["fl_year"])
+    return paths.withColumnsRenamed({"src": "origin", "dst": "dest", "hops": "n_legs"})
 
 
 def earliest_arrivals_from(
-    flights: DataFrame, work: WorkFolder, airport: str, not_before: datetime, transfer: timedelta = timedelta(minutes=45)
+    flights: DataFrame, work: WorkFolder, airport: str, not_before: datetime, transfer: timedelta = MIN_TRANSFER
 ) -> DataFrame:
     """How early the schedule lets a passenger reach every other airport, with any number of connections."""
     timetable = _links(flights).withColumnsRenamed({"sched_dep": "departure", "sched_arr": "arrival"})

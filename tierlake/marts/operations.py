@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.functions.times import MINUTE
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.operators.sequences import collapse_runs, daily_overlap_peaks
@@ -21,7 +22,7 @@ def delay_chains(flights: DataFrame, max_spacing: timedelta = timedelta(hours=12
     """
     legs = (
         flights.where(~F.col("cancelled").eqNullSafe(True))
-        .dropna(subset=["tail_num", "sched_dep"])
+        .where(present("tail_num", "sched_dep"))
         .groupBy("tail_num", "sched_dep")
         .agg(*[F.max(name).alias(name) for name in ("origin", "dest", "dep_delay", "arr_delay")])
     )
@@ -34,7 +35,9 @@ def delay_chains(flights: DataFrame, max_spacing: timedelta = timedelta(hours=12
             & (leg["sched_dep"] - before["sched_dep"] <= max_spacing)
         )
 
-    chains = collapse_runs(legs, "tail_num", "sched_dep", inherits, ["dep_delay"], min_events=2, block=timedelta(weeks=1))
+    chains = collapse_runs(
+        legs, "tail_num", "sched_dep", inherits, summed=["dep_delay"], min_events=2, block=timedelta(weeks=1)
+    )
     return chains.select(
         "tail_num",
         F.col("first.sched_dep").alias("first_dep"),
@@ -46,11 +49,11 @@ def delay_chains(flights: DataFrame, max_spacing: timedelta = timedelta(hours=12
 
 def taxi_peaks(flights: DataFrame) -> DataFrame:
     """Per origin and UTC day, the most aircraft that were taxiing out at once, and when that first happened."""
+    departure = ("flight_id", "origin", "sched_dep", "dep_delay", "taxi_out")
     off_gate = F.col("sched_dep") + F.col("dep_delay") * MINUTE
     taxiing = (
-        flights.select("flight_id", "origin", "sched_dep", "dep_delay", "taxi_out")
-        .where(F.col("taxi_out") > 0)
-        .dropna()
+        flights.where(present(*departure) & (F.col("taxi_out") > 0))
+        .select(*departure)
         .distinct()
         .select("origin", off_gate.alias("off_gate"), (off_gate + F.col("taxi_out") * MINUTE).alias("take_off"))
     )

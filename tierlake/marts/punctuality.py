@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.operators.distributions import exact_percentiles
 from tierlake.operators.ranking import top_per_group
 
@@ -45,7 +46,7 @@ def carrier_ranking(flights: DataFrame) -> DataFrame:
 
 def route_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the arrival delay on every route."""
-    routed = flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    routed = flights.where(present("origin", "dest"))
     return exact_percentiles(routed, ["origin", "dest"], "arr_delay", percents).withColumnRenamed("n_rows", "n_flights")
 
 
@@ -59,23 +60,24 @@ def cause_rollup(flights: DataFrame) -> DataFrame:
         F.count("*").alias("n_flights"), *[F.sum(f"{cause}_delay").alias(f"{cause}_minutes") for cause in DELAY_CAUSES]
     )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    grain = F.get(F.lit(["carrier_origin", "carrier", "origin"]), F.grouping_id().cast("int")).alias("grain")
-    subtotals = pairs.groupingSets([["carrier", "origin"], ["carrier"], ["origin"]], "carrier", "origin").agg(grain, *sums)
+    grain = F.when(F.grouping("origin") == 1, "carrier").when(F.grouping("carrier") == 1, "origin")
+    grains = pairs.groupingSets([["carrier", "origin"], ["carrier"], ["origin"]], "carrier", "origin")
+    subtotals = grains.agg(grain.otherwise("carrier_origin").alias("grain"), *sums)
     # An empty grouping set would give no total for an empty table.
     total = pairs.agg(F.lit("total").alias("grain"), *sums)
     most = F.greatest(*measures[1:])
-    main_cause = F.when(most > 0, F.coalesce(*[F.when(F.col(f"{cause}_minutes") == most, cause) for cause in DELAY_CAUSES]))
+    main_cause = F.coalesce(*[F.when(F.col(f"{cause}_minutes") == most, cause) for cause in DELAY_CAUSES])
     return subtotals.unionByName(total, allowMissingColumns=True).select(
-        "grain", "carrier", "origin", *measures, main_cause.alias("main_cause")
+        "grain", "carrier", "origin", *measures, F.when(most > 0, main_cause).alias("main_cause")
     )
 
 
 def routes_year_over_year(flights: DataFrame, year: int) -> DataFrame:
-    """Each route's flights and mean arrival delay in a year and the one before, and whether it was opened or dropped."""
+    """Each route's flights and mean arrival delay in a year and the one before, and whether it still runs."""
     years, flown_in = (year - 1, year), F.year("fl_date")
     status = F.when(F.col(f"n_{year - 1}") == 0, "opened").when(F.col(f"n_{year}") == 0, "dropped").otherwise("kept")
     return (
-        flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+        flights.where(present("origin", "dest"))
         .where(F.col("fl_date").between(f"{year - 1:04d}-01-01", f"{year:04d}-12-31"))
         .groupBy("origin", "dest")
         .agg(
@@ -89,7 +91,7 @@ def routes_year_over_year(flights: DataFrame, year: int) -> DataFrame:
 def rolling_delay(flights: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Each origin's mean departure delay over trailing spans of calendar days. The windows run over daily sums."""
     daily = (
-        flights.dropna(subset=["origin", "fl_date", "dep_delay"])
+        flights.where(present("origin", "fl_date", "dep_delay"))
         .groupBy("origin", "fl_date")
         .agg(F.count("*").alias("n"), F.sum("dep_delay").alias("minutes"))
         .withColumn("day_number", F.unix_date("fl_date"))
@@ -105,7 +107,7 @@ def rolling_delay(flights: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFra
 def worst_delays(flights: DataFrame, top: int = 10) -> DataFrame:
     """Each origin's most delayed departures. A flight takes one place, with the greatest delay reported for it."""
     per_flight = (
-        flights.dropna(subset=["origin", "flight_id", "dep_delay"])
+        flights.where(present("origin", "flight_id", "dep_delay"))
         .groupBy("origin", "flight_id")
         .agg(F.max("dep_delay").alias("dep_delay"))
     )

@@ -14,11 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.models.linear import Settings, feature_columns, fit_weighted
 from tierlake.models.registry import save_run
 from tierlake.sources.workspace import scratch
 
-DEFAULT_SETTINGS = Settings(("airline", "from_airport", "to_airport", "season"), shrinkage=10.0)
+DEFAULT_SETTINGS = Settings(("airline", "from_airport", "to_airport", "season"), shrinkage=10.0, iterations=12)
 
 # Gaining or losing more minutes than this in the air is a faulty report, which must not drag the fit.
 _MAX_AIRBORNE_CHANGE = 120
@@ -28,9 +29,11 @@ def fit(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineMo
     """Fit a ridge regression to the minutes gained or lost after take-off."""
     change = F.col("arr_delay") - _lost_on_ground()
     bounded = F.greatest(F.least(change, F.lit(_MAX_AIRBORNE_CHANGE)), F.lit(-_MAX_AIRBORNE_CHANGE))
-    means = flights.groupBy(*feature_columns(settings.features)).agg(F.avg(bounded).alias("label"), F.count("*").alias("weight"))
+    means = flights.groupBy(*feature_columns(settings.features)).agg(
+        F.avg(bounded).alias("label"), F.count("*").alias("weight")
+    )
     with scratch(flights.sparkSession, "training") as work:
-        estimator = LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-4)
+        estimator = LinearRegression(solver="l-bfgs", maxIter=settings.iterations)
         return fit_weighted(estimator, *work.store_measured(means, F.sum("weight")), settings, prior_labels=(0.0,))
 
 
@@ -51,12 +54,16 @@ def evaluate(predicted: DataFrame) -> dict[str, float | None]:
     return scores.first().asDict()
 
 
-def train_and_score(flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def train_and_score(
+    flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the flights before ``test_from``, save the run, and score the others with the saved model."""
-    flown = flights.dropna(subset=["fl_date", "dep_delay", "taxi_out", "arr_delay"])
-    model, test = fit(flown.where(F.col("fl_date") < test_from), settings), flown.where(F.col("fl_date") >= test_from)
+    flown = flights.where(present("fl_date", "dep_delay", "taxi_out", "arr_delay"))
+    training, test = flown.where(F.col("fl_date") < test_from), flown.where(F.col("fl_date") >= test_from)
+    fitted = fit(training, settings)
     described = {**asdict(settings), "test_from": test_from.isoformat()}
-    return predict(save_run(flights.sparkSession, run_path, model, described, lambda m: evaluate(predict(m, test))), test)
+    saved = save_run(flights.sparkSession, run_path, fitted, described, lambda model: evaluate(predict(model, test)))
+    return predict(saved, test)
 
 
 def _lost_on_ground() -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.session import side_by_side
 from tierlake.sources.workspace import WorkFolder
@@ -17,7 +20,7 @@ _MEASURES = ("mean_dep_delay", "mean_taxi_out", "late_share")
 def delay_profiles(flights: DataFrame, min_flights: int = 20) -> DataFrame:
     """The mean departure delay, mean taxi time and share of late arrivals of each origin with enough flights."""
     return (
-        flights.dropna(subset=["origin", "dep_delay", "taxi_out", "arr_delay"])
+        flights.where(present("origin", "dep_delay", "taxi_out", "arr_delay"))
         .groupBy("origin")
         .agg(
             F.count("*").alias("n_flights"),
@@ -35,15 +38,17 @@ def cluster_origins(flights: DataFrame, work: WorkFolder, clusters: int = 4, sta
 
     K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
     """
-    scales = F.array(*[F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in _MEASURES])
-    profiles, measured = work.store_measured(delay_profiles(flights), scales)
-    scaled: list[Column] = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(_MEASURES, measured) if spread]
+    profiles, scales = work.store_measured(delay_profiles(flights), F.array(*map(_mean_and_spread, _MEASURES)))
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(_MEASURES, scales) if spread]
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+    models = side_by_side(flights.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
 
-    best = min(side_by_side(flights.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+def _mean_and_spread(measure: str) -> Column:
+    """The spread is null for a constant measure, which cannot tell airports apart."""
+    return F.struct(F.avg(measure), F.when(F.min(measure) < F.max(measure), F.stddev_pop(measure)))

@@ -12,8 +12,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.marts.punctuality import LATE_MINUTES
-from tierlake.models.linear import Settings, feature_columns, fit_weighted
+from tierlake.models.linear import Settings, feature_columns, fit_weighted, on_features
 from tierlake.models.registry import save_run
 from tierlake.sources.workspace import scratch
 
@@ -25,7 +26,7 @@ _LEAST_CHANCE = 1e-6
 
 def labelled(flights: DataFrame) -> DataFrame:
     """The dated flights whose arrival is known, with ``is_late``."""
-    known = flights.where(F.col("fl_date").isNotNull() & F.col("arr_delay").isNotNull())
+    known = flights.where(present("fl_date", "arr_delay"))
     return known.withColumn("is_late", F.col("arr_delay") >= LATE_MINUTES)
 
 
@@ -37,7 +38,7 @@ def outcome_counts(flights: DataFrame, features: Sequence[str], *further_keys: C
 
 def fit(counts: DataFrame, n_flights: int | None, settings: Settings) -> PipelineModel:
     """Fit a logistic regression to :func:`outcome_counts`."""
-    estimator = LogisticRegression(family="binomial", maxIter=50, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", maxIter=settings.iterations)
     return fit_weighted(estimator, counts, n_flights, settings, prior_labels=(0.0, 1.0))
 
 
@@ -48,10 +49,11 @@ def predict(model: PipelineModel, flights: DataFrame) -> DataFrame:
     return model.transform(flights).select(*flights.columns, bounded.alias("p_late"))
 
 
-def evaluate(predicted: DataFrame, is_late: Column, weight: Column) -> dict[str, float | None]:
-    """The number of flights scored, their log loss and their Brier score."""
-    missed = F.when(is_late, 1 - F.col("p_late")).otherwise(F.col("p_late"))
-    scores = predicted.agg(
+def evaluate(model: PipelineModel, counts: DataFrame) -> dict[str, float | None]:
+    """The number of flights in some :func:`outcome_counts`, and the model's log loss and Brier score on them."""
+    weight = F.col("weight")
+    missed = F.abs(F.col("label") - F.col("p_late"))
+    scores = predict(on_features(model), counts).agg(
         F.coalesce(F.sum(weight), F.lit(0)).alias("n_tested"),
         (F.sum(-F.log(1 - missed) * weight) / F.sum(weight)).alias("log_loss"),
         (F.sum(missed * missed * weight) / F.sum(weight)).alias("brier_score"),
@@ -59,12 +61,15 @@ def evaluate(predicted: DataFrame, is_late: Column, weight: Column) -> dict[str,
     return scores.first().asDict()
 
 
-def train_and_score(flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def train_and_score(
+    flights: DataFrame, run_path: str, test_from: date, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the flights before ``test_from``, save the run, and score the others with the saved model."""
     spark, flights = flights.sparkSession, labelled(flights)
     training, test = flights.where(F.col("fl_date") < test_from), flights.where(F.col("fl_date") >= test_from)
     with scratch(spark, "training") as work:
-        model = fit(*work.store_measured(outcome_counts(training, settings.features), F.sum("weight")), settings)
+        fitted = fit(*work.store_measured(outcome_counts(training, settings.features), F.sum("weight")), settings)
     described = {**asdict(settings), "test_from": test_from.isoformat()}
-    saved = save_run(spark, run_path, model, described, lambda m: evaluate(predict(m, test), F.col("is_late"), F.lit(1)))
+    held_out = outcome_counts(test, settings.features)
+    saved = save_run(spark, run_path, fitted, described, lambda model: evaluate(model, held_out))
     return predict(saved, test)

@@ -39,6 +39,7 @@ class Settings:
     features: Sequence[str]
     shrinkage: float
     slots: int = 1 << 14
+    iterations: int = 20
 
 
 def feature_columns(features: Sequence[str]) -> list[Column]:
@@ -63,7 +64,9 @@ def fit_weighted(
     total_weight = (n_flights or 0) + len(prior_labels)
     features = list(settings.features)
     derived = ", ".join(f"{FEATURES[name]} AS {name}" for name in features)
-    hasher = FeatureHasher(inputCols=features, categoricalCols=features, numFeatures=settings.slots, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=features, categoricalCols=features, numFeatures=settings.slots, outputCol="features"
+    )
     estimator.setParams(weightCol="weight", regParam=settings.shrinkage / total_weight, standardization=False)
     model = estimator.fit(hasher.transform(combinations.unionByName(prior, allowMissingColumns=True)))
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"), hasher, model])

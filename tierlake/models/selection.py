@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 from itertools import product
+from statistics import fmean
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models import late_arrival
-from tierlake.models.linear import Settings, on_features
+from tierlake.models.linear import Settings
 from tierlake.models.registry import describe_run, save_run
 from tierlake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, schema_of
 from tierlake.session import side_by_side
@@ -42,15 +43,11 @@ _RUNS_SCHEMA = schema_of(
 
 
 @dataclass(frozen=True)
-class _Run:
-    candidate: str
-    settings: str
+class _Fold:
     test_from: date
+    training: DataFrame
+    test: DataFrame
     n_trained: int
-    n_tested: int
-    log_loss: float
-    brier_score: float
-    run_folder: str
 
 
 def select_model(
@@ -66,33 +63,45 @@ def select_model(
     spark, starts = flights.sparkSession, sorted(fold_starts)
     features = sorted({name for settings in candidates.values() for name in settings.features})
     period = sum((F.col("fl_date") >= start).cast("int") for start in starts).alias("period")
-    per_period = F.array(*[F.sum(F.when(F.col("period") == n, F.col("weight"))) for n in range(len(starts) + 1)])
-
     with scratch(spark, "model-selection") as work:
-        counts, sizes = work.store_measured(late_arrival.outcome_counts(late_arrival.labelled(flights), features, period), per_period)
-        sizes = [size or 0 for size in sizes]
-
-        def run(name: str, fold: int) -> _Run:
-            settings, n_trained = candidates[name], sum(sizes[: fold + 1])
-            model = late_arrival.fit(counts.where(F.col("period") <= fold), n_trained, settings)
-            folder = f"candidates/{name}/{starts[fold]}"
-            save_run(spark, f"{path}/{folder}", model, asdict(settings), partial(_score, counts.where(F.col("period") == fold + 1)))
-            scores = describe_run(spark, f"{path}/{folder}")["scores"]
-            return _Run(name, json.dumps(asdict(settings)), starts[fold], n_trained, run_folder=folder, **scores)
-
-        folds = [fold for fold in range(len(starts)) if any(sizes[: fold + 1]) and sizes[fold + 1]]
-        runs = side_by_side(spark, lambda pair: run(*pair), product(candidates, folds))
-        total_loss = {name: sum(r.log_loss * r.n_tested for r in runs if r.candidate == name) for name in candidates}
-        best = min(candidates, key=total_loss.get)
+        counts = work.store(late_arrival.outcome_counts(late_arrival.labelled(flights), features, period))
+        sizes = Counter(dict(counts.groupBy("period").sum("weight").collect()))
+        trials = product(candidates.items(), _folds(counts, sizes, starts))
+        runs = side_by_side(spark, [partial(_try, name, settings, fold, path) for (name, settings), fold in trials])
         if runs:
-            scores = {"log_loss": total_loss[best] / sum(sizes[fold + 1] for fold in folds)}
-            model = late_arrival.fit(counts, sum(sizes), candidates[best])
-            save_run(spark, f"{path}/best", model, {"candidate": best, **asdict(candidates[best])}, lambda _: scores)
-
-    rows = [(*astuple(each), each.candidate == best) for each in runs]
+            losses = {name: _pooled_loss([run for run in runs if run["candidate"] == name]) for name in candidates}
+            best = min(losses, key=losses.get)
+            runs = [run | {"is_best": run["candidate"] == best} for run in runs]
+            model = late_arrival.fit(counts, sizes.total(), candidates[best])
+            described = {"candidate": best, **asdict(candidates[best])}
+            save_run(spark, f"{path}/best", model, described, lambda _: {"log_loss": losses[best]})
+    rows = [[run[name] for name in _RUNS_SCHEMA.names] for run in runs]
     return publish(literal_table(spark, rows, _RUNS_SCHEMA), f"{path}/runs")
 
 
-def _score(counts: DataFrame, model: PipelineModel) -> dict[str, float | None]:
-    predicted = late_arrival.predict(on_features(model), counts)
-    return late_arrival.evaluate(predicted, F.col("label") == 1, F.col("weight"))
+def _folds(counts: DataFrame, sizes: Counter, starts: Sequence[date]) -> Iterator[_Fold]:
+    """Period n, which begins at the n-th start, is tested after training on the periods below n."""
+    for n, start in enumerate(starts, 1):
+        n_trained = sum(sizes[earlier] for earlier in range(n))
+        if n_trained and sizes[n]:
+            yield _Fold(start, counts.where(F.col("period") < n), counts.where(F.col("period") == n), n_trained)
+
+
+def _try(candidate: str, settings: Settings, fold: _Fold, path: str) -> dict:
+    """Train, save and score one candidate on one fold."""
+    spark, folder = fold.test.sparkSession, f"candidates/{candidate}/{fold.test_from}"
+    training = fold.training.groupBy(*settings.features, "label").agg(F.sum("weight").alias("weight"))
+    fitted = late_arrival.fit(training, fold.n_trained, settings)
+    save_run(spark, f"{path}/{folder}", fitted, asdict(settings), partial(late_arrival.evaluate, counts=fold.test))
+    return {
+        "candidate": candidate,
+        "settings": json.dumps(asdict(settings)),
+        "test_from": fold.test_from,
+        "n_trained": fold.n_trained,
+        "run_folder": folder,
+        **describe_run(spark, f"{path}/{folder}")["scores"],
+    }
+
+
+def _pooled_loss(runs: Sequence[dict]) -> float:
+    return fmean([run["log_loss"] for run in runs], weights=[run["n_tested"] for run in runs])

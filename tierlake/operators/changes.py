@@ -55,7 +55,8 @@ def history(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     Of several changes at one moment only the last counts. A change that restates the values in force starts
     no version, and a delete ends one without starting another.
     """
-    states = changes.select(feed.key, feed.time, feed.serial, F.when(~feed.is_delete, F.struct(*feed.values)).alias("state"))
+    state = F.when(~feed.is_delete, F.struct(*feed.values)).alias("state")
+    states = changes.select(feed.key, feed.time, feed.serial, state)
     runs = collapse_runs(
         latest_per_key(states, [feed.key, feed.time], [feed.serial]),
         feed.key,

@@ -30,13 +30,11 @@ def diff_delivery(delivered: DataFrame, stored: DataFrame, key: str, values: Seq
         keyed = frame.select(*map(column, [key, *values])).where(column(key).isNotNull())
         return keyed.withColumns({name: null_if_empty(column(name)) for name in texts})
 
-    status = (
-        F.when(F.sum("n_stored") == 0, "new").when(F.min("n_stored") > 0, "unchanged").otherwise("changed").alias("status")
-    )
+    status = F.when(F.sum("n_stored") == 0, "new").when(F.min("n_stored") > 0, "unchanged").otherwise("changed")
     return (
         _copies({"n_delivered": compared(delivered), "n_stored": compared(stored)})
         .groupBy(column(key))
-        .agg(status, F.sum("n_delivered").alias("n_delivered"), F.sum("n_stored").alias("n_stored"))
+        .agg(status.alias("status"), F.sum("n_delivered").alias("n_delivered"), F.sum("n_stored").alias("n_stored"))
         .where(F.col("n_delivered") > 0)
     )
 
@@ -60,6 +58,7 @@ def reconcile(silver: DataFrame, gold: DataFrame, partition_by: Sequence[str]) -
 
 def _copies(sides: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct row, with a count for each side under that side's name."""
-    stacked = reduce(DataFrame.unionByName, [rows.withColumn("_side", F.lit(n)) for n, rows in enumerate(sides.values())])
+    marked = [rows.withColumn("_side", F.lit(n)) for n, rows in enumerate(sides.values())]
+    stacked = reduce(DataFrame.unionByName, marked)
     counts = [F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(sides)]
     return stacked.groupBy(*map(column, stacked.columns[:-1])).agg(*counts)

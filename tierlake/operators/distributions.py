@@ -51,13 +51,16 @@ def approximate_percentiles(
     """Percentiles of columns with any number of distinct values, off by about ``1 / accuracy`` in rank."""
     shares = [percent / 100 for percent in percents]
     summaries = {
-        name: [F.count(column(name)).alias("n_values"), F.percentile_approx(column(name), shares, accuracy).alias("all")]
+        name: [
+            F.count(column(name)).alias("n_values"),
+            F.percentile_approx(column(name), shares, accuracy).alias("estimates"),
+        ]
         for name in names
     }
     return (
         frame.agg(row_per_column(summaries))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-        .select("column_name", "pct", "n_values", F.get("all", "position").alias("estimate"))
+        .select("column_name", "pct", "n_values", F.get("estimates", "position").alias("estimate"))
     )
 
 
@@ -91,7 +94,8 @@ def period_drift(frame: DataFrame, period: str, names: Sequence[str]) -> DataFra
 
     The count of each value is entered under its own period and under the next, so no join is needed.
     """
-    counts = frame.select(column(period).cast("bigint").alias("own"), stacked(names)).groupBy("own", "column_name", "value").count()
+    values = frame.select(column(period).cast("bigint").alias("own"), stacked(names))
+    counts = values.groupBy("own", "column_name", "value").count()
     value, is_current = F.col("value"), F.col("age") == 0
     weight = F.when(value.isNotNull(), F.col("count")).otherwise(0)
     sides = counts.select("*", F.explode(F.lit([0, 1])).alias("age")).select(

@@ -73,7 +73,8 @@ def hop_counts(edges: DataFrame, work: WorkFolder, by: Sequence[str] = ()) -> Da
     """
     pair, hops = [*by, "src", "dst"], F.col("hops")
     direct = edges.select(*pair).where("src != dst").distinct().withColumn("hops", F.lit(1))
-    known, (n_longest, n_nodes) = work.store_measured(direct, F.array(F.count("*"), F.approx_count_distinct(F.xxhash64(*by, "src"))))
+    sizes = F.array(F.count("*"), F.approx_count_distinct(F.xxhash64(*by, "src")))
+    known, (n_longest, n_nodes) = work.store_measured(direct, sizes)
     depth = 1
     while n_longest:
         stride = depth if n_longest <= _FEW_PATHS_PER_NODE * n_nodes else 1

@@ -30,10 +30,10 @@ def preview(frame: DataFrame, rows: int = 20, width: int = 20, order_by: Sequenc
 
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """One row per column. The lake's times have no zone and are reported as plain ``timestamp``."""
-    rows = [
-        (ordinal, field.name, "timestamp" if field.dataType == TIMESTAMP else field.dataType.simpleString(), field.nullable)
-        for ordinal, field in enumerate(schema)
-    ]
+    rows = []
+    for ordinal, field in enumerate(schema):
+        type_name = "timestamp" if field.dataType == TIMESTAMP else field.dataType.simpleString()
+        rows.append((ordinal, field.name, type_name, field.nullable))
     return literal_table(spark, rows, _SCHEMA_REPORT)
 
 
@@ -49,4 +49,5 @@ def row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def by_dataset(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports of one shape on several datasets as one table, with the name in a leading ``dataset`` column."""
-    return reduce(DataFrame.union, [report.select(F.lit(name).alias("dataset"), "*") for name, report in reports.items()])
+    named = [report.select(F.lit(name).alias("dataset"), "*") for name, report in reports.items()]
+    return reduce(DataFrame.union, named)

@@ -65,7 +65,9 @@ def check_rules(frame: DataFrame, batch: str, rules: Sequence[Rule], tolerance:
 
 def _check_rows(frame: DataFrame, batch: str, rules: Sequence[RowRule]) -> DataFrame:
     outcomes = [
-        F.struct(F.lit(rule.name).alias("rule_name"), F.count("*").alias("n_rows"), F.count_if(rule.fails).alias("n_failed"))
+        F.struct(
+            F.lit(rule.name).alias("rule_name"), F.count("*").alias("n_rows"), F.count_if(rule.fails).alias("n_failed")
+        )
         for rule in rules
     ]
     return frame.groupBy(batch).agg(F.inline(F.array(*outcomes)))

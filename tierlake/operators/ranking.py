@@ -39,6 +39,7 @@ def latest_per_key(
     on a stream. ``count_as`` names an extra column with the number of rows the key had.
     """
     rest = [name for name in frame.columns if name not in keys and name not in order]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    latest = frame.groupBy(*map(column, keys)).agg(F.max(F.struct(*map(column, [*order, *rest]))).alias("_row"), *counts)
-    return latest.select("*", "_row.*").select(*map(column, frame.columns + [count_as] * len(counts)))
+    greatest = F.max(F.struct(*map(column, [*order, *rest])))
+    latest = frame.groupBy(*map(column, keys)).agg(greatest.alias("_row"), F.count("*").alias("_count"))
+    counted = [F.col("_count").alias(count_as)] if count_as else []
+    return latest.select("*", "_row.*").select(*map(column, frame.columns), *counted)

@@ -15,6 +15,7 @@ from tierlake.functions.fitting import fit
 from tierlake.functions.text import is_blank
 from tierlake.operators.column_types import conform, infer_schema
 from tierlake.sources.lines import first_header, header_lines, record_cells, record_lines
+from tierlake.sources.spreading import spread
 from tierlake.sources.workspace import WorkFolder
 
 _BLOCK_BITS = 18
@@ -91,7 +92,8 @@ def file_digests(lines: DataFrame, work: WorkFolder) -> DataFrame:
     def digested(numbered: DataFrame) -> DataFrame:
         hashed = numbered.withColumn("digest", line_digest(F.col("line_no"), F.col("line")))
         has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
-        return hashed.groupBy("file_id").agg(combined_digest(F.col("digest")).alias("digest"), has_gaps.alias("has_gaps"))
+        digest = combined_digest(F.col("digest"))
+        return hashed.groupBy("file_id").agg(digest.alias("digest"), has_gaps.alias("has_gaps"))
 
     digests, any_gaps = work.store_measured(digested(lines), F.bool_or("has_gaps"))
     if any_gaps:
@@ -115,7 +117,7 @@ def records_by_header(lines: DataFrame, schema: T.StructType, work: WorkFolder,
     cells = positional_names((last_position or 0) + 1)
     ordered = [F.expr(f"get(_cells, _positions[{index}])").alias(name) for index, name in enumerate(schema.names)]
     named = (
-        record_lines(lines)
+        spread(record_lines(lines))
         .join(layouts, "file_id", "left")
         .select(split_cells("line", cells), "_positions", *keep)
         .select(F.array(*cells).alias("_cells"), "_positions", *keep)
@@ -168,7 +170,7 @@ def _renumbered(lines: DataFrame) -> DataFrame:
     lines_before = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
     offsets = blocks.groupBy("file_id", "block").count().select("file_id", "block", lines_before.alias("offset"))
     in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
-    return blocks.join(offsets, ["file_id", "block"]).select("file_id", (F.col("offset") + in_block).alias("line_no"), "line")
+    return blocks.join(offsets, ["file_id", "block"]).withColumn("line_no", F.col("offset") + in_block)
 
 
 def _ordinal(names: Column, name: Column) -> Column:

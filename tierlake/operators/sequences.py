@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import present
 from tierlake.functions.times import cut_to
 
 Continues = Callable[[Column, Column], Column]
@@ -53,7 +54,7 @@ def collapse_runs(
 
 def date_gaps(frame: DataFrame, key: str, day: str) -> DataFrame:
     """The runs of days without rows between each key's first and last day. The window sees one row per day."""
-    covered = frame.select(key, day).dropna().distinct()
+    covered = frame.where(present(key, day)).select(key, day).distinct()
     following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
     return covered.select(
         key,

@@ -21,8 +21,11 @@ from tierlake.sources.tables import read_table
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The column names and inferred types of the year's flight files and of the claims export."""
-    files = {"flights": inputs.delivery_lines(spark, tables_dir), "landing": read_table(spark, tables_dir, "landing_lines")}
-    return inspection.by_dataset({name: inspection.schema_report(spark, delivered_schema(lines)) for name, lines in files.items()})
+    schemas = {
+        "flights": delivered_schema(inputs.delivery_lines(spark, tables_dir)),
+        "landing": delivered_schema(read_table(spark, tables_dir, "landing_lines")),
+    }
+    return inspection.by_dataset({name: inspection.schema_report(spark, schema) for name, schema in schemas.items()})
 
 
 def raw_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +77,8 @@ def delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = inputs.new_lake(spark)
     silver = lake.path("silver", DATASET)
     write_parquet(inputs.flights(spark, tables_dir), silver, [YEAR_COLUMN], cluster=False)
-    deliveries.upsert_delivery(inputs.delivery_lines(spark, tables_dir), lake, DATASET, YEAR, FLIGHT_REPORT, "flight_id")
+    delivery = inputs.delivery_lines(spark, tables_dir)
+    deliveries.upsert_delivery(delivery, lake, DATASET, YEAR, FLIGHT_REPORT, "flight_id")
     return read_parquet(spark, silver)
 
 

@@ -49,14 +49,16 @@ _HEADERS = f"""(
     WHERE line_no = 1)"""
 
 _FIRST_MISFIT = " ".join(
-    f"WHEN cells[{n}] IS NOT NULL AND ({fitted(f'cells[{n}]', field.dataType.simpleString())}) IS NULL THEN '{field.name}'"
-    for n, field in enumerate(FLIGHT_REPORT, 1)
+    f"WHEN cells[{n}] IS NOT NULL AND ({fitted(f'cells[{n}]', f.dataType.simpleString())}) IS NULL THEN '{f.name}'"
+    for n, f in enumerate(FLIGHT_REPORT, 1)
 )
 
 _CELLS_BY_NAME = ", ".join(f"cells[list_position(names, '{name}')] AS {name}" for name in FLIGHT_REPORT_ANY_YEAR.names)
 _FITTED_BY_NAME = ", ".join(f"{fitted(f.name, f.dataType.simpleString())} AS {f.name}" for f in FLIGHT_REPORT_ANY_YEAR)
 
-SCHEMA_REPORT = f"{_inferred_schema('flights', DELIVERY_LINES)} UNION ALL {_inferred_schema('landing', 'landing_lines')}"
+SCHEMA_REPORT = f"""
+{_inferred_schema("flights", DELIVERY_LINES)} UNION ALL {_inferred_schema("landing", "landing_lines")}
+"""
 
 RAW_FILE_REPORT = f"""
 WITH marked AS (
@@ -82,7 +84,8 @@ placed AS (
            list_position(names, column_name) - 1 AS found_ordinal
     FROM named)
 SELECT file_id, column_name,
-       CASE WHEN found_ordinal IS NULL THEN 'missing' WHEN expected_ordinal IS NULL THEN 'added' ELSE 'moved' END AS drift,
+       CASE WHEN found_ordinal IS NULL THEN 'missing' WHEN expected_ordinal IS NULL THEN 'added'
+            ELSE 'moved' END AS drift,
        expected_ordinal, found_ordinal
 FROM placed
 WHERE expected_ordinal IS DISTINCT FROM found_ordinal

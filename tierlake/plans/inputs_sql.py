@@ -53,8 +53,8 @@ def records(table: str, headed: bool = True) -> str:
 
 def typed_cells(schema: T.StructType) -> str:
     """A select list of the cells by position, under the schema's names and types."""
-    columns = [f"{fitted(f'cells[{n}]', field.dataType.simpleString())} AS {field.name}" for n, field in enumerate(schema, 1)]
-    return ", ".join(columns)
+    values = [fitted(f"cells[{n}]", field.dataType.simpleString()) for n, field in enumerate(schema, 1)]
+    return ", ".join(f"{value} AS {name}" for value, name in zip(values, schema.names))
 
 
 def text_cells(names: Sequence[str]) -> str:
@@ -64,8 +64,8 @@ def text_cells(names: Sequence[str]) -> str:
 
 def stacked(names: Sequence[str], value: str = "{name}", keep: str = "", table: str = "flights") -> str:
     """The columns one below the other, as ``column_name`` and ``value``."""
-    parts = [f"SELECT '{name}' AS column_name, {value.format(name=name)} AS value, {keep} FROM {table}" for name in names]
-    return f"({' UNION ALL '.join(parts)})"
+    part = f"SELECT '{{name}}' AS column_name, {value} AS value, {keep} FROM {table}"
+    return f"({' UNION ALL '.join(part.format(name=name) for name in names)})"
 
 
 DELIVERY_LINES = "(SELECT * FROM flight_lines WHERE load_year = 2018)"

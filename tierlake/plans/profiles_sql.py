@@ -80,7 +80,8 @@ FROM (SELECT column_name, (floor(value / 15) * 15)::BIGINT AS bin_start, count(*
 """
 
 PARTITION_KEY_SKEW = f"""
-SELECT column_name, count(*) AS n_partitions, min(n) AS min_rows, list_sort(list(n))[(count(*) + 1) // 2] AS median_rows,
+SELECT column_name, count(*) AS n_partitions, min(n) AS min_rows,
+       list_sort(list(n))[(count(*) + 1) // 2] AS median_rows,
        max(n) AS max_rows, max(n) / sum(n) AS max_share, coalesce(max(n) FILTER (value IS NULL), 0) AS null_rows
 FROM (SELECT column_name, value, count(*) AS n
       FROM {stacked(["origin", "dest", "carrier", "tail_num", "fl_date"], "nullif({name}::VARCHAR, '')")}

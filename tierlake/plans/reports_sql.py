@@ -150,8 +150,8 @@ _RANK_ITERATIONS = ", ".join(
     f"""
 rank_{n + 1} AS MATERIALIZED (
     SELECT a.airport, 0.85 * coalesce(sum(s.score * r.part), 0)
-           + (SELECT (0.15 + 0.85 * coalesce(sum(score) FILTER (airport NOT IN (SELECT origin FROM routes)), 0)) / count(*)
-              FROM rank_{n}) AS score
+           + (SELECT (0.15 + 0.85 * coalesce(sum(score) FILTER (airport NOT IN (SELECT origin FROM routes)), 0))
+              / count(*) FROM rank_{n}) AS score
     FROM rank_{n} a LEFT JOIN routes r ON r.dest = a.airport LEFT JOIN rank_{n} s ON s.airport = r.origin
     GROUP BY a.airport)"""
     for n in range(20)
@@ -159,7 +159,8 @@ rank_{n + 1} AS MATERIALIZED (
 
 AIRPORT_RANK = f"""
 WITH routes AS MATERIALIZED (
-    SELECT origin, dest, count(*) / sum(count(*)) OVER (PARTITION BY origin) AS part FROM {_LINKS} GROUP BY origin, dest),
+    SELECT origin, dest, count(*) / sum(count(*)) OVER (PARTITION BY origin) AS part
+    FROM {_LINKS} GROUP BY origin, dest),
 rank_0 AS MATERIALIZED (
     SELECT airport, 1 / count(*) OVER () AS score FROM (SELECT DISTINCT unnest([origin, dest]) AS airport FROM routes)),
 {_RANK_ITERATIONS}

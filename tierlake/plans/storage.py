@@ -43,8 +43,8 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partitioned_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open gold of all years at its root, with each row's origin restored from its folder."""
-    return read_parquet(spark, inputs.lake_with_gold(spark, tables_dir).path("gold", DATASET))
+    """Open gold of all years at its root, with each row's origin restored from its folder as the last column."""
+    return read_parquet(spark, inputs.lake_with_gold(spark, tables_dir).path("gold", DATASET), keys_last=True)
 
 
 def partition_slice_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

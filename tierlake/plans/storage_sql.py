@@ -12,7 +12,7 @@ CSV_SCAN_HEADERLESS = f"SELECT {text_cells(positional_names(11))} FROM {records(
 
 PARQUET_SCAN = "SELECT * FROM flights"
 
-PARTITIONED_SCAN = f"SELECT * FROM {GOLD}"
+PARTITIONED_SCAN = f"SELECT * EXCLUDE (origin), origin FROM {GOLD}"
 
 PARTITION_SLICE_SCAN = "SELECT * EXCLUDE (origin) FROM flights WHERE origin = 'ABR'"
 

@@ -22,7 +22,8 @@ def stream_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the year's raw files into silver as they arrive, each record exactly once."""
     lines = _stream(spark, tables_dir, "flight_lines").where(F.col(YEAR_COLUMN) == YEAR)
     silver = _destination(spark, "silver", DATASET)
-    loads.load_silver(record_cells(lines, FLIGHT_REPORT.names, keep=["file_id"]), FLIGHT_REPORT, silver).awaitTermination()
+    cells = record_cells(lines, FLIGHT_REPORT.names, keep=["file_id"])
+    loads.load_silver(cells, FLIGHT_REPORT, silver).awaitTermination()
     return read_parquet(spark, silver.path, amended(FLIGHT_REPORT, file_id=BIGINT))
 
 

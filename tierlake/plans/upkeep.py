@@ -78,8 +78,8 @@ def gold_append_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_rekey_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all flights by month and carrier; return those of one winter, read from just its months."""
-    lake = inputs.new_lake(spark)
-    monthly.publish_by_month(inputs.flights(spark, tables_dir), lake, DATASET, "fl_date", "fl_month", then_by=["carrier"])
+    lake, flights = inputs.new_lake(spark), inputs.flights(spark, tables_dir)
+    monthly.publish_by_month(flights, lake, DATASET, "fl_date", "fl_month", then_by=["carrier"])
     return monthly.read_date_range(spark, lake, DATASET, "fl_date", "fl_month", *EXTRACT_RANGE)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from tierlake.sources.object_store import ObjectStore
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
@@ -20,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression makes plans for wide tables slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -44,13 +45,15 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
             spark.conf.unset(key)
 
 
-def balanced_scans(spark: SparkSession) -> AbstractContextManager:
-    """Share files among tasks by their real sizes.
-
-    By default Spark charges 4 MB for opening a file, so in a dataset of many small partitions the few files
-    that hold most of the rows all land in one task.
-    """
-    return preferred_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+def balanced_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Keep the tasks of the jobs in a block about equally large, however skewed the data."""
+    settings = {
+        # With the default of 4 MB per file, the few large files among many small ones all land in one task.
+        "spark.sql.files.openCostInBytes": "128k",
+        # Split the hot key of a join even where an aggregate after it then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    return preferred_settings(spark, settings)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
@@ -59,9 +62,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return preferred_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
-    """Run a Spark job for each item, several at a time, so that small jobs do not leave the cluster idle."""
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:
+    """Run independent jobs several at a time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        # Wrapped once per item, so that each thread has its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

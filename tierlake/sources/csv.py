@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tierlake.functions.cells import positional_names, text_schema
 from tierlake.functions.columns import column
 from tierlake.operators.column_types import conform, infer_schema
+from tierlake.sources.spreading import spread
 
 # Times are written in the form that the raw zone's own loads recognize, to the millisecond.
 _PLAIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -83,7 +84,7 @@ def write_lossless_csv(frame: DataFrame, path: str, mode: str = "errorifexists")
     percent-encoded. Every record thus stays on one line, and readers can split a file of any size among
     tasks, which they cannot do with multi-line records.
     """
-    encoded = frame.select(*[_map_text(field, _PERCENT_CODES.items()) for field in frame.schema])
+    encoded = spread(frame).select(*[_map_text(field, _PERCENT_CODES.items()) for field in frame.schema])
     # A lone cell of white space would otherwise be a blank line, which readers skip.
     quote_all = len(frame.columns) == 1
     encoded.write.mode(mode).options(quoteAll=quote_all, **_LOSSLESS_OPTIONS, **_LOSSLESS_TIMES).csv(path)

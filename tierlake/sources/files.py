@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, given by its percent-encoded URI as Spark reports it."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, location = locate(spark, pattern)

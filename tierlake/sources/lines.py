@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tierlake.functions.cells import split_cells
 from tierlake.functions.text import is_blank
 from tierlake.operators.column_types import conform
+from tierlake.sources.spreading import spread
 from tierlake.sources.workspace import WorkFolder, scratch
 
 # monotonically_increasing_id() counts the rows of a task in its low 33 bits.
@@ -57,7 +58,7 @@ def first_header(lines: DataFrame) -> str | None:
 
 def record_cells(lines: DataFrame, names: Sequence[str], headed: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: its cells as text under the names, by position, then the line's ``keep`` columns."""
-    return record_lines(lines, headed).select(split_cells("line", names), *keep)
+    return spread(record_lines(lines, headed)).select(split_cells("line", names), *keep)
 
 
 def typed_records(lines: DataFrame, schema: T.StructType, headed: bool = True, keep: Sequence[str] = ()) -> DataFrame:

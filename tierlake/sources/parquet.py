@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
-from tierlake.session import balanced_scans, batched_listing, preferred_settings
+from tierlake.session import balanced_tasks, batched_listing, preferred_settings
 from tierlake.sources import files
 from tierlake.sources.partitions import partition_folder
 
@@ -27,18 +27,20 @@ _SCHEMA_FILE = "_schema.json"
 _MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, keys_last: bool = False
+) -> DataFrame:
     """Open a dataset at its root.
 
-    With a known schema, given or stored, partition keys return in their own type and place. Otherwise they
-    come last, typed by what their folder names look like.
+    With a known schema, given or stored, partition keys return in their own type and, unless ``keys_last``, in
+    their own place. Otherwise they come last, typed by what their folder names look like.
     """
     schema = schema or stored_schema(spark, path)
     with batched_listing(spark):
         if schema is None:
             return spark.read.parquet(path)
         frame = spark.read.schema(schema).parquet(path)
-    return frame if frame.columns == schema.names else frame.select(*map(column, schema.names))
+    return frame if keys_last or frame.columns == schema.names else frame.select(*map(column, schema.names))
 
 
 def read_partition(spark: SparkSession, path: str, spec: Mapping[str, object], keep_keys: bool = False) -> DataFrame:
@@ -52,7 +54,7 @@ def read_partitions(spark: SparkSession, path: str, keys: Sequence[str], wanted:
     schema = stored_schema(spark, path)
     if schema is not None:
         keys = as_spelled(schema, keys)
-    folders = {partition_folder(path, dict(zip(keys, values, strict=True))) for values in wanted}
+    folders = {partition_folder(path, keys, values) for values in wanted}
     present = sorted(folder for folder in folders if files.exists(spark, folder))
     if schema is None and not present:
         return read_parquet(spark, path).limit(0)
@@ -74,13 +76,20 @@ def write_parquet(
     """Write a dataset and return the number of rows written, counted on the way.
 
     ``overwrite`` replaces everything at the path, whatever the session's overwrite setting, and
-    ``overwrite_partitions`` replaces only the partitions that ``frame`` has rows for.
+    ``overwrite_partitions`` replaces only the partitions that ``frame`` has rows for. Rows that join
+    existing ones must have the dataset's stored schema.
 
     A partitioned write first clusters the rows by key. Otherwise every task would write a file into every
     folder. Spark spreads a large key over many tasks, so a hub does not become a straggler. Turn ``cluster``
     off for rows that are already arranged, or that have only a handful of keys.
     """
     spark, settings = frame.sparkSession, {}
+    starts_anew = mode == "overwrite" or not files.exists(spark, path)
+    if not starts_anew:
+        _require_stored_schema(spark, path, frame.schema)
+    elif partition_by and mode in ("overwrite_partitions", "append"):
+        # Declared up front, since a rerun after a stop would find the folder and take it for another tool's.
+        declare_schema(spark, path, frame.schema)
     if partition_by and cluster:
         frame, settings = frame.hint("rebalance", *map(column, partition_by)), _MANY_FILES_SETTINGS
     options = files.parquet_write_options(spark, path)
@@ -89,9 +98,9 @@ def write_parquet(
         options["maxRecordsPerFile"] = str(max_file_rows)
     observation = Observation()
     writer = frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**options)
-    with balanced_scans(spark), preferred_settings(spark, settings):
+    with balanced_tasks(spark), preferred_settings(spark, settings):
         writer.mode(mode.removesuffix("_partitions")).partitionBy(*as_spelled(frame.schema, partition_by)).parquet(path)
-    if partition_by:
+    if partition_by and starts_anew:
         declare_schema(spark, path, frame.schema)
     return observation.get["rows"]
 
@@ -103,13 +112,22 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = (), clust
 
 
 def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Store the schema of a partitioned dataset, keys included, unless it has one already."""
-    if not files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+    """Store the schema of a partitioned dataset, keys included. If it has one already, they must agree."""
+    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        _require_stored_schema(spark, path, schema)
+    else:
         files.write_json(spark, f"{path}/{_SCHEMA_FILE}", schema.toNullable().jsonValue())
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The schema that a finished partitioned write left at the path, if any."""
+    """The schema that a partitioned write left at the path, if any."""
     if not files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         return None
     return T.StructType.fromJson(files.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
+
+
+def _require_stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    stored = stored_schema(spark, path) or schema
+    have, offered = ({field.simpleString().lower() for field in fields} for fields in (stored, schema))
+    if have != offered:
+        raise ValueError(f"the rows differ from the schema of {path} in {', '.join(sorted(have ^ offered))}")

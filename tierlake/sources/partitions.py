@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
-def partition_folder(root: str, spec: Mapping[str, object]) -> str:
+def partition_folder(root: str, keys: Sequence[str], values: Sequence[object]) -> str:
     """The folder in which Spark stores the partition with these key values."""
-    steps = [f"{_encode(key)}={_folder_value(value)}" for key, value in spec.items()]
+    steps = [f"{_encode(key)}={_folder_value(value)}" for key, value in zip(keys, values, strict=True)]
     return "/".join([root.rstrip("/"), *steps])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column, quoted
-from tierlake.session import batched_listing
+from tierlake.session import batched_listing, preferred_settings
 from tierlake.sources import files
 from tierlake.sources.parquet import read_parquet, write_parquet
 from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
@@ -60,6 +60,14 @@ class Rewrite:
         self._folder = WorkFolder(spark, _STAGE_LABEL, parent=home)
         self._plan: list[_Overwrite] = []
 
+    def __enter__(self) -> Rewrite:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        """Drop the staged rows, unless a commit broke off and the next job needs them."""
+        if not files.exists(self._spark, f"{self._folder.path}/{_PLAN_FILE}"):
+            self._folder.remove()
+
     def stage(
         self,
         rows: DataFrame,
@@ -76,39 +84,38 @@ class Rewrite:
         staged = f"{self._folder.path}/rows-{len(self._plan)}"
         observed, filled = observe_partitions(rows, partition_by)
         write_parquet(observed, staged)
-        emptied = list(set(covers) - filled())
-        self._plan.append(_Overwrite(staged, rows.schema.jsonValue(), target, as_spelled(rows.schema, partition_by), emptied, cluster))
-        return _staged_rows(self._spark, self._plan[-1])
+        keys, emptied = as_spelled(rows.schema, partition_by), list(set(covers) - filled())
+        step = _Overwrite(staged, rows.schema.jsonValue(), target, keys, emptied, cluster)
+        self._plan.append(step)
+        return _staged_rows(self._spark, step)
 
     def commit(self, arrange: Arrange | None = None, max_file_rows: int | None = None) -> None:
         """Overwrite the targets in the order staged. ``arrange`` decides which rows share a task."""
         files.write_json(self._spark, f"{self._folder.path}/{_PLAN_FILE}", [asdict(step) for step in self._plan])
         for step in self._plan:
             _overwrite(self._spark, step, arrange, max_file_rows)
-        # The plan goes first, so that a stop during the cleanup cannot leave it without its rows.
         self._folder.remove(_PLAN_FILE)
-        self._folder.remove()
-
-    def abandon(self) -> None:
-        """Give up before the commit; no dataset has changed."""
-        self._folder.remove()
 
 
 def rewrite_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], covers: Collection[Partition], cluster: bool = True
 ) -> None:
     """Make ``rows``, which may be read from the dataset itself, the content of the covered partitions."""
-    rewrite = Rewrite(rows.sparkSession, path)
-    rewrite.stage(rows, path, partition_by, covers, cluster)
-    rewrite.commit()
+    with Rewrite(rows.sparkSession, path) as rewrite:
+        rewrite.stage(rows, path, partition_by, covers, cluster)
+        rewrite.commit()
 
 
 def open_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dataset in order to change it."""
+    """Read a dataset in order to change it.
+
+    If it has no stored schema its keys are read as text, so that the rows of ``007`` go back to ``007``.
+    """
     if files.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise ValueError(f"{path} belongs to a stream, whose readers would not see files that it did not write")
     finish_stopped_rewrite(spark, path)
-    return read_parquet(spark, path)
+    with preferred_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return read_parquet(spark, path)
 
 
 def finish_stopped_rewrite(spark: SparkSession, path: str) -> None:
@@ -137,8 +144,12 @@ def _overwrite(
         cluster=step.cluster and not arrange,
         max_file_rows=max_file_rows,
     )
-    folders = {tuple(values): partition_folder(step.target, dict(zip(step.partition_by, values))) for values in step.emptied}
-    if left_over := [values for values, folder in folders.items() if files.exists(spark, folder)]:
+    left_over = [
+        partition
+        for partition in step.emptied
+        if files.exists(spark, partition_folder(step.target, step.partition_by, partition))
+    ]
+    if left_over:
         _overwrite_with_nothing(rows.limit(0), step, left_over)
 
 
@@ -148,10 +159,11 @@ def _overwrite_with_nothing(no_rows: DataFrame, step: _Overwrite, partitions: Se
     values = no_rows.select(*[column(name) for name in no_rows.columns if name not in step.partition_by])
     spec = ", ".join(f"{quoted(key)} = ?" for key in step.partition_by)
     view = f"rewrite_{uuid.uuid4().hex}"
+    statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{values}}"
     with batched_listing(spark):
         spark.read.schema(no_rows.schema).parquet(step.target).createTempView(view)
         try:
             for partition in partitions:
-                spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{values}}", list(partition), values=values)
+                spark.sql(statement, list(partition), values=values)
         finally:
             spark.catalog.dropTempView(view)

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tierlake.session import balanced_scans
+from tierlake.session import balanced_tasks
 from tierlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder()
 
@@ -51,7 +51,7 @@ class WorkFolder:
         """
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        with balanced_scans(self._spark):
+        with balanced_tasks(self._spark):
             frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 

@@ -48,7 +48,8 @@ def apply_changes(changes: DataFrame, feed: ChangeFeed, destination: Destination
     overwrites a newer one nor brings a deleted key back. Choose ``shards`` for the table's eventual size.
     """
     table = KeyedTable(destination.path, [feed.key], hash_shard(feed.key, shards))
-    last = last_changes(changes, feed).select(feed.key, feed.serial, feed.time, *feed.values, feed.is_delete.alias("_deleted"))
+    stored_columns = [feed.key, feed.serial, feed.time, *feed.values]
+    last = last_changes(changes, feed).select(*stored_columns, feed.is_delete.alias("_deleted"))
     return on_updates(last, destination, lambda updates: table.upsert(updates, deleted="_deleted"))
 
 

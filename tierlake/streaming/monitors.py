@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlake.functions.columns import stacked
+from tierlake.functions.columns import present, stacked
 from tierlake.functions.times import MINUTE, cut_to, whole_units
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.sources.partitions import as_partitioned
@@ -26,7 +26,7 @@ DISRUPTED_MINUTES = 60
 def track_hourly_delays(flights: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep departures, cancellations and delays per origin and scheduled UTC hour."""
     hourly = (
-        flights.dropna(subset=["origin", "sched_dep"])
+        flights.where(present("origin", "sched_dep"))
         .groupBy("origin", F.window("sched_dep", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("n_flights"),
@@ -61,7 +61,7 @@ def track_reporting_lag(flights: DataFrame, destination: Destination) -> Streami
     """Keep, per carrier and day of reporting, how long after the scheduled arrival its reports were written."""
     lag = F.col("reported_at") - F.col("sched_arr")
     daily = (
-        flights.dropna(subset=["reported_at", "sched_arr"])
+        flights.where(present("reported_at", "sched_arr"))
         .groupBy("carrier", F.col("reported_at").cast("date").alias("report_date"))
         .agg(
             F.count("*").alias("n_reports"),
@@ -86,7 +86,7 @@ def track_disruptions(
     disrupted = F.col("cancelled") | (F.col("dep_delay") >= DISRUPTED_MINUTES)
     per_slot = (
         flights.where(disrupted)
-        .dropna(subset=["origin", "sched_dep"])
+        .where(present("origin", "sched_dep"))
         .groupBy("origin", cut_to(F.col("sched_dep"), max_gap).alias("slot"))
         .agg(
             F.min("sched_dep").alias("first_dep"),

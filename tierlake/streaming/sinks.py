@@ -89,7 +89,8 @@ class KeyedTable:
         finish_stopped_rewrite(spark, self.path)
         if shards := partitions_in(updates, [SHARD]):
             stored = read_partitions(spark, self.path, [SHARD], shards)
-            others = stored.join(updates, all_of(stored[key].eqNullSafe(updates[key]) for key in self.keys), "left_anti")
+            same_key = all_of(stored[key].eqNullSafe(updates[key]) for key in self.keys)
+            others = stored.join(updates, same_key, "left_anti")
             rewrite_partitions(others.unionByName(live), self.path, [SHARD], shards)
 
     def shards_of(self, updates: DataFrame) -> DataFrame:

@@ -17,21 +17,26 @@ from tierlake.sources import files
 _BATCH_BYTES_PER_CORE = 1 << 30
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of a Parquet folder, or of a single file."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(_watchable(spark, path)).select(*map(column, schema.names))
+    rows = _reader(spark, files_per_batch).schema(schema).parquet(_watchable(spark, path))
+    return rows.select(*map(column, schema.names))
 
 
 def csv_stream(spark: SparkSession, path: str, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
     """The records of headed CSV files: text cells under the names, by position, and the path as ``file_id``."""
-    cells = _reader(spark, files_per_batch).schema(text_schema(names)).option("header", True).csv(_watchable(spark, path))
+    cells = _reader(spark, files_per_batch).csv(_watchable(spark, path), schema=text_schema(names), header=True)
     return cells.withColumn("file_id", F.col("_metadata.file_path"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark would ignore a file that arrives with a timestamp more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
