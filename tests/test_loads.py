@@ -31,8 +31,9 @@ def delivered(lake) -> Lake:
 
 
 def test_from_csv_to_the_profile_of_one_partition(spark, delivered, caplog, capsys):
+    records = []
     with caplog.at_level(logging.INFO, "tierlake"):
-        records = loads.refresh(spark, delivered, "flights", ["ORIGIN"], 2018)
+        loads.refresh(spark, delivered, "flights", ["ORIGIN"], 2018, on_finished=records.append)
     assert [(record.stage, record.rows_written) for record in records] == [("raw_to_silver", 5), ("silver_to_gold", 5)]
     assert caplog.text.count("FL_DATE: date") == caplog.text.count("started at") == caplog.text.count("ended at") == 2
     gold = delivered.path("gold", "flights")

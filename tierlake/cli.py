@@ -7,6 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,6 +40,14 @@ NAMED_SCHEMAS = {
     "enrolments": schemas.ENROLMENT,
 }
 
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not key or not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 _ARGUMENTS = {
     "zone": dict(choices=["raw", "silver", "gold"]),
     "dataset": dict(help="the dataset's folder within its zone"),
@@ -47,7 +56,7 @@ _ARGUMENTS = {
     "--year": dict(type=int, help="the year folder to work on"),
     "--source": dict(help="the raw file or folder, if it is not named like the dataset"),
     "--partition-by": dict(nargs="+", metavar="COLUMN", help="the partition keys of gold"),
-    "--partition": dict(nargs="+", metavar="KEY=VALUE", help="the one partition to open"),
+    "--partition": dict(nargs="+", type=_key_and_value, metavar="KEY=VALUE", help="the one partition to open"),
     "--schema": dict(help=f"columns as in 'id bigint, day date', or one of: {', '.join(NAMED_SCHEMAS)}"),
     "--no-header": dict(action="store_true", help="the first line of each file is a record"),
     "--no-infer": dict(action="store_true", help="keep every column as text"),
@@ -101,8 +110,8 @@ def silver_to_gold(spark: SparkSession, args: Namespace) -> None:
 @_command("dataset", "--partition-by", optional=("--year", "--source"))
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """run raw-to-silver and then silver-to-gold"""
-    for load in loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source):
-        record_load(spark, args.lake, load)
+    audit = partial(record_load, spark, args.lake)
+    loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source, on_finished=audit)
 
 
 @_command("zone", "dataset", optional=_OPEN)
@@ -133,7 +142,7 @@ def describe(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset", "--partition")
 def profile_partition(spark: SparkSession, args: Namespace) -> DataFrame:
     """show the first rows and the column statistics of one gold partition"""
-    return profiles.profile_partition(spark, args.lake, args.dataset, _partition_spec(args))
+    return profiles.profile_partition(spark, args.lake, args.dataset, dict(args.partition))
 
 
 @_command("zone", "dataset", "path", optional=_OPEN)
@@ -313,14 +322,12 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def _open(spark: SparkSession, args: Namespace) -> DataFrame:
     path = args.lake.path(args.zone, args.dataset, args.year)
     if args.zone == "raw":
+        if args.partition:
+            raise ValueError("raw datasets have no partitions; use --year")
         return read_csv(spark, path, **_csv_options(args))
     if args.zone == "gold" and args.year is None:
         path = ReleasedDataset(spark, args.lake, args.dataset).current_path() or path
-    return read_partition(spark, path, _partition_spec(args)) if args.partition else read_parquet(spark, path)
-
-
-def _partition_spec(args: Namespace) -> dict[str, str]:
-    return dict(entry.split("=", 1) for entry in args.partition)
+    return read_partition(spark, path, dict(args.partition)) if args.partition else read_parquet(spark, path)
 
 
 def _csv_options(args: Namespace) -> dict:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +68,16 @@ def refresh(
     partition_by: Sequence[str],
     year: int | None = None,
     source: str | None = None,
-) -> list[LoadRecord]:
+    on_finished: Callable[[LoadRecord], None] = lambda record: None,
+) -> None:
     """Run raw to silver, then silver to gold. Gold is left alone if the first stage fails.
 
     Both stages overwrite their target from the zone before, so a stopped refresh is simply run again. The
-    partition keys stay text, since ``007`` and ``7`` must remain two partitions.
+    partition keys stay text, since ``007`` and ``7`` must remain two partitions. ``on_finished`` gets the
+    record of each stage as soon as it ends.
     """
-    return [
-        raw_to_silver(spark, lake, dataset, year, source, keep_text=partition_by),
-        silver_to_gold(spark, lake, dataset, partition_by, year),
-    ]
+    on_finished(raw_to_silver(spark, lake, dataset, year, source, keep_text=partition_by))
+    on_finished(silver_to_gold(spark, lake, dataset, partition_by, year))
 
 
 def _report_and_write(frame: DataFrame, target: str, partition_by: Sequence[str] = ()) -> int:

@@ -14,9 +14,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.session import small_tasks
 from tierlake.sources.workspace import WorkFolder
 
-_ITERATIONS_PER_CUT = 5
+_ITERATIONS_PER_CUT = 10
+_STEPS_PER_PRUNING = 4
 
 # Doubling the depth of a search makes about this many candidates for each path known, at most.
 _FEW_PATHS_PER_NODE = 32
@@ -38,27 +40,17 @@ def page_rank(edges: DataFrame, work: WorkFolder, iterations: int = 20, damping:
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    pool = F.lit(None).cast(edges.schema["src"].dataType)
-    along_edges = edges.join(nodes.toDF("src", "out_weight"), "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    direct = along_edges.union(nodes.select(pool, "node", F.lit(1 / n_nodes)))
-    sinks = nodes.where(F.col("out_weight") == 0).select(F.col("node").alias("dst"))
-    into_pool = direct.join(sinks, "dst", "left_semi").select("src", pool, damping * F.col("share"))
-    only_pool = edges.sparkSession.range(1, numPartitions=1).select(pool.alias("node"))
-    transfers = work.store(direct.union(into_pool).union(only_pool.select("node", "node", F.lit(0.0))))
-
+    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("node"))
+    transfers = work.store(_transfers(edges, nodes, pool, n_nodes, damping))
     undamped = F.when(F.col("node").isNull(), 1 - damping).otherwise(0.0)
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score")).union(
-        only_pool.select("node", undamped + damping * n_sinks / n_nodes)
-    )
+    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+    scores = scores.union(pool.select("node", undamped + damping * n_sinks / n_nodes))
+
+    from_node = F.col("src").eqNullSafe(F.col("node"))
+    passed_on = [F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("passed")]
+    received = (F.sum("passed") + undamped).alias("score")
     for iteration in range(1, iterations + 1):
-        scores = (
-            transfers.join(scores, F.col("src").eqNullSafe(F.col("node")))
-            .select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("passed"))
-            .groupBy("node")
-            .agg((F.sum("passed") + undamped).alias("score"))
-        )
+        scores = transfers.join(scores, from_node).select(*passed_on).groupBy("node").agg(received)
         if iteration % _ITERATIONS_PER_CUT == 0:
             scores = work.store(scores)
     return scores.where(F.col("node").isNotNull())
@@ -83,7 +75,8 @@ def hop_counts(edges: DataFrame, work: WorkFolder, by: Sequence[str] = ()) -> Da
         extended = longest.join(onward, [*by, "via"]).where("src != dst").select(*pair, hops + depth)
         depth += stride
         shortest = known.union(extended).groupBy(*pair).agg(F.min(hops).alias("hops"))
-        known, n_longest = work.store_measured(shortest, F.count_if(hops == depth))
+        with small_tasks(edges.sparkSession):
+            known, n_longest = work.store_measured(shortest, F.count_if(hops == depth))
     return known
 
 
@@ -109,10 +102,23 @@ def earliest_arrivals(
         if not n_improved:
             break
         known = best.select("node", F.col("arrival").alias("known"))
-        if step % _ITERATIONS_PER_CUT == 0:
+        if step % _STEPS_PER_PRUNING == 0:
             promising = timetable.join(known, "node", "left").where("known IS NULL OR arrival < known")
             timetable = work.store(promising.drop("known"))
         ready = best.where("improved").select(F.col("node").alias("src"), (F.col("arrival") + transfer).alias("ready"))
         reached = timetable.join(ready, "src").where("departure >= ready").select("node", "arrival")
         candidates = known.withColumn("arrival", F.col("known")).unionByName(reached, allowMissingColumns=True)
     return best.drop("improved")
+
+
+def _transfers(edges: DataFrame, nodes: DataFrame, pool: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The ``share`` of the score of ``src`` that goes to ``dst`` in one iteration of PageRank."""
+    along_edges = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    )
+    to_nodes = along_edges.union(nodes.select(F.lit(None), "node", F.lit(1 / n_nodes)))
+    # Whatever reaches a node without outgoing edges is also credited to the pool, which spreads it next time.
+    sinks = nodes.where(F.col("out_weight") == 0).withColumnRenamed("node", "dst")
+    to_pool = to_nodes.join(sinks, "dst", "left_semi").select("src", F.lit(None), damping * F.col("share"))
+    keeps_pool = pool.select("node", "node", F.lit(0.0))
+    return to_nodes.union(to_pool).union(keeps_pool)

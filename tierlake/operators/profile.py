@@ -155,8 +155,8 @@ def _text_statistics(text: Column) -> dict[str, Column]:
 
 def _aggregate_per_column(frame: DataFrame, by: Sequence[str], statistics: dict[str, dict[str, Column]]) -> DataFrame:
     absent = {statistic: F.lit(None).cast(data_type) for statistic, data_type in _STATISTICS.items()}
-    rows = {name: [value.alias(label) for label, value in (absent | own).items()] for name, own in statistics.items()}
-    return frame.groupBy(*map(column, by)).agg(row_per_column(rows))
+    rows = {name: (absent | own).values() for name, own in statistics.items()}
+    return frame.groupBy(*map(column, by)).agg(row_per_column(rows)).toDF(*by, "column_name", *_STATISTICS)
 
 
 def _in_slots(field: T.StructField) -> Column:

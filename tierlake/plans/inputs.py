@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.lake import YEAR_COLUMN, Lake
+from tierlake.lake import YEAR_COLUMN, Lake, Zone
 from tierlake.schemas import FLIGHT_REPORT
 from tierlake.sources.lines import first_header, record_lines, write_records
 from tierlake.sources.parquet import write_parquet
@@ -38,16 +42,21 @@ def unpack_headed(lines: DataFrame, path: str, schema: T.StructType) -> None:
     write_records(record_lines(lines), path, first_header(lines) or ",".join(schema.names))
 
 
+def unpack_delivery(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the year's flight files to a raw folder."""
+    unpack_headed(delivery_lines(spark, tables_dir), path, FLIGHT_REPORT)
+
+
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared working folder. It stays there, since results are read from it lazily."""
     return Lake.under(WorkFolder(spark, "lake").path)
 
 
-def lake_with_raw_year(spark: SparkSession, tables_dir: str) -> Lake:
-    """A new lake whose raw zone holds the year's flight files."""
-    lake = new_lake(spark)
-    unpack_headed(delivery_lines(spark, tables_dir), lake.path("raw", DATASET, YEAR), FLIGHT_REPORT)
-    return lake
+@contextmanager
+def lake_keeping(spark: SparkSession, zone: Zone) -> Iterator[Lake]:
+    """A new lake of which only one zone, the one that the result is read from, outlives the block."""
+    with scratch(spark, "lake") as passing:
+        yield replace(Lake.under(passing.path), **{zone: WorkFolder(spark, zone).path})
 
 
 def lake_with_gold(spark: SparkSession, tables_dir: str, partition_by: tuple[str, ...] = BY_ORIGIN) -> Lake:

@@ -21,16 +21,17 @@ from tierlake.sources.workspace import scratch
 
 def raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the year's CSV files into silver with inferred types; return its rows in the declared flight schema."""
-    lake = inputs.lake_with_raw_year(spark, tables_dir)
-    loads.raw_to_silver(spark, lake, DATASET, YEAR)
+    with inputs.lake_keeping(spark, "silver") as lake:
+        inputs.unpack_delivery(spark, tables_dir, lake.path("raw", DATASET, YEAR))
+        loads.raw_to_silver(spark, lake, DATASET, YEAR)
     return conform(read_parquet(spark, lake.path("silver", DATASET, YEAR)), FLIGHT_REPORT)
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the silver year with one partition per origin; return gold's rows."""
-    lake = inputs.new_lake(spark)
-    write_parquet(inputs.flights_of_year(spark, tables_dir), lake.path("silver", DATASET, YEAR))
-    loads.silver_to_gold(spark, lake, DATASET, BY_ORIGIN, YEAR)
+    with inputs.lake_keeping(spark, "gold") as lake:
+        write_parquet(inputs.flights_of_year(spark, tables_dir), lake.path("silver", DATASET, YEAR))
+        loads.silver_to_gold(spark, lake, DATASET, BY_ORIGIN, YEAR)
     return read_parquet(spark, lake.path("gold", DATASET))
 
 
@@ -47,17 +48,18 @@ def land_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def untyped_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the headerless enrolment files into silver as text under positional names; return its rows."""
-    lake = inputs.new_lake(spark)
     lines = read_table(spark, tables_dir, "enrolment_lines")
-    write_records(record_lines(lines, headed=False), lake.path("raw", "enrolments"))
-    loads.raw_to_silver(spark, lake, "enrolments", header=False, infer=False, width=len(ENROLMENT))
+    with inputs.lake_keeping(spark, "silver") as lake:
+        write_records(record_lines(lines, headed=False), lake.path("raw", "enrolments"))
+        loads.raw_to_silver(spark, lake, "enrolments", header=False, infer=False, width=len(ENROLMENT))
     return read_parquet(spark, lake.path("silver", "enrolments"))
 
 
 def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the year from raw through silver to gold; return the control totals of each gold partition."""
-    lake = inputs.lake_with_raw_year(spark, tables_dir)
-    loads.refresh(spark, lake, DATASET, BY_ORIGIN, YEAR)
+    with inputs.lake_keeping(spark, "gold") as lake:
+        inputs.unpack_delivery(spark, tables_dir, lake.path("raw", DATASET, YEAR))
+        loads.refresh(spark, lake, DATASET, BY_ORIGIN, YEAR)
     return (
         conform(read_parquet(spark, lake.path("gold", DATASET)), FLIGHT_REPORT)
         .groupBy("origin")
@@ -73,9 +75,9 @@ def lake_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the year's delivery and, independently, publish the stored silver year; return the audit table."""
-    lake = inputs.new_lake(spark)
-    inputs.unpack_headed(inputs.delivery_lines(spark, tables_dir), lake.path("raw", "deliveries", YEAR), FLIGHT_REPORT)
-    write_parquet(inputs.flights_of_year(spark, tables_dir), lake.path("silver", DATASET, YEAR))
-    record_load(spark, lake, loads.raw_to_silver(spark, lake, "deliveries", YEAR))
-    record_load(spark, lake, loads.silver_to_gold(spark, lake, DATASET, BY_ORIGIN, YEAR))
+    with inputs.lake_keeping(spark, "gold") as lake:
+        inputs.unpack_delivery(spark, tables_dir, lake.path("raw", "deliveries", YEAR))
+        write_parquet(inputs.flights_of_year(spark, tables_dir), lake.path("silver", DATASET, YEAR))
+        record_load(spark, lake, loads.raw_to_silver(spark, lake, "deliveries", YEAR))
+        record_load(spark, lake, loads.silver_to_gold(spark, lake, DATASET, BY_ORIGIN, YEAR))
     return read_audit(spark, lake)

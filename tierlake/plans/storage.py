@@ -26,8 +26,9 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open the year's raw files with every column as text, to see the values as delivered."""
-    cells = read_csv(spark, inputs.lake_with_raw_year(spark, tables_dir).path("raw", DATASET, YEAR), infer=False)
-    return conform(cells, schema_of(**dict.fromkeys(FLIGHT_REPORT.names, TEXT)))
+    path = inputs.new_lake(spark).path("raw", DATASET, YEAR)
+    inputs.unpack_delivery(spark, tables_dir, path)
+    return conform(read_csv(spark, path, infer=False), schema_of(**dict.fromkeys(FLIGHT_REPORT.names, TEXT)))
 
 
 def csv_scan_headerless(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def balanced_tasks(spark: SparkSession) -> AbstractContextManager:
     return preferred_settings(spark, settings)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Use all cores even after a small shuffle, for work that costs far more than its bytes suggest."""
+    return preferred_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List a dataset's folders with one task per core instead of one task per folder."""
     tasks = spark.sparkContext.defaultParallelism

@@ -18,6 +18,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, independent of the working directory."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -47,14 +53,14 @@ def folders_holding(spark: SparkSession, folder_pattern: str, file_name: str) ->
 
 def parquet_write_options(spark: SparkSession, path: str) -> dict[str, str]:
     """On a local or mounted disk, spare each Parquet file its hidden checksum twin; its pages carry checksums."""
-    if not _qualified(spark, path).startswith("file:"):
+    if not qualified(spark, path).startswith("file:"):
         return {}
     return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source: overwriting it would destroy the input."""
-    first, second = (_qualified(spark, path).rstrip("/") + "/" for path in (source, target))
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the target {target} overlaps the source {source}")
 
@@ -95,8 +101,3 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_folders(spark: SparkSession, folder_pattern: str) -> list[str]:
     return folders_holding(spark, folder_pattern, _FINISHED)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()

@@ -8,6 +8,7 @@ dataset's root, where the readers here find it. Other tools ignore that file.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,16 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
-from tierlake.session import balanced_tasks, batched_listing, preferred_settings
+from tierlake.session import balanced_tasks, batched_listing, small_tasks
 from tierlake.sources import files
-from tierlake.sources.partitions import partition_folder
+from tierlake.sources.partitions import as_partition, in_partitions, partition_folder
 
 WriteMode = Literal["overwrite", "overwrite_partitions", "append", "errorifexists"]
 
 _SCHEMA_FILE = "_schema.json"
-
-# Creating a file costs the same however few rows it gets, so even a small write should use all cores.
-_MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_STREAM_LOG = "_spark_metadata"
 
 
 def read_parquet(
@@ -51,6 +50,9 @@ def read_partition(spark: SparkSession, path: str, spec: Mapping[str, object], k
 
 def read_partitions(spark: SparkSession, path: str, keys: Sequence[str], wanted: Iterable[Sequence]) -> DataFrame:
     """Open some partitions, each given by its values of the leading keys. No other folder is listed or read."""
+    if is_streamed(spark, path):
+        # Only the stream's log knows which files of a folder belong to finished batches.
+        return read_parquet(spark, path).where(in_partitions(keys, [as_partition(values) for values in wanted]))
     schema = stored_schema(spark, path)
     if schema is not None:
         keys = as_spelled(schema, keys)
@@ -83,24 +85,26 @@ def write_parquet(
     folder. Spark spreads a large key over many tasks, so a hub does not become a straggler. Turn ``cluster``
     off for rows that are already arranged, or that have only a handful of keys.
     """
-    spark, settings = frame.sparkSession, {}
-    starts_anew = mode == "overwrite" or not files.exists(spark, path)
-    if not starts_anew:
+    spark, keys = frame.sparkSession, as_spelled(frame.schema, partition_by)
+    joins_existing = mode in ("overwrite_partitions", "append")
+    if joins_existing and files.exists(spark, path):
         _require_stored_schema(spark, path, frame.schema)
-    elif partition_by and mode in ("overwrite_partitions", "append"):
-        # Declared up front, since a rerun after a stop would find the folder and take it for another tool's.
+    elif joins_existing and keys:
         declare_schema(spark, path, frame.schema)
-    if partition_by and cluster:
-        frame, settings = frame.hint("rebalance", *map(column, partition_by)), _MANY_FILES_SETTINGS
+
     options = files.parquet_write_options(spark, path)
     options["partitionOverwriteMode"] = "dynamic" if mode == "overwrite_partitions" else "static"
     if max_file_rows:
         options["maxRecordsPerFile"] = str(max_file_rows)
+    if keys and cluster:
+        frame = frame.hint("rebalance", *map(column, keys))
     observation = Observation()
     writer = frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**options)
-    with balanced_tasks(spark), preferred_settings(spark, settings):
-        writer.mode(mode.removesuffix("_partitions")).partitionBy(*as_spelled(frame.schema, partition_by)).parquet(path)
-    if partition_by and starts_anew:
+    # Creating a file in each folder costs the same however few rows it gets.
+    with balanced_tasks(spark), small_tasks(spark) if keys else nullcontext():
+        writer.mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
+
+    if keys and not joins_existing:
         declare_schema(spark, path, frame.schema)
     return observation.get["rows"]
 
@@ -111,6 +115,11 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = (), clust
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a streaming query appends to the dataset."""
+    return files.exists(spark, f"{path}/{_STREAM_LOG}")
+
+
 def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Store the schema of a partitioned dataset, keys included. If it has one already, they must agree."""
     if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):

@@ -22,9 +22,19 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def as_partition(values: Iterable[object]) -> Partition:
+    """Key values of any type as the text that names their partition."""
+
+    def as_text(value: object) -> str:
+        return str(value).lower() if isinstance(value, bool) else str(value)
+
+    return tuple(None if value is None or value == "" else as_text(value) for value in values)
+
+
 def partition_folder(root: str, keys: Sequence[str], values: Sequence[object]) -> str:
     """The folder in which Spark stores the partition with these key values."""
-    steps = [f"{_encode(key)}={_folder_value(value)}" for key, value in zip(keys, values, strict=True)]
+    pairs = zip(keys, as_partition(values), strict=True)
+    steps = [f"{_encode(key)}={_encode(value or _NULL_FOLDER)}" for key, value in pairs]
     return "/".join([root.rstrip("/"), *steps])
 
 
@@ -62,11 +72,5 @@ def in_partitions(keys: Sequence[str], partitions: Iterable[Partition]) -> Colum
     return F.array_contains(wanted, partition_of_row(keys))
 
 
-def _folder_value(value: object) -> str:
-    if value is None or value == "":
-        return _NULL_FOLDER
-    return _encode(str(value).lower() if isinstance(value, bool) else str(value))
-
-
 def _encode(text: str) -> str:
     return _ENCODED.sub(lambda match: f"%{ord(match.group()):02X}", text)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tierlake.functions.columns import as_spelled, column, quoted
 from tierlake.session import batched_listing, preferred_settings
 from tierlake.sources import files
-from tierlake.sources.parquet import read_parquet, write_parquet
+from tierlake.sources.parquet import is_streamed, read_parquet, write_parquet
 from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
 from tierlake.sources.workspace import WorkFolder
 
@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 
 _STAGE_LABEL = "_rewrite"
 _PLAN_FILE = "plan.json"
-_STREAM_LOG = "_spark_metadata"
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -57,7 +56,7 @@ class Rewrite:
 
     def __init__(self, spark: SparkSession, home: str):
         self._spark = spark
-        self._folder = WorkFolder(spark, _STAGE_LABEL, parent=home)
+        self._folder = WorkFolder(spark, _STAGE_LABEL, parent=files.qualified(spark, home))
         self._plan: list[_Overwrite] = []
 
     def __enter__(self) -> Rewrite:
@@ -85,7 +84,7 @@ class Rewrite:
         observed, filled = observe_partitions(rows, partition_by)
         write_parquet(observed, staged)
         keys, emptied = as_spelled(rows.schema, partition_by), list(set(covers) - filled())
-        step = _Overwrite(staged, rows.schema.jsonValue(), target, keys, emptied, cluster)
+        step = _Overwrite(staged, rows.schema.jsonValue(), files.qualified(self._spark, target), keys, emptied, cluster)
         self._plan.append(step)
         return _staged_rows(self._spark, step)
 
@@ -111,7 +110,7 @@ def open_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
 
     If it has no stored schema its keys are read as text, so that the rows of ``007`` go back to ``007``.
     """
-    if files.exists(spark, f"{path}/{_STREAM_LOG}"):
+    if is_streamed(spark, path):
         raise ValueError(f"{path} belongs to a stream, whose readers would not see files that it did not write")
     finish_stopped_rewrite(spark, path)
     with preferred_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
