@@ -59,6 +59,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
                 ("HUB", None, "Pacific/Marquesas"),
                 ("007", "south", "Nowhere/Land"),
                 ("7", "south", None),
+                ("N/A", "east", "EST"),
                 ("abr", "lower", "UTC"),
             ]
         ],

@@ -65,6 +65,7 @@ def test_checking_and_loading_delivered_files(spark, lake, tierlake):
     tierlake(f"load-validated f --year 2018 {SCHEMA} --not-null id")
     write_file(lake.path("raw", "resent.csv"), HEADER, "1,JFK,")
     tierlake(f"upsert f --source resent.csv --year 2019 {SCHEMA} --key id")
+    tierlake(f"backfill f {SCHEMA}")
     expected = [(2, "ABR", 2018), (3, "007", 2018), (4, "ATL", 2019), (None, "ORD", 2019), (1, "JFK", 2019)]
     assert_rows(read_parquet(spark, lake.path("silver", "f")).drop("day"), expected)
 
@@ -114,5 +115,6 @@ def test_zone_and_store_options():
     assert args.lake.path("silver", "f", 2018) == "s3a://silver/f/2018"
     store = cli.object_store(args)
     assert (store.endpoint, store.proxy_host, store.proxy_port, store.tls) == ("store.test", "proxy.test", 9000, False)
-    with pytest.raises(SystemExit):
-        cli.parse_arguments("--raw s3a://raw count gold f".split())
+    for incomplete in ("--raw s3a://raw count gold f", "--root lake count gold f --partition ABR"):
+        with pytest.raises(SystemExit):
+            cli.parse_arguments(incomplete.split())

@@ -142,8 +142,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert_rows(lines.select("line"), [("only",)])
 
 
-def test_every_unpacked_file_begins_with_the_header(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_every_unpacked_file_begins_with_the_header(spark, tmp_path, tasks):
     lines = lines_of(spark, {1: ["a,b", *[f"{n},x" for n in range(20)], "\t", " "]})
-    write_records(record_lines(lines).repartition(3), str(tmp_path / "raw"), "a,b")
-    assert [part.read_text().splitlines()[0] for part in (tmp_path / "raw").glob("part-*")] == ["a,b"] * 4
+    write_records(record_lines(lines).repartition(tasks), str(tmp_path / "raw"), "a,b")
+    assert [part.read_text().splitlines()[0] for part in (tmp_path / "raw").glob("part-*")] == ["a,b"] * tasks
     assert read_csv(spark, str(tmp_path / "raw"), infer=False).count() == 21

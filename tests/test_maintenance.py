@@ -115,6 +115,14 @@ def test_compaction_merges_small_files_and_splits_a_hub_of_identical_rows(spark,
     assert maintenance.compact(spark, lake, "f", ["origin"], max_file_rows=2000) == 0
 
 
+def test_compacting_another_tools_dataset_keeps_keys_that_look_like_numbers(spark, lake):
+    path, rows = lake.path("gold", "foreign"), table(spark, "n int, code string", [(1, "007"), (2, "7")])
+    for _ in range(2):
+        rows.write.mode("append").partitionBy("code").parquet(path)
+    assert maintenance.compact(spark, lake, "foreign", ["code"], 10) == 2
+    assert_rows(read_parquet(spark, path, rows.schema), rows.union(rows))
+
+
 def test_compaction_keeps_the_old_files_if_rows_went_missing(spark, lake, gold, monkeypatch):
     write_parquet(table(spark, COLUMNS, STORED), gold, ["origin"], mode="append")
     before, stage = data_files(gold), rewrite.Rewrite.stage

@@ -2,6 +2,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.building import data_files, folders, physical_plan, table
@@ -12,6 +13,7 @@ from tierlake.sources import files
 from tierlake.sources.object_store import ObjectStore
 from tierlake.sources.parquet import publish, read_parquet, read_partition, write_parquet
 from tierlake.sources.partitions import in_partitions
+from tierlake.sources.spreading import spread
 from tierlake.sources.workspace import scratch, shared_folder
 
 KEYS = ["ABR", "abr", " ABR", "ABR ", "007", "7", "A/B", "Q=Z", "Q%2F", "a*?[b]{c,d}", "}", "é:\\\"'#^", "..", "a\nb"]
@@ -91,6 +93,33 @@ def test_overwriting_replaces_all_partitions_whatever_the_session_says(spark, tm
     assert_rows(read_parquet(spark, path), [("a", 3.0)])
 
 
+def test_rows_of_another_schema_cannot_join_a_dataset(spark, tmp_path):
+    path = str(tmp_path / "gold")
+    write_parquet(table(spark, "k string, n int", [("a", 1)]), path, ["k"])
+    with pytest.raises(ValueError, match="n:double, n:int"):
+        write_parquet(table(spark, "k string, n double", [("a", 1.5)]), path, ["k"], mode="overwrite_partitions")
+    assert_rows(read_parquet(spark, path), [("a", 1)])
+
+
+def test_tasks_that_fail_halfway_leave_no_rows_and_are_not_counted(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is lost")
+
+    rows = spark.range(40, numPartitions=2).withColumn("k", F.col("id") % 3)
+    flaky = rows.mapInArrow(fail_at_first, rows.schema)
+    assert write_parquet(flaky, str(tmp_path / "gold"), ["k"], cluster=False) == 40
+    assert_rows(read_parquet(spark, str(tmp_path / "gold")), rows)
+
+
+def test_only_a_modest_input_in_few_files_is_spread(spark, tmp_path):
+    tiny = publish(spark.range(10, numPartitions=1), str(tmp_path / "tiny"))
+    modest = publish(spark.range(300_000, numPartitions=1).select(F.xxhash64("id")), str(tmp_path / "modest 100%"))
+    assert spread(tiny) is tiny
+    assert spread(modest).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_partitioned_dataset_without_rows_can_be_read(spark, tmp_path):
     write_parquet(table(spark, "k string, n int", []), str(tmp_path / "gold"), ["k"])
     assert read_parquet(spark, str(tmp_path / "gold")).columns == ["k", "n"]

@@ -1,5 +1,6 @@
 """The streams must store the same result whatever the order of arrival, the batches and the restarts."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -124,13 +125,15 @@ def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert settled < data_files(str(tmp_path / "out"))
 
 
-def test_a_running_stream_picks_up_new_csv_files(spark, tmp_path):
+def test_a_running_stream_picks_up_new_csv_files_however_old(spark, tmp_path):
     schema, silver = schema_of(origin=TEXT, delay=INT), Destination.at(str(tmp_path / "silver"), "100 milliseconds")
     first = write_file(tmp_path / "raw" / "1.csv", "ORIGIN,DELAY", "007,5", "", "ABR,NA")
     stream = loads.load_silver(csv_stream(spark, str(tmp_path / "raw"), schema.names), schema, silver)
     try:
         stream.processAllAvailable()
-        second = Path(write_file(tmp_path / "upload.csv", "ORIGIN,DELAY", "ATL")).rename(tmp_path / "raw" / "2.csv")
+        upload = write_file(tmp_path / "upload.csv", "ORIGIN,DELAY", "ATL")
+        os.utime(upload, (0, 0))
+        second = Path(upload).rename(tmp_path / "raw" / "2.csv")
         stream.processAllAvailable()
     finally:
         stream.stop()

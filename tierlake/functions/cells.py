@@ -54,12 +54,12 @@ def count_cells(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def header_names(line: Column) -> Column:
-    """The names on a header line of any width, trimmed and lower-cased; an empty name is null."""
+def header_names(line: Column, trim: bool = False) -> Column:
+    """The lower-cased names on a header line of any width; an empty name is null."""
 
     def name(cell: Column) -> Column:
         text = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('\\"'), F.lit('"'))
-        return null_if_empty(F.lower(F.trim(text)))
+        return null_if_empty(F.lower(F.trim(text) if trim else text))
 
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*),"))
     return F.transform(cells, name)

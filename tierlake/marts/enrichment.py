@@ -44,5 +44,6 @@ def enrich_flights(flights: DataFrame, airports: DataFrame, carriers: DataFrame)
 
 def _known_zones(spark: SparkSession) -> Column:
     """The zone names that Spark's JVM knows, as an array; converting to any other would fail the job."""
-    java = spark._jvm.java
-    return F.split(F.lit(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())), ",")
+    join, zone_id = spark._jvm.java.lang.String.join, spark._jvm.java.time.ZoneId
+    names = [join(",", known) for known in (zone_id.getAvailableZoneIds(), zone_id.SHORT_IDS.keySet())]
+    return F.split(F.lit(",".join(names)), ",")

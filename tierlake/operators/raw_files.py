@@ -68,13 +68,13 @@ def file_shapes(lines: DataFrame) -> DataFrame:
 
 
 def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """The columns that each file's header lacks, adds or has in another place; case is ignored."""
+    """The columns that each file's header lacks, adds or has in another place, ignoring case and outer spaces."""
     wanted, found = F.lit([name.lower() for name in expected]), F.col("names")
     expected_at, found_at = F.col("expected_ordinal"), F.col("found_ordinal")
     drift = F.when(found_at.isNull(), "missing").when(expected_at.isNull(), "added").otherwise("moved")
     return (
         header_lines(lines)
-        .select("file_id", header_names(F.col("line")).alias("names"))
+        .select("file_id", header_names(F.col("line"), trim=True).alias("names"))
         .withColumn("column_name", F.explode(F.array_union(wanted, F.array_compact(found))))
         .withColumn("expected_ordinal", _ordinal(wanted, F.col("column_name")))
         .withColumn("found_ordinal", _ordinal(found, F.col("column_name")))

@@ -44,7 +44,8 @@ def _inferred_schema(dataset: str, lines: str) -> str:
 
 
 _HEADERS = f"""(
-    SELECT file_id, list_transform(cells, lambda c: nullif(lower(trim(c, ' ')), '')) AS names
+    SELECT file_id, list_transform(cells, lambda c: lower(c)) AS untrimmed,
+           list_transform(cells, lambda c: nullif(lower(trim(c, ' ')), '')) AS names
     FROM {lines_with_cells("flight_lines")}
     WHERE line_no = 1)"""
 
@@ -53,7 +54,7 @@ _FIRST_MISFIT = " ".join(
     for n, f in enumerate(FLIGHT_REPORT, 1)
 )
 
-_CELLS_BY_NAME = ", ".join(f"cells[list_position(names, '{name}')] AS {name}" for name in FLIGHT_REPORT_ANY_YEAR.names)
+_CELLS_BY_NAME = ", ".join(f"cells[list_position(untrimmed, '{f.name}')] AS {f.name}" for f in FLIGHT_REPORT_ANY_YEAR)
 _FITTED_BY_NAME = ", ".join(f"{fitted(f.name, f.dataType.simpleString())} AS {f.name}" for f in FLIGHT_REPORT_ANY_YEAR)
 
 SCHEMA_REPORT = f"""

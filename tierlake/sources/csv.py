@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.cells import positional_names, text_schema
 from tierlake.functions.columns import column
 from tierlake.operators.column_types import conform, infer_schema
+from tierlake.sources.measuring import counting
 from tierlake.sources.spreading import spread
 
 # Times are written in the form that the raw zone's own loads recognize, to the millisecond.
@@ -71,10 +72,9 @@ def write_csv(frame: DataFrame, path: str, header: bool = False, mode: str = "er
     Values are rendered anew: text loses its outer white space, empty text reads back as null and times are
     cut to milliseconds. Use :func:`write_lossless_csv` where that matters.
     """
-    observation = Observation()
-    counted = frame.observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted, n_rows = counting(frame)
     counted.write.mode(mode).options(header=header, **_PLAIN_OPTIONS).csv(path)
-    return observation.get["rows"]
+    return n_rows()
 
 
 def write_lossless_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tierlake.functions.cells import split_cells
 from tierlake.functions.text import is_blank
 from tierlake.operators.column_types import conform
+from tierlake.sources.measuring import counting
 from tierlake.sources.spreading import spread
 from tierlake.sources.workspace import WorkFolder, scratch
 
@@ -74,13 +75,13 @@ def write_records(records: DataFrame, path: str, header: str | None = None) -> N
     line = F.col("line")
     # Spark's reader takes a line of tabs for blank; a further empty cell keeps it a record.
     line = F.when(line.rlike(r"\A[\x00-\x20]+\z"), F.concat(line, F.lit(","))).otherwise(line)
-    if header is None:
-        content = records.select(line)
-    else:
+    if header is not None:
         opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-        header_only = records.sparkSession.range(1, numPartitions=1).select(F.lit(header))
-        content = header_only.union(records.select(F.concat_ws("\n", F.when(opens_file, header), line)))
+        line = F.concat_ws("\n", F.when(opens_file, header), line)
+    content, n_records = counting(records.select(line))
     content.write.option("maxRecordsPerFile", 0).text(path)
+    if header is not None and not n_records():
+        records.sparkSession.range(1).select(F.lit(header)).write.mode("append").text(path)
 
 
 def _numbered(scanned: DataFrame, work: WorkFolder) -> DataFrame:

@@ -11,13 +11,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
 from tierlake.session import balanced_tasks, batched_listing, small_tasks
 from tierlake.sources import files
+from tierlake.sources.measuring import counting
 from tierlake.sources.partitions import as_partition, in_partitions, partition_folder
 
 WriteMode = Literal["overwrite", "overwrite_partitions", "append", "errorifexists"]
@@ -98,15 +98,14 @@ def write_parquet(
         options["maxRecordsPerFile"] = str(max_file_rows)
     if keys and cluster:
         frame = frame.hint("rebalance", *map(column, keys))
-    observation = Observation()
-    writer = frame.observe(observation, F.count(F.lit(1)).alias("rows")).write.options(**options)
+    counted, n_rows = counting(frame)
     # Creating a file in each folder costs the same however few rows it gets.
     with balanced_tasks(spark), small_tasks(spark) if keys else nullcontext():
-        writer.mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
+        counted.write.options(**options).mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
 
     if keys and not joins_existing:
         declare_schema(spark, path, frame.schema)
-    return observation.get["rows"]
+    return n_rows()
 
 
 def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> DataFrame:

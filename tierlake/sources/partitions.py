@@ -6,13 +6,14 @@ import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
 from tierlake.functions.text import null_if_empty
 from tierlake.lake import YEAR_COLUMN
+from tierlake.sources.measuring import measuring
 
 # One value per key, as text. Null and empty values share a partition, which is None here.
 Partition = tuple[str | None, ...]
@@ -55,9 +56,8 @@ def years_in(frame: DataFrame) -> list[int]:
 
 def observe_partitions(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[[], set[Partition]]]:
     """Get :func:`partitions_in` without a second scan: write the returned frame, then call the function."""
-    observation = Observation()
-    observed = frame.observe(observation, F.collect_set(partition_of_row(keys)).alias("partitions"))
-    return observed, lambda: set(map(tuple, observation.get["partitions"]))
+    observed, found = measuring(frame, F.collect_set(partition_of_row(keys)))
+    return observed, lambda: set(map(tuple, found()))
 
 
 def as_partitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

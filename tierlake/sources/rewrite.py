@@ -42,6 +42,7 @@ class _Overwrite:
 
     staged: str
     schema: dict
+    n_rows: int
     target: str
     partition_by: Sequence[str]
     emptied: Sequence[Partition]
@@ -82,9 +83,16 @@ class Rewrite:
         """
         staged = f"{self._folder.path}/rows-{len(self._plan)}"
         observed, filled = observe_partitions(rows, partition_by)
-        write_parquet(observed, staged)
-        keys, emptied = as_spelled(rows.schema, partition_by), list(set(covers) - filled())
-        step = _Overwrite(staged, rows.schema.jsonValue(), files.qualified(self._spark, target), keys, emptied, cluster)
+        n_rows = write_parquet(observed, staged)
+        step = _Overwrite(
+            staged,
+            rows.schema.jsonValue(),
+            n_rows,
+            target=files.qualified(self._spark, target),
+            partition_by=as_spelled(rows.schema, partition_by),
+            emptied=list(set(covers) - filled()),
+            cluster=cluster,
+        )
         self._plan.append(step)
         return _staged_rows(self._spark, step)
 
@@ -135,7 +143,7 @@ def _overwrite(
     spark: SparkSession, step: _Overwrite, arrange: Arrange | None = None, max_file_rows: int | None = None
 ) -> None:
     rows = _staged_rows(spark, step)
-    write_parquet(
+    written = write_parquet(
         arrange(rows) if arrange else rows,
         step.target,
         step.partition_by,
@@ -143,6 +151,8 @@ def _overwrite(
         cluster=step.cluster and not arrange,
         max_file_rows=max_file_rows,
     )
+    if written != step.n_rows:
+        raise RuntimeError(f"{step.target} got {written} of the {step.n_rows} rows staged in {step.staged}")
     left_over = [
         partition
         for partition in step.emptied

@@ -12,10 +12,11 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierlake.session import balanced_tasks
 from tierlake.sources import files
+from tierlake.sources.measuring import measuring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,9 +58,8 @@ class WorkFolder:
 
     def store_measured(self, frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like :meth:`store`, and also return one aggregate of the rows, taken while they are written."""
-        observation = Observation()
-        stored = self.store(frame.observe(observation, measure.alias("measure")))
-        return stored, observation.get["measure"]
+        measured, result = measuring(frame, measure)
+        return self.store(measured), result()
 
     def remove(self, entry: str = "") -> None:
         """Delete the folder, or one entry of it."""
