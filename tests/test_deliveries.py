@@ -69,12 +69,17 @@ def test_an_upsert_moves_resent_flights_and_survives_a_stop(spark, lake):
     untouched = data_files(lake.path("silver", "f", 2016))
     lines = lines_of(spark, {1: [HEADER, "3,NEW,8", "1,ABR,9", "1,ABR,10"], 2: [HEADER, "1,,", "?,ABR,1"]})
     with stopped_at(rewrite, "_overwrite_with_nothing"):
-        deliveries.upsert_delivery(lines, lake, "f", 2018, SCHEMA, "id")
-    deliveries.upsert_delivery(lines, lake, "f", 2018, SCHEMA, "id")
+        deliveries.upsert_delivery(lines, "may", lake, "f", 2018, SCHEMA, "id")
+    deliveries.upsert_delivery(lines, "may", lake, "f", 2018, SCHEMA, "id")
     assert_rows(read_parquet(spark, silver), [*kept, (1, None, None, 2018), (3, "NEW", 8, 2018)])
     assert "load_year=2017" not in folders(silver)
     assert data_files(lake.path("silver", "f", 2016)) == untouched
-    assert_rows(read_parquet(spark, lake.quarantine("f", 2018)), [(2, 3, "?,ABR,1", "missing_key")])
+
+    deliveries.upsert_delivery(lines_of(spark, {3: [HEADER, ",ATL,"]}), "june", lake, "f", 2018, SCHEMA, "id")
+    assert_rows(
+        read_parquet(spark, lake.quarantine("f_upserts")),
+        [(2, 3, "?,ABR,1", "missing_key", "may"), (3, 2, ",ATL,", "missing_key", "june")],
+    )
 
 
 def test_the_last_record_of_each_key_is_kept_and_incomplete_ones_set_aside(spark, lake):

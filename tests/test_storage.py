@@ -140,6 +140,7 @@ def test_a_partition_filter_prunes_the_scan(spark, tmp_path):
     dataset = publish(table(spark, "day date, k string, n int", days), str(tmp_path / "gold"), ["day", "k"])
     chosen = dataset.where(in_partitions(["day", "k"], [("2018-01-01", None), (None, "a")]))
     assert_rows(chosen, days[1:])
+    assert_rows(read_partition(spark, str(tmp_path / "gold"), {"k": "a"}).select("n"), [(1,), (3,)])
     assert "PartitionFilters: []" not in physical_plan(chosen) and "DataFilters: []" in physical_plan(chosen)
 
 

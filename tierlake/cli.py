@@ -191,7 +191,7 @@ def load_new(spark: SparkSession, args: Namespace) -> None:
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """merge a raw delivery into silver by key"""
     with open_lines(spark, args.lake.path("raw", args.source)) as lines:
-        deliveries.upsert_delivery(lines, args.lake, args.dataset, args.year, _schema(args), args.key)
+        deliveries.upsert_delivery(lines, args.source, args.lake, args.dataset, args.year, _schema(args), args.key)
 
 
 @_command("path", "dataset", "--partition-by", "--key", "--values")

@@ -17,8 +17,8 @@ from tierlake.schemas import INT, amended
 from tierlake.sources import files
 from tierlake.sources.lines import typed_records
 from tierlake.sources.parquet import declare_schema, publish, write_parquet
-from tierlake.sources.partitions import in_partitions, partitions_in, years_in
-from tierlake.sources.rewrite import open_for_rewrite, rewrite_partitions
+from tierlake.sources.partitions import in_partitions, partition_folder, partitions_in, years_in
+from tierlake.sources.rewrite import finish_stopped_rewrite, open_for_rewrite, rewrite_partitions
 from tierlake.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ def load_validated(
     The quarantine keeps each rejected line with its file and the reason. Records are checked once and both
     outputs are cut from that result, so each ends in exactly one. Returns the accepted and rejected counts.
     """
+    finish_stopped_rewrite(lines.sparkSession, lake.path("silver", dataset))
     checked = validate_records(lines, schema, required)
     rejected = F.col("reason").isNotNull()
     with scratch(lines.sparkSession, "validation") as work:
@@ -55,6 +56,7 @@ def backfill_years(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
     from then on, so a stopped backfill resumes where it was. Returns the years loaded by this run.
     """
     spark, silver = lines.sparkSession, lake.path("silver", dataset)
+    finish_stopped_rewrite(spark, silver)
     declare_schema(spark, silver, amended(schema, **{YEAR_COLUMN: INT}))
     # The marks lie outside the year folders, which later jobs replace.
     marks = {year: f"{silver}/_backfilled/{year}" for year in years_in(lines)}
@@ -81,13 +83,16 @@ def load_new_files(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
     spark = lines.sparkSession
     run = f"run={len(_ledger_runs(spark, lake, dataset)) + 1}"
     ledger = read_ledger(spark, lake, dataset)
-    if ledger is not None:
-        lines = lines.join(ledger, "file_id", "left_anti")
+    new_lines = lines if ledger is None else lines.join(ledger, "file_id", "left_anti")
+    extent = F.struct(F.count("*"), F.min("file_id"), F.max("file_id"))
     with scratch(spark, "new-files") as work:
-        entries, n_files = work.store_measured(_with_originals(file_digests(lines, work), ledger), F.count("*"))
+        new_files = _with_originals(file_digests(new_lines, work), ledger)
+        entries, (n_files, first_id, last_id) = work.store_measured(new_files, extent)
         if not n_files and ledger is not None:
             return 0
-        to_load = lines.join(entries.where(F.col("copy_of").isNull()), "file_id", "left_semi")
+        # Unlike the join, the range reaches the scan, which then skips the deliveries of earlier runs.
+        recent = lines.where(F.col("file_id").between(first_id, last_id))
+        to_load = recent.join(entries.where(F.col("copy_of").isNull()), "file_id", "left_semi")
         records = records_by_header(to_load, schema, work, keep=["file_id"])
         loaded = publish(records, f"{lake.path('silver', dataset)}/{run}").groupBy("file_id").count()
         new_entries = entries.join(loaded, "file_id", "left").select(
@@ -108,16 +113,19 @@ def read_ledger(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame | No
     return spark.read.parquet(*runs) if runs else None
 
 
-def upsert_delivery(lines: DataFrame, lake: Lake, dataset: str, year: int, schema: T.StructType, key: str) -> None:
+def upsert_delivery(
+    lines: DataFrame, delivery: str, lake: Lake, dataset: str, year: int, schema: T.StructType, key: str
+) -> None:
     """Merge a delivery into silver: the last record of each key replaces all stored rows of that key.
 
     The new rows go to ``year``, and the old ones leave whichever year they were in. Other years are not
-    rewritten. Records without a key go to the quarantine.
+    rewritten. Records without a key go to a quarantine that has one folder per ``delivery`` name.
     """
     spark, path = lines.sparkSession, lake.path("silver", dataset)
     silver = open_for_rewrite(spark, path)
     records = typed_records(lines, schema, keep=_PROVENANCE)
-    keyed = _set_aside_incomplete(records, [key], lake.quarantine(dataset, year))
+    quarantine = partition_folder(lake.quarantine(f"{dataset}_upserts"), ["delivery"], [delivery])
+    keyed = _set_aside_incomplete(records, [key], quarantine)
     with scratch(spark, "upsert") as work:
         latest = work.store(latest_per_key(keyed, [key], ["file_id", "line_no"]).drop("file_id", "line_no"))
         years = partitions_in(silver.join(latest, key, "left_semi"), [YEAR_COLUMN]) | {(str(year),)}

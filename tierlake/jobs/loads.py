@@ -12,6 +12,7 @@ from tierlake.lake import Lake
 from tierlake.sources import files
 from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.parquet import read_parquet, write_parquet
+from tierlake.sources.rewrite import finish_stopped_rewrite
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,7 @@ def raw_to_silver(
     raw = lake.path("raw", source) if source else lake.path("raw", dataset, year)
     silver = lake.path("silver", dataset, year)
     files.require_apart(spark, raw, silver)
+    finish_stopped_rewrite(spark, lake.path("silver", dataset))
     return run_load("raw_to_silver", lambda: _report_and_write(read_csv(spark, raw, **csv_options), silver))
 
 
@@ -58,6 +60,7 @@ def silver_to_gold(
     """
     silver, gold = lake.path("silver", dataset, year), lake.path("gold", dataset)
     files.require_apart(spark, silver, gold)
+    finish_stopped_rewrite(spark, lake.path("silver", dataset))
     return run_load("silver_to_gold", lambda: _report_and_write(read_parquet(spark, silver), gold, partition_by))
 
 

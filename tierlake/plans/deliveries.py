@@ -78,7 +78,7 @@ def delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = lake.path("silver", DATASET)
     write_parquet(inputs.flights(spark, tables_dir), silver, [YEAR_COLUMN], cluster=False)
     delivery = inputs.delivery_lines(spark, tables_dir)
-    deliveries.upsert_delivery(delivery, lake, DATASET, YEAR, FLIGHT_REPORT, "flight_id")
+    deliveries.upsert_delivery(delivery, f"files-of-{YEAR}", lake, DATASET, YEAR, FLIGHT_REPORT, "flight_id")
     return read_parquet(spark, silver)
 
 

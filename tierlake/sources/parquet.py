@@ -43,23 +43,23 @@ def read_parquet(
 
 
 def read_partition(spark: SparkSession, path: str, spec: Mapping[str, object], keep_keys: bool = False) -> DataFrame:
-    """Open the partition with these values of the leading keys. One that does not exist has no rows."""
+    """Open the partition with these key values. One that does not exist has no rows."""
     frame = read_partitions(spark, path, list(spec), [tuple(spec.values())])
     return frame if keep_keys else frame.drop(*spec)
 
 
 def read_partitions(spark: SparkSession, path: str, keys: Sequence[str], wanted: Iterable[Sequence]) -> DataFrame:
-    """Open some partitions, each given by its values of the leading keys. No other folder is listed or read."""
-    if is_streamed(spark, path):
-        # Only the stream's log knows which files of a folder belong to finished batches.
-        return read_parquet(spark, path).where(in_partitions(keys, [as_partition(values) for values in wanted]))
-    schema = stored_schema(spark, path)
-    if schema is not None:
-        keys = as_spelled(schema, keys)
-    folders = {partition_folder(path, keys, values) for values in wanted}
-    present = sorted(folder for folder in folders if files.exists(spark, folder))
-    if schema is None and not present:
-        return read_parquet(spark, path).limit(0)
+    """Open some partitions, each given by its values of the keys.
+
+    For leading keys only their folders are listed. Otherwise the root is filtered, which lists every folder but
+    still reads no other. A streamed dataset is opened that way too, since only its log knows the finished files.
+    """
+    schema, partitions = stored_schema(spark, path), set(map(as_partition, wanted))
+    keys = keys if schema is None else as_spelled(schema, keys)
+    folders = sorted(partition_folder(path, keys, partition) for partition in partitions)
+    present = [folder for folder in folders if files.exists(spark, folder)]
+    if not present or is_streamed(spark, path):
+        return read_parquet(spark, path).where(in_partitions(keys, partitions))
     with batched_listing(spark):
         if schema is None:
             text_keys = [T.StructField(key, T.StringType()) for key in keys]
