@@ -1,5 +1,6 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -35,17 +36,23 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "stream_disruption_episodes",
 ]
 
+CASES = [(name, tables) for tables in ("awkward_tables", "small_tables") for name in STATED]
+CASES += [(name, "empty_tables") for name in SENSITIVE_TO_EMPTY_INPUT]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), _sql_of(name), awkward_tables)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases a few at a time, each in its own session; one small query leaves most cores idle."""
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), _sql_of(name), small_tables)
+    def compare(name: str, tables_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), tables_dir), _sql_of(name), tables_dir)
 
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), _sql_of(name), empty_tables)
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_query_returns_what_its_sql_states(comparisons, case):
+    comparisons[case].result()

@@ -21,7 +21,7 @@ from tierlake.operators import inspection, profile, sampling
 from tierlake.operators.changes import ChangeFeed
 from tierlake.operators.comparison import reconcile
 from tierlake.operators.raw_files import file_shapes, header_drift
-from tierlake.plans.catalog import named_queries
+from tierlake.plans.catalog import describe_queries, named_queries
 from tierlake.session import build_session
 from tierlake.sources.csv import read_csv, write_lossless_csv
 from tierlake.sources.lines import open_lines
@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "zone": dict(choices=["raw", "silver", "gold"]),
     "dataset": dict(help="the dataset's folder within its zone"),
     "path": dict(help="a path that every executor can reach"),
-    "name": dict(choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s"),
+    "name": dict(choices=sorted(named_queries()), metavar="name", help="see the list below"),
     "--year": dict(type=int, help="the year folder to work on"),
     "--source": dict(help="the raw file or folder, if it is not named like the dataset"),
     "--partition-by": dict(nargs="+", metavar="COLUMN", help="the partition keys of gold"),
@@ -269,7 +269,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, required, optional in _COMMANDS:
         name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=describe_queries() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for argument in (*required, *optional):
             needed = {"required": True} if argument.startswith("--") and argument in required else {}

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import quoted
-from tierlake.functions.text import null_if_empty
+from tierlake.functions.text import lowered, null_if_empty
 
 # Possessive, so that a very long cell cannot overflow the regex engine's stack.
 _QUOTED_CELL = r'"(?:[^"\\]++|\\.)*+"'
@@ -59,7 +59,7 @@ def header_names(line: Column, trim: bool = False) -> Column:
 
     def name(cell: Column) -> Column:
         text = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('\\"'), F.lit('"'))
-        return null_if_empty(F.lower(F.trim(text) if trim else text))
+        return null_if_empty(lowered(F.trim(text) if trim else text))
 
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*),"))
     return F.transform(cells, name)

@@ -25,6 +25,12 @@ def folded_code(code: Column | str) -> Column:
     return F.translate(F.trim(code), ascii_lowercase, ascii_uppercase)
 
 
+def lowered(text: Column) -> Column:
+    """Lower-cased text. Plain ASCII bypasses ``lower``, whose Unicode tables take each executor seconds to load."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def shortened(text: Column, width: int) -> Column:
     """Text of at most ``width`` code points, ending in an ellipsis where it was cut."""
     cut = F.concat(F.substring(text, 1, width - len(ELLIPSIS)), F.lit(ELLIPSIS))

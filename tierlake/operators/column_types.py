@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tierlake.functions.columns import column
 from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, refit
-from tierlake.session import balanced_tasks
+from tierlake.session import job_tuning
 
 # The census reports whole numbers as one kind, and those too large for it as doubles.
 _CENSUS_KINDS = {
@@ -38,7 +38,7 @@ def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructT
     n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
     seen = _cell_rows(cells, names).where(cell.isNotNull()).groupBy("position", cell_kind(cell)).agg(F.max(n_digits))
     kinds, digits = defaultdict(lambda: Kind(0)), defaultdict(int)
-    with balanced_tasks(cells.sparkSession):
+    with job_tuning(cells.sparkSession):
         found = seen.collect()
     for position, kind, most in found:
         kinds[names[position]] |= kind

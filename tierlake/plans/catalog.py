@@ -20,3 +20,8 @@ def named_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line per query: its name and what it does."""
+    return "\n".join(f"{name:28}{inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items())

@@ -45,13 +45,15 @@ def preferred_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
             spark.conf.unset(key)
 
 
-def balanced_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Keep the tasks of the jobs in a block about equally large, however skewed the data."""
+def job_tuning(spark: SparkSession) -> AbstractContextManager:
+    """Tune the jobs in a block for skewed data and wide rows."""
     settings = {
         # With the default of 4 MB per file, the few large files among many small ones all land in one task.
         "spark.sql.files.openCostInBytes": "128k",
         # Split the hot key of a join even where an aggregate after it then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # The JVM never compiles a larger method, so a stage that long runs faster in separate pieces.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
     }
     return preferred_settings(spark, settings)
 

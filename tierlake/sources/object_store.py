@@ -41,6 +41,7 @@ class ObjectStore:
 
     def spark_settings(self) -> dict[str, str]:
         """The settings of a session in which both ``s3a://`` and ``s3://`` paths lead to this store."""
+        # The S3A connector's own option and class names.
         hadoop = {
             "fs.s3.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
             "fs.s3a.endpoint": self.endpoint,

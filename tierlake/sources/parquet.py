@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
-from tierlake.session import balanced_tasks, batched_listing, small_tasks
+from tierlake.session import batched_listing, job_tuning, small_tasks
 from tierlake.sources import files
 from tierlake.sources.measuring import counting
 from tierlake.sources.partitions import as_partition, in_partitions, partition_folder
@@ -100,7 +100,7 @@ def write_parquet(
         frame = frame.hint("rebalance", *map(column, keys))
     counted, n_rows = counting(frame)
     # Creating a file in each folder costs the same however few rows it gets.
-    with balanced_tasks(spark), small_tasks(spark) if keys else nullcontext():
+    with job_tuning(spark), small_tasks(spark) if keys else nullcontext():
         counted.write.options(**options).mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
 
     if keys and not joins_existing:

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tierlake.session import balanced_tasks
+from tierlake.session import job_tuning
 from tierlake.sources import files
 from tierlake.sources.measuring import measuring
 
@@ -52,7 +52,7 @@ class WorkFolder:
         """
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        with balanced_tasks(self._spark):
+        with job_tuning(self._spark):
             frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
