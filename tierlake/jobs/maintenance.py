@@ -32,7 +32,9 @@ def replace_partitions(rows: DataFrame, lake: Lake, dataset: str, partition_by:
     gold = lake.path("gold", dataset)
     finish_stopped_rewrite(rows.sparkSession, gold)
     observed, written = observe_partitions(rows, partition_by)
-    return written() if write_parquet(observed, gold, partition_by, mode="overwrite_partitions") else set()
+    n_rows = write_parquet(observed, gold, partition_by, mode="overwrite_partitions")
+    # Spark drops an empty shuffle from the plan, and the observation below it.
+    return written() if n_rows else set()
 
 
 def merge_changes(changes: DataFrame, feed: ChangeFeed, lake: Lake, dataset: str, partition_by: Sequence[str]) -> None:
