@@ -104,6 +104,29 @@ def test_selection_records_every_run_and_keeps_the_candidate_that_sees_the_signa
     assert evening.first().p_late == pytest.approx(0.8, abs=0.06)
 
 
+def test_the_selected_candidate_has_the_least_loss_over_all_folds(spark, small_tables):
+    runs = _frame(predictions.model_selection_runs(spark, small_tables))
+    sql = "SELECT count(*) FROM flights WHERE arr_delay NOT NULL AND fl_date < ?"
+    sizes = {day: connect(small_tables).execute(sql, [day]).fetchone()[0] for day in predictions.FOLD_STARTS}
+    assert len(runs) == runs.candidate.nunique() * len(sizes) and (runs.n_trained == runs.test_from.map(sizes)).all()
+    losses = (runs.log_loss * runs.n_tested).groupby(runs.candidate).sum()
+    assert losses.nunique() > 1 and set(runs[runs.is_best].candidate) == {losses.idxmin()}
+
+
+def test_the_regression_learns_airborne_changes_of_any_size(spark):
+    flights = records(spark, [dict(fl_date=TEST_FROM, carrier="AA", dep_delay=0, taxi_out=10, arr_delay=310)] * 1000)
+    assert arrival_delay.predict(arrival_delay.fit(flights), flights).first().predicted_delay == pytest.approx(310, abs=3)
+
+
+@pytest.mark.parametrize("missing_days", [0, 14])
+def test_the_forecast_repeats_a_steep_season_but_not_a_gap(spark, work, missing_days):
+    december = pd.date_range("2017-12-02", periods=28).date
+    volumes = {day: 13 if day in december else 10 for day in pd.date_range("2017-10-01", FORECAST_AFTER).date}
+    volumes |= dict.fromkeys(december[:missing_days], 0)
+    flights = records(spark, [dict(origin="ABR", fl_date=day) for day, n in volumes.items() for _ in range(n)])
+    assert [row.forecast for row in forecast_volumes(flights, work, FORECAST_AFTER).collect()] == pytest.approx([13] * 28)
+
+
 def test_selection_without_flights_has_no_runs(spark, empty_tables):
     assert_rows(predictions.model_selection_runs(spark, empty_tables), [])
 

@@ -21,16 +21,12 @@ from tierlake.sources.workspace import scratch
 
 DEFAULT_SETTINGS = Settings(("airline", "from_airport", "to_airport", "season"), shrinkage=10.0, iterations=12)
 
-# Gaining or losing more minutes than this in the air is a faulty report, which must not drag the fit.
-_MAX_AIRBORNE_CHANGE = 120
-
 
 def fit(flights: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit a ridge regression to the minutes gained or lost after take-off."""
     change = F.col("arr_delay") - _lost_on_ground()
-    bounded = F.greatest(F.least(change, F.lit(_MAX_AIRBORNE_CHANGE)), F.lit(-_MAX_AIRBORNE_CHANGE))
     means = flights.groupBy(*feature_columns(settings.features)).agg(
-        F.avg(bounded).alias("label"), F.count("*").alias("weight")
+        F.avg(change).alias("label"), F.count("*").alias("weight")
     )
     with scratch(flights.sparkSession, "training") as work:
         estimator = LinearRegression(solver="l-bfgs", maxIter=settings.iterations)

@@ -19,9 +19,6 @@ _LEVEL_SPAN = 4 * _WEEK
 _SHARE_SPAN = 12 * _WEEK
 _YEAR = 52 * _WEEK
 
-# A larger move than this between two months of last year was a gap in the data and not the season.
-_MAX_SEASONAL_RATIO = 1.25
-
 # The last week overrules an origin's usual share once it is off by more standard deviations than this.
 _SURPRISE = 3
 
@@ -67,6 +64,12 @@ def _flights_aged(youngest: int, span: int) -> Column:
     return _flights_where(F.col("age").between(youngest, youngest + span - 1))
 
 
+def _daily_level(youngest: int, span: int) -> Column:
+    """The flights per day of a span, or null. A day without a flight anywhere is a gap in the data and left out."""
+    days = F.collect_set(F.when(F.col("age").between(youngest, youngest + span - 1), F.col("age")))
+    return F.try_divide(_flights_aged(youngest, span), F.size(days))
+
+
 def _network_totals(days: int) -> Column:
     age, ahead = F.col("age"), min(days, _YEAR)
     by_weekday = [_flights_where(age.between(0, _YEAR - 1) & (F.pmod(age, _WEEK) == back)) for back in range(_WEEK)]
@@ -75,8 +78,8 @@ def _network_totals(days: int) -> Column:
         _flights_aged(0, _WEEK).alias("last_week"),
         _flights_aged(0, _SHARE_SPAN).alias("share_span"),
         _flights_aged(0, _LEVEL_SPAN).alias("level_span"),
-        (_flights_aged(_YEAR, _LEVEL_SPAN) / _LEVEL_SPAN).alias("level_a_year_ago"),
-        (_flights_aged(_YEAR - ahead, ahead) / ahead).alias("level_that_followed"),
+        _daily_level(_YEAR, _LEVEL_SPAN).alias("level_a_year_ago"),
+        _daily_level(_YEAR - ahead, ahead).alias("level_that_followed"),
         F.array(*by_weekday).alias("by_weekday"),
     )
 
@@ -84,9 +87,8 @@ def _network_totals(days: int) -> Column:
 def _network_forecast(network: Row, days: int) -> list[float]:
     """The flights of all origins together on each coming day."""
     level = network.level_span / min(network.days_known, _LEVEL_SPAN)
-    if network.level_a_year_ago:
-        season = network.level_that_followed / network.level_a_year_ago
-        level *= season if 1 / _MAX_SEASONAL_RATIO <= season <= _MAX_SEASONAL_RATIO else 1
+    if network.level_a_year_ago and network.level_that_followed:
+        level *= network.level_that_followed / network.level_a_year_ago
     pattern = [1.0] * _WEEK
     if network.days_known >= _WEEK and any(network.by_weekday):
         span = min(network.days_known, _YEAR)
