@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 from random import Random
+from statistics import stdev
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_statistics_of_text_of_nan_and_of_large_ids(spark):
 def test_a_constant_column_correlates_with_nothing(spark):
     frame = table(spark, "a int, b int, c double", [(n, -2 * n, 0.1) for n in range(49)]).repartition(7)
     assert_rows(correlations(frame, "cab"), [("a", "b", 49, -1.0), ("a", "c", 49, None), ("b", "c", 49, None)])
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_each_group_keeps_its_own_spread_however_far_apart_the_groups_lie(spark, step):
+    groups = {"low": [1, 2, 3], "high": [2**62 - 1, 2**62, 2**62 + 4], None: [-(2**63), 2**63 - 1]}
+    rows = [(name, value) for name, values in groups.items() for value in values][::step]
+    described = describe(table(spark, "origin string, id bigint", rows), by=["origin"])
+    assert_rows(described.select("origin", "stddev"), [(name, stdev(values)) for name, values in groups.items()])

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import all_of, column, comparable, row_per_column, stacked
+from tierlake.functions.columns import all_of, column, comparable, present, row_per_column, stacked
 from tierlake.functions.fitting import fit
 from tierlake.functions.text import is_blank, null_if_empty
 from tierlake.operators.ranking import top_per_group
+from tierlake.sources.workspace import WorkFolder
 
 _SLOTS = ("bigint", "double", "string")
 
@@ -38,11 +39,13 @@ def describe(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hash aggregate, which a minimum of text would turn into a sort.
     """
     fields = [field for field in frame.schema if field.name not in by]
-    numbers = {f.name: _number_statistics(frame, f) for f in fields if isinstance(f.dataType, T.NumericType)}
+    numbers = {f.name: _number_statistics(f) for f in fields if isinstance(f.dataType, T.NumericType)}
     texts = {f.name: _text_statistics(column(f.name)) for f in fields if isinstance(f.dataType, T.StringType)}
     if not numbers and not texts:
         raise ValueError("there is no numeric or text column to describe")
-    return reduce(DataFrame.union, [_aggregate_per_column(frame, by, part) for part in (numbers, texts) if part])
+    pivoted = _with_pivots(frame, by, [f.name for f in fields if isinstance(f.dataType, T.LongType)])
+    parts = [_aggregate_per_column(rows, by, part) for rows, part in ((pivoted, numbers), (frame, texts)) if part]
+    return reduce(DataFrame.union, parts)
 
 
 def completeness(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -126,12 +129,26 @@ def key_skew(frame: DataFrame, candidates: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_statistics(frame: DataFrame, field: T.StructField) -> dict[str, Column]:
+def _with_pivots(frame: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The rows with ``_pivots``, a struct with one value of each named column from the row's own group.
+
+    Large ids that lie close together lose their spread to rounding, unless it is measured from one of them.
+    """
+    if not names:
+        return frame
+    if not by:
+        firsts = [frame.select(column(name)).where(present(name)).limit(1).scalar().alias(name) for name in names]
+        return frame.withColumn("_pivots", F.struct(*firsts))
+    grouped = frame.withColumn("_group", F.struct(*map(column, by)))
+    least = F.struct(*[F.min(column(name)).alias(name) for name in names]).alias("_pivots")
+    return grouped.join(WorkFolder(frame.sparkSession, "pivots").store(grouped.groupBy("_group").agg(least)), "_group")
+
+
+def _number_statistics(field: T.StructField) -> dict[str, Column]:
     value = column(field.name)
     number = centered = value.cast("double")
     if isinstance(field.dataType, T.LongType):
-        # Large ids that lie close together lose their spread to rounding, unless it is measured from one of them.
-        pivot = frame.select(value).where(value.isNotNull()).limit(1).scalar()
+        pivot = F.col("_pivots")[field.name]
         centered = F.coalesce(F.try_subtract(value, pivot), number - pivot)
     return {
         "n_values": F.count(number),
