@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import column
+from tierlake.functions.digests import row_digest
 from tierlake.functions.text import null_if_empty
 from tierlake.sources.partitions import as_partitioned
 
@@ -32,7 +33,7 @@ def diff_delivery(delivered: DataFrame, stored: DataFrame, key: str, values: Seq
 
     status = F.when(F.sum("n_stored") == 0, "new").when(F.min("n_stored") > 0, "unchanged").otherwise("changed")
     return (
-        _copies({"n_delivered": compared(delivered), "n_stored": compared(stored)})
+        _copies({"n_delivered": compared(delivered), "n_stored": compared(stored)}, [key])
         .groupBy(column(key))
         .agg(status.alias("status"), F.sum("n_delivered").alias("n_delivered"), F.sum("n_stored").alias("n_stored"))
         .where(F.col("n_delivered") > 0)
@@ -44,7 +45,7 @@ def reconcile(silver: DataFrame, gold: DataFrame, partition_by: Sequence[str]) -
     silver, gold = (as_partitioned(zone, partition_by) for zone in (silver, gold))
     surplus = F.col("n_silver") - F.col("n_gold")
     return (
-        _copies({"n_silver": silver, "n_gold": gold})
+        _copies({"n_silver": silver, "n_gold": gold}, partition_by)
         .groupBy(*map(column, partition_by))
         .agg(
             F.sum("n_silver").alias("n_silver"),
@@ -56,9 +57,11 @@ def reconcile(silver: DataFrame, gold: DataFrame, partition_by: Sequence[str]) -
     )
 
 
-def _copies(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct row, with a count for each side under that side's name."""
+def _copies(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys of every distinct row, with a count for each side under that side's name. Rows travel as digests."""
     marked = [rows.withColumn("_side", F.lit(n)) for n, rows in enumerate(sides.values())]
     stacked = reduce(DataFrame.unionByName, marked)
     counts = [F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(sides)]
-    return stacked.groupBy(*map(column, stacked.columns[:-1])).agg(*counts)
+    flat = T.StructType([field for field in stacked.schema.fields[:-1] if isinstance(field.dataType, T.AtomicType)])
+    nested = [name for name in stacked.columns[:-1] if name not in flat.names]
+    return stacked.groupBy(*map(column, [*keys, *nested]), row_digest(flat).alias("_digest")).agg(*counts)
