@@ -38,13 +38,20 @@ def work(spark) -> WorkFolder:
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")

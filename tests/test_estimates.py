@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import table
+from tests.building import records, table
 from tests.comparing import assert_rows, connect, rows_of
 from tierlake.operators import inspection, sampling
 from tierlake.operators.sketches import distinct_sketches, estimate_distinct
@@ -61,6 +61,12 @@ def test_estimated_sizes(spark, any_tables, query, rows):
     assert n_estimated == 100 * n_sampled and n_sampled <= n_rows and _is_plausible(n_sampled, n_rows / 100)
 
 
+def test_the_size_of_a_large_partition_is_estimated_closely(spark, tmp_path):
+    origins = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, "ABR").otherwise("ATL").alias("origin"))
+    records(spark, []).unionByName(origins, allowMissingColumns=True).write.parquet(str(tmp_path / "flights.parquet"))
+    assert profiles.approx_partition_count(spark, str(tmp_path)).first().n_estimated == pytest.approx(100_000, rel=0.16)
+
+
 def test_every_partition_gives_a_hundred_rows_or_all(spark, any_tables):
     sample, rows = rows_of(profiles.sample_per_partition(spark, any_tables)), _exact(any_tables, GOLD)
     assert _is_drawn_from(sample, rows)
@@ -81,7 +87,10 @@ def test_sampled_means_lie_within_their_carriers_range(spark, tables):
     sql = """SELECT carrier, count(arr_delay), min(arr_delay), max(arr_delay)
              FROM flights WHERE carrier NOT NULL GROUP BY carrier"""
     truth = {carrier: rest for carrier, *rest in _exact(tables, sql)}
-    for carrier, n_sampled, mean, std_error in rows_of(profiles.sampled_delay_estimate(spark, tables)):
+    estimates = rows_of(profiles.sampled_delay_estimate(spark, tables))
+    expected = sum(n_rows for n_rows, *_ in truth.values()) / 100
+    assert len(estimates) > 5 and sum(row[1] for row in estimates) == pytest.approx(expected, abs=5 * math.sqrt(expected))
+    for carrier, n_sampled, mean, std_error in estimates:
         n_rows, least, greatest = truth[carrier]
         assert _is_plausible(n_sampled, n_rows / 100) and least <= mean <= greatest
         assert (std_error is None) == (n_sampled == 1)
