@@ -1,3 +1,4 @@
+import os
 import shlex
 from datetime import date, datetime
 
@@ -9,6 +10,7 @@ from tierlake import cli
 from tierlake.jobs.audit import read_audit
 from tierlake.jobs.deliveries import read_ledger
 from tierlake.sources.parquet import read_parquet
+from tierlake.sources.workspace import WorkFolder
 
 SCHEMA = "--schema 'id bigint, origin string, day date'"
 HEADER = "ID,ORIGIN,DAY"
@@ -93,6 +95,48 @@ def test_releasing_and_rolling_back(lake, tierlake):
     assert "|3|" in tierlake("count gold f")
 
 
+def test_every_reader_follows_a_release_and_no_writer_touches_it(spark, lake, tierlake):
+    write_file(f"{lake.path('raw', 'f', 2019)}/1.csv", HEADER, "40,ABR,2019-01-01")
+    tierlake("raw-to-silver f --year 2018")
+    tierlake("refresh f --year 2019 --partition-by ORIGIN")
+    tierlake("release f --year 2018 --partition-by ORIGIN")
+    steps = [("release f --year 2019 --partition-by ORIGIN", 2019, "1|40.0", "1|40.0"), ("roll-back f", 2018, "3|2.0", "2|1.5")]
+    for command, year, of_all, of_partition in steps:
+        tierlake(command)
+        assert f"|ID|{of_all}|" in tierlake("describe gold f")
+        assert f"|ID|{of_partition}|" in tierlake("profile-partition f --partition ORIGIN=ABR")
+        assert "false" not in tierlake(f"reconcile-zones f --year {year} --partition-by ORIGIN")
+    versions = data_files(lake.path("gold", "f"))
+    for writer in ("silver-to-gold f", "compact f", "archive f --day DAY --before 2019-01-01", "stream-silver-to-gold f"):
+        with pytest.raises(ValueError, match="published in releases"):
+            tierlake(f"{writer} --partition-by ORIGIN")
+    assert data_files(lake.path("gold", "f")) == versions
+
+
+@pytest.mark.parametrize("order, winner", [("name", "TEN"), ("time", "NINE")])
+def test_the_last_delivered_file_wins_an_upsert(spark, lake, tierlake, order, winner):
+    tierlake(f"backfill f {SCHEMA}")
+    write_file(lake.path("raw", "resent/9.csv"), HEADER, "1,NINE,")
+    os.utime(write_file(lake.path("raw", "resent/10.csv"), HEADER, "1,TEN,"), (1, 1))
+    tierlake(f"upsert f --source resent --year 2018 {SCHEMA} --key id --order {order}")
+    assert_rows(read_parquet(spark, lake.path("silver", "f")).where("id = 1").select("origin"), [(winner,)])
+
+
+def test_loads_by_position_refuse_a_file_with_swapped_columns(lake, tierlake):
+    write_file(f"{lake.path('raw', 'f', 2018)}/2.csv", "ORIGIN,ID,DAY", "ATL,4,")
+    for load in ("load-validated f", "upsert f --source f --key id"):
+        with pytest.raises(ValueError, match="2.csv has .* in another place"):
+            tierlake(f"{load} --year 2018 {SCHEMA}")
+
+
+def test_checking_headers_and_backfilling_copy_no_record(tierlake, monkeypatch):
+    sizes, store = [], WorkFolder.store
+    monkeypatch.setattr(WorkFolder, "store", lambda work, rows: sizes.append(rows.count()) or store(work, rows))
+    tierlake(f"check-headers f {SCHEMA}")
+    tierlake(f"backfill f {SCHEMA}")
+    assert max(sizes) == 1
+
+
 def test_streaming_from_raw_to_gold(spark, lake, tierlake):
     tierlake(f"stream-raw-to-silver f {SCHEMA}")
     tierlake("stream-silver-to-gold f --partition-by origin")

@@ -8,11 +8,10 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from tests.building import lines_of, table, write_file
+from tests.building import lines_of, session_settings, table, write_file
 from tests.comparing import assert_rows, rows_of
 from tierlake.functions.cells import column_names
 from tierlake.operators.column_types import conform, infer_schema
-from tierlake.session import preferred_settings
 from tierlake.sources.csv import read_csv, read_lossless_csv, write_csv, write_lossless_csv
 from tierlake.sources.lines import open_lines, record_lines, write_records
 
@@ -28,15 +27,23 @@ INFERRED_TYPES = [
     (["2018-01-01", "2016-02-29"], "date"),
     (["2018-03-11 02:30:00", "2018-01-01 10:00:00.123456"], "timestamp_ntz"),
     ([None], "string"),
+    ([None, "5"], "int"),
+    (["9" * 20, "1" * 22], "decimal(22,0)"),
+    (["1.5", "1."], "string"),
+    (["2018-01-31", "2018-11-31"], "string"),
+    (["2018-01-01 10:00:00", "2018-02-30 10:00:00"], "string"),
     *[(["1", misfit], "string") for misfit in ["412D", " 7", "7\n", "NaN", "1e999", "0x1F", "true", "٣", "-"]],
     *[(["2018-01-01", misfit], "string") for misfit in ["2018-02-29", "2018-1-1", "0000-01-01", "2018-01-01 10:00:00"]],
     *[([misfit], "string") for misfit in ["10:30", "2018-01-01 24:00:00", "2018-01-01 10:00:00.1234567", "yes"]],
 ]
 
 
-def test_each_column_gets_the_narrowest_type_that_all_its_cells_fit(spark):
-    height = max(len(cells) for cells, _ in INFERRED_TYPES)
-    rows = zip(*[cells + [None] * (height - len(cells)) for cells, _ in INFERRED_TYPES])
+@pytest.mark.parametrize("n_leading", [1, 600])
+def test_each_column_gets_the_narrowest_type_that_all_its_cells_fit(spark, n_leading):
+    """After rows of every column's first cell, each further cell stands alone in its row."""
+    rows = [[cells[0] for cells, _ in INFERRED_TYPES]] * n_leading
+    for place, (cells, _) in enumerate(INFERRED_TYPES):
+        rows += [[cell if n == place else None for n in range(len(INFERRED_TYPES))] for cell in cells[1:]]
     inferred = infer_schema(table(spark, ", ".join(f"c{n} string" for n in range(len(INFERRED_TYPES))), rows))
     found = [(cells, field.dataType.simpleString()) for (cells, _), field in zip(INFERRED_TYPES, inferred)]
     assert found == INFERRED_TYPES
@@ -56,12 +63,45 @@ def test_awkward_header_names_are_kept_apart(spark, tmp_path):
 
 def test_without_a_header_every_line_is_a_record_of_text(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", "id", "007,x")
-    assert_rows(read_csv(spark, path, header=False, infer=False), [("id",), ("007",)])
-    wide = read_csv(spark, path, header=False, infer=False, width=2)
+    assert_rows(read_csv(spark, path, header=False, infer=False, width=1), [("id",), ("007",)])
+    wide = read_csv(spark, path, header=False, infer=False)
     assert wide.columns == ["_c0", "_c1"]
     assert_rows(wide, [("id", None), ("007", "x")])
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_file(tmp_path / "9.csv", "", "ORIGIN,DEST", "ABR,ATL")
+    write_file(tmp_path / "10.csv", "dest,gate,origin", "JFK,7,ORD", "LAX")
+    inferred = read_csv(spark, str(tmp_path))
+    assert inferred.columns == ["ORIGIN", "DEST", "gate"]
+    assert_rows(inferred, [("ABR", "ATL", None), ("ORD", "JFK", 7), (None, "LAX", None)])
+    declared = read_csv(spark, str(tmp_path), schema=T.StructType.fromDDL("gate bigint, origin string"))
+    assert_rows(declared, [(None, "ABR"), (7, "ORD"), (None, None)])
+    with pytest.raises(ValueError, match="headers .* differ"):
+        read_csv(spark, str(tmp_path), schema=T.StructType.fromDDL("a string, b string"))
+
+
+@pytest.mark.parametrize("declared", [None, "at timestamp_ntz, note string"])
+def test_iso_times_are_typed_and_moved_to_utc_on_request(spark, tmp_path, declared):
+    times = {
+        "2018-01-01T10:00:00.000Z": datetime(2018, 1, 1, 10),
+        "2018-03-11T02:30:00": datetime(2018, 3, 11, 2, 30),
+        "2018-01-01T23:00:00.000001-03:30": datetime(2018, 1, 2, 2, 30, 0, 1),
+        "2018-01-01T00:15:00+0530": datetime(2017, 12, 31, 18, 45),
+        "2018-01-01 10:00:01": datetime(2018, 1, 1, 10, 0, 1),
+    }
+    path = write_file(tmp_path / "in.csv", "at,note", *[f"{text},{text}" for text in times], ",2018-02-30T00:00:00Z")
+    loaded = read_csv(spark, path, schema=declared and T.StructType.fromDDL(declared), iso_times=True)
+    assert_rows(loaded, [*zip(times.values(), times), (None, "2018-02-30T00:00:00Z")])
+    assert dict(read_csv(spark, path).dtypes)["at"] == "string"
+
+
+def test_a_fraction_that_costs_long_numbers_their_digits_is_reported(spark, tmp_path, caplog):
+    path = write_file(tmp_path / "in.csv", "id,delay", "1.5,1.5", *["1,2"] * 600, f"{2**53 + 1},3")
+    assert read_csv(spark, path).where("delay = 3").first().id == 2**53
+    assert "id is inferred as double, which rounds its 16-digit" in caplog.text and "delay" not in caplog.text
+
+
 def test_columns_can_be_kept_as_text(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", "ORIGIN,N", "007,007")
     assert_rows(read_csv(spark, path, keep_text=["origin"]), [("007", 7)])
@@ -132,7 +172,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 400)]
     large = write_file(tmp_path / "load_year=2018" / "large.csv", *texts)
     small = write_file(tmp_path / "load_year=2019" / "small.csv", "only")
-    small_splits = preferred_settings(spark, {"spark.sql.files.maxPartitionBytes": 300})
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300})
     with small_splits, open_lines(spark, str(tmp_path)) as lines:
         expected = [(f"file:{large}", n, text, 2018) for n, text in enumerate(texts, 1)]
         assert_rows(

@@ -1,18 +1,20 @@
 import logging
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import data_files, folders, stopped_at, write_file
+from tests.building import data_files, folders, stopped_at, table, write_file
 from tests.comparing import assert_rows, connect, rows_of
 from tierlake import Lake
 from tierlake.jobs import loads
 from tierlake.jobs.profiles import profile_partition
+from tierlake.plans.deliveries import multi_year_backfill
 from tierlake.plans.inputs_sql import DELIVERY_RECORDS
 from tierlake.plans.loads import load_audit
-from tierlake.sources.parquet import read_parquet, read_partition
+from tierlake.sources.parquet import read_parquet, read_partition, write_parquet
 
 FLIGHTS = [
     "FL_DATE,CARRIER,FL_NUM,ORIGIN,DEP_DELAY",
@@ -62,6 +64,30 @@ def test_loading_a_year_again_replaces_it_and_leaves_other_years_alone(spark, de
     )
 
 
+@pytest.mark.parametrize("year_folder", ["load_year={year}", "{year}"])
+def test_years_whose_files_differ_in_headers_and_types_reach_gold_whole(spark, lake, tables, year_folder):
+    lake = replace(lake, year_folder=year_folder)
+    delivered = connect(tables).sql("SELECT load_year, file_id, list(line ORDER BY line_no) FROM flight_lines GROUP BY ALL")
+    for year, file_id, lines in delivered.fetchall():
+        write_file(f"{lake.path('raw', 'flights', year)}/{file_id}.csv", *lines)
+    for year in (2017, 2018, 2019):
+        loads.raw_to_silver(spark, lake, "flights", year)
+    loads.silver_to_gold(spark, lake, "flights", ["ORIGIN"])
+    compared = ["load_year", "origin", "dest", "tail_num", "remark", "gate"]
+    expected = rows_of(multi_year_backfill(spark, tables).select(compared))
+    for zone in ("silver", "gold"):
+        assert_rows(read_parquet(spark, lake.path(zone, "flights")).select(compared), expected)
+
+
+def test_years_that_no_schema_holds_leave_gold_untouched(spark, delivered):
+    loads.refresh(spark, delivered, "flights", ["ORIGIN"], 2018)
+    published = data_files(delivered.gold)
+    write_parquet(table(spark, "FL_NUM array<int>", [([1],)]), delivered.path("silver", "flights", 2019))
+    with pytest.raises(TypeError, match="FL_NUM"):
+        loads.silver_to_gold(spark, delivered, "flights", ["ORIGIN"])
+    assert data_files(delivered.gold) == published
+
+
 def test_gold_is_untouched_when_the_silver_stage_fails(spark, delivered):
     loads.refresh(spark, delivered, "flights", ["ORIGIN"], 2018)
     published = data_files(delivered.gold)

@@ -26,6 +26,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "delay_cause_rollup",
     "delivery_upsert",
     "gold_append_late_rows",
+    "gold_publish_all_years",
     "gold_retention",
     "incremental_file_load",
     "lake_refresh",

@@ -4,15 +4,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tests.building import data_files, folders, physical_plan, table
+from tests.building import data_files, folders, physical_plan, session_settings, table
 from tests.comparing import assert_rows
-from tierlake import Lake
-from tierlake.session import preferred_settings
+from tierlake import Lake, tune
+from tierlake.functions.widening import common_schema
 from tierlake.sources import files
 from tierlake.sources.object_store import ObjectStore
 from tierlake.sources.parquet import publish, read_parquet, read_partition, write_parquet
 from tierlake.sources.partitions import in_partitions
+from tierlake.sources.rewrite import open_for_rewrite
 from tierlake.sources.spreading import spread
 from tierlake.sources.workspace import scratch, shared_folder
 
@@ -87,7 +89,7 @@ def test_a_partition_of_a_dataset_that_another_tool_wrote(spark, tmp_path):
 def test_overwriting_replaces_all_partitions_whatever_the_session_says(spark, tmp_path):
     path = str(tmp_path / "gold")
     write_parquet(table(spark, "k string, n int", [("a", 1), ("b", 2)]), path, ["k"])
-    with preferred_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         assert write_parquet(table(spark, "k string, x double", [("a", 3.0)]), path, ["k"]) == 1
     assert folders(path) == {"k=a"}
     assert_rows(read_parquet(spark, path), [("a", 3.0)])
@@ -129,7 +131,7 @@ def test_small_keys_get_one_file_and_a_hub_is_split(spark, tmp_path):
     path = str(tmp_path / "gold")
     key = F.when(F.col("id") % 3 == 0, "hub").otherwise((F.col("id") % 40).cast("string"))
     rows = spark.range(60_000, numPartitions=8).select(key.alias("k"), F.xxhash64("id").alias("payload"))
-    with preferred_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "160k"}):
         write_parquet(rows, path, ["k"])
     assert len(data_files(f"{path}/k=hub")) > 1
     assert len(data_files(path)) < 2 * 41
@@ -166,8 +168,31 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
-def test_preferred_settings_yield_to_the_owner_and_leave_no_trace(spark):
-    with preferred_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.files.minPartitionNum": 5}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert spark.conf.get("spark.sql.files.minPartitionNum") == "5"
-    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+def test_tuning_yields_to_the_owner_of_a_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    assert tune(session).conf.get("spark.sql.files.openCostInBytes") == "1m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_reads_and_writes_neither_change_nor_depend_on_session_settings(spark, tmp_path, monkeypatch):
+    path, session = str(tmp_path / "gold"), spark.newSession()
+    session.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "true")
+    monkeypatch.delattr(type(session.conf), "set")
+    rows = publish(table(session, "origin string, n int", [("007", 1)]), str(tmp_path / "own"), ["origin"])
+    rows.write.partitionBy("origin").parquet(path)
+    assert_rows(open_for_rewrite(session, path), [(1, "007")])
+
+
+@pytest.mark.parametrize(
+    "types, common",
+    [
+        (["int", "bigint"], "bigint"),
+        (["bigint", "decimal(21,0)", "int"], "decimal(21,0)"),
+        (["int", "double"], "double"),
+        (["int", "bigint", "double"], "string"),
+        (["date", "timestamp_ntz"], "string"),
+    ],
+)
+def test_differing_types_widen_to_one_that_holds_every_value(spark, types, common):
+    assert common_schema(T.StructType.fromDDL(f"x {one}") for one in types) == T.StructType.fromDDL(f"x {common}")

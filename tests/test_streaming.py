@@ -4,12 +4,14 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,11 +21,11 @@ from tierlake.jobs import maintenance
 from tierlake.plans import streams_sql
 from tierlake.plans.upkeep import CORRECTIONS
 from tierlake.schemas import FLIGHT_CHANGES, FLIGHT_MINUTES, FLIGHT_REPORT, FLIGHTS, INT, TEXT, schema_of
-from tierlake.sources import rewrite
+from tierlake.sources import files, rewrite
 from tierlake.sources.lines import record_cells
 from tierlake.sources.parquet import read_parquet
 from tierlake.sources.tables import TABLES, table_path
-from tierlake.streaming import loads, monitors
+from tierlake.streaming import layers, loads, monitors
 from tierlake.streaming.sinks import Destination, read_keyed_table
 from tierlake.streaming.sources import csv_stream, parquet_stream
 
@@ -33,7 +35,8 @@ class Job:
     table: str
     start: Callable[[DataFrame, Destination], StreamingQuery]
     sql: str
-    appends: bool = False
+    stop: tuple | None = (rewrite, "_overwrite")
+    read: Callable[[SparkSession, str], DataFrame] = read_keyed_table
 
 
 def _load_silver(lines, to):
@@ -42,11 +45,11 @@ def _load_silver(lines, to):
 
 
 def _publish(rows, to):
-    return loads.publish_distinct(rows, to, ["origin"], records(rows.sparkSession, []))
+    return loads.publish_distinct(rows, to, ["origin"])
 
 
 def _apply_changes(changes, to):
-    return loads.apply_changes(changes, CORRECTIONS, to, shards=4)
+    return loads.apply_changes(changes, CORRECTIONS, to, merge_every=2)
 
 
 def _profile(rows, to):
@@ -54,13 +57,17 @@ def _profile(rows, to):
 
 
 JOBS = {
-    "silver": Job("flight_lines", _load_silver, streams_sql.STREAM_RAW_TO_SILVER, appends=True),
-    "gold": Job("flights", _publish, streams_sql.STREAM_SILVER_TO_GOLD, appends=True),
-    "changes": Job("flight_changes", _apply_changes, streams_sql.STREAM_APPLY_CHANGES),
+    "silver": Job("flight_lines", _load_silver, streams_sql.STREAM_RAW_TO_SILVER, stop=None),
+    "gold": Job("flights", _publish, streams_sql.STREAM_SILVER_TO_GOLD, stop=None),
+    "changes": Job(
+        "flight_changes", _apply_changes, streams_sql.STREAM_APPLY_CHANGES, (files, "write_json", 2), layers.read_layers
+    ),
     "hourly": Job("flights", monitors.track_hourly_delays, streams_sql.STREAM_HOURLY_DELAYS),
     "profile": Job("flights", _profile, streams_sql.STREAM_RUNNING_PROFILE),
     "lag": Job("flights", monitors.track_reporting_lag, streams_sql.STREAM_REPORTING_LAG),
-    "episodes": Job("flights", monitors.track_disruptions, streams_sql.STREAM_DISRUPTION_EPISODES),
+    "episodes": Job(
+        "flights", monitors.track_disruptions, streams_sql.STREAM_DISRUPTION_EPISODES, read=monitors.read_disruptions
+    ),
 }
 
 
@@ -86,34 +93,62 @@ def test_shuffled_arrivals_stops_and_replays_change_nothing(spark, awkward_table
 
     deliver(0)
     deliver(1)
-    if not job.appends:
-        with stopped_at(rewrite, "_overwrite"):
+    if job.stop:
+        with stopped_at(*job.stop):
             catch_up()
     catch_up()
     _forget_commit(destination, batch=1)
     deliver(2)
     catch_up()
-    assert_matches_sql(read_keyed_table(spark, destination.path), job.sql, awkward_tables)
+    assert_matches_sql(job.read(spark, destination.path), job.sql, awkward_tables)
 
 
-def _arrive(spark, tmp_path, start, rows, schema=FLIGHTS) -> DataFrame:
+def _arrive(spark, tmp_path, start, rows, schema=FLIGHTS, read=read_keyed_table) -> DataFrame:
     inbox, destination = str(tmp_path / "inbox"), Destination.at(str(tmp_path / "out"))
     records(spark, rows, schema).write.mode("append").parquet(inbox)
     start(parquet_stream(spark, inbox, schema), destination).awaitTermination()
-    return read_keyed_table(spark, destination.path)
+    return read(spark, destination.path)
 
 
-def test_a_late_report_unites_two_episodes(spark, tmp_path):
-    times = [datetime(2018, 1, 1, hour, 30) for hour in (0, 2, 4)]
+def test_a_late_report_unites_two_episodes_and_rewrites_only_its_month(spark, tmp_path):
+    times = [datetime(2018, 1, 31, 22, 30) + timedelta(hours=hours) for hours in (0, 2, 4)]
     early, late, last = (dict(origin="ABR", sched_dep=time, cancelled=True) for time in times)
-    assert _arrive(spark, tmp_path, monitors.track_disruptions, [early, last]).count() == 2
-    assert_rows(_arrive(spark, tmp_path, monitors.track_disruptions, [late]), [("ABR", times[0], times[2], 3, 3)])
+    arrive = partial(_arrive, spark, tmp_path, monitors.track_disruptions, read=monitors.read_disruptions)
+    assert arrive([early, last]).count() == 2
+    january = data_files(str(tmp_path / "out" / "shard=2018-01-01"))
+    assert_rows(arrive([late]), [("ABR", times[0], times[2], 3, 3)])
+    assert january and january < data_files(str(tmp_path / "out"))
 
 
 def test_only_a_newer_change_brings_a_deleted_flight_back(spark, tmp_path):
-    for day, op, current in [(1, "I", [(1,)]), (3, "D", []), (2, "U", []), (4, "U", [(4,)])]:
+    history = [(1, "I", [1]), (3, "D", []), (2, "U", []), (4, "U", [4]), (6, "D", []), (5, "U", []), (7, "I", [7])]
+    for day, op, current in history:
         change = dict(change_id=day, flight_id=7, op=op, changed_at=datetime(2018, 1, day))
-        assert_rows(_arrive(spark, tmp_path, _apply_changes, [change], FLIGHT_CHANGES).select("change_id"), current)
+        stored = _arrive(spark, tmp_path, _apply_changes, [change], FLIGHT_CHANGES, layers.read_layers)
+        assert [row.change_id for row in stored.collect()] == current
+
+
+def test_a_batch_of_changes_writes_only_what_it_changes(spark, tmp_path):
+    def arrive(day: int, n_flights: int) -> DataFrame:
+        changes = [dict(change_id=day, flight_id=n, op="U", changed_at=datetime(2018, 1, day)) for n in range(n_flights)]
+        return _arrive(spark, tmp_path, start, changes, FLIGHT_CHANGES, layers.read_layers)
+
+    def start(changes, to):
+        return loads.apply_changes(changes, CORRECTIONS, to)
+
+    arrive(1, 5000)
+    base = data_files(str(tmp_path / "out"))
+    assert_rows(arrive(2, 100).groupBy("change_id").count(), [(1, 4900), (2, 100)])
+    written = data_files(str(tmp_path / "out"))
+    assert base < written and sum(pq.read_metadata(path).num_rows for path in written - base) == 100
+
+
+def test_a_stream_refuses_a_file_with_swapped_columns(spark, tmp_path):
+    schema = schema_of(origin=TEXT, dest=TEXT)
+    write_file(tmp_path / "raw" / "1.csv", "DEST,ORIGIN", "ABR,ATL")
+    cells = csv_stream(spark, str(tmp_path / "raw"), schema.names)
+    with pytest.raises(StreamingQueryException, match="1.csv"):
+        loads.load_silver(cells, schema, Destination.at(str(tmp_path / "silver"))).awaitTermination()
 
 
 def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
@@ -141,12 +176,19 @@ def test_a_running_stream_picks_up_new_csv_files_however_old(spark, tmp_path):
     assert_rows(read_parquet(spark, silver.path), expected)
 
 
-def test_a_hub_gets_several_writers_and_streamed_gold_refuses_rewrites(spark, lake, tmp_path):
+def test_a_new_hub_gets_several_writers_and_streamed_gold_refuses_rewrites(spark, lake, tmp_path):
     origin = F.when(F.col("id") % 4 > 0, "HUB").otherwise(F.concat(F.lit("A"), F.col("id") % 20))
-    spark.range(400).withColumn("origin", origin).write.parquet(str(tmp_path / "silver"))
-    stored, gold = spark.read.parquet(str(tmp_path / "silver")), Destination.at(lake.path("gold", "f"))
-    arriving = parquet_stream(spark, str(tmp_path / "silver"), stored.schema)
-    loads.publish_distinct(arriving, gold, ["origin"], stored).awaitTermination()
+    rows, silver = spark.range(400, numPartitions=1).withColumn("origin", origin), str(tmp_path / "silver")
+    rows.limit(0).write.parquet(silver)
+    gold = Destination.at(lake.path("gold", "f"), "100 milliseconds")
+    stream = loads.publish_distinct(parquet_stream(spark, silver, rows.schema), gold, ["origin"])
+    try:
+        stream.processAllAvailable()
+        rows.write.mode("append").parquet(silver)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(read_parquet(spark, gold.path), rows)
     assert len(data_files(f"{gold.path}/origin=HUB")) > 2
     assert len(data_files(f"{gold.path}/origin=A0")) == 1
     with pytest.raises(ValueError, match="belongs to a stream"):

@@ -20,11 +20,11 @@ from tierlake.lake import Lake
 from tierlake.operators import inspection, profile, sampling
 from tierlake.operators.changes import ChangeFeed
 from tierlake.operators.comparison import reconcile
-from tierlake.operators.raw_files import file_shapes, header_drift
+from tierlake.operators.raw_files import file_shapes, header_drift, require_columns_in_place
 from tierlake.plans.catalog import describe_queries, named_queries
 from tierlake.session import build_session
 from tierlake.sources.csv import read_csv, write_lossless_csv
-from tierlake.sources.lines import open_lines
+from tierlake.sources.lines import file_headers, open_lines, open_records
 from tierlake.sources.object_store import ObjectStore
 from tierlake.sources.parquet import read_parquet, read_partition, write_parquet
 from tierlake.streaming import loads as stream_loads
@@ -60,7 +60,9 @@ _ARGUMENTS = {
     "--schema": dict(help=f"columns as in 'id bigint, day date', or one of: {', '.join(NAMED_SCHEMAS)}"),
     "--no-header": dict(action="store_true", help="the first line of each file is a record"),
     "--no-infer": dict(action="store_true", help="keep every column as text"),
-    "--width": dict(type=int, help="the number of columns of files without a header"),
+    "--width": dict(type=int, help="the columns of files without a header; default: those of the longest record"),
+    "--iso-times": dict(action="store_true", help="read ISO 8601 times as timestamps in UTC"),
+    "--order": dict(choices=["name", "time"], default="name", help="later files have higher numbers, or newer times"),
     "--key": dict(metavar="COLUMN", help="the column that identifies a row"),
     "--not-null": dict(nargs="+", default=(), metavar="COLUMN", help="reject records without these values"),
     "--values": dict(nargs="+", metavar="COLUMN", help="the columns that a change restates"),
@@ -84,14 +86,14 @@ def _command(*required: str, optional: Sequence[str] = ()) -> Callable[[Command]
     return register
 
 
-_CSV = ("--no-header", "--no-infer", "--width", "--schema")
+_CSV = ("--no-header", "--no-infer", "--width", "--schema", "--iso-times")
 _OPEN = ("--year", "--partition", *_CSV)
 
 
-@_command("path", "dataset")
+@_command("path", "dataset", optional=["--iso-times"])
 def land(spark: SparkSession, args: Namespace) -> None:
     """type a headed CSV export and land it in raw, never overwriting"""
-    record_load(spark, args.lake, loads.land_to_raw(spark, args.lake, args.path, args.dataset))
+    record_load(spark, args.lake, loads.land_to_raw(spark, args.lake, args.path, args.dataset, args.iso_times))
 
 
 @_command("dataset", optional=("--year", "--source", *_CSV))
@@ -107,11 +109,11 @@ def silver_to_gold(spark: SparkSession, args: Namespace) -> None:
     record_load(spark, args.lake, loads.silver_to_gold(spark, args.lake, args.dataset, args.partition_by, args.year))
 
 
-@_command("dataset", "--partition-by", optional=("--year", "--source"))
+@_command("dataset", "--partition-by", optional=("--year", "--source", *_CSV))
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """run raw-to-silver and then silver-to-gold"""
     audit = partial(record_load, spark, args.lake)
-    loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source, on_finished=audit)
+    loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source, audit, **_csv_options(args))
 
 
 @_command("zone", "dataset", optional=_OPEN)
@@ -159,23 +161,23 @@ def check_files(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("dataset", "--schema", optional=["--year"])
-def check_headers(spark: SparkSession, args: Namespace) -> None:
+def check_headers(spark: SparkSession, args: Namespace) -> DataFrame:
     """report raw files whose header differs from the schema"""
-    with open_lines(spark, args.lake.path("raw", args.dataset, args.year)) as lines:
-        _deliver(header_drift(lines, _schema(args).names), args)
+    return header_drift(file_headers(spark, args.lake.path("raw", args.dataset, args.year)), _schema(args).names)
 
 
 @_command("dataset", "--year", "--schema", optional=["--not-null"])
 def load_validated(spark: SparkSession, args: Namespace) -> None:
     """load a raw year under a schema and quarantine the records that break it"""
-    with open_lines(spark, args.lake.path("raw", args.dataset, args.year)) as lines:
+    with open_records(spark, args.lake.path("raw", args.dataset, args.year)) as lines:
+        require_columns_in_place(lines, _schema(args).names)
         deliveries.load_validated(lines, args.lake, args.dataset, args.year, _schema(args), args.not_null)
 
 
 @_command("dataset", "--schema")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """load all unfinished raw years, each file by its own header"""
-    with open_lines(spark, args.lake.path("raw", args.dataset)) as lines:
+    with open_records(spark, args.lake.path("raw", args.dataset)) as lines:
         deliveries.backfill_years(lines, args.lake, args.dataset, _schema(args))
 
 
@@ -187,10 +189,11 @@ def load_new(spark: SparkSession, args: Namespace) -> None:
         deliveries.load_new_files(lines, args.lake, args.dataset, _schema(args))
 
 
-@_command("dataset", "--source", "--year", "--schema", "--key")
+@_command("dataset", "--source", "--year", "--schema", "--key", optional=["--order"])
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """merge a raw delivery into silver by key"""
-    with open_lines(spark, args.lake.path("raw", args.source)) as lines:
+    with open_lines(spark, args.lake.path("raw", args.source), by_time=args.order == "time") as lines:
+        require_columns_in_place(lines, _schema(args).names)
         deliveries.upsert_delivery(lines, args.source, args.lake, args.dataset, args.year, _schema(args), args.key)
 
 
@@ -247,7 +250,7 @@ def stream_silver_to_gold(spark: SparkSession, args: Namespace) -> None:
     silver = args.lake.path("silver", args.dataset)
     stored, gold = read_parquet(spark, silver), Destination.at(args.lake.path("gold", args.dataset), args.interval)
     arriving = parquet_stream(spark, silver, stored.schema)
-    stream_loads.publish_distinct(arriving, gold, args.partition_by, stored).awaitTermination()
+    stream_loads.publish_distinct(arriving, gold, args.partition_by).awaitTermination()
 
 
 @_command("name", "path")
@@ -331,13 +334,12 @@ def _open(spark: SparkSession, args: Namespace) -> DataFrame:
         if args.partition:
             raise ValueError("raw datasets have no partitions; use --year")
         return read_csv(spark, path, **_csv_options(args))
-    if args.zone == "gold" and args.year is None:
-        path = ReleasedDataset(spark, args.lake, args.dataset).current_path() or path
     return read_partition(spark, path, dict(args.partition)) if args.partition else read_parquet(spark, path)
 
 
 def _csv_options(args: Namespace) -> dict:
-    return dict(header=not args.no_header, infer=not args.no_infer, width=args.width, schema=_schema(args))
+    layout = dict(header=not args.no_header, width=args.width)
+    return dict(**layout, infer=not args.no_infer, schema=_schema(args), iso_times=args.iso_times)
 
 
 def _schema(args: Namespace) -> T.StructType | None:

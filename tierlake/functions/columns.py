@@ -41,6 +41,11 @@ def present(*names: str) -> Column:
     return all_of(column(name).isNotNull() for name in names)
 
 
+def without_sorting(aggregate: Column) -> Column:
+    """An aggregate of text over few groups. Spark would sort all rows for it, but hashes them beside a set."""
+    return F.when(F.size(F.collect_set(F.lit(1))) > 0, aggregate)
+
+
 def comparable(field: T.StructField) -> tuple[Column, str]:
     """A flat column as ``bigint``, ``double`` or ``string``, and which of the three; distinct values stay distinct."""
     value, data_type = column(field.name), field.dataType

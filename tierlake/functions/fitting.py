@@ -18,6 +18,7 @@ _WHOLE = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z"
+_ISO_TIME = rf"\A({_DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)(?:Z|([+-][01][0-9]:?[0-5][0-9]))?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
@@ -64,6 +65,31 @@ def refit(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
     return fit(value.cast("string"), wanted)
 
 
+def iso_as_plain_time(cell: Column) -> Column:
+    """An ISO 8601 time rewritten as the UTC time in the form that fits a timestamp; any other cell unchanged.
+
+    A time without a zone is taken as UTC.
+    """
+    clock = F.regexp_extract(cell, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    offset = F.coalesce(F.replace(F.regexp_extract(cell, _ISO_TIME, 2), F.lit(":")).try_cast("int"), F.lit(0))
+    in_utc = clock - F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
+    return F.coalesce(F.when(cell.rlike(_ISO_TIME), in_utc.cast("string")), cell)
+
+
+def plainly_fits(cell: Column, data_type: T.DataType) -> Column:
+    """A cheap test that passes only cells that fit an inferred type, and all but rare ones such as 29 February."""
+    day = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]|(?<!02-)(?:29|30)|(?<!0[2469]-|11-)31)"
+    forms = {
+        T.IntegerType(): "-?[0-9]{1,9}",
+        T.LongType(): "-?[0-9]{1,15}",
+        T.DoubleType(): r"-?[0-9]{1,15}(?:\.[0-9]+)?",
+        T.DateType(): day,
+        T.TimestampNTZType(): day + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+        T.BooleanType(): "(?i:true|false)",
+    }
+    return cell.rlike(rf"\A{forms.get(data_type) or f'-?[0-9]{{1,{data_type.precision}}}'}\z")
+
+
 def cell_kind(cell: Column) -> Column:
     """The :class:`Kind` of a cell as an integer, or null for an empty cell.
 

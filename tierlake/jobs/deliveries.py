@@ -1,9 +1,9 @@
-"""Loading delivered raw files into silver under a declared schema. Each job takes the files as a table of lines."""
+"""Loading delivered raw files into silver. Each job takes the files as a table of lines."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from tierlake.functions.columns import column, present
 from tierlake.lake import YEAR_COLUMN, Lake
+from tierlake.operators.column_types import conform, infer_schema
 from tierlake.operators.ranking import latest_per_key
-from tierlake.operators.raw_files import file_digests, records_by_header, validate_records
+from tierlake.operators.raw_files import file_digests, names_in_headers, records_by_header, validate_records
 from tierlake.schemas import INT, amended
 from tierlake.sources import files
-from tierlake.sources.lines import typed_records
+from tierlake.sources.lines import delivery_order, typed_records
 from tierlake.sources.parquet import declare_schema, publish, write_parquet
 from tierlake.sources.partitions import in_partitions, partition_folder, partitions_in, years_in
 from tierlake.sources.rewrite import finish_stopped_rewrite, open_for_rewrite, rewrite_partitions
@@ -24,6 +25,7 @@ from tierlake.sources.workspace import scratch
 log = logging.getLogger(__name__)
 
 _PROVENANCE = ("file_id", "line_no", "line")
+_ARRIVAL = "_arrival"
 
 
 def load_validated(
@@ -73,6 +75,25 @@ def backfill_years(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructT
     return unfinished
 
 
+def load_years_as_delivered(lines: DataFrame, lake: Lake, dataset: str, keep_text: Collection[str] = ()) -> list[int]:
+    """Replace each silver year with its files, under the lower-cased names and the types that this year alone has.
+
+    Returns the years loaded, which are those in which a header names a column.
+    """
+    finish_stopped_rewrite(lines.sparkSession, lake.path("silver", dataset))
+
+    def load(year: int) -> bool:
+        delivered = lines.where(F.col(YEAR_COLUMN) == year)
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in names_in_headers(delivered)])
+        if texts:
+            with scratch(lines.sparkSession, "year") as work:
+                cells = work.store(records_by_header(delivered, texts, work))
+                write_parquet(conform(cells, infer_schema(cells, keep_text)), lake.path("silver", dataset, year))
+        return bool(texts)
+
+    return [year for year in years_in(lines) if load(year)]
+
+
 def load_new_files(lines: DataFrame, lake: Lake, dataset: str, schema: T.StructType) -> int:
     """Add the records of files that the ledger does not list yet to silver, and return how many files were new.
 
@@ -119,15 +140,16 @@ def upsert_delivery(
     """Merge a delivery into silver: the last record of each key replaces all stored rows of that key.
 
     The new rows go to ``year``, and the old ones leave whichever year they were in. Other years are not
-    rewritten. Records without a key go to a quarantine that has one folder per ``delivery`` name.
+    rewritten. Files count in their :func:`~tierlake.sources.lines.delivery_order`. Records without a key go
+    to a quarantine that has one folder per ``delivery`` name.
     """
     spark, path = lines.sparkSession, lake.path("silver", dataset)
     silver = open_for_rewrite(spark, path)
-    records = typed_records(lines, schema, keep=_PROVENANCE)
+    records = _traceable_records(lines, schema)
     quarantine = partition_folder(lake.quarantine(f"{dataset}_upserts"), ["delivery"], [delivery])
     keyed = _set_aside_incomplete(records, [key], quarantine)
     with scratch(spark, "upsert") as work:
-        latest = work.store(latest_per_key(keyed, [key], ["file_id", "line_no"]).drop("file_id", "line_no"))
+        latest = work.store(latest_per_key(keyed, [key], [_ARRIVAL]).drop(_ARRIVAL))
         years = partitions_in(silver.join(latest, key, "left_semi"), [YEAR_COLUMN]) | {(str(year),)}
         untouched = silver.where(in_partitions([YEAR_COLUMN], years)).join(latest, key, "left_anti")
         delivered = latest.withColumn(YEAR_COLUMN, F.lit(year).cast(silver.schema[YEAR_COLUMN].dataType))
@@ -151,17 +173,23 @@ def load_latest_records(
     The last is the greatest by the ``order`` columns, then the one delivered last. Records that lack a key or
     a ``required`` value go to the quarantine.
     """
-    records = typed_records(lines, schema, headed, keep=_PROVENANCE)
+    records = _traceable_records(lines, schema, headed)
     complete = _set_aside_incomplete(records, [*keys, *required], lake.quarantine(dataset))
-    latest = latest_per_key(complete, keys, [*order, "file_id", "line_no"]).drop("file_id", "line_no")
+    latest = latest_per_key(complete, keys, [*order, _ARRIVAL]).drop(_ARRIVAL)
     return publish(latest, lake.path("silver", dataset), partition_by)
 
 
+def _traceable_records(lines: DataFrame, schema: T.StructType, headed: bool = True) -> DataFrame:
+    """Typed records with the line that each came from and its place in the order of delivery."""
+    placed = lines.withColumn(_ARRIVAL, F.struct(delivery_order(lines), "line_no"))
+    return typed_records(placed, schema, headed, keep=[*_PROVENANCE, _ARRIVAL])
+
+
 def _set_aside_incomplete(records: DataFrame, required: Sequence[str], quarantine: str) -> DataFrame:
     """Quarantine the lines of records that lack a required value, and return the other records."""
     complete = present(*required)
     write_parquet(records.where(~complete).select(*_PROVENANCE, F.lit("missing_key").alias("reason")), quarantine)
-    return records.where(complete).drop("line")
+    return records.where(complete).drop(*_PROVENANCE)
 
 
 def _with_originals(digests: DataFrame, ledger: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierlake.lake import YEAR_COLUMN, Lake
 from tierlake.operators.quality import KnownValueRule, RowRule, Rule, UniqueRule, check_rules
-from tierlake.sources.parquet import publish, write_parquet
+from tierlake.sources.parquet import publish, require_unreleased, write_parquet
 from tierlake.sources.rewrite import finish_stopped_rewrite
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def publish_passing_years(
     """
     outcomes = check_rules(silver, YEAR_COLUMN, rules, tolerance).withColumnRenamed("batch_passed", "year_passed")
     report = publish(outcomes, lake.path("gold", f"{dataset}_quality"))
+    require_unreleased(silver.sparkSession, lake.path("gold", dataset))
     finish_stopped_rewrite(silver.sparkSession, lake.path("gold", dataset))
     for year, passed in sorted(set(report.select(YEAR_COLUMN, "year_passed").collect())):
         if passed:

@@ -17,7 +17,7 @@ from tierlake.sources.rewrite import finish_stopped_rewrite
 log = logging.getLogger(__name__)
 
 
-def land_to_raw(spark: SparkSession, lake: Lake, source: str, dataset: str) -> LoadRecord:
+def land_to_raw(spark: SparkSession, lake: Lake, source: str, dataset: str, iso_times: bool = False) -> LoadRecord:
     """Type a headed CSV export, show its first rows and land it in raw as CSV without a header.
 
     Values are rendered anew from their inferred types, so ``007`` in a numeric column lands as ``7``. Raw is
@@ -28,7 +28,7 @@ def land_to_raw(spark: SparkSession, lake: Lake, source: str, dataset: str) -> L
         raise FileExistsError(target)
 
     def load() -> int:
-        typed = read_csv(spark, source)
+        typed = read_csv(spark, source, iso_times=iso_times)
         typed.show()
         return write_csv(typed, target)
 
@@ -41,8 +41,8 @@ def raw_to_silver(
     """Replace a silver dataset, or just one year of it, with its raw CSV files as Parquet.
 
     The files lie in the raw folder of the same name, or at ``source`` within raw. ``csv_options`` are those
-    of :func:`~tierlake.sources.csv.read_csv`; by default names come from the header and types from all values.
-    Nothing is shuffled.
+    of :func:`~tierlake.sources.csv.read_csv`; by default each file is read by its own header, and types come
+    from all values.
     """
     raw = lake.path("raw", source) if source else lake.path("raw", dataset, year)
     silver = lake.path("silver", dataset, year)
@@ -56,7 +56,8 @@ def silver_to_gold(
 ) -> LoadRecord:
     """Publish a silver dataset, or one year of it, as gold with one folder per key value.
 
-    Everything gold held before is replaced, including other years and partitions that get no rows.
+    Everything gold held before is replaced, including other years and partitions that get no rows. Years with
+    different columns or types get their common schema, which is settled and logged before gold is touched.
     """
     silver, gold = lake.path("silver", dataset, year), lake.path("gold", dataset)
     files.require_apart(spark, silver, gold)
@@ -72,6 +73,7 @@ def refresh(
     year: int | None = None,
     source: str | None = None,
     on_finished: Callable[[LoadRecord], None] = lambda record: None,
+    **csv_options,
 ) -> None:
     """Run raw to silver, then silver to gold. Gold is left alone if the first stage fails.
 
@@ -79,7 +81,7 @@ def refresh(
     partition keys stay text, since ``007`` and ``7`` must remain two partitions. ``on_finished`` gets the
     record of each stage as soon as it ends.
     """
-    on_finished(raw_to_silver(spark, lake, dataset, year, source, keep_text=partition_by))
+    on_finished(raw_to_silver(spark, lake, dataset, year, source, keep_text=partition_by, **csv_options))
     on_finished(silver_to_gold(spark, lake, dataset, partition_by, year))
 
 

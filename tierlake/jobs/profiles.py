@@ -6,12 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tierlake.lake import Lake
-from tierlake.operators.profile import describe
+from tierlake.lake import YEAR_COLUMN, Lake
+from tierlake.operators.inspection import type_name
+from tierlake.operators.profile import completeness, describe
 from tierlake.operators.sketches import distinct_sketches, estimate_distinct
-from tierlake.sources.parquet import publish, read_partition
+from tierlake.sources.parquet import publish, read_each_year, read_parquet, read_partition
 from tierlake.sources.partitions import as_partitioned
+from tierlake.sources.tables import literal_table
+
+_COLUMN_TYPES = f"{YEAR_COLUMN} int, column_name string, silver_type string, gold_type string"
 
 
 def profile_partition(spark: SparkSession, lake: Lake, dataset: str, spec: Mapping[str, object]) -> DataFrame:
@@ -21,6 +26,22 @@ def profile_partition(spark: SparkSession, lake: Lake, dataset: str, spec: Mappi
     return describe(partition)
 
 
+def reconciled_columns(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
+    """For gold published from all silver years, one row per year and column.
+
+    It has the column's ``silver_type`` in that year, null if it had none, its ``gold_type``, and the year's
+    ``n_rows``, ``n_values`` and ``n_distinct`` values as gold holds them.
+    """
+    years, schema = read_each_year(spark, lake.path("silver", dataset)), T.StructType.fromDDL(_COLUMN_TYPES)
+    gold = read_parquet(spark, lake.path("gold", dataset)) if years else literal_table(spark, [], schema)
+    own = {year: {field.name.lower(): type_name(field.dataType) for field in rows.schema} for year, rows in years.items()}
+    columns = {field.name: type_name(field.dataType) for field in gold.drop(YEAR_COLUMN).schema}
+    types = [(year, name, own[year].get(name.lower()), kind) for year in years for name, kind in columns.items()]
+    counts = completeness(gold, [YEAR_COLUMN]).withColumn("n_values", F.col("n_rows") - F.col("n_null"))
+    report = literal_table(spark, types, schema).join(counts, [YEAR_COLUMN, "column_name"], "left")
+    return report.select(*schema.names, "n_rows", "n_values", "n_distinct").fillna(0)
+
+
 def profile_partitions(rows: DataFrame, lake: Lake, dataset: str, key: str) -> DataFrame:
     """Store the column statistics of all partitions as the gold dataset ``<dataset>_profile``, and return them."""
     return publish(describe(as_partitioned(rows, [key]), by=[key]), lake.path("gold", f"{dataset}_profile"))

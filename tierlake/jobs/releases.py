@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.lake import Lake
 from tierlake.sources import files
-from tierlake.sources.parquet import read_parquet, write_parquet
+from tierlake.sources.parquet import RELEASES, latest_release, read_parquet, write_parquet
 from tierlake.sources.workspace import WorkFolder
 
 
@@ -41,13 +41,8 @@ class ReleasedDataset:
 
     def current(self) -> Release | None:
         """The release that readers see, or None before the first."""
-        numbered = files.matching(self._spark, f"{self._root}/releases/*.json")
-        return Release(**files.read_json(self._spark, numbered[-1])) if numbered else None
-
-    def current_path(self) -> str | None:
-        """The folder of the current version, for readers that want single partitions of it."""
-        release = self.current()
-        return release and f"{self._root}/{release.version}"
+        release = latest_release(self._spark, self._root)
+        return release and Release(**release)
 
     def read(self, release: Release | None = None) -> DataFrame:
         """The rows of the current release, or of an earlier one."""
@@ -88,4 +83,4 @@ class ReleasedDataset:
         return release
 
     def _release_file(self, number: int) -> str:
-        return f"{self._root}/releases/{number:010d}.json"
+        return f"{self._root}/{RELEASES}/{number:010d}.json"

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import column
-from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, refit
-from tierlake.session import job_tuning
+from tierlake.functions.columns import all_of, column, without_sorting
+from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, plainly_fits, refit
+
+log = logging.getLogger(__name__)
+
+_FIRST_ROWS = 500
+_DOUBLE_DIGITS = 15
 
 # The census reports whole numbers as one kind, and those too large for it as doubles.
 _CENSUS_KINDS = {
@@ -29,22 +34,35 @@ _CENSUS_KINDS = {
 def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructType:
     """The narrowest type that all cells of each text column fit; a single misfit keeps the column text.
 
-    One pass reduces every column to the kinds of cell seen and their most digits, so only a few rows per column
-    leave the executors.
+    The first rows give each column a type that it needs at least. One pass over all rows then sets aside those that
+    plainly fit these types, and reduces the others to the kinds of cell seen, so only a few rows per column leave the
+    executors. A warning is logged where a fraction turns whole numbers into doubles that cannot hold all their digits.
     """
     kept = {name.lower() for name in keep_text}
     names = [name for name in cells.columns if name.lower() not in kept]
-    cell = F.col("cell")
-    n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
-    seen = _cell_rows(cells, names).where(cell.isNotNull()).groupBy("position", cell_kind(cell)).agg(F.max(n_digits))
-    kinds, digits = defaultdict(lambda: Kind(0)), defaultdict(int)
-    with job_tuning(cells.sparkSession):
-        found = seen.collect()
-    for position, kind, most in found:
-        kinds[names[position]] |= kind
-        digits[names[position]] = max(digits[names[position]], most)
-    types = {name: _narrowest_type(kinds[name], digits[name]) for name in kinds}
-    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in cells.columns])
+    digits: dict[str, dict[Kind, int]] = defaultdict(dict)
+
+    def classify(rows: DataFrame, names: Sequence[str]) -> None:
+        cell = F.col("cell")
+        n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
+        seen = _cell_rows(rows, names).where(cell.isNotNull()).groupBy("position", cell_kind(cell)).agg(F.max(n_digits))
+        for position, kind, most in seen.collect():
+            digits[names[position]][Kind(kind)] = max(digits[names[position]].get(kind, 0), most)
+
+    def unsurprising(name: str) -> Column:
+        cell = column(name).cast("string")
+        return cell.isNull() | plainly_fits(cell, _narrowest_type(digits[name])) if digits[name] else cell.isNull()
+
+    classify(cells.sparkSession.createDataFrame(cells.limit(_FIRST_ROWS).toArrow()).coalesce(1), names)
+    if undecided := [name for name in names if not digits[name] or _narrowest_type(digits[name]) != T.StringType()]:
+        classify(cells.where(~all_of(map(unsurprising, undecided))), undecided)
+
+    schema = T.StructType([T.StructField(name, _narrowest_type(digits[name])) for name in cells.columns])
+    for field in schema:
+        longest = max(digits[field.name].get(kind, 0) for kind in (Kind.BIGINT, Kind.DECIMAL))
+        if field.dataType == T.DoubleType() and longest > _DOUBLE_DIGITS:
+            log.warning("%s is inferred as double, which rounds its %d-digit whole numbers", field.name, longest)
+    return schema
 
 
 def cell_census(cells: DataFrame) -> DataFrame:
@@ -56,7 +74,7 @@ def cell_census(cells: DataFrame) -> DataFrame:
     return (
         _cell_rows(cells, cells.columns)
         .groupBy("position", cell_kind(F.col("cell")).alias("kind"))
-        .agg(F.count("*").alias("n_cells"), F.min("cell").alias("example"))
+        .agg(F.count("*").alias("n_cells"), without_sorting(F.min("cell")).alias("example"))
         .groupBy(
             F.get(F.lit(cells.columns), "position").alias("column_name"),
             F.coalesce(labels[F.col("kind")], F.lit("empty")).alias("kind"),
@@ -80,12 +98,15 @@ def _cell_rows(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     return cells.select(F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("position", "cell"))
 
 
-def _narrowest_type(kinds: Kind, digits: int) -> T.DataType:
-    whole = Kind.INT | Kind.BIGINT | Kind.DECIMAL
+def _narrowest_type(digits: Mapping[Kind, int]) -> T.DataType:
+    """The type for a column with these kinds of cell, each with its most digits. One without cells is text."""
+    if not digits:
+        return T.StringType()
+    kinds, whole = Kind(sum(digits)), Kind.INT | Kind.BIGINT | Kind.DECIMAL
     candidates = [
         (Kind.INT, T.IntegerType()),
         (Kind.INT | Kind.BIGINT, T.LongType()),
-        (whole, T.DecimalType(min(digits, MAX_DECIMAL_DIGITS), 0)),
+        (whole, T.DecimalType(min(max(digits.values()), MAX_DECIMAL_DIGITS), 0)),
         (whole | Kind.DOUBLE, T.DoubleType()),
         (Kind.DATE, T.DateType()),
         (Kind.TIMESTAMP, T.TimestampNTZType()),

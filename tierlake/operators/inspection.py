@@ -28,12 +28,14 @@ def preview(frame: DataFrame, rows: int = 20, width: int = 20, order_by: Sequenc
     return frame.withColumns({name: shortened(column(name), width) for name in texts}).limit(rows)
 
 
+def type_name(data_type: T.DataType) -> str:
+    """The lake's times have no zone and are reported as plain ``timestamp``."""
+    return "timestamp" if data_type == TIMESTAMP else data_type.simpleString()
+
+
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """One row per column. The lake's times have no zone and are reported as plain ``timestamp``."""
-    rows = []
-    for ordinal, field in enumerate(schema):
-        type_name = "timestamp" if field.dataType == TIMESTAMP else field.dataType.simpleString()
-        rows.append((ordinal, field.name, type_name, field.nullable))
+    """One row per column."""
+    rows = [(ordinal, field.name, type_name(field.dataType), field.nullable) for ordinal, field in enumerate(schema)]
     return literal_table(spark, rows, _SCHEMA_REPORT)
 
 

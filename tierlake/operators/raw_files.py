@@ -31,6 +31,12 @@ def delivered_schema(lines: DataFrame) -> T.StructType:
     return T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, inferred)])
 
 
+def names_in_headers(lines: DataFrame) -> list[str]:
+    """Every lower-cased name that some file's header has, in order of its leftmost place."""
+    named = header_lines(lines).select(F.posexplode(header_names(F.col("line"))).alias("place", "name")).dropna()
+    return [row.name for row in named.groupBy("name").agg(F.min("place").alias("place")).sort("place", "name").collect()]
+
+
 def file_shapes(lines: DataFrame) -> DataFrame:
     """Per headed file, its blank, short, long and repeated lines.
 
@@ -83,6 +89,12 @@ def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def require_columns_in_place(lines: DataFrame, expected: Sequence[str]) -> None:
+    """Refuse files that a load by position would misread, because a header has an expected column elsewhere."""
+    if moved := header_drift(lines, expected).where("drift = 'moved'").first():
+        raise ValueError(f"{moved.file_id} has {moved.column_name} in another place than the schema")
+
+
 def file_digests(lines: DataFrame, work: WorkFolder) -> DataFrame:
     """Per file, a ``digest`` that it shares only with files that have the same lines in the same order.
 

@@ -4,7 +4,9 @@ from tierlake.plans.inputs_sql import (
     DELIVERY,
     DELIVERY_LINES,
     DELIVERY_RECORDS,
+    cell_fits,
     fitted,
+    inferred_type,
     lines_with_cells,
     records,
     typed_cells,
@@ -12,10 +14,6 @@ from tierlake.plans.inputs_sql import (
 from tierlake.schemas import ENROLMENT, FLIGHT_REPORT, FLIGHT_REPORT_ANY_YEAR
 
 
-def _fits(type_name: str) -> str:
-    return f"({fitted('cell', type_name)}) IS NOT NULL"
-
-
 def _inferred_schema(dataset: str, lines: str) -> str:
     return f"""(
     WITH header AS (
@@ -23,15 +21,7 @@ def _inferred_schema(dataset: str, lines: str) -> str:
         FROM (SELECT cells FROM {lines_with_cells(lines)}
               WHERE line_no = 1 AND trim(line, ' ') <> '' ORDER BY file_id LIMIT 1)),
     types AS (
-        SELECT ordinal, CASE
-            WHEN bool_and({_fits("int")}) THEN 'int'
-            WHEN bool_and({_fits("bigint")}) THEN 'bigint'
-            WHEN bool_and({_fits("decimal(38,0)")})
-                THEN 'decimal(' || least(max(length(ltrim(cell, '+-'))), 38) || ',0)'
-            WHEN bool_and({_fits("double")}) THEN 'double'
-            WHEN bool_and({_fits("date")}) THEN 'date'
-            WHEN bool_and({_fits("timestamp_ntz")}) THEN 'timestamp'
-            WHEN bool_and({_fits("boolean")}) THEN 'boolean' END AS data_type
+        SELECT ordinal, {inferred_type()} AS data_type
         FROM (SELECT unnest(cells) AS cell, generate_subscripts(cells, 1) - 1 AS ordinal FROM {records(lines)})
         WHERE cell IS NOT NULL
         GROUP BY ordinal)
@@ -95,11 +85,11 @@ WHERE expected_ordinal IS DISTINCT FROM found_ordinal
 RAW_CELL_TYPE_CENSUS = f"""
 SELECT column_name,
        CASE WHEN cell IS NULL THEN 'empty'
-            WHEN {_fits("bigint")} THEN 'bigint'
-            WHEN {_fits("double")} THEN 'double'
-            WHEN {_fits("date")} THEN 'date'
-            WHEN {_fits("timestamp_ntz")} THEN 'timestamp'
-            WHEN {_fits("boolean")} THEN 'boolean'
+            WHEN {cell_fits("bigint")} THEN 'bigint'
+            WHEN {cell_fits("double")} THEN 'double'
+            WHEN {cell_fits("date")} THEN 'date'
+            WHEN {cell_fits("timestamp_ntz")} THEN 'timestamp'
+            WHEN {cell_fits("boolean")} THEN 'boolean'
             ELSE 'text' END AS kind,
        count(*) AS n_cells, min(cell) AS example
 FROM (SELECT unnest({FLIGHT_REPORT.names}) AS column_name, unnest(cells[:23]) AS cell FROM {DELIVERY_RECORDS})

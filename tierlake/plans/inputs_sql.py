@@ -36,6 +36,22 @@ def fitted(cell: str, type_name: str) -> str:
     return f"CASE WHEN {fits} THEN {value} END"
 
 
+def cell_fits(type_name: str) -> str:
+    return f"({fitted('cell', type_name)}) IS NOT NULL"
+
+
+def inferred_type() -> str:
+    """An aggregate that names the narrowest type that every non-null ``cell`` fits, or is null."""
+    return f"""CASE
+        WHEN bool_and({cell_fits("int")}) THEN 'int'
+        WHEN bool_and({cell_fits("bigint")}) THEN 'bigint'
+        WHEN bool_and({cell_fits("decimal(38,0)")}) THEN 'decimal(' || least(max(length(ltrim(cell, '+-'))), 38) || ',0)'
+        WHEN bool_and({cell_fits("double")}) THEN 'double'
+        WHEN bool_and({cell_fits("date")}) THEN 'date'
+        WHEN bool_and({cell_fits("timestamp_ntz")}) THEN 'timestamp'
+        WHEN bool_and({cell_fits("boolean")}) THEN 'boolean' END"""
+
+
 def lines_with_cells(table: str) -> str:
     """A table of lines, with each line's ``cells`` as a list."""
     return rf"""(

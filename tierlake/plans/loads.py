@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import MILLISECOND, cut_to
-from tierlake.jobs import loads
+from tierlake.jobs import deliveries, loads
 from tierlake.jobs.audit import read_audit, record_load
+from tierlake.jobs.profiles import reconciled_columns
 from tierlake.operators.column_types import conform
 from tierlake.plans import inputs
 from tierlake.plans.inputs import BY_ORIGIN, DATASET, YEAR
@@ -35,6 +36,14 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, lake.path("gold", DATASET))
 
 
+def gold_publish_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each year with its own columns and types, publish all as one dataset; return what became of each column."""
+    lake = inputs.new_lake(spark)
+    if deliveries.load_years_as_delivered(read_table(spark, tables_dir, "flight_lines"), lake, DATASET, BY_ORIGIN):
+        loads.silver_to_gold(spark, lake, DATASET, BY_ORIGIN)
+    return reconciled_columns(spark, lake, DATASET)
+
+
 def land_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the export of compensation claims and land it in raw without a header; return the landed rows."""
     lake = inputs.new_lake(spark)

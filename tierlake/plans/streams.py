@@ -14,6 +14,7 @@ from tierlake.sources.lines import record_cells
 from tierlake.sources.parquet import read_parquet
 from tierlake.sources.tables import TABLES, table_path
 from tierlake.streaming import loads, monitors
+from tierlake.streaming.layers import read_layers
 from tierlake.streaming.sinks import Destination, read_keyed_table
 from tierlake.streaming.sources import parquet_stream
 
@@ -30,8 +31,7 @@ def stream_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish silver rows by origin as they arrive, dropping those that were delivered before."""
     gold = _destination(spark, "gold", DATASET)
-    stored = inputs.flights(spark, tables_dir)
-    loads.publish_distinct(_stream(spark, tables_dir, "flights"), gold, BY_ORIGIN, stored).awaitTermination()
+    loads.publish_distinct(_stream(spark, tables_dir, "flights"), gold, BY_ORIGIN).awaitTermination()
     return read_parquet(spark, gold.path)
 
 
@@ -39,7 +39,7 @@ def stream_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current values of every corrected flight."""
     table = _destination(spark, "silver", "flight_corrections")
     loads.apply_changes(_stream(spark, tables_dir, "flight_changes"), CORRECTIONS, table).awaitTermination()
-    return read_keyed_table(spark, table.path)
+    return read_layers(spark, table.path)
 
 
 def stream_hourly_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_disruption_episodes(spark: SparkSession, tables_dir: str) -> DataFram
     """Keep each airport's episodes of cancellations and long delays."""
     table = _destination(spark, "gold", "disruptions")
     monitors.track_disruptions(_stream(spark, tables_dir, "flights"), table).awaitTermination()
-    return read_keyed_table(spark, table.path)
+    return monitors.read_disruptions(spark, table.path)
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,50 +22,44 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TUNING = {
+    # With the default of 4 MB per file, the few large files among many small ones all land in one task.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Split the hot key of a join even where an aggregate after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a larger method, so a stage that long runs faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Use all cores even after a small shuffle: creating a file costs the same however few rows it gets.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # No stream drops a row for being late, so state is never evicted. It belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "tierlake", store: ObjectStore | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The master and the resources are left to ``spark-submit``."""
+    """Start or join a tuned session. The master and the resources are left to ``spark-submit``."""
     merged = {**DEFAULT_SETTINGS, **(store.spark_settings() if store else {}), **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
-
-
-@contextmanager
-def preferred_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session's owner has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def job_tuning(spark: SparkSession) -> AbstractContextManager:
-    """Tune the jobs in a block for skewed data and wide rows."""
-    settings = {
-        # With the default of 4 MB per file, the few large files among many small ones all land in one task.
-        "spark.sql.files.openCostInBytes": "128k",
-        # Split the hot key of a join even where an aggregate after it then needs a shuffle of its own.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # The JVM never compiles a larger method, so a stage that long runs faster in separate pieces.
-        "spark.sql.codegen.hugeMethodLimit": 8000,
-    }
-    return preferred_settings(spark, settings)
-
-
-def small_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Use all cores even after a small shuffle, for work that costs far more than its bytes suggest."""
-    return preferred_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """List a dataset's folders with one task per core instead of one task per folder."""
-    tasks = spark.sparkContext.defaultParallelism
-    return preferred_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return tune(SparkSession.builder.appName(app_name).config(map=merged).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Suit a session to skewed data and wide rows, wherever its owner has not chosen a setting.
+
+    Jobs never change a session's settings themselves, and their results depend on none of these.
+    """
+    tuning, context = dict(TUNING), spark.sparkContext
+    if context.master.startswith("local"):
+        # One machine lists a dataset faster with a task per core than with a task per folder.
+        tuning["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(context.defaultParallelism)
+    for key, value in tuning.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.cells import positional_names, text_schema
+from tierlake.functions.cells import column_names, count_cells, positional_names, text_schema
 from tierlake.functions.columns import column
+from tierlake.functions.fitting import iso_as_plain_time
 from tierlake.operators.column_types import conform, infer_schema
+from tierlake.sources.lines import delivery_order, file_headers
 from tierlake.sources.measuring import counting
 from tierlake.sources.spreading import spread
+from tierlake.sources.workspace import WorkFolder
+
+# More different first lines than this mean that the files have no header.
+_MAX_HEADERS = 200
 
 # Times are written in the form that the raw zone's own loads recognize, to the millisecond.
 _PLAIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -43,26 +49,30 @@ def read_csv(
     schema: T.StructType | None = None,
     width: int | None = None,
     keep_text: Collection[str] = (),
+    iso_times: bool = False,
 ) -> DataFrame:
     """Read CSV files. Blank lines are skipped, short records padded with nulls and long ones cut.
 
-    Names come from the header; an empty one becomes ``_c`` and its position, and repeated ones get their
-    position appended. Without a header they are ``_c0``, ``_c1`` and so on, and ``width`` should be given
-    because the first record may be ragged.
+    Cells go to columns by the names in their own file's header, whatever their case, and a column that a file lacks
+    is null. An empty name becomes ``_c`` and its position, and repeated ones get their position appended. Without a
+    header the columns are ``_c0``, ``_c1`` and so on: ``width`` of them, or as many as the longest record has.
 
-    With ``infer``, an extra pass finds the narrowest type that all cells of a column fit, except for the
-    columns in ``keep_text``. Without it, every column is text. A ``schema`` saves that pass: it gives names
-    and types by position, and cells that do not fit are null.
+    With ``infer``, an extra pass finds the narrowest type that all cells of a column fit, except for the columns in
+    ``keep_text``. Without it, every column is text. A ``schema`` saves that pass, and cells that do not fit it are
+    null. It applies by name if it has all of the headers' names or they all of its, and otherwise by position, which
+    is refused if the headers differ. With ``iso_times``, ISO 8601 times fit a timestamp too, and are moved to UTC.
     """
-    reader = spark.read.option("header", header)
+    if header:
+        cells = _cells_by_header(spark, path, schema and schema.names)
+    else:
+        names = schema.names if schema else positional_names(width or _most_cells(spark, path))
+        cells = spark.read.schema(text_schema(names)).csv(path)
     if schema is not None:
-        return conform(reader.schema(text_schema(schema.names)).csv(path), schema)
-    if width is not None and not header:
-        reader = reader.schema(text_schema(positional_names(width)))
-    cells = reader.csv(path)
+        return conform(_with_plain_times(cells, schema) if iso_times else cells, schema)
     if not infer:
         return cells
-    inferred = infer_schema(cells, keep_text)
+    inferred = infer_schema(_with_plain_times(cells) if iso_times else cells, keep_text)
+    cells = _with_plain_times(cells, inferred) if iso_times else cells
     return cells.select(*[column(field.name).cast(field.dataType) for field in inferred])
 
 
@@ -97,6 +107,52 @@ def read_lossless_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     return encoded.select(*[_map_text(field, decoding) for field in schema])
 
 
+def _cells_by_header(spark: SparkSession, path: str, declared: Sequence[str] | None) -> DataFrame:
+    """Text columns under the declared names, or else under those of all headers in order of first appearance."""
+    headers, reader = file_headers(spark, path), spark.read.option("header", True)
+    distinct = headers.groupBy("line").agg(F.min(delivery_order(headers)).alias("first")).orderBy("first")
+    lines = [row.line for row in distinct.take(_MAX_HEADERS + 1)]
+    if len(lines) > _MAX_HEADERS:
+        raise ValueError(f"the files of {path} begin with over {_MAX_HEADERS} different lines; do they have headers?")
+    spelled = {}
+    for name in (name for line in lines for name in column_names(line)):
+        spelled.setdefault(name.lower(), name)
+    names = declared or list(spelled.values())
+    wanted = [name.lower() for name in names]
+    layouts = [[name.lower() for name in column_names(line)] for line in lines]
+
+    by_name = set(wanted) <= spelled.keys() or set(wanted) >= spelled.keys()
+    if all(layout == (wanted if by_name else layouts[0]) for layout in layouts):
+        return reader.csv(path, schema=text_schema(names) or None)
+    if not by_name:
+        raise ValueError(f"the headers of {path} differ, and the schema cannot be matched with them by name")
+
+    positions = positional_names(max(map(len, layouts)))
+    numbered = headers.select("file_id", (F.array_position(F.lit(lines), F.col("line")) - 1).alias("_layout"))
+    cells = reader.csv(path, schema=text_schema(positions))
+    records = cells.withColumn("file_id", F.col("_metadata.file_path"))
+
+    def cell_named(name: str) -> Column:
+        places = ", ".join(str(layout.index(name.lower())) if name.lower() in layout else "-1" for layout in layouts)
+        return F.expr(f"get(_cells, array({places})[_layout])").alias(name)
+
+    laid_out = records.join(WorkFolder(spark, "headers").store(numbered), "file_id")
+    keys = cells.columns[len(positions) :]
+    return laid_out.withColumn("_cells", F.array(*positions)).select(*map(cell_named, names), *map(column, keys))
+
+
+def _most_cells(spark: SparkSession, path: str) -> int:
+    return spark.read.text(path).agg(F.max(count_cells(F.col("value")))).first()[0] or 1
+
+
+def _with_plain_times(cells: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """The cells with ISO times in the plain form: in every column, or where the schema has a timestamp."""
+    times = (T.TimestampNTZType, T.TimestampType)
+    places = [n for n, field in enumerate(schema) if isinstance(field.dataType, times)] if schema else None
+    names = cells.columns if places is None else [cells.columns[place] for place in places]
+    return cells.withColumns({name: iso_as_plain_time(column(name).cast("string")) for name in names})
+
+
 def _map_text(field: T.StructField, replacements: Collection[tuple[str, str]]) -> Column:
     value = column(field.name)
     if not isinstance(field.dataType, T.StringType):

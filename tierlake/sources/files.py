@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a local or mounted disk."""
+    return qualified(spark, path).startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -34,6 +39,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has any entry that Spark's readers do not skip as hidden."""
+    file_system, location = locate(spark, f"{folder}/[!_.]*")
+    return bool(file_system.globStatus(location))
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes of a file, given by its percent-encoded URI as Spark reports it."""
     file_system, location = locate(spark, unquote(uri))
@@ -53,7 +64,7 @@ def folders_holding(spark: SparkSession, folder_pattern: str, file_name: str) ->
 
 def parquet_write_options(spark: SparkSession, path: str) -> dict[str, str]:
     """On a local or mounted disk, spare each Parquet file its hidden checksum twin; its pages carry checksums."""
-    if not qualified(spark, path).startswith("file:"):
+    if not is_local(spark, path):
         return {}
     return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 

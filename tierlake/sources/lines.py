@@ -1,7 +1,7 @@
 """Text files as a table of lines: ``file_id``, ``line_no`` (from 1) and ``line``.
 
 Jobs that care about single files, their headers or the order of their records take this form. Later
-deliveries have greater file ids, which may be numbers or paths.
+deliveries have greater file ids, which may be numbers or paths; see :func:`delivery_order`.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.cells import split_cells
+from tierlake.functions.columns import without_sorting
 from tierlake.functions.text import is_blank
 from tierlake.operators.column_types import conform
 from tierlake.sources.measuring import counting
@@ -22,23 +23,61 @@ from tierlake.sources.workspace import WorkFolder, scratch
 
 # monotonically_increasing_id() counts the rows of a task in its low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
+_NUMBER_DIGITS = 20
 
 
 @contextmanager
-def open_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The lines of the text files under a path, valid within the block. Each file's path is its id.
-
-    Keys in folder names, such as ``load_year``, become columns. Files whose ``file_id`` is in ``skip`` are
-    listed but not read.
+def open_lines(
+    spark: SparkSession, path: str, skip: DataFrame | None = None, by_time: bool = False
+) -> Iterator[DataFrame]:
+    """The numbered lines of the text files under a path, valid within the block. Each file's path is its id.
+
+    Keys in folder names, such as ``load_year``, become columns. Files whose ``file_id`` is in ``skip`` are left out,
+    and not even read if they are older than all others. With ``by_time``, files count as delivered in the order in
+    which they were ``modified_at``. Numbering takes a working copy of the lines, which :func:`open_records` avoids.
     """
     text = spark.read.text(path)
-    file_id = F.col("_metadata.file_path").alias("file_id")
+    file_id, modified = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_modification_time")
     if skip is not None:
-        listed = spark.read.format("binaryFile").load(path).select(file_id)
-        text = text.where(file_id.isin([row.file_id for row in listed.join(skip, "file_id", "left_anti").collect()]))
+        listed = spark.read.format("binaryFile").load(path).select(file_id, F.unix_micros(modified).alias("time"))
+        oldest = listed.join(skip, "file_id", "left_anti").agg(F.min("time")).first()[0]
+        text = text.where(F.unix_micros(modified) >= F.lit(oldest))
     split, serial = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial")
+    scanned = text.select(file_id, split, serial, "*", *[modified.alias("modified_at")] * by_time)
+    if skip is not None:
+        scanned = scanned.join(skip, "file_id", "left_anti")
     with scratch(spark, "lines") as work:
-        yield _numbered(work.store(text.select(file_id, split, serial, "*").withColumnRenamed("value", "line")), work)
+        yield _numbered(work.store(scanned.withColumnRenamed("value", "line")), work)
+
+
+@contextmanager
+def open_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Like :func:`open_lines` without a copy, for jobs to which the order of a file's records does not matter.
+
+    The header is line 1, and every other line counts as line 2. Repeats of a file's header are left out.
+    """
+    text = spark.read.text(path).selectExpr("_metadata.file_path AS file_id", "*").withColumnRenamed("value", "line")
+    with scratch(spark, "headers") as work:
+        headers = work.store(file_headers(spark, path))
+        yield headers.unionByName(text.join(headers, ["file_id", "line"], "left_anti").withColumn("line_no", F.lit(2)))
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line that is not blank of each text file under a path, as its line 1."""
+    text = spark.read.text(path)
+    opening = text.where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
+    lines = opening.selectExpr("_metadata.file_path AS file_id", "monotonically_increasing_id() AS serial", "*")
+    first = without_sorting(F.min_by("value", "serial")).alias("line")
+    return lines.groupBy("file_id", *text.columns[1:]).agg(first).withColumn("line_no", F.lit(1))
+
+
+def delivery_order(lines: DataFrame) -> Column:
+    """Orders files as delivered: by ``modified_at`` if the lines have it, then by id, with 9.csv before 10.csv."""
+    name = file_id = F.col("file_id")
+    if isinstance(lines.schema["file_id"].dataType, T.StringType):
+        padded = F.regexp_replace(file_id, "[0-9]+", "0" * _NUMBER_DIGITS + "$0")
+        name = F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_DIGITS},}})", "$1")
+    return F.struct(*{"modified_at"} & set(lines.columns), name.alias("name"), file_id)
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +92,7 @@ def record_lines(lines: DataFrame, headed: bool = True) -> DataFrame:
 
 def first_header(lines: DataFrame) -> str | None:
     """The header of the earliest file that has one."""
-    earliest = header_lines(lines).where(~is_blank("line")).orderBy("file_id").select("line").first()
+    earliest = header_lines(lines).where(~is_blank("line")).orderBy(delivery_order(lines)).select("line").first()
     return earliest and earliest.line
 
 

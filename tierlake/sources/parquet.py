@@ -3,25 +3,32 @@
 Folder names carry no types, so Spark would read the key ``007`` as the number 7, and a partitioned dataset
 without rows has no file to take a schema from. A partitioned write therefore leaves its schema in the
 dataset's root, where the readers here find it. Other tools ignore that file.
+
+A dataset that is published in releases keeps each version in a folder of its own. The readers here open the
+current one, and the writers refuse to touch such a dataset.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, column
-from tierlake.session import batched_listing, job_tuning, small_tasks
+from tierlake.functions.widening import common_schema, widened
+from tierlake.lake import YEAR_COLUMN
 from tierlake.sources import files
 from tierlake.sources.measuring import counting
 from tierlake.sources.partitions import as_partition, in_partitions, partition_folder
 
 WriteMode = Literal["overwrite", "overwrite_partitions", "append", "errorifexists"]
 
+RELEASES = "releases"
+
 _SCHEMA_FILE = "_schema.json"
 _STREAM_LOG = "_spark_metadata"
 
@@ -32,16 +39,23 @@ def read_parquet(
     """Open a dataset at its root.
 
     With a known schema, given or stored, partition keys return in their own type and, unless ``keys_last``, in
-    their own place. Otherwise they come last, typed by what their folder names look like.
+    their own place. Otherwise they come last, typed by what their folder names look like. Years that were loaded
+    with different columns or types read as one table that has every column, in a type that holds all its values.
     """
+    path = current_version(spark, path)
     schema = schema or stored_schema(spark, path)
-    with batched_listing(spark):
-        if schema is None:
-            return spark.read.parquet(path)
-        frame = spark.read.schema(schema).parquet(path)
+    if schema is None:
+        return _read_years(spark, path) or spark.read.parquet(path)
+    frame = spark.read.schema(schema).parquet(path)
     return frame if keys_last or frame.columns == schema.names else frame.select(*map(column, schema.names))
 
 
+def read_each_year(spark: SparkSession, path: str) -> dict[int, DataFrame]:
+    """The year folders of a dataset, each with the schema that it was written with."""
+    folders = files.matching(spark, f"{path}/{{{YEAR_COLUMN}=,}}[0-9][0-9][0-9][0-9]")
+    return {int(folder[-4:]): read_parquet(spark, folder) for folder in folders if files.holds_data(spark, folder)}
+
+
 def read_partition(spark: SparkSession, path: str, spec: Mapping[str, object], keep_keys: bool = False) -> DataFrame:
     """Open the partition with these key values. One that does not exist has no rows."""
     frame = read_partitions(spark, path, list(spec), [tuple(spec.values())])
@@ -54,17 +68,17 @@ def read_partitions(spark: SparkSession, path: str, keys: Sequence[str], wanted:
     For leading keys only their folders are listed. Otherwise the root is filtered, which lists every folder but
     still reads no other. A streamed dataset is opened that way too, since only its log knows the finished files.
     """
+    path = current_version(spark, path)
     schema, partitions = stored_schema(spark, path), set(map(as_partition, wanted))
     keys = keys if schema is None else as_spelled(schema, keys)
     folders = sorted(partition_folder(path, keys, partition) for partition in partitions)
     present = [folder for folder in folders if files.exists(spark, folder)]
-    if not present or is_streamed(spark, path):
+    if not present or is_streamed(spark, path) or (schema is None and keys[0] == YEAR_COLUMN):
         return read_parquet(spark, path).where(in_partitions(keys, partitions))
-    with batched_listing(spark):
-        if schema is None:
-            text_keys = [T.StructField(key, T.StringType()) for key in keys]
-            schema = T.StructType([*spark.read.parquet(present[0]).schema, *text_keys])
-        return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*map(column, schema.names))
+    if schema is None:
+        text_keys = [T.StructField(key, T.StringType()) for key in keys]
+        schema = T.StructType([*spark.read.parquet(present[0]).schema, *text_keys])
+    return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*map(column, schema.names))
 
 
 def write_parquet(
@@ -86,6 +100,7 @@ def write_parquet(
     off for rows that are already arranged, or that have only a handful of keys.
     """
     spark, keys = frame.sparkSession, as_spelled(frame.schema, partition_by)
+    require_unreleased(spark, path)
     joins_existing = mode in ("overwrite_partitions", "append")
     if joins_existing and files.exists(spark, path):
         _require_stored_schema(spark, path, frame.schema)
@@ -99,9 +114,7 @@ def write_parquet(
     if keys and cluster:
         frame = frame.hint("rebalance", *map(column, keys))
     counted, n_rows = counting(frame)
-    # Creating a file in each folder costs the same however few rows it gets.
-    with job_tuning(spark), small_tasks(spark) if keys else nullcontext():
-        counted.write.options(**options).mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
+    counted.write.options(**options).mode(mode.removesuffix("_partitions")).partitionBy(*keys).parquet(path)
 
     if keys and not joins_existing:
         declare_schema(spark, path, frame.schema)
@@ -114,6 +127,23 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = (), clust
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+def latest_release(spark: SparkSession, path: str) -> dict | None:
+    """The content of the dataset's highest release file, if it is published in releases."""
+    numbered = files.matching(spark, f"{path}/{RELEASES}/*.json")
+    return files.read_json(spark, numbered[-1]) if numbered else None
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the dataset's rows: its own, or that of its current release."""
+    release = latest_release(spark, path)
+    return f"{path}/{release['version']}" if release else path
+
+
+def require_unreleased(spark: SparkSession, path: str) -> None:
+    if latest_release(spark, path):
+        raise ValueError(f"{path} is published in releases, which never change; publish a new release instead")
+
+
 def is_streamed(spark: SparkSession, path: str) -> bool:
     """Whether a streaming query appends to the dataset."""
     return files.exists(spark, f"{path}/{_STREAM_LOG}")
@@ -121,6 +151,7 @@ def is_streamed(spark: SparkSession, path: str) -> bool:
 
 def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Store the schema of a partitioned dataset, keys included. If it has one already, they must agree."""
+    require_unreleased(spark, path)
     if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         _require_stored_schema(spark, path, schema)
     else:
@@ -134,6 +165,18 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     return T.StructType.fromJson(files.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
 
 
+def _read_years(spark: SparkSession, path: str) -> DataFrame | None:
+    """The union of a dataset's years, unless it has none or Spark can read them as one table by itself."""
+    years = {} if is_streamed(spark, path) else read_each_year(spark, path)
+    schemas = [rows.schema for rows in years.values()]
+    discoverable = all(files.exists(spark, partition_folder(path, [YEAR_COLUMN], [year])) for year in years)
+    if discoverable and all(schema == schemas[0] for schema in schemas):
+        return None
+    schema = common_schema(schemas)
+    parts = (rows.select(widened(rows.schema, schema)).withColumn(YEAR_COLUMN, F.lit(n)) for n, rows in years.items())
+    return reduce(DataFrame.union, parts)
+
+
 def _require_stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     stored = stored_schema(spark, path) or schema
     have, offered = ({field.simpleString().lower() for field in fields} for fields in (stored, schema))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import as_spelled, column
+from tierlake.functions.columns import as_spelled, column, quoted
 from tierlake.functions.text import null_if_empty
 from tierlake.lake import YEAR_COLUMN
 from tierlake.sources.measuring import measuring
@@ -68,8 +67,10 @@ def as_partitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def in_partitions(keys: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """A filter on the keys alone, so that a scan skips the files of all other partitions."""
-    wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-    return F.array_contains(wanted, partition_of_row(keys))
+    # In hexadecimal no value needs quoting, and Spark looks a long list of literals up by hash.
+    spelled = ", ".join(f"hex(coalesce(string({quoted(key)}), ''))" for key in keys)
+    wanted = ", ".join(repr("/".join((value or "").encode().hex().upper() for value in one)) for one in partitions)
+    return F.expr(f"concat_ws('/', {spelled}) IN ({wanted})") if wanted else F.lit(False)
 
 
 def _encode(text: str) -> str:

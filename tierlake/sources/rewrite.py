@@ -14,17 +14,17 @@ one writing job at a time.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tierlake.functions.columns import as_spelled, column, quoted
-from tierlake.session import batched_listing, preferred_settings
+from tierlake.functions.columns import as_spelled, quoted
+from tierlake.lake import YEAR_COLUMN
 from tierlake.sources import files
-from tierlake.sources.parquet import is_streamed, read_parquet, write_parquet
+from tierlake.sources.parquet import is_streamed, read_parquet, require_unreleased, stored_schema, write_parquet
 from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
 from tierlake.sources.workspace import WorkFolder
 
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 _STAGE_LABEL = "_rewrite"
 _PLAN_FILE = "plan.json"
+_SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -120,9 +121,14 @@ def open_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_streamed(spark, path):
         raise ValueError(f"{path} belongs to a stream, whose readers would not see files that it did not write")
+    require_unreleased(spark, path)
     finish_stopped_rewrite(spark, path)
-    with preferred_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        return read_parquet(spark, path)
+    dataset = read_parquet(spark, path)
+    if stored_schema(spark, path) or not (data_files := dataset.inputFiles()):
+        return dataset
+    keys = set(dataset.columns) - {YEAR_COLUMN, *spark.read.parquet(unquote(data_files[0])).columns}
+    fields = [T.StructField(field.name, T.StringType()) if field.name in keys else field for field in dataset.schema]
+    return read_parquet(spark, path, T.StructType(fields)) if keys else dataset
 
 
 def finish_stopped_rewrite(spark: SparkSession, path: str) -> None:
@@ -159,20 +165,20 @@ def _overwrite(
         if files.exists(spark, partition_folder(step.target, step.partition_by, partition))
     ]
     if left_over:
-        _overwrite_with_nothing(rows.limit(0), step, left_over)
+        _overwrite_with_nothing(spark, step, left_over)
 
 
-def _overwrite_with_nothing(no_rows: DataFrame, step: _Overwrite, partitions: Sequence[Partition]) -> None:
-    """A dynamic overwrite only reaches partitions that get rows; the others have to be named one by one."""
-    spark = no_rows.sparkSession
-    values = no_rows.select(*[column(name) for name in no_rows.columns if name not in step.partition_by])
+def _overwrite_with_nothing(spark: SparkSession, step: _Overwrite, partitions: Sequence[Partition]) -> None:
+    """A dynamic overwrite only reaches partitions that get rows; the others have to be named one by one.
+
+    Spark lists the dataset again after each statement. In a session of their own, that need not start a job.
+    """
+    session, schema = spark.newSession(), T.StructType.fromJson(step.schema)
+    if files.is_local(spark, step.target):
+        session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2**31 - 1)
+    options = {**files.parquet_write_options(spark, step.target), _SUCCESS_MARK: "false"}
+    session.read.schema(schema).options(**options).parquet(step.target).createTempView("target")
     spec = ", ".join(f"{quoted(key)} = ?" for key in step.partition_by)
-    view = f"rewrite_{uuid.uuid4().hex}"
-    statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{values}}"
-    with batched_listing(spark):
-        spark.read.schema(no_rows.schema).parquet(step.target).createTempView(view)
-        try:
-            for partition in partitions:
-                spark.sql(statement, list(partition), values=values)
-        finally:
-            spark.catalog.dropTempView(view)
+    nulls = ", ".join("NULL" for name in schema.names if name not in step.partition_by)
+    for partition in partitions:
+        session.sql(f"INSERT OVERWRITE target PARTITION ({spec}) SELECT {nulls} LIMIT 0", list(partition))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +15,8 @@ from tierlake.operators.changes import ChangeFeed, last_changes
 from tierlake.operators.column_types import conform
 from tierlake.sources.parquet import declare_schema
 from tierlake.sources.partitions import as_partitioned
-from tierlake.streaming.sinks import Destination, KeyedTable, append_rows, hash_shard, on_updates
+from tierlake.streaming.layers import DELETED, add_layer
+from tierlake.streaming.sinks import Destination, append_rows, on_batches
 
 
 def load_silver(cells: DataFrame, schema: T.StructType, destination: Destination) -> StreamingQuery:
@@ -25,39 +24,29 @@ def load_silver(cells: DataFrame, schema: T.StructType, destination: Destination
     return append_rows(conform(cells, schema, keep=["file_id"]), destination)
 
 
-def publish_distinct(
-    rows: DataFrame, destination: Destination, partition_by: Sequence[str], typical_rows: DataFrame
-) -> StreamingQuery:
+def publish_distinct(rows: DataFrame, destination: Destination, partition_by: Sequence[str]) -> StreamingQuery:
     """Append rows to partitioned gold, dropping each that equals an earlier one, however old.
 
-    The state holds a 32-byte digest per distinct row and not the row. Streams are not rebalanced at run time, so
-    ``typical_rows``, such as what silver holds at the start, tells which partitions need more than one writer.
+    The state holds a 32-byte digest per distinct row and not the row. Each batch is cut into equal ranges of key and
+    digest from a sample of its own rows, so a partition gets as many writers as its share of that batch calls for.
     """
-    keys = [column(name) for name in partition_by]
     digested = as_partitioned(rows, partition_by).withColumn("_digest", row_digest(rows.schema))
-    writer = F.pmod(F.xxhash64("_digest"), _writers_of_partition(typical_rows, keys))
-    distinct = digested.dropDuplicates(["_digest"]).repartition(*keys, writer).drop("_digest")
+    distinct = digested.dropDuplicates(["_digest"]).repartitionByRange(*map(column, partition_by), "_digest")
     declare_schema(rows.sparkSession, destination.path, rows.schema)
-    return append_rows(distinct, destination, partition_by)
+    return append_rows(distinct.drop("_digest"), destination, partition_by)
 
 
-def apply_changes(changes: DataFrame, feed: ChangeFeed, destination: Destination, shards: int = 16) -> StreamingQuery:
-    """Keep a table of each key's current values.
+def apply_changes(
+    changes: DataFrame, feed: ChangeFeed, destination: Destination, merge_every: int = 16
+) -> StreamingQuery:
+    """Keep a table of each key's current values, to be read with :func:`~tierlake.streaming.layers.read_layers`.
 
     The state remembers every key's last change, deletes too, so an older change that arrives late neither
-    overwrites a newer one nor brings a deleted key back. Choose ``shards`` for the table's eventual size.
+    overwrites a newer one nor brings a deleted key back. ``merge_every`` must stay the same for a table's life.
     """
-    table = KeyedTable(destination.path, [feed.key], hash_shard(feed.key, shards))
+    if merge_every < 2:
+        raise ValueError("a merge takes at least two layers")
     stored_columns = [feed.key, feed.serial, feed.time, *feed.values]
-    last = last_changes(changes, feed).select(*stored_columns, feed.is_delete.alias("_deleted"))
-    return on_updates(last, destination, lambda updates: table.upsert(updates, deleted="_deleted"))
-
-
-def _writers_of_partition(typical_rows: DataFrame, keys: Sequence[Column]) -> Column:
-    """How many tasks share a row's partition: as many as its share of all rows calls for."""
-    tasks = int(typical_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    value = F.concat_ws("/", *keys)
-    sizes = dict(typical_rows.groupBy(value).count().collect())
-    fair_share = sum(sizes.values()) / tasks
-    writers = {name: math.ceil(size / fair_share) for name, size in sizes.items() if size > fair_share}
-    return F.coalesce(F.try_element_at(F.from_json(F.lit(json.dumps(writers)), "map<string,int>"), value), F.lit(1))
+    last = last_changes(changes, feed).select(*stored_columns, feed.is_delete.alias(DELETED))
+    store = partial(add_layer, path=destination.path, keys=[feed.key], merge_every=merge_every)
+    return on_batches(last, destination, store)

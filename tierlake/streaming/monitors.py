@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,12 @@ from tierlake.functions.columns import present, stacked
 from tierlake.functions.times import MINUTE, cut_to, whole_units
 from tierlake.marts.punctuality import LATE_MINUTES
 from tierlake.sources.partitions import as_partitioned
-from tierlake.streaming.sinks import Destination, KeyedTable, hash_shard, month_shard, on_updates
+from tierlake.sources.workspace import scratch
+from tierlake.streaming.sinks import Destination, KeyedTable, month_shard, on_updates, read_keyed_table
 
 # A departure delay of this many minutes counts as a disruption, like a cancellation.
 DISRUPTED_MINUTES = 60
+EPISODE_GAP = timedelta(hours=2)
 
 
 def track_hourly_delays(flights: DataFrame, destination: Destination) -> StreamingQuery:
@@ -74,14 +76,15 @@ def track_reporting_lag(flights: DataFrame, destination: Destination) -> Streami
     return on_updates(daily, destination, table.upsert)
 
 
-def track_disruptions(
-    flights: DataFrame, destination: Destination, max_gap: timedelta = timedelta(hours=2), shards: int = 8
-) -> StreamingQuery:
+def track_disruptions(flights: DataFrame, destination: Destination, max_gap: timedelta = EPISODE_GAP) -> StreamingQuery:
     """Keep each origin's episodes of cancellations and long delays that follow one another within ``max_gap``.
 
     The stream counts disruptions per origin and slot of time as long as the gap. A slot never holds two
     episodes, so episodes are runs of slots, and a late report can unite two of them. Unlike a session window,
-    this spreads a hub's reports over all tasks. The slots are stored beside the episodes.
+    this spreads a hub's reports over all tasks.
+
+    Episodes are stored with their slots and cut at the turn of a month, so a batch recomputes only the origins and
+    rewrites only the months that it has reports for. :func:`read_disruptions` joins the cut ones again.
     """
     disrupted = F.col("cancelled") | (F.col("dep_delay") >= DISRUPTED_MINUTES)
     per_slot = (
@@ -95,28 +98,39 @@ def track_disruptions(
             F.count_if("cancelled").alias("n_cancelled"),
         )
     )
-    slots = KeyedTable(f"{destination.path}_slots", ["origin", "slot"], hash_shard("origin", shards))
-    episodes = KeyedTable(destination.path, ["origin"], hash_shard("origin", shards))
+    table = KeyedTable(destination.path, ["origin", "month"], F.col("month"))
 
-    def update_episodes(changed_slots: DataFrame) -> None:
-        slots.upsert(changed_slots)
-        episodes.upsert(_episodes(slots.shards_of(changed_slots), max_gap))
+    def update_episodes(changed: DataFrame) -> None:
+        slots = changed = changed.withColumn("month", month_shard("slot"))
+        if stored := table.rows_of(changed):
+            known = stored.select(*table.keys, F.inline("slots"))
+            slots = changed.unionByName(known.join(changed, ["origin", "slot"], "left_anti"))
+        kept = F.collect_list(F.struct(per_slot.drop("origin").columns)).alias("slots")
+        with scratch(changed.sparkSession, "episodes") as work:
+            table.upsert(work.store(_episodes(slots, table.keys, max_gap, kept)))
 
     return on_updates(per_slot, destination, update_episodes)
 
 
-def _episodes(slots: DataFrame, max_gap: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("origin").orderBy("slot")
+def read_disruptions(spark: SparkSession, path: str, max_gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """The episodes that :func:`track_disruptions` has stored with the same gap."""
+    return _episodes(read_keyed_table(spark, path), ["origin"], max_gap)
+
+
+def _episodes(stretches: DataFrame, keys: Sequence[str], max_gap: timedelta, *further: Column) -> DataFrame:
+    """Unite the stretches of each group that follow one another within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("first_dep")
     follows = F.col("first_dep") - F.lag("last_dep").over(in_order) <= max_gap
     return (
-        slots.withColumn("opens", F.when(follows, 0).otherwise(1))
+        stretches.withColumn("opens", F.when(follows, 0).otherwise(1))
         .withColumn("episode", F.sum("opens").over(in_order))
-        .groupBy("origin", "episode")
+        .groupBy(*keys, "episode")
         .agg(
             F.min("first_dep").alias("first_dep"),
             F.max("last_dep").alias("last_dep"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_cancelled").alias("n_cancelled"),
+            *further,
         )
         .drop("episode")
     )

@@ -10,22 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.functions.columns import all_of, as_spelled
-from tierlake.session import preferred_settings
-from tierlake.sources.parquet import read_parquet, read_partitions, stored_schema, write_parquet
+from tierlake.sources.parquet import read_parquet, read_partitions, require_unreleased, stored_schema, write_parquet
 from tierlake.sources.partitions import partitions_in
 from tierlake.sources.rewrite import finish_stopped_rewrite, rewrite_partitions
 from tierlake.sources.workspace import scratch
 
 SHARD = "shard"
 
-# No row is dropped for being late, so state is never evicted. It belongs on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Destination:
@@ -46,22 +37,28 @@ class Destination:
 
 def append_rows(stream: DataFrame, destination: Destination, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append to a Parquet dataset. Spark's log of finished batches hides the files of any other from readers."""
+    require_unreleased(stream.sparkSession, destination.path)
     writer = stream.writeStream.format("parquet").option("path", destination.path)
-    return _start(stream.sparkSession, writer.partitionBy(*as_spelled(stream.schema, partition_by)), destination)
+    return _start(writer.partitionBy(*as_spelled(stream.schema, partition_by)), destination)
 
 
-def on_updates(stream: DataFrame, destination: Destination, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-    """Hand the new values of the groups that each batch changed to ``apply``, which must be repeatable.
+def on_batches(stream: DataFrame, destination: Destination, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand the new values of the groups that a batch changed, and its number, to ``apply``, which must be repeatable.
 
-    They are stored first, so that ``apply`` can read them often without running the batch again.
+    They are stored first, so that ``apply`` can read them often, or never, and the batch still runs once.
     """
     spark = stream.sparkSession
 
-    def apply_stored(updates: DataFrame, _batch_id: int) -> None:
+    def apply_stored(updates: DataFrame, batch: int) -> None:
         with scratch(spark, "stream-batch") as work:
-            apply(work.store(updates))
+            apply(work.store(updates), batch)
+
+    return _start(stream.writeStream.outputMode("update").foreachBatch(apply_stored), destination)
 
-    return _start(spark, stream.writeStream.outputMode("update").foreachBatch(apply_stored), destination)
+
+def on_updates(stream: DataFrame, destination: Destination, apply: Callable[[DataFrame], None]) -> StreamingQuery:
+    """Like :func:`on_batches`, where the number of the batch does not matter."""
+    return on_batches(stream, destination, lambda updates, _: apply(updates))
 
 
 @dataclass(frozen=True)
@@ -75,45 +72,42 @@ class KeyedTable:
     keys: Sequence[str]
     shard: Column
 
-    def upsert(self, updates: DataFrame, deleted: str | None = None) -> None:
-        """Replace all rows of the updates' keys with the updates, except those flagged in the column ``deleted``.
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace all rows of the updates' keys with the updates.
 
         Updates hold new values and not increments, so applying them twice does no harm.
         """
         spark = updates.sparkSession
         updates = updates.withColumn(SHARD, self.shard)
-        live = updates.where(~F.col(deleted)).drop(deleted) if deleted else updates
         if stored_schema(spark, self.path) is None:
-            write_parquet(live, self.path, [SHARD])
+            write_parquet(updates, self.path, [SHARD])
             return
         finish_stopped_rewrite(spark, self.path)
         if shards := partitions_in(updates, [SHARD]):
             stored = read_partitions(spark, self.path, [SHARD], shards)
             same_key = all_of(stored[key].eqNullSafe(updates[key]) for key in self.keys)
             others = stored.join(updates, same_key, "left_anti")
-            rewrite_partitions(others.unionByName(live), self.path, [SHARD], shards)
+            rewrite_partitions(others.unionByName(updates), self.path, [SHARD], shards)
 
-    def shards_of(self, updates: DataFrame) -> DataFrame:
-        """All stored rows in the shards that the updates belong to."""
-        shards = partitions_in(updates.withColumn(SHARD, self.shard), [SHARD])
-        return read_partitions(updates.sparkSession, self.path, [SHARD], shards).drop(SHARD)
+    def rows_of(self, keys: DataFrame) -> DataFrame | None:
+        """The stored rows of some keys, read from their shards alone, or None before the first upsert."""
+        spark = keys.sparkSession
+        if stored_schema(spark, self.path) is None:
+            return None
+        finish_stopped_rewrite(spark, self.path)
+        stored = read_partitions(spark, self.path, [SHARD], partitions_in(keys.withColumn(SHARD, self.shard), [SHARD]))
+        return stored.join(keys, all_of(stored[key].eqNullSafe(keys[key]) for key in self.keys), "left_semi").drop(SHARD)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path).drop(SHARD)
 
 
-def hash_shard(key: str, shards: int) -> Column:
-    """Spread keys evenly. The number of shards must stay the same for the life of a table."""
-    return F.pmod(F.xxhash64(key), shards)
-
-
 def month_shard(moment: str) -> Column:
     """Keep a month together, so that recent updates leave old shards alone."""
     return F.trunc(F.col(moment).cast("date"), "month")
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, destination: Destination) -> StreamingQuery:
+def _start(writer: DataStreamWriter, destination: Destination) -> StreamingQuery:
     trigger = {"processingTime": destination.interval} if destination.interval else {"availableNow": True}
-    with preferred_settings(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", destination.checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", destination.checkpoint).trigger(**trigger).start()

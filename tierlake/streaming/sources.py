@@ -26,8 +26,12 @@ def parquet_stream(
 
 
 def csv_stream(spark: SparkSession, path: str, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
-    """The records of headed CSV files: text cells under the names, by position, and the path as ``file_id``."""
-    cells = _reader(spark, files_per_batch).csv(_watchable(spark, path), schema=text_schema(names), header=True)
+    """The records of headed CSV files: text cells under the names, and the path as ``file_id``.
+
+    A file whose header has other names, or has them in another order, stops the stream before its batch is written.
+    """
+    reader = _reader(spark, files_per_batch).options(header=True, enforceSchema=False)
+    cells = reader.csv(_watchable(spark, path), schema=text_schema(names))
     return cells.withColumn("file_id", F.col("_metadata.file_path"))
 
 
