@@ -85,7 +85,8 @@ def test_each_item_gets_its_longest_match_over_all_shards(spark):
     rows, items = few_words(3, 40, 40), [*few_words(4, 10, 25), (99, "unseen")]
     expected = []
     for item_id, item in items:
-        runs = [(-n, doc_id, at, start) for doc_id, text in rows for at, start, n in common_runs(*map(words_of, (text, item)))]
+        words = words_of(item)
+        runs = [(-n, doc_id, at, start) for doc_id, text in rows for at, start, n in common_runs(words_of(text), words)]
         for negated, doc_id, at, start in sorted(runs)[:1]:
             expected.append((str(item_id), -negated, start, doc_id, at))
     settings = SearchSettings(shard_bytes=300, block_bytes=200)

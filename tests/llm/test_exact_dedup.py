@@ -29,7 +29,9 @@ def brute_force(rows, best):
             yield doc_id, keep_id, len(ids), place == ids.index(keep_id), hashlib.sha256(text).hexdigest()
 
 
-@pytest.mark.parametrize("settings", [MergeSettings(fan_in=2, run_rows=100), MergeSettings(keep_largest=True, fan_in=3)])
+@pytest.mark.parametrize(
+    "settings", [MergeSettings(fan_in=2, run_rows=100), MergeSettings(keep_largest=True, fan_in=3)]
+)
 def test_groups_equal_brute_force_for_trees_of_any_shape(spark, settings):
     expected = brute_force(ROWS, max if settings.keep_largest else min)
     assert_rows(duplicate_groups(corpus(spark, ROWS), settings), expected)

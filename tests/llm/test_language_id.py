@@ -69,8 +69,9 @@ def test_unseen_texts_get_their_language_and_strange_ones_are_rejected(spark, id
     wanted = [(lang, speech(lang, -n, n)) for lang in SYLLABLES for n in range(3, 200, 4)]
     found = judged(spark, [text for _, text in wanted], identifier)
     assert [one.lang for one in found] == [lang for lang, _ in wanted]
-    assert not any(one.rejected for one in found) and all(0.9 < one.score <= 1 for one in found)
-    assert all(one.rejected for one in judged(spark, [prose(1, 30), "Αυτό είναι ελληνικό κείμενο"], identifier))
+    assert not any(one.rejected for one in found) and all(0.5 < one.score <= 1 for one in found)
+    strange = judged(spark, [prose(1, 30), "Αυτό είναι ελληνικό κείμενο"], identifier)
+    assert all(one.rejected and one.score < 0.1 for one in strange) and np.median([one.score for one in found]) > 0.99
 
 
 def test_a_text_longer_than_a_block_is_scored_whole(spark, identifier):

@@ -10,7 +10,7 @@ from tests.llm.corpora import assert_no_python, assert_passes_other_columns, cor
 from tierlake.llm.entities import GIVEN_NAMES
 from tierlake.llm.pii import assign_surrogates, replace_personal_data
 
-CONTACTS = "Écrit à Zoé.33@mail9.example.com, +1 (702) 555-0742 or 10.0.113.7; card 4111 1111 1111 1111, ssn 078-05-1120."
+CONTACTS = "Écrit à Zoé.33@mail9.example.com, +1 (702) 555-0742 or 10.0.113.7; 4111 1111 1111 1111, ssn 078-05-1120."
 ROWS = [
     (1, CONTACTS),
     (2, "zoé.33@MAIL9.example.com 702.555.0742 4111111111111111 4111111111111112"),
@@ -42,7 +42,7 @@ def rewritten(result):
 
 def test_entities_are_replaced_in_their_own_format(rewritten):
     text, (email, phone, address, card, ssn) = rewritten[1]
-    assert text == f"Écrit à {email}, {phone} or {address}; card {card}, ssn {ssn}."
+    assert text == f"Écrit à {email}, {phone} or {address}; {card}, ssn {ssn}."
     assert shape(text) == shape(CONTACTS) and not any(new in CONTACTS for new in rewritten[1][1])
     assert email.endswith(".com") and phone.startswith("+1 (") and max(map(int, address.split("."))) < 256
     assert rewritten[6][0].endswith(f" {address}")

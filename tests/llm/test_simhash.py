@@ -11,7 +11,8 @@ from tierlake.llm.components import connected_components
 from tierlake.llm.simhash import SimHashSettings, fingerprint_components, near_duplicate_groups, remove_near_duplicates
 from tierlake.sources.workspace import WorkFolder
 
-ROWS = [*[(n, edited(prose(n % 20, 400), n, 2 * n)) for n in range(120)], (500, "Two words"), (501, "two\tWORDS "), *odd_rows()]
+NEAR_COPIES = [(n, edited(prose(n % 20, 400), n, 2 * n)) for n in range(120)]
+ROWS = [*NEAR_COPIES, (500, "Two words"), (501, "two\tWORDS "), *odd_rows()]
 
 
 def plain_fingerprint(text):
@@ -45,7 +46,8 @@ def expected():
 
 def test_groups_equal_brute_force(spark, expected):
     found = near_duplicate_groups(corpus(spark, ROWS)).collect()
-    assert_rows([(doc_id, value % 2**64, component) for doc_id, value, component in found], [row[:3] for row in expected])
+    unsigned = [(doc_id, value % 2**64, component) for doc_id, value, component in found]
+    assert_rows(unsigned, [row[:3] for row in expected])
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
 
 
@@ -61,7 +63,7 @@ def test_no_link_is_lost_however_shards_are_split(spark, work, distance, max_sha
     centres = [draw.getrandbits(64) for _ in range(300)]
     around = centres * 3 + centres[:1] * 500
     prints = list({centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for centre in around})
-    signed = table(spark, "fingerprint long", [[value] for value in np.array(prints, np.uint64).view(np.int64).tolist()])
+    signed = table(spark, "fingerprint long", [[(value + 2**63) % 2**64 - 2**63] for value in prints])
     found = fingerprint_components(signed, work, SimHashSettings(3, distance, max_shard)).collect()
     wanted = {group for group in groups_of(zip(prints, plain_components(prints, distance))) if len(group) > 1}
     assert groups_of((value % 2**64, label) for value, label in found) == wanted

@@ -93,7 +93,7 @@ class CharacterModel:
         """From grams of all lengths, each with the discounted probability of its last symbol after the others."""
         grams = np.array(grams, str)
         sizes = np.strings.str_len(grams)
-        tables = [grams[sizes == size].astype(f"U{size}").view(np.uint32).reshape(-1, size) for size in np.unique(sizes)]
+        tables = [grams[sizes == n].astype(f"U{n}").view(np.uint32).reshape(-1, n) for n in np.unique(sizes)]
         probabilities = probabilities[np.argsort(sizes, kind="stable")]
         return cls(
             HashArray.summing(np.concatenate([gram_hashes(table) for table in tables]), probabilities),

@@ -57,7 +57,7 @@ def duplicate_groups(docs: DataFrame, settings: MergeSettings = MergeSettings())
         "key.doc_id",
         "coalesce(keep_id, key.doc_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
-        "coalesce(kept AND serial = first_serial, true) AS kept",
+        "coalesce(kept AND serial = first, true) AS kept",
         f"lower(hex(substring(digest, 1, {_SHA_BYTES}))) AS text_sha256",
     )
 
@@ -76,8 +76,9 @@ def _grouped(docs: DataFrame, settings: MergeSettings) -> tuple[DataFrame, DataF
     rows, n_rows = work.store_measured(hashed, F.count("*"))
     groups = work.store(_tree_merge(rows, n_rows, settings))
 
-    documents = rows.join(groups, "digest").groupBy("key", *groups.columns).agg(F.min("serial").alias("first_serial"))
-    documents = work.store(documents)
+    # Grouping by the digest too would tie a hot digest to one task, where Spark can otherwise split the join.
+    group = [F.max(name).alias(name) for name in groups.columns]
+    documents = work.store(rows.join(groups, "digest").groupBy("key").agg(F.min("serial").alias("first"), *group))
     _compare_texts(docs, documents)
     # One id can stand for several spellings of a text, of which only one may stay.
     claimants = documents.where("key.doc_id <=> keep_id")

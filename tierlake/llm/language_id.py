@@ -75,7 +75,10 @@ def train_identifier(docs: DataFrame, settings: LanguageSettings = LanguageSetti
 
 
 def identify(text: Column, identifier: LanguageIdentifier) -> Column:
-    """A struct of the best ``lang``, its posterior ``score``, its ``bits`` over ``n_symbols``, and ``rejected``.
+    """A struct of the best ``lang``, its ``bits`` per symbol over ``n_symbols``, a ``score``, and ``rejected``.
+
+    The score is the language's posterior among those learned, times a fit that falls to one half where rejection
+    begins. Every row is judged on its own.
 
     A text that is null or has no letter is ``und`` with a score of 0 and is rejected, as is any text if no language
     was learned. Of languages that fit equally well, the first by name wins.
@@ -155,8 +158,9 @@ def _identify(texts: pa.Array, identifier: LanguageIdentifier) -> pa.Array:
         symbols = Symbols.of(texts, identifier.order)
         entropies = cross_entropies(symbols, identifier.models, identifier.alphabet_size)
         n_symbols, best, bits = symbols.counts, entropies.argmin(axis=1), entropies.min(axis=1)
-        score = 1 / np.exp2((bits[:, None] - entropies) * n_symbols[:, None]).sum(axis=1)
-        rejected = bits > np.take(identifier.typical_bits, best) + identifier.margin * _scatter(n_symbols.clip(1))
+        posterior = 1 / np.exp2((bits[:, None] - entropies) * n_symbols[:, None]).sum(axis=1)
+        excess = (bits - np.take(identifier.typical_bits, best)) / _scatter(n_symbols.clip(1))
+        score, rejected = posterior / (1 + (excess.clip(0) / identifier.margin) ** 2), excess > identifier.margin
     blank = n_symbols == 0
     lang = pa.array([UNDETERMINED, *identifier.languages]).take(np.where(blank, 0, best + 1))
     bits = pa.array(bits, mask=blank)

@@ -73,7 +73,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if recipe.size is None else recipe.size
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 12) + 0.5) / 2**52
-    columns = F.col("doc_id"), F.col("source"), F.greatest(size.cast("long"), F.lit(0)).alias("size"), draw.alias("draw")
+    size = F.greatest(size.cast("long"), F.lit(0))
+    columns = F.col("doc_id"), F.col("source"), size.alias("size"), draw.alias("draw")
     if recipe.preference is None:
         return packed(docs, *columns).withColumn("preference", F.sqrt("size"))
     return packed(docs, *columns, F.greatest(recipe.preference.cast("double"), F.lit(0.0)).alias("preference"))
@@ -85,10 +86,13 @@ def _planned(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     measures = work.store(_measured(docs, recipe).drop("row"))
     quotas = work.store(_quotas(measures, recipe))
 
-    ranked = _with_source_figures(measures.where("size > 0"), quotas).withColumn("rank", _rank())
-    binned = ranked.withColumn("bin", F.floor(F.col("rank") * F.sqrt("n_docs") / 4))
-    last_bins = work.store(_straddling(binned, "bin", "rest").selectExpr("source", "bin AS last_bin", "open AS room"))
-    last = _straddling(_with_source_figures(binned, last_bins).where("bin = last_bin"), "rank", "room")
+    def binned(figures: DataFrame) -> DataFrame:
+        ranked = _with_source_figures(measures.where("size > 0"), figures).withColumn("rank", _rank())
+        return ranked.withColumn("bin", F.floor(F.col("rank") * F.sqrt("n_docs") / 4))
+
+    last_bins = _straddling(binned(quotas), "bin", "rest").selectExpr("source", "bin AS last_bin", "open AS room")
+    narrowed = work.store(_with_source_figures(quotas, last_bins))
+    last = _straddling(binned(narrowed).where("bin = last_bin"), "rank", "room")
     ends = last.selectExpr("source", "rank AS last_rank", "2 * open >= size AS take_last")
     return measures, work.store(_with_source_figures(quotas, ends))
 

@@ -34,7 +34,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         assigned = mentions.join(assign_surrogates(mentions, key, work), ["kind", "value"])
         written = written_like(*map(F.col, ("mention", "kind", "value", "surrogate"))).alias("text")
         in_order = F.sort_array(F.collect_set(F.struct("position", F.struct("kind", written).alias("new"))))["new"]
-        replacements = WorkFolder(docs.sparkSession, "surrogates").store(assigned.groupBy("key").agg(in_order.alias("new")))
+        by_document = assigned.groupBy("key").agg(in_order.alias("new"))
+        replacements = WorkFolder(docs.sparkSession, "surrogates").store(by_document)
 
     text = F.col("row.text")
     rewritten = interleaved(F.split(text, mention_pattern(text)), F.col("new.text"))

@@ -25,7 +25,7 @@ Rule = tuple[Condition, ...]
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """``max_examples`` bounds the sample of labelled rows that is fitted on. A higher ``penalty`` leaves fewer rules."""
+    """``max_examples`` bounds the sample of labelled rows to fit on. A higher ``penalty`` leaves fewer rules."""
 
     max_examples: int = 30_000
     n_trees: int = 24

@@ -5,7 +5,8 @@ _WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS words FROM documents),
-items AS MATERIALIZED (SELECT row_number() OVER () AS item, item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
+items AS MATERIALIZED (
+    SELECT row_number() OVER () AS item, item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
 item_starts AS (SELECT *, least(len(words), 10) AS width, unnest(range(len(words) - width + 1)) AS item_word
                 FROM items WHERE len(words) > 0),
 windows AS (SELECT * EXCLUDE (words), words[item_word + 1 : item_word + width] AS run FROM item_starts),

@@ -125,9 +125,9 @@ def _cut(text: Column) -> Column:
     def described(values: Column, gaps: Column) -> Column:
         def candidate(start: Column, n: Column) -> Column:
             # A long name before its value is itself a candidate, and still the value's neighbour.
-            before = F.right(F.concat_ws("", F.get(values, n - 1), gaps[n]), F.lit(_CONTEXT_CHARS))
-            after = F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS))
-            return F.struct(start.alias("start"), values[n].alias("value"), before.alias("before"), after.alias("after"))
+            before = F.right(F.concat_ws("", F.get(values, n - 1), gaps[n]), F.lit(_CONTEXT_CHARS)).alias("before")
+            after = F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)).alias("after")
+            return F.struct(start.alias("start"), values[n].alias("value"), before, after)
 
         return F.struct(F.transform(filling_starts(gaps, values), candidate).alias("candidates"), gaps.alias("gaps"))
 
