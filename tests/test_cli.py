@@ -100,16 +100,19 @@ def test_every_reader_follows_a_release_and_no_writer_touches_it(spark, lake, ti
     tierlake("raw-to-silver f --year 2018")
     tierlake("refresh f --year 2019 --partition-by ORIGIN")
     tierlake("release f --year 2018 --partition-by ORIGIN")
-    steps = [("release f --year 2019 --partition-by ORIGIN", 2019, "1|40.0", "1|40.0"), ("roll-back f", 2018, "3|2.0", "2|1.5")]
+    steps = [
+        ("release f --year 2019 --partition-by ORIGIN", 2019, "1|40.0", "1|40.0"),
+        ("roll-back f", 2018, "3|2.0", "2|1.5"),
+    ]
     for command, year, of_all, of_partition in steps:
         tierlake(command)
         assert f"|ID|{of_all}|" in tierlake("describe gold f")
         assert f"|ID|{of_partition}|" in tierlake("profile-partition f --partition ORIGIN=ABR")
         assert "false" not in tierlake(f"reconcile-zones f --year {year} --partition-by ORIGIN")
     versions = data_files(lake.path("gold", "f"))
-    for writer in ("silver-to-gold f", "compact f", "archive f --day DAY --before 2019-01-01", "stream-silver-to-gold f"):
+    for writer in ("silver-to-gold", "compact", "archive --day DAY --before 2019-01-01", "stream-silver-to-gold"):
         with pytest.raises(ValueError, match="published in releases"):
-            tierlake(f"{writer} --partition-by ORIGIN")
+            tierlake(f"{writer} f --partition-by ORIGIN")
     assert data_files(lake.path("gold", "f")) == versions
 
 

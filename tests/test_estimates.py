@@ -89,7 +89,8 @@ def test_sampled_means_lie_within_their_carriers_range(spark, tables):
     truth = {carrier: rest for carrier, *rest in _exact(tables, sql)}
     estimates = rows_of(profiles.sampled_delay_estimate(spark, tables))
     expected = sum(n_rows for n_rows, *_ in truth.values()) / 100
-    assert len(estimates) > 5 and sum(row[1] for row in estimates) == pytest.approx(expected, abs=5 * math.sqrt(expected))
+    assert len(estimates) > 5
+    assert sum(row[1] for row in estimates) == pytest.approx(expected, abs=5 * math.sqrt(expected))
     for carrier, n_sampled, mean, std_error in estimates:
         n_rows, least, greatest = truth[carrier]
         assert _is_plausible(n_sampled, n_rows / 100) and least <= mean <= greatest

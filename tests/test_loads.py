@@ -67,8 +67,8 @@ def test_loading_a_year_again_replaces_it_and_leaves_other_years_alone(spark, de
 @pytest.mark.parametrize("year_folder", ["load_year={year}", "{year}"])
 def test_years_whose_files_differ_in_headers_and_types_reach_gold_whole(spark, lake, tables, year_folder):
     lake = replace(lake, year_folder=year_folder)
-    delivered = connect(tables).sql("SELECT load_year, file_id, list(line ORDER BY line_no) FROM flight_lines GROUP BY ALL")
-    for year, file_id, lines in delivered.fetchall():
+    sql = "SELECT load_year, file_id, list(line ORDER BY line_no) FROM flight_lines GROUP BY ALL"
+    for year, file_id, lines in connect(tables).sql(sql).fetchall():
         write_file(f"{lake.path('raw', 'flights', year)}/{file_id}.csv", *lines)
     for year in (2017, 2018, 2019):
         loads.raw_to_silver(spark, lake, "flights", year)

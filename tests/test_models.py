@@ -115,7 +115,8 @@ def test_the_selected_candidate_has_the_least_loss_over_all_folds(spark, small_t
 
 def test_the_regression_learns_airborne_changes_of_any_size(spark):
     flights = records(spark, [dict(fl_date=TEST_FROM, carrier="AA", dep_delay=0, taxi_out=10, arr_delay=310)] * 1000)
-    assert arrival_delay.predict(arrival_delay.fit(flights), flights).first().predicted_delay == pytest.approx(310, abs=3)
+    predicted = arrival_delay.predict(arrival_delay.fit(flights), flights)
+    assert predicted.first().predicted_delay == pytest.approx(310, abs=3)
 
 
 @pytest.mark.parametrize("missing_days", [0, 14])
@@ -124,7 +125,8 @@ def test_the_forecast_repeats_a_steep_season_but_not_a_gap(spark, work, missing_
     volumes = {day: 13 if day in december else 10 for day in pd.date_range("2017-10-01", FORECAST_AFTER).date}
     volumes |= dict.fromkeys(december[:missing_days], 0)
     flights = records(spark, [dict(origin="ABR", fl_date=day) for day, n in volumes.items() for _ in range(n)])
-    assert [row.forecast for row in forecast_volumes(flights, work, FORECAST_AFTER).collect()] == pytest.approx([13] * 28)
+    forecast = forecast_volumes(flights, work, FORECAST_AFTER)
+    assert [row.forecast for row in forecast.collect()] == pytest.approx([13] * 28)
 
 
 def test_selection_without_flights_has_no_runs(spark, empty_tables):

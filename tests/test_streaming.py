@@ -130,7 +130,8 @@ def test_only_a_newer_change_brings_a_deleted_flight_back(spark, tmp_path):
 
 def test_a_batch_of_changes_writes_only_what_it_changes(spark, tmp_path):
     def arrive(day: int, n_flights: int) -> DataFrame:
-        changes = [dict(change_id=day, flight_id=n, op="U", changed_at=datetime(2018, 1, day)) for n in range(n_flights)]
+        change = dict(change_id=day, op="U", changed_at=datetime(2018, 1, day))
+        changes = [change | {"flight_id": n} for n in range(n_flights)]
         return _arrive(spark, tmp_path, start, changes, FLIGHT_CHANGES, layers.read_layers)
 
     def start(changes, to):

@@ -112,8 +112,8 @@ def silver_to_gold(spark: SparkSession, args: Namespace) -> None:
 @_command("dataset", "--partition-by", optional=("--year", "--source", *_CSV))
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """run raw-to-silver and then silver-to-gold"""
-    audit = partial(record_load, spark, args.lake)
-    loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source, audit, **_csv_options(args))
+    audit, options = partial(record_load, spark, args.lake), _csv_options(args)
+    loads.refresh(spark, args.lake, args.dataset, args.partition_by, args.year, args.source, audit, **options)
 
 
 @_command("zone", "dataset", optional=_OPEN)

@@ -34,7 +34,7 @@ def reconciled_columns(spark: SparkSession, lake: Lake, dataset: str) -> DataFra
     """
     years, schema = read_each_year(spark, lake.path("silver", dataset)), T.StructType.fromDDL(_COLUMN_TYPES)
     gold = read_parquet(spark, lake.path("gold", dataset)) if years else literal_table(spark, [], schema)
-    own = {year: {field.name.lower(): type_name(field.dataType) for field in rows.schema} for year, rows in years.items()}
+    own = {year: {f.name.lower(): type_name(f.dataType) for f in rows.schema} for year, rows in years.items()}
     columns = {field.name: type_name(field.dataType) for field in gold.drop(YEAR_COLUMN).schema}
     types = [(year, name, own[year].get(name.lower()), kind) for year in years for name, kind in columns.items()]
     counts = completeness(gold, [YEAR_COLUMN]).withColumn("n_values", F.col("n_rows") - F.col("n_null"))

@@ -34,7 +34,8 @@ def delivered_schema(lines: DataFrame) -> T.StructType:
 def names_in_headers(lines: DataFrame) -> list[str]:
     """Every lower-cased name that some file's header has, in order of its leftmost place."""
     named = header_lines(lines).select(F.posexplode(header_names(F.col("line"))).alias("place", "name")).dropna()
-    return [row.name for row in named.groupBy("name").agg(F.min("place").alias("place")).sort("place", "name").collect()]
+    leftmost = named.groupBy("name").agg(F.min("place").alias("place"))
+    return [row.name for row in leftmost.orderBy("place", "name").collect()]
 
 
 def file_shapes(lines: DataFrame) -> DataFrame:

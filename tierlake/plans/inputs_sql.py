@@ -45,7 +45,8 @@ def inferred_type() -> str:
     return f"""CASE
         WHEN bool_and({cell_fits("int")}) THEN 'int'
         WHEN bool_and({cell_fits("bigint")}) THEN 'bigint'
-        WHEN bool_and({cell_fits("decimal(38,0)")}) THEN 'decimal(' || least(max(length(ltrim(cell, '+-'))), 38) || ',0)'
+        WHEN bool_and({cell_fits("decimal(38,0)")})
+            THEN 'decimal(' || least(max(length(ltrim(cell, '+-'))), 38) || ',0)'
         WHEN bool_and({cell_fits("double")}) THEN 'double'
         WHEN bool_and({cell_fits("date")}) THEN 'date'
         WHEN bool_and({cell_fits("timestamp_ntz")}) THEN 'timestamp'

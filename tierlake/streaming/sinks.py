@@ -85,8 +85,7 @@ class KeyedTable:
         finish_stopped_rewrite(spark, self.path)
         if shards := partitions_in(updates, [SHARD]):
             stored = read_partitions(spark, self.path, [SHARD], shards)
-            same_key = all_of(stored[key].eqNullSafe(updates[key]) for key in self.keys)
-            others = stored.join(updates, same_key, "left_anti")
+            others = stored.join(updates, self._same_key(stored, updates), "left_anti")
             rewrite_partitions(others.unionByName(updates), self.path, [SHARD], shards)
 
     def rows_of(self, keys: DataFrame) -> DataFrame | None:
@@ -96,7 +95,10 @@ class KeyedTable:
             return None
         finish_stopped_rewrite(spark, self.path)
         stored = read_partitions(spark, self.path, [SHARD], partitions_in(keys.withColumn(SHARD, self.shard), [SHARD]))
-        return stored.join(keys, all_of(stored[key].eqNullSafe(keys[key]) for key in self.keys), "left_semi").drop(SHARD)
+        return stored.join(keys, self._same_key(stored, keys), "left_semi").drop(SHARD)
+
+    def _same_key(self, stored: DataFrame, other: DataFrame) -> Column:
+        return all_of(stored[key].eqNullSafe(other[key]) for key in self.keys)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
