@@ -61,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a folder's documents."""
-    work, docs = WorkFolder(spark, "corpus"), read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = work.store(stage(spark, docs, sf_dir))
+    """The training mix of a folder's documents. A stage's output is deleted once the next one's is written."""
+    docs, previous = read_corpus_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = WorkFolder(spark, name)
+        docs = folder.store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
