@@ -204,3 +204,11 @@ def test_readers_see_whole_releases_through_failures_and_rollbacks(spark, lake):
         assert_rows(released.read(), version)
     with pytest.raises(ValueError, match="no earlier"):
         released.roll_back()
+
+
+def test_many_partitions_can_expire_at_once(spark, lake):
+    rows = [(n, f"A{n}", OLD if n else CUTOFF) for n in range(41)]
+    write_parquet(table(spark, COLUMNS, rows), lake.path("gold", "f"), ["origin"])
+    maintenance.archive_before(spark, lake, "f", ["origin"], "day", CUTOFF)
+    assert folders(lake.path("gold", "f")) == {"origin=A0"}
+    assert_rows(maintenance.read_archive(spark, lake, "f"), rows[1:])

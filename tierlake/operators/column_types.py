@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tierlake.functions.columns import all_of, column, without_sorting
 from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, plainly_fits, refit
+from tierlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructT
         cell = column(name).cast("string")
         return cell.isNull() | plainly_fits(cell, _narrowest_type(digits[name])) if digits[name] else cell.isNull()
 
-    classify(cells.sparkSession.createDataFrame(cells.limit(_FIRST_ROWS).toArrow()).coalesce(1), names)
+    classify(literal_table(cells.sparkSession, cells.take(_FIRST_ROWS), cells.schema).coalesce(1), names)
     if undecided := [name for name in names if not digits[name] or _narrowest_type(digits[name]) != T.StringType()]:
         classify(cells.where(~all_of(map(unsurprising, undecided))), undecided)
 

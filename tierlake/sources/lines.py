@@ -65,7 +65,7 @@ def open_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
     """The first line that is not blank of each text file under a path, as its line 1."""
     text = spark.read.text(path)
-    opening = text.where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
+    opening = text.where((F.col("_metadata.file_block_start") == 0) & (F.btrim("value", F.lit(" \t")) != ""))
     lines = opening.selectExpr("_metadata.file_path AS file_id", "monotonically_increasing_id() AS serial", "*")
     first = without_sorting(F.min_by("value", "serial")).alias("line")
     return lines.groupBy("file_id", *text.columns[1:]).agg(first).withColumn("line_no", F.lit(1))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from tierlake.functions.columns import as_spelled, quoted
 from tierlake.lake import YEAR_COLUMN
+from tierlake.session import side_by_side
 from tierlake.sources import files
 from tierlake.sources.parquet import is_streamed, read_parquet, require_unreleased, stored_schema, write_parquet
 from tierlake.sources.partitions import Partition, observe_partitions, partition_folder
@@ -32,7 +34,13 @@ log = logging.getLogger(__name__)
 
 _STAGE_LABEL = "_rewrite"
 _PLAN_FILE = "plan.json"
-_SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Lets statements that write no file share a dataset: each leaves the common temporary folder to a later one, and
+# overlooks folders that vanish while it lists them.
+_CONCURRENT = {
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "ignoreMissingFiles": "true",
+}
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -171,14 +179,15 @@ def _overwrite(
 def _overwrite_with_nothing(spark: SparkSession, step: _Overwrite, partitions: Sequence[Partition]) -> None:
     """A dynamic overwrite only reaches partitions that get rows; the others have to be named one by one.
 
-    Spark lists the dataset again after each statement. In a session of their own, that need not start a job.
+    These statements run side by side. Spark lists the dataset again after each, which on a local disk is faster
+    without a job, so they get a session of their own.
     """
     session, schema = spark.newSession(), T.StructType.fromJson(step.schema)
     if files.is_local(spark, step.target):
         session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2**31 - 1)
-    options = {**files.parquet_write_options(spark, step.target), _SUCCESS_MARK: "false"}
-    session.read.schema(schema).options(**options).parquet(step.target).createTempView("target")
     spec = ", ".join(f"{quoted(key)} = ?" for key in step.partition_by)
     nulls = ", ".join("NULL" for name in schema.names if name not in step.partition_by)
-    for partition in partitions:
-        session.sql(f"INSERT OVERWRITE target PARTITION ({spec}) SELECT {nulls} LIMIT 0", list(partition))
+    statement = f"INSERT OVERWRITE target PARTITION ({spec}) SELECT {nulls} LIMIT 0"
+    for some, options in ((partitions[1:], _CONCURRENT), (partitions[:1], {})):
+        session.read.schema(schema).options(**options).parquet(step.target).createOrReplaceTempView("target")
+        side_by_side(session, [partial(session.sql, statement, list(partition)) for partition in some], at_once=16)
