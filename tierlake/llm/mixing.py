@@ -46,9 +46,17 @@ class Recipe:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that repeat a pattern over the sources in order of code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    """Weights that repeat a pattern over the sources in order of code point, null last.
+
+    Each task numbers one range of the sources, and the ranges are then shifted by the sizes of those before them.
+    """
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    numbered = ordered.selectExpr("source", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+    sources = WorkFolder(docs.sparkSession, "sources").store(numbered)
+    parts = sources.groupBy("part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    shifts = parts.selectExpr("part", "sum(n) OVER (ORDER BY part) - n - first AS shift")
+    place = ((F.col("serial") + F.col("shift")) % len(cycle)).cast("int")
+    return sources.join(shifts, "part").select("source", F.lit(list(cycle))[place].alias("weight"))
 
 
 def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -84,7 +92,7 @@ def _planned(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     """The measures of every document, and for every source its quota and the rank at which its sample ends."""
     work = WorkFolder(docs.sparkSession, "mix")
     measures = work.store(_measured(docs, recipe).drop("row"))
-    quotas = work.store(_quotas(measures, recipe))
+    quotas = work.store(_quotas(measures, recipe, work))
 
     def binned(figures: DataFrame) -> DataFrame:
         ranked = _with_source_figures(measures.where("size > 0"), figures).withColumn("rank", _rank())
@@ -97,27 +105,34 @@ def _planned(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     return measures, work.store(_with_source_figures(quotas, ends))
 
 
-def _quotas(measures: DataFrame, recipe: Recipe) -> DataFrame:
+def _quotas(measures: DataFrame, recipe: Recipe, work: WorkFolder) -> DataFrame:
     """Each source's ``target``, as ``whole`` copies of everything and a ``rest`` to be sampled."""
     # Summed as decimals, because a sum of doubles depends on the order of the rows.
     mass = F.sum((F.col("size") * F.col("preference")).cast("decimal(38, 12)")).cast("double")
     totals = F.sum("size").alias("source_size"), F.count("*").alias("n_docs"), mass.alias("mass")
     weights = recipe.weights.where("weight > 0").groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    sources = _with_source_figures(measures.groupBy("source").agg(*totals), weights)
-
-    # Sources fill up in order of cap per weight. The share per weight is greatest with just the full ones set aside.
     size, weight = F.col("source_size"), F.col("weight")
     cap = F.when(weight.isNotNull(), size * recipe.max_copies).otherwise(0)
-    filling = Window.orderBy(cap / weight, "source")
-    set_aside = F.sum(cap).over(filling) - cap
-    open_weight = F.sum(weight).over(Window.orderBy((cap / weight).desc(), F.desc("source")))
-    share = (F.sum(size).over(Window.partitionBy()) * float(recipe.volume) - set_aside) / open_weight
-    target = F.least(cap, weight * F.max("share").over(Window.partitionBy()))
-    targets = sources.withColumn("share", share).withColumn("target", target).drop("share", "weight")
+    sources = work.store(_with_source_figures(measures.groupBy("source").agg(*totals), weights).withColumn("cap", cap))
+
+    target = F.least("cap", weight * _share_per_weight(sources, recipe.volume))
+    targets = sources.withColumn("target", target).drop("cap", "weight")
     whole = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
     return targets.withColumns({"whole": whole.cast("int"), "rest": F.col("target") - whole * size})
 
 
+def _share_per_weight(sources: DataFrame, volume: float) -> float:
+    """The size that each unit of weight gets, raised until the sources at their ``cap`` leave no more to reshare."""
+    share = 0.0
+    while True:
+        full = F.col("cap") <= F.col("weight") * share
+        left_over = F.sum("source_size") * float(volume) - F.sum(F.when(full, F.col("cap")).otherwise(0))
+        (raised,) = sources.agg(left_over / F.sum(F.when(~full, F.col("weight")))).first()
+        if raised is None or raised <= share:
+            return share
+        share = raised
+
+
 def _rank() -> Column:
     """The logarithm of a document's random odds divided by its inclusion odds."""
     chance = F.greatest(F.try_divide(F.col("rest") * F.col("preference"), "mass"), F.lit(_LEAST_PROBABILITY))
