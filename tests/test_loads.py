@@ -15,6 +15,7 @@ from tierlake.plans.deliveries import multi_year_backfill
 from tierlake.plans.inputs_sql import DELIVERY_RECORDS
 from tierlake.plans.loads import load_audit
 from tierlake.sources.parquet import read_parquet, read_partition, write_parquet
+from tierlake.sources.rewrite import open_for_rewrite
 
 FLIGHTS = [
     "FL_DATE,CARRIER,FL_NUM,ORIGIN,DEP_DELAY",
@@ -77,6 +78,8 @@ def test_years_whose_files_differ_in_headers_and_types_reach_gold_whole(spark, l
     expected = rows_of(multi_year_backfill(spark, tables).select(compared))
     for zone in ("silver", "gold"):
         assert_rows(read_parquet(spark, lake.path(zone, "flights")).select(compared), expected)
+    silver = open_for_rewrite(spark, lake.path("silver", "flights"))
+    assert_rows(silver, read_parquet(spark, lake.path("gold", "flights")))
 
 
 def test_years_that_no_schema_holds_leave_gold_untouched(spark, delivered):

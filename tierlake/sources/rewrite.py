@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +135,9 @@ def open_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
     dataset = read_parquet(spark, path)
     if stored_schema(spark, path) or not (data_files := dataset.inputFiles()):
         return dataset
-    keys = set(dataset.columns) - {YEAR_COLUMN, *spark.read.parquet(unquote(data_files[0])).columns}
+    depth = len(PurePosixPath(files.qualified(spark, path)).parts)
+    folders = PurePosixPath(unquote(data_files[0])).parts[depth:-1]
+    keys = {unquote(folder.split("=")[0]) for folder in folders if "=" in folder} - {YEAR_COLUMN}
     fields = [T.StructField(field.name, T.StringType()) if field.name in keys else field for field in dataset.schema]
     return read_parquet(spark, path, T.StructType(fields)) if keys else dataset
 
