@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import assert_passes_other_columns, corpus, edited, odd_rows, prose
-from tierlake.llm.compact_windows import wide_nodes
+from tierlake.llm.compact_windows import PassageSettings, wide_nodes
 from tierlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
 
 
@@ -53,14 +54,16 @@ def test_every_stretch_is_in_exactly_one_window_which_has_its_least_hash(texts,
     hashes = np.array([value << 32 for text in texts for value in text], np.uint64)
     nodes = wide_nodes(hashes, np.cumsum([0, *map(len, texts)]), width).T.tolist()
     for number, text in enumerate(texts):
+        own = [node[1:] for node in nodes if node[0] == number]
         for start in range(len(text) - width + 1):
-            centres = [c for own, left, c, right in nodes if own == number and left <= start <= c < start + width <= right]
+            centres = [centre for left, centre, right in own if left <= start <= centre < start + width <= right]
             assert [text[centre] for centre in centres] == [min(text[start : start + width])]
 
 
 def test_verbatim_passages_are_cut_exactly(rows):
     texts = {row.doc_id: row.text for row in rows if row.passages}
     assert all(texts[doc_id] == text.replace(HOT, "") for doc_id, text in VERBATIM[1:])
+    assert [row.n_repeats for row in rows if row.doc_id == 100] == [len(VERBATIM)]
     assert texts[4001] == BEHIND_DECOYS[1][1].replace(" ".join(HIDDEN), "")
     assert [texts[doc_id].strip() for doc_id, _ in WHOLE_COPIES] == ["", "", ""]
 
@@ -85,9 +88,22 @@ def test_every_reported_passage_is_like_its_earlier_source(rows):
 
 
 def test_first_occurrences_and_odd_rows_stay(result):
-    assert_rows(result.where("size(passages) = 0 AND doc_id div 1000 <=> 2 = false").select("doc_id", "text"), UNTOUCHED)
+    certain = result.where("doc_id IS NULL OR doc_id NOT BETWEEN 2000 AND 2099")
+    assert_rows(certain.where("size(passages) = 0").select("doc_id", "text"), UNTOUCHED)
     assert_passes_other_columns(result)
 
 
+def test_no_run_survives_twice_in_texts_patched_together_from_overlapping_pieces(spark):
+    draw = random.Random(0)
+    stock = draw.choices("abcd", k=300)
+    pieces = (stock[draw.randrange(300) :][: draw.randint(3, 25)] for _ in range(1500))
+    texts = [" ".join(word for piece in five for word in piece) for five in batched(pieces, 5)]
+    found = repeated_passages(corpus(spark, enumerate(texts)), PassageSettings(min_words=12, shingle_words=3)).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.begin, row.end - 22)}
+    starts = {(n, at) for n, text in enumerate(texts) for at in range(0, len(text) - 22, 2)}
+    left = {(n, texts[n][at : at + 23]) for n, at in starts - cut}
+    assert max(Counter(run for _, run in left).values()) == 1
+
+
 def test_an_empty_table(spark):
     assert repeated_passages(corpus(spark, [])).count() == 0

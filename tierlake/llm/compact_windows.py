@@ -76,7 +76,7 @@ def wide_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray
 def compact_windows(texts: pa.Array, settings: PassageSettings) -> pa.Array:
     """The windows of each text under all hash functions."""
     words = Words.of(texts)
-    tokens, bounds = words.shingles(settings.shingle_words)
+    tokens, bounds = words.rolling_shingles(settings.shingle_words)
     windows = []
     for function in range(settings.n_hashes):
         hashes = scrambled(tokens, function)
@@ -121,10 +121,10 @@ def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.
     # Overlapping source intervals all hold the start of one of them.
     starts, stops = source_first[latest], np.where(is_open, source_last[latest], -1)
     holding = (starts[:, None, :] <= starts[:, :, None]) & (starts[:, :, None] <= stops[:, None, :])
-    agreeing = holding[place, holding.sum(axis=2).argmax(axis=1)]
-    enough = agreeing.sum(axis=1) >= min_agreeing
-    row, begin, latest, agreeing = row[enough], first[enough], latest[enough], agreeing[enough]
-    end, source_end = (ends[latest].max(axis=1, where=agreeing, initial=0) for ends in (end, source_end))
+    event, start = np.nonzero(holding.sum(axis=2) >= min_agreeing)
+    row, begin, latest, agreeing = row[event], first[event], latest[event], holding[event, start]
+    end = np.sort(end[latest] * agreeing)[:, -min_agreeing]
+    source_end = source_end[latest].max(axis=1, where=agreeing, initial=0)
     source_begin = source_first[latest].min(axis=1, where=agreeing, initial=np.iinfo(np.int32).max)
 
     apart = run_heads(row)
@@ -142,16 +142,17 @@ def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.
 def verified_passages(excerpts: pa.Array, sources: pa.Array, settings: PassageSettings) -> pa.Array:
     """The passages of each excerpt that are like a passage of its source, in bytes of the two."""
     sides = [Words.of(texts) for texts in (excerpts, sources)]
-    tokens = [np.split(hashes, bounds[1:-1]) for hashes, bounds in (w.shingles(settings.shingle_words) for w in sides)]
+    shingles = (words.rolling_shingles(settings.shingle_words) for words in sides)
+    tokens = [np.split(hashes, bounds[1:-1]) for hashes, bounds in shingles]
 
-    def span(words: Words, row: int, positions: np.ndarray) -> tuple[int, int]:
-        first, last = words.bounds[row] + positions[[0, -1]]
-        return words.begins[first], words.ends[last + settings.shingle_words - 1]
+    def described(row: int, own: np.ndarray, other: np.ndarray, similarity: float) -> Iterator[float]:
+        for words, positions in zip(sides, (own, other)):
+            yield words.begins[words.bounds[row] + positions[0]]
+            yield words.ends[words.bounds[row] + positions[-1] + settings.shingle_words - 1]
+        yield similarity
 
-    passages = [
-        [(*span(sides[0], row, own), *span(sides[1], row, other), score) for own, other, score in _alike(*pair, settings)]
-        for row, pair in enumerate(zip(*tokens))
-    ]
+    pairs = enumerate(zip(*tokens))
+    passages = [[tuple(described(row, *found)) for found in _alike(*pair, settings)] for row, pair in pairs]
     offsets = [(name, pa.int32()) for name in ("begin", "end", "source_begin", "source_end")]
     return pa.array(passages, pa.list_(pa.struct([*offsets, ("similarity", pa.float64())])))
 
@@ -162,28 +163,41 @@ def _alike(tokens: np.ndarray, source: np.ndarray, settings: PassageSettings) ->
     Both sides are trimmed to the tokens they share. If they are not alike then, they are tried again in two parts,
     cut at the widest gap between shared tokens. A verbatim run has no gap, so it is never cut.
     """
-    pending = [(np.arange(len(tokens)), np.arange(len(source)))]
+    distinct, numbers = np.unique(np.concatenate([tokens, source]), return_inverse=True)
+    holder = np.empty(len(distinct), np.intp)
+
+    def shared(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
+        holder[numbers[positions]] = -1
+        holder[numbers[others]] = 0
+        return positions[holder[numbers[positions]] == 0]
+
+    def n_distinct(positions: np.ndarray) -> int:
+        holder[numbers[positions]] = positions
+        return np.count_nonzero(holder[numbers[positions]] == positions)
+
+    pending = [np.split(np.arange(len(numbers)), [len(tokens)])]
     while pending:
         own, other = pending.pop()
-        own_shared, other_shared = own[np.isin(tokens[own], source[other])], other[np.isin(source[other], tokens[own])]
-        if not len(own_shared) or min(np.ptp(own_shared), np.ptp(other_shared)) + 1 < settings.width:
+        own, other = shared(own, other), shared(other, own)
+        if not len(own) or min(own[-1] - own[0], other[-1] - other[0]) + 1 < settings.width:
             continue
-        own_set = set(tokens[own_shared[0] : own_shared[-1] + 1].tolist())
-        other_set = set(source[other_shared[0] : other_shared[-1] + 1].tolist())
-        n_common = len(own_set & other_set)
-        similarity = n_common / (len(own_set) + len(other_set) - n_common)
+        sides = np.arange(own[0], own[-1] + 1), np.arange(other[0], other[-1] + 1)
+        n_either = n_distinct(np.concatenate(sides))
+        similarity = (sum(map(n_distinct, sides)) - n_either) / n_either
+        own_gaps, other_gaps = own[1:] - own[:-1], other[1:] - other[:-1]
         if similarity >= settings.min_similarity:
-            yield own_shared, other_shared, similarity
-        elif np.diff(own_shared).max() >= np.diff(other_shared).max():
-            pending += [(half, other_shared) for half in _halves(own_shared)]
+            yield own, other - len(tokens), similarity
+        elif own_gaps.max() >= other_gaps.max():
+            pending += [(half, other) for half in _halves(own, own_gaps, settings.width)]
         else:
-            pending += [(own_shared, half) for half in _halves(other_shared)]
+            pending += [(own, half) for half in _halves(other, other_gaps, settings.width)]
 
 
-def _halves(positions: np.ndarray) -> list[np.ndarray]:
-    gaps = np.diff(positions)
-    widest = np.flatnonzero(gaps == gaps.max())
-    return np.split(positions, [widest[len(widest) // 2] + 1])
+def _halves(positions: np.ndarray, gaps: np.ndarray, width: int) -> list[np.ndarray]:
+    """What lies on either side of the middle one of the widest gaps, if it can still hold a passage."""
+    (widest,) = (gaps == gaps.max()).nonzero()
+    cut = widest[len(widest) // 2] + 1
+    return [half for half in (positions[:cut], positions[cut:]) if half[-1] - half[0] + 1 >= width]
 
 
 def _windows(

@@ -71,7 +71,9 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(read_corpus_table(spark, tables_dir)).selectExpr(
         "doc_id",
         "text",
+        "size(passages) + n_repeats > 0 AS shares_passage",
         "size(passages) AS n_passages",
+        "n_repeats",
         "sort_array(array_distinct(passages.source_id)) AS source_ids",
         "passages",
     )

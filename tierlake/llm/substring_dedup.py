@@ -7,7 +7,7 @@ those regions are brought together and verified.
 
 Where three or more windows share a min-hash, the earliest may belong to a different passage and hide the others from
 each other. Every stretch that this may have happened to is matched once more, by the hash of all its words. So no run
-of ``min_words`` words is left in two documents, whatever the hash functions draw.
+of ``min_words`` words is left in two documents.
 
 Words end at ASCII white space and have A-Z lower-cased. Documents are ordered by id, null last.
 """
@@ -51,7 +51,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Every row with its ``passages`` as in :func:`repeated_passages`, and a ``text`` from which they are cut.
 
-    The white space around a passage stays. A document that is one whole passage becomes empty; null stays null.
+    ``n_repeats`` counts the passages of later documents whose source this one is. The white space around a passage
+    stays. A document that is one whole passage becomes empty; null stays null.
     """
     text, passages = F.col("row.text"), F.col("passages")
 
@@ -62,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
     shortened = F.when(passages.isNull(), text).otherwise(F.array_join(let(text.cast("binary"), pieces), ""))
     rows = annotated(docs, _passages_by_document(docs, settings))
-    return unpacked(rows, text=shortened, passages=F.coalesce(passages, F.array()))
+    return unpacked(rows, text=shortened, passages=F.coalesce(passages, F.array()), n_repeats=F.zeroifnull("n_repeats"))
 
 
 def _passages_by_document(docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -74,30 +75,35 @@ def _passages_by_document(docs: DataFrame, settings: PassageSettings) -> DataFra
 
         rematched = _matches(_unsettled_stretches(matches, passages, texts, work, settings), work)
         passages = passages.union(_verified(rematched, texts, work, replace(settings, n_hashes=1, min_agreeing=1)))
-        gathered = passages.groupBy("key").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+        roles = passages.drop("source").union(passages.select("source", F.lit(None)))
+        own, n_repeats = F.sort_array(F.collect_set("passage")), F.count_if(F.isnull("passage"))
+        gathered = roles.groupBy("key").agg(own.alias("passages"), n_repeats.alias("n_repeats"))
         return WorkFolder(docs.sparkSession, "passages").store(gathered)
 
 
 def _matches(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
-    """For each document and ``source``: the windows whose shared min-hash that source has first, beside its own.
+    """For each document and ``source``: its windows whose min-hash that source has first, beside the source's.
 
-    A document is also its own source. It is ``crowded`` if one of these min-hashes has more than two windows.
+    A document can be its own source. A match is ``crowded`` if a third window has its min-hash.
     """
-    stored = work.store(windows_by_document)
-    minhashes = stored.select(F.explode("windows.minhash").alias("minhash"))
-    repeated = work.store(minhashes.groupBy("minhash").count().where("count > 1"))
-    shared = stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
+    with scratch(windows_by_document.sparkSession, "windows") as passing:
+        stored = passing.store(windows_by_document)
+        minhashes = stored.select(F.explode("windows.minhash").alias("minhash"))
+        repeated = passing.store(minhashes.groupBy("minhash").count().where("count > 1").drop("count"))
+        shared = stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
 
-    earliest = F.min(F.struct("key", "first", "last", "end")).alias("earliest")
-    groups = shared.groupBy("minhash").agg(earliest, F.count("*").alias("n")).where("n > 1")
-    in_source = (F.col("earliest")[name].alias(f"source_{name}") for name in ("first", "last", "end"))
-    matches = F.sort_array(F.collect_set(F.struct("first", "last", "end", "function", *in_source))).alias("matches")
-    pairs = shared.join(work.store(groups), "minhash").groupBy("key", F.col("earliest.key").alias("source"))
-    return work.store(pairs.agg(matches, (F.max("n") > 2).alias("crowded")))
+        window, earliest = F.struct("key", "first", "last", "end"), F.col("earliest")
+        groups = shared.groupBy("minhash").agg(F.min(window).alias("earliest"), F.count("*").alias("n"))
+        later = shared.join(passing.store(groups.where("n > 1")), "minhash").where(window != earliest)
+
+        in_source = (earliest[name].alias(f"source_{name}") for name in ("first", "last", "end"))
+        match = F.struct("first", "last", "end", "function", *in_source, (F.col("n") > 2).alias("crowded"))
+        pairs = later.groupBy("key", earliest.key.alias("source"))
+        return work.store(pairs.agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
 
 def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
-    """A row of ``key`` and ``passage`` for all that holds of the regions in which enough hashes agree."""
+    """``key``, ``source`` and each ``passage`` that is verified in the regions in which enough hashes agree."""
     pairs = matches.where((F.col("key") != F.col("source")) & (F.size("matches") >= settings.min_agreeing))
     found = _regions(F.col("matches"), settings.n_hashes, settings.min_agreeing)
     regions = work.store(pairs.select("key", "source", F.inline(found)))
@@ -114,20 +120,21 @@ def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings:
         " source_begin + alike.source_begin AS source_begin, source_begin + alike.source_end AS source_end,"
         " alike.similarity AS similarity)"
     )
-    return work.store(both.withColumn("alike", F.explode(alike)).select("key", passage.alias("passage")))
+    return work.store(both.withColumn("alike", F.explode(alike)).select("key", "source", passage.alias("passage")))
 
 
 def _unsettled_stretches(
     matches: DataFrame, passages: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings
 ) -> DataFrame:
-    """The stretches of crowded documents that have every min-hash in common with others, yet lie in no passage."""
-
-    def from_any_source(match: Column) -> Column:
-        return match.withField("source_first", F.lit(0))
+    """The stretches in no passage whose verbatim copies may be hidden from one another.
 
-    shared = F.sort_array(F.transform(F.flatten(F.collect_list("matches")), from_any_source))
-    crowded = matches.groupBy("key").agg(shared.alias("shared"), F.max("crowded").alias("crowded")).where("crowded")
-    regions = _regions(F.col("shared"), settings.n_hashes, settings.n_hashes)
+    Copies are matched with the first of them unless it is the earliest under too few hash functions. Under all the
+    others, each copy's window is then a crowded match.
+    """
+    matched = matches.select("key", F.explode("matches").alias("match")).where("match.crowded")
+    from_any_source = F.col("match").withField("source_first", F.lit(0))
+    crowded = matched.groupBy("key").agg(F.sort_array(F.collect_list(from_any_source)).alias("matches"))
+    regions = _regions(F.col("matches"), settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
     suspects = crowded.select("key", F.explode(F.array(regions)).alias("regions")).where(F.size("regions") > 0)
     settled = passages.groupBy("key").agg(F.collect_list("passage").alias("settled"))
     suspects = work.store(suspects.join(settled, "key", "left"))

@@ -14,6 +14,7 @@ from tierlake.llm.arrays import lengths, offsets_of, ranges, utf8
 _SPACE = ord(" ")
 # The seed of Spark's xxhash64, so that SQL gets the same hashes.
 _SEED = 42
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _folding(separators: Container[int]) -> bytes:
@@ -69,3 +70,14 @@ class Words:
         counts = np.maximum(self.counts - size + 1, self.counts > 0)
         firsts = ranges(self.bounds[:-1], counts)
         return self.hashes(firsts, np.minimum(firsts + size, np.repeat(self.bounds[1:], counts))), offsets_of(counts)
+
+    def rolling_shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`shingles`, by a much faster polynomial over the hashes of words. A shorter text has none."""
+        encoded = self.to_arrow().dictionary_encode()
+        vocabulary = np.fromiter(map(xxhash.xxh64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
+        of_word, counts = vocabulary[encoded.indices.to_numpy()], (self.counts - size + 1).clip(0)
+        firsts = ranges(self.bounds[:-1], counts)
+        hashes = np.zeros(len(firsts), np.uint64)
+        for place in range(size):
+            hashes = hashes * _MULTIPLIER + of_word[place:][firsts]
+        return hashes, offsets_of(counts)
