@@ -1,11 +1,12 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import table
 from tests.llm.corpora import assert_passes_other_columns, corpus, odd_rows, prose
-from tierlake.llm.quality import RuleSettings, score_quality, train_rule_ensemble
+from tierlake.llm.quality import RuleSettings, lasso_logistic, score_quality, train_rule_ensemble
 from tierlake.llm.text_statistics import text_statistics
 
 # Texts spoiled on purpose for this test.
@@ -23,6 +24,17 @@ def ensemble(spark):
     return train_rule_ensemble(corpus(spark, ROWS + odd_rows()), labels(spark, known), RuleSettings(max_examples=350))
 
 
+def test_the_lasso_meets_its_optimality_conditions():
+    draw = np.random.default_rng(0)
+    features, counts = draw.random((500, 30)) < 0.4, draw.integers(1, 5, 500)
+    labels = draw.random(500) < 0.1 + 0.5 * features[:, 0] + 0.3 * features[:, 1]
+    intercept, *weights = lasso_logistic(features, labels, counts, 0.02)
+    errors = (1 / (1 + np.exp(-intercept - features @ weights)) - labels) * counts / counts.sum()
+    gradient, used = errors @ features, np.flatnonzero(weights)
+    assert gradient[used] == pytest.approx(-0.02 * np.sign(weights)[used], abs=1e-4) and abs(errors.sum()) < 1e-4
+    assert np.abs(gradient).max() < 0.0201 and {0, 1} <= set(used) and len(used) < 10
+
+
 def test_few_short_rules_judge_unseen_texts(spark, ensemble):
     scored = score_quality(corpus(spark, ROWS[400:]), ensemble).collect()
     assert sum((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in scored) >= 196

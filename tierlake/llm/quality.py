@@ -10,8 +10,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,9 @@ from tierlake.sources.workspace import scratch
 
 Rule = tuple[Condition, ...]
 
+_MAX_STEPS = 5_000
+_GRADIENT_TOLERANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class RuleSettings:
@@ -31,7 +33,7 @@ class RuleSettings:
     n_trees: int = 24
     max_conditions: int = 3
     min_leaf_rows: int = 3
-    penalty: float = 0.003
+    penalty: float = 0.001
     seed: int = 0
 
 
@@ -65,7 +67,7 @@ def train_rule_ensemble(docs: DataFrame, labels: DataFrame, settings: RuleSettin
         rules = _candidate_rules(examples, settings) if 0 < n_good < n_rows else []
         if not rules:
             return RuleEnsemble(math.log((n_good + 1) / (n_rows - n_good + 1)), {})
-        return _lasso(examples, rules, settings.penalty)
+        return _weighed(examples, rules, settings.penalty)
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
@@ -74,9 +76,32 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     return unpacked(measured, score=ensemble.probability("features"))
 
 
+def lasso_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and weights with the least mean log loss plus ``penalty`` times the weights' absolute sum.
+
+    Each row stands for so many examples. The method is accelerated proximal gradient descent with restarts.
+    """
+    shares = counts / counts.sum()
+    means = shares @ features
+    design = np.column_stack([np.ones(len(labels)), features - means])
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    shrinkage = step * penalty * (np.arange(design.shape[1]) > 0)
+    weights = ahead = np.zeros(design.shape[1])
+    streak = 0
+    for _ in range(_MAX_STEPS):
+        chances = (1 + np.tanh(design @ ahead / 2)) / 2
+        moved = ahead - step * (shares * (chances - labels)) @ design
+        previous, weights = weights, np.sign(moved) * (np.abs(moved) - shrinkage).clip(0)
+        if np.abs(ahead - weights).max() < step * _GRADIENT_TOLERANCE:
+            break
+        streak = 0 if (ahead - weights) @ (weights - previous) > 0 else streak + 1
+        ahead = weights + streak / (streak + 3) * (weights - previous)
+    return np.append(weights[0] - means @ weights[1:], weights[1:])
+
+
 def _candidate_rules(examples: DataFrame, settings: RuleSettings) -> list[Rule]:
     forest = grow_forest(examples, settings.n_trees, settings.max_conditions, settings.min_leaf_rows, settings.seed)
-    return sorted({_simplified(path) for tree in forest for path in tree.paths()})
+    return sorted({_simplified(path) for tree in forest for path in tree.paths()}, key=lambda rule: (len(rule), rule))
 
 
 def _simplified(path: Iterable[Condition]) -> Rule:
@@ -84,13 +109,15 @@ def _simplified(path: Iterable[Condition]) -> Rule:
     return tuple(sorted({(condition.feature, condition.above): condition for condition in path}.values()))
 
 
-def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
+def _weighed(examples: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
+    """Examples that no rule tells apart are fitted as one row. Of rules that always agree, the shortest is kept."""
     holding = F.expr(f"array({', '.join(_sql(rule, 'features') for rule in rules)})").alias("holding")
-    patterns = examples.groupBy(holding, "label").count()
-    vectors = patterns.withColumn("features", array_to_vector(F.col("holding").cast("array<double>")))
-    model = LogisticRegression(weightCol="count", regParam=penalty, elasticNetParam=1.0).fit(vectors)
-    weights = {rule: float(weight) for rule, weight in zip(rules, model.coefficients.toArray()) if weight}
-    return RuleEnsemble(model.intercept, weights)
+    patterns = examples.groupBy(holding, "label").count().toArrow()
+    matrix = patterns["holding"].combine_chunks().flatten().to_numpy(False).reshape(-1, len(rules))
+    matrix, firsts = np.unique(matrix, axis=1, return_index=True)
+    fitted = lasso_logistic(matrix, patterns["label"].to_numpy(), patterns["count"].to_numpy(), penalty)
+    intercept, *weights = fitted.round(6).tolist()
+    return RuleEnsemble(intercept, {rules[first]: weight for first, weight in zip(firsts, weights) if weight})
 
 
 def _sql(rule: Rule, features: str) -> str:
