@@ -60,9 +60,10 @@ def train_rule_ensemble(docs: DataFrame, labels: DataFrame, settings: RuleSettin
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).toDF("doc_id", "label")
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     with scratch(docs.sparkSession, "quality") as work:
-        chosen = work.store(bounded_sample(known.where("label IN (0, 1)").distinct(), settings.max_examples))
+        chosen = work.store(bounded_sample(known.where("label IN (0, 1)"), settings.max_examples))
         measured = matching(texts.withColumn("features", text_statistics(F.col("text"))), chosen, "doc_id")
-        sample = bounded_sample(measured.select("doc_id", "label", "features"), settings.max_examples)
+        # Sampled once more, because an id may stand for any number of texts.
+        sample = bounded_sample(work.store(measured.drop("text")), settings.max_examples)
         examples, (n_rows, n_good) = work.store_measured(sample, F.expr("struct(count(*), count_if(label = 1))"))
         rules = _candidate_rules(examples, settings) if 0 < n_good < n_rows else []
         if not rules:

@@ -79,7 +79,7 @@ def train_secret_forest(findings: DataFrame, settings: ForestSettings = ForestSe
     usable = findings.where("value != '' AND is_secret IS NOT NULL")
     labelled = usable.select("path", finding, F.col("is_secret").cast("double")).toDF("path", "finding", "label")
     with scratch(findings.sparkSession, "secret-scan") as work:
-        sample, n_rows = work.store_measured(bounded_sample(labelled.distinct(), settings.max_findings), F.count("*"))
+        sample, n_rows = work.store_measured(bounded_sample(labelled, settings.max_findings), F.count("*"))
         dictionary = _dictionary(sample, settings.dictionary_size)
         if not n_rows:
             return SecretForest(dictionary, (Tree(1.0),))

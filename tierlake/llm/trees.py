@@ -10,6 +10,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Makes up for the error of an estimated count.
+_OVERSAMPLING = 1.25
+
 
 @dataclass(frozen=True, order=True)
 class Condition:
@@ -43,8 +46,14 @@ class Tree:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most so many rows, chosen and ordered by their hash, so that what is fitted on them is repeatable."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    """At most so many distinct rows, chosen and ordered by their hash, so that what is fitted on them is repeatable.
+
+    The rows are thinned first, since a plain top-k would send that many from every task to a single one.
+    """
+    draw = F.xxhash64(*rows.columns)
+    (n_rows,) = rows.agg(F.approx_count_distinct(draw)).first()
+    thinned = rows.where(F.pmod(draw, F.lit(n_rows + 1)) < _OVERSAMPLING * max_rows)
+    return thinned.distinct().orderBy(draw).limit(max_rows)
 
 
 def grow_forest(examples: DataFrame, n_trees: int, max_depth: int, min_leaf_rows: int, seed: int) -> list[Tree]:
