@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def blocks(weights: np.ndarray, budget: int) -> Iterator[slice]:
@@ -75,6 +75,8 @@ def sliced_udf(kernel: Callable[..., pa.Array], returns: str, budget: int = SLIC
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        # A worker outlives its task, and Arrow's allocator would go on holding all that earlier kernels needed.
+        pa.default_memory_pool().release_unused()
         parts = blocks(sum(map(lengths, columns)), budget)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 

@@ -37,7 +37,7 @@ class SearchSettings:
     """
 
     min_words: int = 10
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     block_bytes: int = 8 << 20
 
 
