@@ -18,6 +18,8 @@ ROWS = [
     (4, "Ольга Петрова и Иван Петров; Νίκος Παππάς, иван@почта.рф"),
     (5, "Version 2.0, 1.2.3.4.5, 999.1.1.1, 2018-01-01, 12345, Anna alone, f4111111111111111f"),
     (6, f"{prose('long', 30_000)} 10.0.113.7"),
+    (7, "Mrs. Priya Rao, Herr Prof. Dr. Torben Drews, Госпожа Дарья Орлова, Mr Okafor; thanks, Priya."),
+    (8, "Dr. Priya Rao"),
     *[(None, CONTACTS)] * 2,
 ]
 
@@ -68,6 +70,17 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert re.fullmatch(r"[а-я]{4}@[а-я]{5}\.рф", email)
 
 
+def test_a_title_gives_an_unlisted_name_its_gender_in_every_document(rewritten):
+    text, (woman, her_family, man, his_family, russian, russian_family, family, _) = rewritten[7]
+    assert text == (
+        f"Mrs. {woman} {her_family}, Herr Prof. Dr. {man} {his_family}, Госпожа {russian} {russian_family}, "
+        f"Mr {family}; thanks, {woman}."
+    )
+    assert woman in GIVEN_NAMES["Latin", "female"] and man in GIVEN_NAMES["Latin", "male"]
+    assert re.fullmatch("[А-Я][а-я]+[ая]", russian) and family not in GIVEN_NAMES["Latin", "male"]
+    assert rewritten[8][0] == f"Dr. {woman} {her_family}"
+
+
 def test_clean_and_odd_rows_stay_as_they_are(result, rewritten):
     assert_rows(result.where("size(surrogates) = 0").select("doc_id", "text"), [ROWS[4], *odd_rows()])
     assert_rows(result.where("size(surrogates) > 0 AND doc_id IS NULL").select("text"), [rewritten[1][:1]] * 2)
@@ -85,7 +98,8 @@ def test_entities_stay_distinct_where_a_format_is_crowded_or_used_up(spark, work
     used_up = [f"{a}@{b}.org" for a in "aeiou" for b in "aeiou"]
     entities = [("ip", value) for value in crowded] + [("email", value) for value in used_up]
     entities += [("name", name) for name in GIVEN_NAMES["Latin", "female"]]
-    assigned = assign_surrogates(table(spark, "kind string, value string", entities * 2), b"k", work).collect()
+    mentions = table(spark, "kind string, value string, gender string", [(*entity, None) for entity in entities] * 2)
+    assigned = assign_surrogates(mentions, b"k", work).collect()
     assert_rows([row[:2] for row in assigned], entities)
     assert len({row.surrogate for row in assigned} - {value for _, value in entities}) == len(entities)
     assert all(row.surrogate.endswith(("a", "ette")) for row in assigned if row.kind == "name")

@@ -25,7 +25,12 @@ GIVEN_NAMES: Mapping[tuple[str, str], list[str]] = {
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("Greek", "male"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Πέτρος Χρήστος".split(),
 }
-_TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Forms of address by the gender that they give.
+_GENDERED_TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа Κυρία".split(),
+    "male": "Herr Monsieur Mr Señor Sr Господин Κύριος".split(),
+}
+_TITLES = ["Dr", "Prof", *chain(*_GENDERED_TITLES.values())]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # Tried in this order. A card's check digit need not be right, since a mistyped number still gives the card away.
@@ -40,7 +45,9 @@ _NATIONAL_DIGITS = 10
 
 _NAME = r"\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
 _GIVEN = "|".join(chain(*GIVEN_NAMES.values()))
-_PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(_TITLES)})\.?|({_GIVEN})(?! \1))(?: {_NAME}){{1,2}}"
+_CAPITALIZED = r"(?=\p{Lu})(?<!\p{L})"
+_DEGREES = r"\.?(?: (?:Dr|Prof)\b\.?){0,2}+"
+_PERSON = rf"{_CAPITALIZED}(?:(?:{'|'.join(_TITLES)}){_DEGREES}|({_GIVEN})(?! \1))(?: {_NAME}){{1,2}}"
 
 
 def mention_pattern(text: Column) -> Column:
@@ -56,6 +63,24 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), alternatives, F.lit(r")(?![\p{L}\p{N}])"))
 
 
+def mentions_in(text: Column) -> Column:
+    """Each ``mention`` of a text in order, with its ``gender`` if the text has it as a given name after a title."""
+
+    def given_names(gender: str) -> Column:
+        pattern = rf"{_CAPITALIZED}(?:{'|'.join(_GENDERED_TITLES[gender])}){_DEGREES} ({_NAME}) {_NAME}"
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern))).alias(gender)
+
+    def gendered(mention: Column, given: Column) -> Column:
+        genders = (F.when(F.array_contains(given[gender], mention), gender) for gender in _GENDERED_TITLES)
+        return F.struct(mention.alias("mention"), F.coalesce(*genders).alias("gender"))
+
+    def described(found: Column) -> Column:
+        titled = F.when(F.size(found) > 0, F.struct(*map(given_names, _GENDERED_TITLES)))
+        return let(titled, lambda given: F.transform(found, lambda mention: gendered(mention, given)))
+
+    return let(F.regexp_extract_all(text, mention_pattern(text), 0), described)
+
+
 def entity_of(mention: Column) -> Column:
     """A mention's ``kind``, and the ``value`` that all ways to write the same entity have in common.
 

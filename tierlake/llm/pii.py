@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.documents import annotated, document_key, unpacked
-from tierlake.llm.entities import entity_of, mention_pattern
+from tierlake.llm.entities import entity_of, mention_pattern, mentions_in
 from tierlake.llm.expressions import interleaved
 from tierlake.llm.surrogates import surrogate, written_like
 from tierlake.sources.workspace import WorkFolder, scratch
@@ -25,10 +25,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Texts without personal data, empty and null ones among them, stay as they are. Equal texts are rewritten alike,
     whatever their ids. Of entities that draw the same surrogate, the first in text order gets it and the others draw
-    again. The tables that hold real values are deleted before this returns.
+    again. A given name that is not listed has the gender that titles give it most often, and on a tie is female. The
+    tables that hold real values are deleted before this returns.
     """
-    found = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
-    located = docs.select(document_key(), F.posexplode(found).alias("position", "mention"))
+    found = docs.select(document_key(), F.posexplode(mentions_in(F.col("text"))).alias("position", "found"))
+    located = found.select("key", "position", "found.*")
     with scratch(docs.sparkSession, "entities") as work:
         mentions = work.store(located.select("*", F.inline(F.array(entity_of(F.col("mention"))))))
         assigned = mentions.join(assign_surrogates(mentions, key, work), ["kind", "value"])
@@ -47,15 +48,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, work: WorkFolder) -> DataFrame:
-    """A distinct ``surrogate`` for each distinct ``kind`` and ``value``. Only those that collide draw again."""
-    entities, n_open = work.store_measured(mentions.select("kind", "value").distinct(), F.count("*"))
-    real = entities.withColumn("surrogate", F.col("value"))
+    """A distinct ``surrogate`` for each distinct ``kind`` and ``value``, of its mentions' commonest ``gender``.
+
+    Only entities that collide draw again.
+    """
+    lead = F.sum(F.when(F.col("gender") == "female", 1).when(F.col("gender") == "male", -1))
+    gender = F.when(lead >= 0, "female").when(lead < 0, "male").alias("gender")
+    entities, n_open = work.store_measured(mentions.groupBy("kind", "value").agg(gender), F.count("*"))
+    real = entities.selectExpr("kind", "value", "value AS surrogate")
     settled = real.limit(0)
     for attempt in count():
         if not n_open:
             return settled
-        drawn = surrogate(F.col("kind"), F.col("value"), key, attempt)
-        proposals = entities.join(settled, ["kind", "value"], "left_anti").withColumn("surrogate", drawn)
+        drawn = surrogate(F.col("kind"), F.col("value"), F.col("gender"), key, attempt).alias("surrogate")
+        proposals = entities.join(settled, ["kind", "value"], "left_anti").select("kind", "value", drawn)
         taken = real.union(settled).withColumn("value", F.lit(None))
         claims = proposals.union(taken).groupBy("kind", "surrogate")
         winners = claims.agg(F.min("value").alias("value"), F.every(F.isnotnull("value")).alias("free")).where("free")

@@ -44,8 +44,11 @@ _EXACT_ATTEMPTS = 6
 _LISTED_NAME_ATTEMPTS = 2
 
 
-def surrogate(kind: Column, value: Column, key: bytes, attempt: int) -> Column:
-    """A value of the same kind and format that depends only on the key, the entity and the attempt."""
+def surrogate(kind: Column, value: Column, gender: Column, key: bytes, attempt: int) -> Column:
+    """A value of the same kind and format that depends only on the key, the entity and the attempt.
+
+    A name that has a ``gender`` is taken for a given name even if it is not listed.
+    """
     extra = max(0, attempt + 1 - _EXACT_ATTEMPTS)
 
     def invented(seed: Column) -> Column:
@@ -54,7 +57,7 @@ def surrogate(kind: Column, value: Column, key: bytes, attempt: int) -> Column:
         email = F.concat(_redrawn(F.concat(local_part, padding, domain), seed), F.substring_index(value, ".", -1))
         number = F.concat(F.left(value, F.lit(1)), _redrawn(F.concat(F.substr(value, F.lit(2)), padding), seed))
         return (
-            F.when(kind == "name", _name(value, seed, attempt, extra))
+            F.when(kind == "name", _name(value, gender, seed, attempt, extra))
             .when(kind == "email", email)
             .when(kind == "ip", _ip_address(value, seed, extra))
             .when(kind == "card", let(number, lambda digits: _with_check_digit(digits, value)))
@@ -114,18 +117,19 @@ def _redrawn(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), redraw), "")
 
 
-def _name(name: Column, seed: Column, attempt: int, extra: int) -> Column:
+def _name(name: Column, titled_as: Column, seed: Column, attempt: int, extra: int) -> Column:
     """A given name becomes a listed one while attempts for those last. Any other name is made of syllables."""
 
     def made_up(script: str, endings: Sequence[str]) -> Column:
         letters = [_pick(seed, str(place), _LETTERS[script][place % 2]) for place in range(5 + 2 * extra)]
         return F.initcap(F.concat(*letters, _pick(seed, "ending", endings)))
 
-    choices = []
+    listed_as = (F.when(name.isin(listed), gender) for (_, gender), listed in GIVEN_NAMES.items())
+    given_to, choices = F.coalesce(*listed_as, titled_as), []
     for (script, gender), listed in GIVEN_NAMES.items():
         endings = _GIVEN_ENDINGS[script, gender]
         given = _pick(seed, "name", listed) if attempt < _LISTED_NAME_ATTEMPTS else made_up(script, endings)
-        choices.append(F.when(name.rlike(f"^(?:{'|'.join(listed)})$"), given))
+        choices.append(F.when(name.rlike(rf"^\p{{Is{script}}}") & (given_to == gender), given))
     for (script, gender), endings in _FAMILY_ENDINGS.items():
         fits = name.rlike(rf"^\p{{Is{script}}}") & (name.rlike(_FEMALE_FAMILY_NAME) == (gender == "female"))
         choices.append(F.when(fits, made_up(script, endings)))
