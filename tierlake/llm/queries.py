@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from tierlake.llm.substring_dedup import remove_repeated_passages
 from tierlake.sources.spreading import spread
 from tierlake.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 SURROGATE_KEY_SETTING = "spark.tierlake.surrogates.secret"
 
+_TRIAL_KEY = "for trial runs only"
 _GOOD_FROM_SCORE = 0.3
 
 
@@ -49,8 +54,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with surrogates in place of its personal data. Set a key of your own before releasing any."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "for trial runs only").encode()
-    rewritten = replace_personal_data(read_corpus_table(spark, tables_dir), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or _TRIAL_KEY
+    if key == _TRIAL_KEY:
+        log.warning("%s is not set, so anyone can test guesses against these surrogates", SURROGATE_KEY_SETTING)
+    rewritten = replace_personal_data(read_corpus_table(spark, tables_dir), key.encode())
     return rewritten.selectExpr("doc_id", "text", "size(surrogates) AS n_replaced", "surrogates.kind AS kinds")
 
 
