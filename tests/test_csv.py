@@ -1,3 +1,4 @@
+import gzip
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -81,6 +82,26 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema=T.StructType.fromDDL("a string, b string"))
 
 
+@pytest.mark.parametrize("n_copies, runs_jobs", [(1, False), (10, True)])
+def test_a_common_header_is_found_alike_in_few_and_in_many_files(spark, tmp_path, n_copies, runs_jobs):
+    contents = {
+        "marked 100%.csv": "\ufeffnº,b\r\n1,x\r\n".encode(),
+        "padded.csv": "\n \t\nnº,b\n2,y".encode(),
+        "packed.csv.gz": gzip.compress("nº,b\n3,z\n".encode()),
+        "blank.csv": b"\n",
+        "empty.csv": b"",
+    }
+    for name, content in contents.items():
+        for copy in range(n_copies):
+            (tmp_path / f"{copy} {name}").write_bytes(content)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    cells = read_csv(spark, str(tmp_path), infer=False)
+    assert bool(set(tracker.getJobIdsForGroup()) - earlier) == runs_jobs
+    assert cells.columns == ["nº", "b"]
+    assert_rows(cells, [("1", "x"), ("2", "y"), ("3", "z")] * n_copies)
+
+
 @pytest.mark.parametrize("declared", [None, "at timestamp_ntz, note string"])
 def test_iso_times_are_typed_and_moved_to_utc_on_request(spark, tmp_path, declared):
     times = {

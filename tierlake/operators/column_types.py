@@ -42,17 +42,18 @@ def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructT
     kept = {name.lower() for name in keep_text}
     names = [name for name in cells.columns if name.lower() not in kept]
     digits: dict[str, dict[Kind, int]] = defaultdict(dict)
+    cell = F.col("cell")
+    its_kind = cell_kind(cell)
+    n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
 
     def classify(rows: DataFrame, names: Sequence[str]) -> None:
-        cell = F.col("cell")
-        n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
-        seen = _cell_rows(rows, names).where(cell.isNotNull()).groupBy("position", cell_kind(cell)).agg(F.max(n_digits))
+        seen = _cell_rows(rows, names).where(cell.isNotNull()).groupBy("position", its_kind).agg(F.max(n_digits))
         for position, kind, most in seen.collect():
             digits[names[position]][Kind(kind)] = max(digits[names[position]].get(kind, 0), most)
 
     def unsurprising(name: str) -> Column:
-        cell = column(name).cast("string")
-        return cell.isNull() | plainly_fits(cell, _narrowest_type(digits[name])) if digits[name] else cell.isNull()
+        text = column(name).cast("string")
+        return text.isNull() | plainly_fits(text, _narrowest_type(digits[name])) if digits[name] else text.isNull()
 
     classify(literal_table(cells.sparkSession, cells.take(_FIRST_ROWS), cells.schema).coalesce(1), names)
     if undecided := [name for name in names if not digits[name] or _narrowest_type(digits[name]) != T.StringType()]:

@@ -13,6 +13,7 @@ from tierlake.functions.cells import column_names, count_cells, positional_names
 from tierlake.functions.columns import column
 from tierlake.functions.fitting import iso_as_plain_time
 from tierlake.operators.column_types import conform, infer_schema
+from tierlake.sources import files
 from tierlake.sources.lines import delivery_order, file_headers
 from tierlake.sources.measuring import counting
 from tierlake.sources.spreading import spread
@@ -20,6 +21,8 @@ from tierlake.sources.workspace import WorkFolder
 
 # More different first lines than this mean that the files have no header.
 _MAX_HEADERS = 200
+# Up to this many files, opening each for its first line is cheaper than a job that scans them.
+_FEW_FILES = 32
 
 # Times are written in the form that the raw zone's own loads recognize, to the millisecond.
 _PLAIN_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
@@ -109,11 +112,7 @@ def read_lossless_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 def _cells_by_header(spark: SparkSession, path: str, declared: Sequence[str] | None) -> DataFrame:
     """Text columns under the declared names, or else under those of all headers in order of first appearance."""
-    headers, reader = file_headers(spark, path), spark.read.option("header", True)
-    distinct = headers.groupBy("line").agg(F.min(delivery_order(headers)).alias("first")).orderBy("first")
-    lines = [row.line for row in distinct.take(_MAX_HEADERS + 1)]
-    if len(lines) > _MAX_HEADERS:
-        raise ValueError(f"the files of {path} begin with over {_MAX_HEADERS} different lines; do they have headers?")
+    lines, reader = _distinct_headers(spark, path), spark.read.option("header", True)
     spelled = {}
     for name in (name for line in lines for name in column_names(line)):
         spelled.setdefault(name.lower(), name)
@@ -127,7 +126,7 @@ def _cells_by_header(spark: SparkSession, path: str, declared: Sequence[str] | N
     if not by_name:
         raise ValueError(f"the headers of {path} differ, and the schema cannot be matched with them by name")
 
-    positions = positional_names(max(map(len, layouts)))
+    headers, positions = file_headers(spark, path), positional_names(max(map(len, layouts)))
     numbered = headers.select("file_id", (F.array_position(F.lit(lines), F.col("line")) - 1).alias("_layout"))
     cells = reader.csv(path, schema=text_schema(positions))
     records = cells.withColumn("file_id", F.col("_metadata.file_path"))
@@ -141,6 +140,19 @@ def _cells_by_header(spark: SparkSession, path: str, declared: Sequence[str] | N
     return laid_out.withColumn("_cells", F.array(*positions)).select(*map(cell_named, names), *map(column, keys))
 
 
+def _distinct_headers(spark: SparkSession, path: str) -> list[str]:
+    """The different header lines of the files, in order of delivery."""
+    uris = spark.read.text(path).inputFiles()
+    if len(uris) <= _FEW_FILES and len(found := {files.first_line(spark, uri) for uri in uris} - {None}) <= 1:
+        return list(found)
+    headers = file_headers(spark, path)
+    distinct = headers.groupBy("line").agg(F.min(delivery_order(headers)).alias("first")).orderBy("first")
+    lines = [row.line for row in distinct.take(_MAX_HEADERS + 1)]
+    if len(lines) > _MAX_HEADERS:
+        raise ValueError(f"the files of {path} begin with over {_MAX_HEADERS} different lines; do they have headers?")
+    return lines
+
+
 def _most_cells(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).agg(F.max(count_cells(F.col("value")))).first()[0] or 1
 

@@ -14,7 +14,7 @@ _FINISHED = "_FINISHED"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` of a path, and the path as a Hadoop ``Path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,6 +51,22 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line that is not blank of a text file, compressed or not, given by its URI as Spark reports it."""
+    file_system, location = locate(spark, unquote(uri))
+    no_hosts = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "java.lang.String"), 0)
+    whole = _hadoop(spark, "mapred.FileSplit")(location, 0, file_system.getFileStatus(location).getLen(), no_hosts)
+    reader = _hadoop(spark, "mapred.LineRecordReader")(spark._jsparkSession.sessionState().newHadoopConf(), whole)
+    try:
+        offset, line = reader.createKey(), reader.createValue()
+        while reader.next(offset, line):
+            if (text := line.toString()).strip(" \t"):
+                return text
+        return None
+    finally:
+        reader.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, location = locate(spark, pattern)
@@ -112,3 +128,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_folders(spark: SparkSession, folder_pattern: str) -> list[str]:
     return folders_holding(spark, folder_pattern, _FINISHED)
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
