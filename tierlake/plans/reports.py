@@ -14,14 +14,15 @@ from tierlake.plans.inputs import AIRPORT, YEAR
 from tierlake.schemas import ENROLMENT
 from tierlake.sources.lines import typed_records
 from tierlake.sources.parquet import publish
+from tierlake.sources.spreading import spread
 from tierlake.sources.tables import read_table
 from tierlake.sources.workspace import WorkFolder
 
 
 def flights_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the flights with airport names, the carrier's name on the day and the local departure time."""
-    tables = [read_table(spark, tables_dir, name) for name in ("flights", "airports", "carriers")]
-    return publish(enrich_flights(*tables), inputs.new_lake(spark).path("gold", "flights_enriched"))
+    flights, *lookups = (read_table(spark, tables_dir, name) for name in ("flights", "airports", "carriers"))
+    return publish(enrich_flights(spread(flights), *lookups), inputs.new_lake(spark).path("gold", "flights_enriched"))
 
 
 def origin_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
