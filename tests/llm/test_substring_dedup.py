@@ -105,5 +105,39 @@ def test_no_run_survives_twice_in_texts_patched_together_from_overlapping_pieces
     assert max(Counter(run for _, run in left).values()) == 1
 
 
+def similarity_of(text, other):
+    own, others = stretches(text, 5), stretches(other, 5)
+    return len(own & others) / len(own | others)
+
+
+def family(kind, seed):
+    """Earlier texts that share many shingles with a passage, then the passage, and last a near copy of it."""
+    passage = prose((kind, seed), 70)
+    words = passage.split()
+    earlier = {
+        "variant": [edited(passage, 8, 61)],
+        "variants": [edited(passage, 6 + n, 48 + n) for n in range(12)],
+        "quotes": [" ".join(words[at : at + 40]) for at in (0, 15, 30)],
+        "long quote": [" ".join(words[:55])],
+        "chain": [edited(passage, 20)],
+        "crowd": [edited(passage, 8, 61), edited(passage, 20, 49)] * 150,
+    }
+    return [*earlier[kind], passage, edited(passage, 35)]
+
+
+def test_near_copies_behind_earlier_variants_and_quotes_are_cut_as_by_brute_force(spark):
+    kinds = ["variant", "variants", "quotes", "long quote", "chain"] * 20 + ["crowd"] * 4
+    families = {1000 * (n + 1): family(kind, n) for n, kind in enumerate(kinds)}
+    docs = [around(base + n, text) for base, texts in families.items() for n, text in enumerate(texts)]
+    left = dict(remove_repeated_passages(corpus(spark, docs)).select("doc_id", "text").collect())
+    missed = Counter()
+    for kind, (base, texts) in zip(kinds, families.items()):
+        assert similarity_of(*texts[-2:]) >= 0.8 and left[base] == around(base, texts[0])[1]
+        for n, text in enumerate(texts):
+            if any(similarity_of(text, earlier) >= 0.8 for earlier in texts[:n]):
+                missed[kind] += left[base + n] != around(base + n, "")[1]
+    assert missed.total() == 0, missed
+
+
 def test_an_empty_table(spark):
     assert repeated_passages(corpus(spark, [])).count() == 0

@@ -85,24 +85,26 @@ def compact_windows(texts: pa.Array, settings: PassageSettings) -> pa.Array:
         minhash = hashes[bounds[text] + centre].view(np.int64)
         windows.append(np.stack([text, minhash, np.full_like(text, function), first, last]))
     text, minhash, function, first, last = np.hstack(windows)
-    return _windows(words, text, minhash, function, words.bounds[text] + first, words.bounds[text] + last, settings)
+    origin = words.bounds[text]
+    return windows_by_text(words, text, minhash, function, origin + first, origin + last, settings)
 
 
 def verbatim_windows(texts: pa.Array, regions: pa.Array, settled: pa.Array, settings: PassageSettings) -> pa.Array:
     """A window of its own, hashed whole, for each stretch that lies in one of the regions but in no settled span."""
     words = Words.of(texts)
     text_of_word = np.repeat(np.arange(len(texts)), words.counts)
-    begins, ends = text_of_word << 32 | words.begins, text_of_word << 32 | words.ends
+    first = np.setdiff1d(*(starts_within(words, spans, settings.min_words) for spans in (regions, settled)))
+    hashes = words.hashes(first, first + settings.min_words).view(np.int64)
+    return windows_by_text(words, text_of_word[first], hashes, np.zeros_like(first), first, first, settings)
 
-    def starts_within(spans: pa.Array) -> np.ndarray:
-        text, (begin, end) = _flattened(spans, "begin", "end")
-        first = np.searchsorted(begins, text << 32 | begin)
-        stop = np.searchsorted(ends, text << 32 | end, "right") - settings.min_words + 1
-        return ranges(first, (stop - first).clip(0))
 
-    first = np.setdiff1d(starts_within(regions), starts_within(settled))
-    hashes = words.hashes(first, first + settings.min_words).view(np.int64)
-    return _windows(words, text_of_word[first], hashes, np.zeros_like(first), first, first, settings)
+def starts_within(words: Words, spans: pa.Array, n_words: int) -> np.ndarray:
+    """The first word of every run of ``n_words`` that lies in one of its text's spans."""
+    text_of_word = np.repeat(np.arange(len(spans)), words.counts)
+    text, (begin, end) = flattened(spans, "begin", "end")
+    first = np.searchsorted(text_of_word << 32 | words.begins, text << 32 | begin)
+    stop = np.searchsorted(text_of_word << 32 | words.ends, text << 32 | end, "right") - n_words + 1
+    return ranges(first, (stop - first).clip(0))
 
 
 def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.Array:
@@ -113,7 +115,7 @@ def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.
     disjoint, so a sweep along the text need only look at the latest of each.
     """
     names = "function", "first", "last", "end", "source_first", "source_last", "source_end"
-    row, (function, first, last, end, source_first, source_last, source_end) = _flattened(matches, *names)
+    row, (function, first, last, end, source_first, source_last, source_end) = flattened(matches, *names)
     place = np.arange(len(row))
     latest = np.maximum.accumulate(np.where(function[:, None] == np.arange(n_hashes), place[:, None], -1))
     is_open = (latest >= 0) & (row[latest] == row[:, None]) & (last[latest] >= first[:, None])
@@ -200,7 +202,7 @@ def _halves(positions: np.ndarray, gaps: np.ndarray, width: int) -> list[np.ndar
     return [half for half in (positions[:cut], positions[cut:]) if half[-1] - half[0] + 1 >= width]
 
 
-def _windows(
+def windows_by_text(
     words: Words,
     text: np.ndarray,
     minhash: np.ndarray,
@@ -215,7 +217,7 @@ def _windows(
     return lists_by_owner(text, len(words.counts), windows)
 
 
-def _flattened(lists: pa.Array, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
+def flattened(lists: pa.Array, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
     """The row of every struct in some lists, and the named fields of all those structs."""
     elements = lists.flatten()
     return np.repeat(np.arange(len(lists)), lengths(lists)), [elements.field(name).to_numpy() for name in names]

@@ -7,7 +7,8 @@ those regions are brought together and verified.
 
 Where three or more windows share a min-hash, the earliest may belong to a different passage and hide the others from
 each other. Every stretch that this may have happened to is matched once more, by the hash of all its words. So no run
-of ``min_words`` words is left in two documents.
+of ``min_words`` words is left in two documents. What is still unsettled then is looked up by its rarest shingles among
+all such stretches, until it is cut or has met every earlier one that may be a near copy of it.
 
 Words end at ASCII white space and have A-Z lower-cased. Documents are ordered by id, null last.
 """
@@ -33,9 +34,12 @@ from tierlake.llm.compact_windows import (
 )
 from tierlake.llm.documents import annotated, document_key, matching, maybe_in, unpacked
 from tierlake.llm.expressions import let, running
+from tierlake.llm.rare_shingles import PROBES, probing_windows, shingle_windows
 from tierlake.sources.workspace import WorkFolder, scratch
 
 _MATCHES_AT_ONCE = 100_000
+# Each step of the search for near copies tries this many times more of a shingle's sources, until it has tried all.
+_WIDENING = 32
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -75,6 +79,7 @@ def _passages_by_document(docs: DataFrame, settings: PassageSettings) -> DataFra
 
         rematched = _matches(_unsettled_stretches(matches, passages, texts, work, settings), work)
         passages = passages.union(_verified(rematched, texts, work, replace(settings, n_hashes=1, min_agreeing=1)))
+        passages = _with_hidden_near_copies(matches, passages, texts, work, settings)
         roles = passages.drop("source").union(passages.select("source", F.lit(None)))
         own, n_repeats = F.sort_array(F.collect_set("passage")), F.count_if(F.isnull("passage"))
         gathered = roles.groupBy("key").agg(own.alias("passages"), n_repeats.alias("n_repeats"))
@@ -87,11 +92,7 @@ def _matches(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
     A document can be its own source. A match is ``crowded`` if a third window has its min-hash.
     """
     with scratch(windows_by_document.sparkSession, "windows") as passing:
-        stored = passing.store(windows_by_document)
-        minhashes = stored.select(F.explode("windows.minhash").alias("minhash"))
-        repeated = passing.store(minhashes.groupBy("minhash").count().where("count > 1").drop("count"))
-        shared = stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
-
+        shared = _shared_windows(windows_by_document, passing)
         window, earliest = F.struct("key", "first", "last", "end"), F.col("earliest")
         groups = shared.groupBy("minhash").agg(F.min(window).alias("earliest"), F.count("*").alias("n"))
         later = shared.join(passing.store(groups.where("n > 1")), "minhash").where(window != earliest)
@@ -102,6 +103,14 @@ def _matches(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
         return work.store(pairs.agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
 
+def _shared_windows(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
+    """A row for each window whose min-hash another one has too, and for a few others."""
+    stored = work.store(windows_by_document)
+    minhashes = stored.select(F.explode("windows.minhash").alias("minhash"))
+    repeated = work.store(minhashes.groupBy("minhash").count().where("count > 1").drop("count"))
+    return stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
+
+
 def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
     """``key``, ``source`` and each ``passage`` that is verified in the regions in which enough hashes agree."""
     pairs = matches.where((F.col("key") != F.col("source")) & (F.size("matches") >= settings.min_agreeing))
@@ -131,15 +140,83 @@ def _unsettled_stretches(
     Copies are matched with the first of them unless it is the earliest under too few hash functions. Under all the
     others, each copy's window is then a crowded match.
     """
+    suspects = _crowded_regions(matches, settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
+    suspects = work.store(_with_settled(suspects, passages))
+    windows = sliced_udf(partial(verbatim_windows, settings=settings), WINDOWS)("text", "regions", "settled")
+    return matching(texts, suspects).select("key", windows.alias("windows"))
+
+
+def _with_hidden_near_copies(
+    matches: DataFrame, passages: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings
+) -> DataFrame:
+    """The passages, and those whose source an earlier window has hidden.
+
+    If two stretches agree under a hash function but were not matched, both are in a crowded match. A few sources of
+    each shingle are tried first, so a large group of near copies is settled without meeting in all pairs. A document
+    leaves the search only when it has nothing to look up or has met all sources.
+    """
+    crowded = work.store(_crowded_regions(matches, settings.n_hashes, 1))
+    suspects = work.store(matching(texts, crowded))
+    holders = _shingle_holders(suspects, work, settings)
+    known = holders.where("is_later").groupBy("key").agg(F.collect_set(F.struct("minhash", "n")).alias("known"))
+    probes = sliced_udf(partial(probing_windows, settings=settings), PROBES)("text", "regions", "settled", "known")
+
+    pending, n_sources, commonest = suspects.join(known, "key"), _WIDENING, F.array_max("counts")
+    while True:
+        probing = _with_settled(pending, passages).select("*", F.inline(F.array(probes))).where(F.size("windows") > 0)
+        probing, n_needed = work.store_measured(probing, F.max(commonest))
+        if not n_needed:
+            return passages
+        rematched = _shingle_matches(probing, holders, n_sources)
+        found = _verified(rematched, suspects.drop("regions"), work, replace(settings, n_hashes=1, min_agreeing=1))
+        passages = passages.union(work.store(_further_passages(found, probing)))
+        if n_needed <= n_sources:
+            return passages
+        pending = probing.where(commonest > n_sources).select(*pending.columns)
+        n_sources *= _WIDENING
+
+
+def _shingle_holders(suspects: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
+    """The windows of the shingles that several suspects have, with their count ``n`` and whether one ``is_later``."""
+    with scratch(suspects.sparkSession, "shingles") as passing:
+        windows = sliced_udf(partial(shingle_windows, settings=settings), WINDOWS)("text", "regions")
+        shared = _shared_windows(suspects.select("key", windows.alias("windows")), passing)
+        extremes = F.min("key").alias("earliest"), F.max("key").alias("latest")
+        groups = shared.groupBy("minhash").agg(*extremes, F.count("*").alias("n"))
+        holders = shared.join(passing.store(groups.where("earliest != latest").drop("latest")), "minhash")
+        return work.store(holders.withColumn("is_later", F.col("key") != F.col("earliest")).drop("earliest"))
+
+
+def _shingle_matches(probing: DataFrame, holders: DataFrame, n_sources: int) -> DataFrame:
+    """Like :func:`_matches`, with the earlier ones of about ``n_sources`` holders, or of all if there are no more."""
+    tried = holders.where(F.pmod(F.xxhash64("key"), F.lit(2**30)) / 2**30 * F.col("n") < n_sources)
+    in_source = {name: f"source_{name}" for name in ("first", "last", "end")}
+    sources = tried.select("minhash", F.col("key").alias("source"), *in_source).withColumnsRenamed(in_source)
+    pairs = probing.select("key", F.inline("windows")).join(sources, "minhash").where(F.col("source") < F.col("key"))
+    match = F.struct("first", "last", "end", "function", *in_source.values())
+    return pairs.groupBy("key", "source").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+
+
+def _further_passages(found: DataFrame, probing: DataFrame) -> DataFrame:
+    """The found passages that lie in no settled one, each with the earliest of its sources."""
+    begin, end = F.col("passage.begin"), F.col("passage.end")
+    covered = F.exists("settled", lambda settled: (settled.begin <= begin) & (end <= settled.end))
+    further = found.join(probing.select("key", "settled"), "key").where(~covered.eqNullSafe(True))
+    earliest = further.groupBy("key", begin, end).agg(F.min(F.struct("source", "passage")).alias("earliest"))
+    return earliest.select("key", "earliest.*")
+
+
+def _crowded_regions(matches: DataFrame, n_hashes: int, min_crowded: int) -> DataFrame:
+    """Each document's ``regions`` whose stretches are in crowded matches under ``min_crowded`` hash functions."""
     matched = matches.select("key", F.explode("matches").alias("match")).where("match.crowded")
     from_any_source = F.col("match").withField("source_first", F.lit(0))
     crowded = matched.groupBy("key").agg(F.sort_array(F.collect_list(from_any_source)).alias("matches"))
-    regions = _regions(F.col("matches"), settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
-    suspects = crowded.select("key", F.explode(F.array(regions)).alias("regions")).where(F.size("regions") > 0)
-    settled = passages.groupBy("key").agg(F.collect_list("passage").alias("settled"))
-    suspects = work.store(suspects.join(settled, "key", "left"))
-    windows = sliced_udf(partial(verbatim_windows, settings=settings), WINDOWS)("text", "regions", "settled")
-    return matching(texts, suspects).select("key", windows.alias("windows"))
+    regions = _regions(F.col("matches"), n_hashes, min_crowded)
+    return crowded.select("key", F.explode(F.array(regions)).alias("regions")).where(F.size("regions") > 0)
+
+
+def _with_settled(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    return documents.join(passages.groupBy("key").agg(F.collect_list("passage").alias("settled")), "key", "left")
 
 
 def _regions(matches: Column, n_hashes: int, min_agreeing: int) -> Column:
