@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 import xxhash
@@ -24,6 +24,7 @@ ROWS = [
     *[(47, lines("repeated row", 6))] * 2,
     (48, lines("very long", 20_000)),
     (49, lines("very long", 20_000) + "\nend"),
+    *[(50 + n, "\n".join([lines(("run", n), n % 3 + 1), *[f"run {n % 4}"] * n, f"end {n}"])) for n in range(2, 20)],
     *odd_rows(),
 ]
 
@@ -32,7 +33,9 @@ def plain_chunks(text):
     split = text.split("\n")
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in split]
     rolling = [(own ^ older << 1 ^ older >> 63 ^ 2**63) % 2**64 for older, own in pairwise([0, *hashes])]
-    cuts = [n for n in range(2, len(split) - 1) if rolling[n - 2] > rolling[n - 1] <= rolling[n]]
+    due = [n > 0 and n % 2 == 0 for _, level in groupby(rolling) for n, _ in enumerate(level)]
+    not_falling = (n for n in range(2, len(split) - 1) if rolling[n - 1] <= rolling[n])
+    cuts = [n for n in not_falling if rolling[n - 2] > rolling[n - 1] or due[n - 1]]
     return ["\n".join(split[start:stop]) for start, stop in pairwise([0, *cuts, len(split)])]
 
 
@@ -67,6 +70,17 @@ def test_an_inserted_line_disturbs_only_the_chunks_next_to_it(spark):
     assert len(before) > 15 and len(set(before) - set(after)) <= 2
 
 
+@pytest.mark.parametrize("settings", [ChunkSettings(), ChunkSettings(3, 4)])
+def test_a_run_of_equal_lines_is_cut_inside_and_shrinks_to_its_edges(spark, settings):
+    text = "\n".join([lines("before", 5), *["the same line"] * 181, lines("after", 5)])
+    docs = corpus(spark, [(1, text)])
+    chunks = docs.select(line_chunks(F.col("text"), settings)).first()[0]
+    assert "\n".join(chunks) == text and all(chunk.count("\n") + 1 >= settings.min_lines for chunk in chunks)
+    left = remove_repeated_chunks(docs, settings).first().text
+    assert settings.min_lines <= left.count("the same line") <= settings.window_lines + 4 * settings.min_lines
+    assert left.replace("the same line\n", "") == text.replace("the same line\n", "")
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda value: real_hash(F.length(value) if str(value) == "chunk" else value))

@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local minimum. A cut thus
 depends only on the few lines around it: a block is cut alike wherever it appears, and an inserted line disturbs only
-the chunks next to it. Only built-in functions are used.
+the chunks next to it. In a run of equal lines the hash is level, and there a chunk ends every ``min_lines`` lines,
+counted from where it levels off. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import all_of
 from tierlake.llm.documents import annotated, document_key, matching, unpacked
-from tierlake.llm.expressions import let
+from tierlake.llm.expressions import let, running
 from tierlake.sources.workspace import WorkFolder, scratch
 
 
@@ -103,12 +104,19 @@ def _cuts(rolling: Column, min_lines: int) -> Column:
     """The numbers of lines before each cut, from none to all."""
     n_lines = F.size(rolling)
 
-    def is_cut(before: Column) -> Column:
-        own = F.get(rolling, before - 1)
-        least = all_of(
-            (own < F.get(rolling, before - 1 - step)) & (own <= F.get(rolling, before - 1 + step))
-            for step in range(1, min_lines)
-        )
+    def is_cut(before: Column, level_since: Column) -> Column:
+        own, steps = F.get(rolling, before - 1), range(1, min_lines)
+        fallen = all_of(own < F.get(rolling, before - 1 - step) for step in steps)
+        n_level = before - 1 - F.get(level_since, before - 1)
+        due = (n_level > 0) & (n_level % min_lines == 0)
+        least = (fallen | due) & all_of(own <= F.get(rolling, before - 1 + step) for step in steps)
         return (before == 0) | (before == n_lines) | (before.between(min_lines, n_lines - min_lines) & least)
 
-    return F.filter(F.sequence(F.lit(0), n_lines), is_cut)
+    places = F.sequence(F.lit(0), n_lines)
+    return let(_level_since(rolling), lambda since: F.filter(places, lambda before: is_cut(before, since)))
+
+
+def _level_since(rolling: Column) -> Column:
+    """For each hash, the line at which its run of equal hashes begins; null if no hash repeats."""
+    changes = F.transform(rolling, lambda own, line: F.when(own == F.get(rolling, line - 1), 0).otherwise(line))
+    return F.when(F.size(F.array_distinct(rolling)) < F.size(rolling), running(changes, lambda a, b: F.greatest(a, b)))
