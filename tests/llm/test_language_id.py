@@ -87,6 +87,20 @@ def test_pruned_models_keep_their_bound_and_still_sum_to_one(spark):
     assert [model.probabilities(grams, len(alphabet)).sum() for model in small.models] == pytest.approx([1, 1, 1])
 
 
+def test_models_are_pruned_only_if_together_they_exceed_the_bound_and_then_with_a_warning(spark, caplog):
+    docs = corpus(spark, [(1, prose(1, 300), "large"), (2, "ab ab ba", "small")], COLUMNS)
+
+    def sizes(**bound):
+        trained = train_identifier(docs, LanguageSettings(**bound))
+        return [len(model.discounted.hashes) for model in trained.models]
+
+    whole = sizes()
+    assert sizes(max_grams=sum(whole)) == whole and "dropped" not in caplog.text
+    large, small = sizes(max_grams=sum(whole) - 1)
+    assert large < whole[0] and small == whole[1] and f"dropped {whole[0] - large} grams" in caplog.text
+    assert LanguageSettings().max_grams is None
+
+
 def test_texts_without_letters_are_undetermined_and_removed(spark, identifier):
     blank = judged(spark, [text for _, text in odd_rows()[:4]], identifier)
     assert {(one.lang, one.score, one.rejected) for one in blank} == {("und", 0.0, True)}

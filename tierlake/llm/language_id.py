@@ -7,7 +7,9 @@ higher than held-back texts of its length are likely to reach, which catches unk
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -22,6 +24,8 @@ from tierlake.llm.arrays import SLICE_BYTES, blocks, lengths, sliced_udf, struct
 from tierlake.llm.character_models import CharacterModel, Symbols, cross_entropies, gram_counts
 from tierlake.sources.workspace import WorkFolder, scratch
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _COUNTS = "lang string, held_back boolean, gram string, n long"
@@ -35,14 +39,14 @@ _LEAST_MARGIN_BITS = 8.0
 class LanguageSettings:
     """One text in ``hold_back_one_in`` sets the margin, so that ``false_reject_rate`` of such texts are rejected.
 
-    ``max_grams`` bounds the size of all models together. A language with more than its share of grams loses its
-    rarest ones, and their probability goes to the shorter contexts.
+    The models hold every gram, unless ``max_grams`` is given and all of them together exceed it. Then the largest
+    lose their rarest grams, with a warning, and the probability of those goes to the shorter contexts.
     """
 
     order: int = 4
     hold_back_one_in: int = 10
     false_reject_rate: float = 0.002
-    max_grams: int = 2_000_000
+    max_grams: int | None = None
 
     def __post_init__(self):
         if self.order < 2:
@@ -116,11 +120,26 @@ def _estimate(counts: DataFrame, work: WorkFolder, settings: LanguageSettings) -
 
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     discounts = grams.groupBy("lang", "size").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    kept = grams if settings.max_grams is None else _pruned(grams, settings.max_grams)
+    return kept.join(discounts, ["lang", "size"]).selectExpr("lang", "gram", "(n - discount) / total AS probability")
+
+
+def _pruned(grams: DataFrame, max_grams: int) -> DataFrame:
+    """All models grow evenly, from their commonest band of grams on, so what a small one leaves goes to the others."""
     commoner = Window.partitionBy("lang").orderBy(F.desc("band"))
-    share = settings.max_grams // max(1, grams.select("lang").distinct().count())
-    bands = grams.groupBy("lang", "band").count().withColumn("fits", F.sum("count").over(commoner) <= share)
-    kept = grams.join(bands.where("fits"), ["lang", "band"], "left_semi").join(discounts, ["lang", "size"])
-    return kept.selectExpr("lang", "gram", "(n - discount) / total AS probability")
+    bands = grams.groupBy("lang", "band").count().withColumn("reach", F.sum("count").over(commoner))
+    room, dropped, kept = max_grams, Counter(), []
+    for lang, band, n_grams, _ in bands.orderBy("reach", "lang").collect():
+        if lang in dropped or n_grams > room:
+            dropped[lang] += n_grams
+        else:
+            kept.append((lang, band))
+            room -= n_grams
+    if not dropped:
+        return grams
+    log.warning("dropped %d grams to stay within max_grams=%d: %s", dropped.total(), max_grams, dict(dropped))
+    fitting = grams.sparkSession.createDataFrame(kept, "lang string, band long")
+    return grams.join(fitting, ["lang", "band"], "left_semi")
 
 
 def _load(estimates: DataFrame, order: int) -> LanguageIdentifier:
