@@ -117,6 +117,23 @@ def test_iso_times_are_typed_and_moved_to_utc_on_request(spark, tmp_path, declar
     assert dict(read_csv(spark, path).dtypes)["at"] == "string"
 
 
+def test_inferred_iso_times_are_parsed_without_matching_patterns_again(spark, tmp_path):
+    path = write_file(tmp_path / "in.csv", "at", "2018-01-01T10:00:00.5-00:30", "2016-02-29T23:59:59-1900")
+    loaded = read_csv(spark, path, iso_times=True)
+    assert_rows(loaded, [(datetime(2018, 1, 1, 10, 30, 0, 500_000),), (datetime(2016, 3, 1, 18, 59, 59),)])
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "regexp" not in plan and "rlike" not in plan
+
+
+@pytest.mark.parametrize(
+    "misfit", ["2018-02-30T00:00:00Z", "2018-01-01T24:00:00", "2018-01-01T10:00:00+5", "9999-12-31T23:00:00-03:00"]
+)
+def test_one_late_misfit_keeps_iso_times_as_text(spark, tmp_path, misfit):
+    cells = [*["2018-01-01T10:00:00Z"] * 600, misfit]
+    loaded = read_csv(spark, write_file(tmp_path / "in.csv", "at", *cells), iso_times=True)
+    assert_rows(loaded, [(cell,) for cell in cells])
+
+
 def test_a_fraction_that_costs_long_numbers_their_digits_is_reported(spark, tmp_path, caplog):
     path = write_file(tmp_path / "in.csv", "id,delay", "1.5,1.5", *["1,2"] * 600, f"{2**53 + 1},3")
     assert read_csv(spark, path).where("delay = 3").first().id == 2**53

@@ -12,13 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierlake.functions.times import MINUTE
+
 # The written forms of each type. The calendar has no year 0.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _WHOLE = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?\z"
-_ISO_TIME = rf"\A({_DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)(?:Z|([+-][01][0-9]:?[0-5][0-9]))?\z"
+_ISO_ZONE = "(?:Z|[+-][01][0-9]:?[0-5][0-9])?"
+_ISO_TIME = rf"\A{_DAY}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?{_ISO_ZONE}\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
@@ -70,21 +73,40 @@ def iso_as_plain_time(cell: Column) -> Column:
 
     A time without a zone is taken as UTC.
     """
-    clock = F.regexp_extract(cell, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.coalesce(F.replace(F.regexp_extract(cell, _ISO_TIME, 2), F.lit(":")).try_cast("int"), F.lit(0))
-    in_utc = clock - F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
-    return F.coalesce(F.when(cell.rlike(_ISO_TIME), in_utc.cast("string")), cell)
+    return F.coalesce(F.when(cell.rlike(_ISO_TIME), utc_time(cell).cast("string")), cell)
+
+
+def utc_time(cell: Column) -> Column:
+    """The UTC time of a cell that is known to be a plain or an ISO 8601 time, so that its zone is found by position."""
+    ending = F.substring(cell, -len("+hh:mm"), len("+hh:mm"))
+
+    def clock_before(zone: str) -> Column:
+        return F.substring(cell, 1, F.octet_length(cell) - len(zone)).try_cast("timestamp_ntz")
+
+    def without_offset(zone: str) -> Column:
+        hours, minutes = (F.substring(ending, start, 2).try_cast("int") for start in (1 - len(zone), -2))
+        return clock_before(zone) + F.when(ending.contains("-"), 1).otherwise(-1) * (hours * 60 + minutes) * MINUTE
+
+    return (
+        F.when(cell.endswith("Z"), clock_before("Z"))
+        .when(~ending.contains("+") & ~ending.contains("-"), cell.try_cast("timestamp_ntz"))
+        .when(ending.contains(":"), without_offset("+hh:mm"))
+        .otherwise(without_offset("+hhmm"))
+    )
 
 
-def plainly_fits(cell: Column, data_type: T.DataType) -> Column:
+def plainly_fits(cell: Column, data_type: T.DataType, iso_times: bool = False) -> Column:
     """A cheap test that passes only cells that fit an inferred type, and all but rare ones such as 29 February."""
     day = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]|(?<!02-)(?:29|30)|(?<!0[2469]-|11-)31)"
+    clock = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+    # In the first and the last year, an offset can move a time out of the calendar.
+    either_time = f"(?!0001|9999){day}(?:T{clock}{_ISO_ZONE}| {clock})"
     forms = {
         T.IntegerType(): "-?[0-9]{1,9}",
         T.LongType(): "-?[0-9]{1,15}",
         T.DoubleType(): r"-?[0-9]{1,15}(?:\.[0-9]+)?",
         T.DateType(): day,
-        T.TimestampNTZType(): day + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+        T.TimestampNTZType(): either_time if iso_times else f"{day} {clock}",
         T.BooleanType(): "(?i:true|false)",
     }
     return cell.rlike(rf"\A{forms.get(data_type) or f'-?[0-9]{{1,{data_type.precision}}}'}\z")

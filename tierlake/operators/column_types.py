@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions.columns import all_of, column, without_sorting
-from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, plainly_fits, refit
+from tierlake.functions.fitting import MAX_DECIMAL_DIGITS, Kind, cell_kind, iso_as_plain_time, plainly_fits, refit
 from tierlake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,13 @@ _CENSUS_KINDS = {
 }
 
 
-def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructType:
+def infer_schema(cells: DataFrame, keep_text: Collection[str] = (), iso_times: bool = False) -> T.StructType:
     """The narrowest type that all cells of each text column fit; a single misfit keeps the column text.
 
     The first rows give each column a type that it needs at least. One pass over all rows then sets aside those that
     plainly fit these types, and reduces the others to the kinds of cell seen, so only a few rows per column leave the
     executors. A warning is logged where a fraction turns whole numbers into doubles that cannot hold all their digits.
+    With ``iso_times``, ISO 8601 times fit a timestamp too.
     """
     kept = {name.lower() for name in keep_text}
     names = [name for name in cells.columns if name.lower() not in kept]
@@ -47,13 +48,18 @@ def infer_schema(cells: DataFrame, keep_text: Collection[str] = ()) -> T.StructT
     n_digits = F.octet_length(cell) - (cell.startswith("-") | cell.startswith("+")).cast("int")
 
     def classify(rows: DataFrame, names: Sequence[str]) -> None:
-        seen = _cell_rows(rows, names).where(cell.isNotNull()).groupBy("position", its_kind).agg(F.max(n_digits))
+        filled = _cell_rows(rows, names).where(cell.isNotNull())
+        if iso_times:
+            filled = filled.withColumn("cell", iso_as_plain_time(cell))
+        seen = filled.groupBy("position", its_kind).agg(F.max(n_digits))
         for position, kind, most in seen.collect():
             digits[names[position]][Kind(kind)] = max(digits[names[position]].get(kind, 0), most)
 
     def unsurprising(name: str) -> Column:
         text = column(name).cast("string")
-        return text.isNull() | plainly_fits(text, _narrowest_type(digits[name])) if digits[name] else text.isNull()
+        if not digits[name]:
+            return text.isNull()
+        return text.isNull() | plainly_fits(text, _narrowest_type(digits[name]), iso_times)
 
     classify(literal_table(cells.sparkSession, cells.take(_FIRST_ROWS), cells.schema).coalesce(1), names)
     if undecided := [name for name in names if not digits[name] or _narrowest_type(digits[name]) != T.StringType()]:

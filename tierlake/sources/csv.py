@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tierlake.functions.cells import column_names, count_cells, positional_names, text_schema
 from tierlake.functions.columns import column
-from tierlake.functions.fitting import iso_as_plain_time
+from tierlake.functions.fitting import iso_as_plain_time, utc_time
 from tierlake.operators.column_types import conform, infer_schema
 from tierlake.sources import files
 from tierlake.sources.lines import delivery_order, file_headers
@@ -74,9 +74,13 @@ def read_csv(
         return conform(_with_plain_times(cells, schema) if iso_times else cells, schema)
     if not infer:
         return cells
-    inferred = infer_schema(_with_plain_times(cells) if iso_times else cells, keep_text)
-    cells = _with_plain_times(cells, inferred) if iso_times else cells
-    return cells.select(*[column(field.name).cast(field.dataType) for field in inferred])
+
+    def typed(field: T.StructField) -> Column:
+        if iso_times and field.dataType == T.TimestampNTZType():
+            return utc_time(column(field.name).cast("string")).alias(field.name)
+        return column(field.name).cast(field.dataType)
+
+    return cells.select(*map(typed, infer_schema(cells, keep_text, iso_times)))
 
 
 def write_csv(frame: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> int:
@@ -157,11 +161,10 @@ def _most_cells(spark: SparkSession, path: str) -> int:
     return spark.read.text(path).agg(F.max(count_cells(F.col("value")))).first()[0] or 1
 
 
-def _with_plain_times(cells: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """The cells with ISO times in the plain form: in every column, or where the schema has a timestamp."""
+def _with_plain_times(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """The cells with ISO times in the plain form where the schema has a timestamp."""
     times = (T.TimestampNTZType, T.TimestampType)
-    places = [n for n, field in enumerate(schema) if isinstance(field.dataType, times)] if schema else None
-    names = cells.columns if places is None else [cells.columns[place] for place in places]
+    names = [name for name, field in zip(cells.columns, schema) if isinstance(field.dataType, times)]
     return cells.withColumns({name: iso_as_plain_time(column(name).cast("string")) for name in names})
 
 
