@@ -3,14 +3,18 @@ from collections import Counter
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import assert_passes_other_columns, corpus, edited, odd_rows, prose
+from tierlake.llm import source_search, substring_dedup
 from tierlake.llm.compact_windows import PassageSettings, wide_nodes
+from tierlake.llm.rare_shingles import Shingles
 from tierlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
+from tierlake.sources.workspace import WorkFolder
 
 
 def around(doc_id, passage):
@@ -139,5 +143,54 @@ def test_near_copies_behind_earlier_variants_and_quotes_are_cut_as_by_brute_forc
     assert missed.total() == 0, missed
 
 
+def variants(n_texts, n_words):
+    """Made-up variants of one text, each with about one word in twenty replaced or left out."""
+    draw, words = random.Random(0), prose("template", n_words).split()
+    return [
+        " ".join(draw.choice(["", f"edit{n}"]) if draw.random() < 0.05 else word for word in words)
+        for n in range(n_texts)
+    ]
+
+
+def test_variants_of_one_text_are_not_stored_in_pairs_and_tiles_change_nothing(spark, monkeypatch):
+    docs, n_pairs, store = corpus(spark, enumerate(variants(300, 150))), [], WorkFolder.store
+
+    def counting_pairs(folder, frame):
+        stored = store(folder, frame)
+        if "source_begin" in stored.columns:
+            n_pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(WorkFolder, "store", counting_pairs)
+    found = repeated_passages(docs).collect()
+    assert len({row.doc_id for row in found}) > 200 and sum(n_pairs) < 10 * 300
+    monkeypatch.setattr(substring_dedup, "_TILE_EXCERPT_BYTES", 20_000)
+    monkeypatch.setattr(substring_dedup, "_TILE_SOURCE_BYTES", 60_000)
+    assert sorted(repeated_passages(docs).collect()) == sorted(found)
+
+
+@pytest.mark.parametrize("probed_share", [0.02, 0.3])
+def test_regions_that_are_ruled_out_hold_no_further_passage(monkeypatch, probed_share):
+    settings, plain = PassageSettings(), variants(60, 200)
+    reordered = [text[500:] + " " + text[:500] for text in plain[:10]]
+    stuttering = [text[:400] + text[300:] for text in plain[10:20]]
+    texts = [text.encode() for text in random.Random(0).sample([*reordered, *stuttering, *plain[20:]], 60)]
+    shingles = Shingles(pa.array(texts), settings)
+    ones = np.ones(len(shingles.hashes), np.int64)
+    probed = np.flatnonzero(np.random.default_rng(0).random(len(ones)) < probed_share)
+    areas = [
+        {**area, "key": n, "excerpt": texts[n][area["begin"] : area["end"]], "bucket": 0}
+        | {"settled": [{"begin": 100, "end": 600}] * (n % 2)}
+        for n, own in enumerate(source_search.probed_areas(shingles.windows(probed, n=ones, home=ones)).to_pylist())
+        for area in own
+    ]
+    whole = [{"begin": 0, "end": max(map(len, texts))}]
+    sources = [{"source": n, "text": text, "lot": 0.0, "regions": whole} for n, text in enumerate(texts)]
+    tile = pa.Table.from_pylist(areas), pa.Table.from_pylist(sources), 32, 1, settings
+    screened = source_search.further_passages(*tile)
+    monkeypatch.setattr(source_search._Tile, "_promising", lambda *_: slice(None))
+    assert len(screened) > 100 and screened == source_search.further_passages(*tile)
+
+
 def test_an_empty_table(spark):
     assert repeated_passages(corpus(spark, [])).count() == 0

@@ -28,6 +28,12 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort. For hashes, NumPy's two vectorized sorts are faster than its one stable sort."""
+    order = np.argsort(values)
+    return np.sort(run_heads(values[order]).cumsum() << 32 | order) & (2**32 - 1)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of some consecutive groups begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

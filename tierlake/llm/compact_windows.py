@@ -210,10 +210,11 @@ def windows_by_text(
     first_word: np.ndarray,
     last_word: np.ndarray,
     settings: PassageSettings,
+    **more: np.ndarray,
 ) -> pa.Array:
     end = words.ends[last_word + settings.min_words - 1]
     fields = {"function": function, "first": words.begins[first_word], "last": words.begins[last_word], "end": end}
-    windows = structs(minhash=minhash, **{name: values.astype(np.int32) for name, values in fields.items()})
+    windows = structs(minhash=minhash, **{name: values.astype(np.int32) for name, values in fields.items()}, **more)
     return lists_by_owner(text, len(words.counts), windows)
 
 

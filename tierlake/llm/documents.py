@@ -23,6 +23,17 @@ def document_key() -> Column:
     return F.struct(*fields).alias("key")
 
 
+def shortest_key(docs: DataFrame) -> Column:
+    """Like :func:`document_key`, but the bare id if each row has its own. That is far cheaper to shuffle and group."""
+    key = F.col("doc_id").cast("long").alias("key")
+    return key if docs.groupBy(key).count().where("key IS NULL OR count > 1").isEmpty() else document_key()
+
+
+def id_in(frame: DataFrame, name: str) -> Column:
+    """The document id in a column of keys of either form."""
+    return F.col(name) if dict(frame.dtypes)[name] == "bigint" else F.col(name).doc_id
+
+
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The given columns beside ``row``, a struct of the whole input row, whose names thus clash with nothing."""
     return docs.select(F.struct("*").alias("row"), *columns)
@@ -62,9 +73,9 @@ def matching(frame: DataFrame, stored: DataFrame, name: str = "key") -> DataFram
     return frame.where(maybe_in(stored, name)).join(stored, name)
 
 
-def annotated(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def annotated(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
     """Packed documents, left-joined with stored findings by key. Most of those without any skip the shuffle."""
-    rows, suspected = packed(docs, document_key()), maybe_in(findings, "key")
+    rows, suspected = packed(docs, document_key() if key is None else key), maybe_in(findings, "key")
     joined = rows.where(suspected).join(findings, "key", "left")
     return joined.unionByName(rows.where(~suspected), allowMissingColumns=True)
 

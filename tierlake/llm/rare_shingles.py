@@ -1,6 +1,7 @@
 """Looking up near copies of a stretch by its rarest shingles, which no third text can hide as it can a min-hash.
 
-The window of a shingle is all stretches that hold it, and its ``minhash`` is the shingle's own hash.
+The window of a shingle is all stretches that hold it, and its ``minhash`` is the shingle's own hash. Shingles that
+first occur in the same document, like those of one template, have the same ``home``.
 """
 
 from __future__ import annotations
@@ -8,25 +9,58 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tierlake.llm.arrays import blocks, lists_by_owner, offsets_of, ranges, run_heads, scrambled, structs
+from tierlake.llm.arrays import blocks, lists_by_owner, offsets_of, ranges, run_heads, scrambled, stable_order, structs
 from tierlake.llm.compact_windows import PassageSettings, flattened, starts_within, windows_by_text
 from tierlake.llm.words import Words
 
-PROBES = "struct<windows array<struct<minhash long, function int, first int, last int, end int>>, counts array<long>>"
+SHINGLES = "array<struct<minhash long, place int, state int>>"
+PROBES = "array<struct<minhash long, function int, first int, last int, end int, n long, home long>>"
+
+# The states of a shingle: in no settled passage, with or without a repeated shingle close by, or else in one, with or
+# without an unsettled shingle close by.
+REPETITIVE, UNSETTLED, BORDERING, SETTLED = range(4)
 
 _CELLS_AT_ONCE = 1 << 18
 
 
-def shingle_windows(texts: pa.Array, regions: pa.Array, settings: PassageSettings) -> pa.Array:
-    """The windows of all shingles in the regions."""
-    shingles = _Shingles(texts, settings)
-    return shingles.windows(np.flatnonzero(shingles.begin_within(regions, settings.shingle_words)))
+def shingle_windows(texts: pa.Array, regions: pa.Array, settled: pa.Array, settings: PassageSettings) -> pa.Array:
+    """The windows of all shingles in the regions, each as its hash, ``place`` in its text and ``state``."""
+    shingles, width = Shingles(texts, settings), settings.width
+    number = np.arange(len(shingles.hashes))
+
+    def near(marked: np.ndarray) -> np.ndarray:
+        return _sums(marked, (number - width).clip(0), (number + width).clip(0, len(number))) > 0
+
+    unsettled = ~shingles.begin_within(settled, settings.shingle_words)
+    repeats = (shingles.previous >= 0) & (number - shingles.previous <= width)
+    states = [unsettled & near(repeats), unsettled, near(unsettled)], [REPETITIVE, UNSETTLED, BORDERING]
+    places = np.flatnonzero(shingles.begin_within(regions, settings.shingle_words))
+    low, _, least = shingles.runs(places, state=np.select(*states, SETTLED).astype(np.int32))
+    text, hashes = shingles.text[low], shingles.hashes[low].view(np.int64)
+    place = (low - shingles.bounds[text]).astype(np.int32)
+    return lists_by_owner(text, len(texts), structs(minhash=hashes, place=place, **least))
+
+
+def may_have_source(known: pa.Array, settings: PassageSettings) -> pa.Array:
+    """Whether a text may have anything to look up, by the ``place`` and ``state`` of the shingles known from others.
+
+    A stretch without repeats needs most of its shingles known, an unsettled one among them.
+    """
+    text, (place, state) = flattened(known, "place", "state")
+    position = text << 32 | place
+    order = np.argsort(position)
+    n_needed = max(1, settings.width - int(_may_lack(settings.width, settings)))
+    first = np.arange(len(order) - n_needed + 1)
+    last = first + n_needed - 1
+    close = position[order[last]] - position[order[first]] < settings.width
+    dense = first[close & (_sums(state[order] <= UNSETTLED, first, last + 1) > 0)]
+    return pa.array(np.isin(np.arange(len(known)), np.append(text[dense], text[state == REPETITIVE])))
 
 
 def probing_windows(
     texts: pa.Array, regions: pa.Array, settled: pa.Array, known: pa.Array, settings: PassageSettings
 ) -> pa.Array:
-    """The ``windows`` of the shingles to look up for the stretches in the regions, and their ``counts``.
+    """The windows of the shingles to look up for the stretches in the regions, with their ``n`` and ``home``.
 
     ``known`` lists the shingles that an earlier text has too, with their count ``n``. A source that is like a stretch,
     in a passage that goes beyond the settled ones, has a shingle of each of these four sets:
@@ -38,8 +72,9 @@ def probing_windows(
 
     So only the set with the fewest occurrences is looked up. Around boilerplate there is mostly one that has none.
     """
-    shingles, width = _Shingles(texts, settings), settings.width
-    counts, unsettled = shingles.counts(known), ~shingles.begin_within(settled, settings.shingle_words)
+    shingles, width = Shingles(texts, settings), settings.width
+    counts, homes = shingles.looked_up(known, "n", "home")
+    unsettled = ~shingles.begin_within(settled, settings.shingle_words)
     first = np.flatnonzero(shingles.begin_within(regions, settings.min_words))
     n_new = _sums((counts == 0) & (shingles.previous < 0), first, first + width)
     first = first[(n_new <= _may_lack(width, settings)) & (_sums(counts * unsettled, first, first + width) > 0)]
@@ -55,12 +90,10 @@ def probing_windows(
         sets = np.stack([rarest, unsettled[own], before >= shingles.bounds[text], after < shingles.bounds[text + 1]])
         cheapest = (counts[places] * sets).sum(axis=2).argmin(axis=0), np.arange(len(own))
         chosen[places[cheapest][sets[cheapest]]] = True
-    probes = np.flatnonzero(chosen & (counts > 0))
-    found = lists_by_owner(shingles.text[probes], len(texts), pa.array(counts[probes]))
-    return structs(windows=shingles.windows(probes), counts=found)
+    return shingles.windows(np.flatnonzero(chosen & (counts > 0)), n=counts, home=homes)
 
 
-class _Shingles:
+class Shingles:
     """The shingles of some texts, numbered through. ``previous`` is the last equal one of the same text, or -1."""
 
     def __init__(self, texts: pa.Array, settings: PassageSettings):
@@ -69,7 +102,7 @@ class _Shingles:
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.first_word = ranges(self.words.bounds[:-1], np.diff(self.bounds))
         self.keys = _keys(self.text, self.hashes)
-        order = np.argsort(self.keys, kind="stable")
+        order = stable_order(self.keys)
         self.previous = np.empty_like(order)
         self.previous[order] = np.where(run_heads(self.keys[order]), -1, np.roll(order, 1))
 
@@ -79,27 +112,32 @@ class _Shingles:
         inside[starts_within(self.words, spans, n_words)] = True
         return inside[self.first_word]
 
-    def counts(self, known: pa.Array) -> np.ndarray:
-        """The ``n`` that each shingle has in its text's list, or 0."""
-        text, (hashes, n) = flattened(known, "minhash", "n")
-        keys = _keys(text, hashes)
+    def looked_up(self, known: pa.Array, *names: str) -> list[np.ndarray]:
+        """The named fields that each shingle has in its text's list, under the ``place`` of any equal one, or 0."""
+        text, (place, *fields) = flattened(known, "place", *names)
+        keys = self.keys[self.bounds[text] + place]
         order = np.argsort(keys)
-        place = np.searchsorted(keys[order], self.keys)
-        return np.append(n[order], 0)[place] * (np.append(keys[order], np.uint64(0))[place] == self.keys)
+        entry = np.searchsorted(keys[order], self.keys)
+        listed = np.append(keys[order], np.uint64(0))[entry] == self.keys
+        return [np.append(field[order], 0)[entry] * listed for field in fields]
 
-    def windows(self, places: np.ndarray) -> pa.Array:
-        """Equal shingles close together share a window, so that two repetitive texts make few matches."""
-        width = self.settings.width
-        places = places[np.argsort(self.keys[places], kind="stable")]
+    def runs(self, places: np.ndarray, **by_shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+        """The first and last place of each run of equal shingles close together, and its least of each given value."""
+        places = places[stable_order(self.keys[places])]
         heads = run_heads(self.keys[places])
-        heads[1:] |= np.diff(places) > width
-        low, high = places[heads], places[np.roll(heads, -1)]
-        order = np.argsort(low)
-        low, high, text = low[order], high[order], self.text[low[order]]
+        heads[1:] |= np.diff(places) > self.settings.width
+        starts, order = np.flatnonzero(heads), np.argsort(places[heads])
+        least = {name: np.minimum.reduceat(values[places], starts)[order] for name, values in by_shingle.items()}
+        return places[heads][order], places[np.roll(heads, -1)][order], least
+
+    def windows(self, places: np.ndarray, **by_shingle: np.ndarray) -> pa.Array:
+        """Equal shingles close together share a window, so that two repetitive texts make few matches."""
+        low, high, least = self.runs(places, **by_shingle)
+        width, text = self.settings.width, self.text[low]
         first = self.first_word[np.maximum(low - width + 1, self.bounds[text])]
         last = self.first_word[np.minimum(high, self.bounds[text + 1] - width)]
         hashes = self.hashes[low].view(np.int64)
-        return windows_by_text(self.words, text, hashes, np.zeros_like(text), first, last, self.settings)
+        return windows_by_text(self.words, text, hashes, np.zeros_like(text), first, last, self.settings, **least)
 
 
 def _keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:

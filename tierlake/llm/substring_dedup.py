@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import sliced_udf
@@ -32,14 +32,19 @@ from tierlake.llm.compact_windows import (
     verbatim_windows,
     verified_passages,
 )
-from tierlake.llm.documents import annotated, document_key, matching, maybe_in, unpacked
+from tierlake.llm.documents import annotated, document_key, id_in, matching, maybe_in, shortest_key, unpacked
 from tierlake.llm.expressions import let, running
-from tierlake.llm.rare_shingles import PROBES, probing_windows, shingle_windows
+from tierlake.llm.rare_shingles import PROBES, SETTLED, SHINGLES, may_have_source, probing_windows, shingle_windows
+from tierlake.llm.source_search import AREAS, further_passages, probed_areas
 from tierlake.sources.workspace import WorkFolder, scratch
 
 _MATCHES_AT_ONCE = 100_000
 # Each step of the search for near copies tries this many times more of a shingle's sources, until it has tried all.
 _WIDENING = 32
+_SEEKERS_PER_BUCKET = 256
+# About this much of a bucket's excerpts meets this much of its sources in one task.
+_TILE_EXCERPT_BYTES = 1 << 20
+_TILE_SOURCE_BYTES = 3 << 20
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -49,7 +54,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     ``source_end`` and their exact ``similarity``. Passages may overlap. Texts of too few words, empty and null ones
     too, have none; nor does a text repeat itself. Rows that repeat both id and text count as one document.
     """
-    return _passages_by_document(docs, settings).select("key.doc_id", F.inline("passages"))
+    found = _passages_by_document(docs, shortest_key(docs), settings)
+    return found.select(id_in(found, "key").alias("doc_id"), F.inline("passages"))
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -66,36 +72,43 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         return F.zip_with(resumes, pauses, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
 
     shortened = F.when(passages.isNull(), text).otherwise(F.array_join(let(text.cast("binary"), pieces), ""))
-    rows = annotated(docs, _passages_by_document(docs, settings))
+    key = shortest_key(docs)
+    rows = annotated(docs, _passages_by_document(docs, key, settings), key)
     return unpacked(rows, text=shortened, passages=F.coalesce(passages, F.array()), n_repeats=F.zeroifnull("n_repeats"))
 
 
-def _passages_by_document(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    texts = docs.select(document_key(), F.col("text").cast("binary").alias("text"))
-    with scratch(docs.sparkSession, "compact-windows") as work:
+def _passages_by_document(docs: DataFrame, key: Column, settings: PassageSettings) -> DataFrame:
+    # The lot, from 0 to 1, decides how soon a document is tried as a source of near copies.
+    lot = F.pmod(F.xxhash64(document_key()), F.lit(2**30)) / 2**30
+    with_lots = docs.select(key, F.col("text").cast("binary").alias("text"), lot.alias("lot"))
+    texts = with_lots.drop("lot")
+    with scratch(docs.sparkSession, "compact-windows", compact=True) as work:
         windows = sliced_udf(partial(compact_windows, settings=settings), WINDOWS)("text")
-        matches = _matches(texts.select("key", windows.alias("windows")), work)
-        passages = _verified(matches, texts, work, settings)
-
-        rematched = _matches(_unsettled_stretches(matches, passages, texts, work, settings), work)
-        passages = passages.union(_verified(rematched, texts, work, replace(settings, n_hashes=1, min_agreeing=1)))
-        passages = _with_hidden_near_copies(matches, passages, texts, work, settings)
+        with scratch(docs.sparkSession, "matches", compact=True) as passing:
+            matches = _matches(texts.select("key", windows.alias("windows")), passing)
+            passages = _verified(matches, texts, work, settings)
+            crowded = passing.store(_with_settled(_crowded_regions(matches, settings), passages))
+            suspects = work.store(matching(with_lots, crowded))
+
+        passages = passages.union(_hidden_verbatim_copies(suspects, work, settings))
+        passages = _with_hidden_near_copies(suspects, passages, work, settings)
         roles = passages.drop("source").union(passages.select("source", F.lit(None)))
         own, n_repeats = F.sort_array(F.collect_set("passage")), F.count_if(F.isnull("passage"))
         gathered = roles.groupBy("key").agg(own.alias("passages"), n_repeats.alias("n_repeats"))
         return WorkFolder(docs.sparkSession, "passages").store(gathered)
 
 
-def _matches(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
+def _matches(windows_by_document: DataFrame, work: WorkFolder, with_own: bool = True) -> DataFrame:
     """For each document and ``source``: its windows whose min-hash that source has first, beside the source's.
 
-    A document can be its own source. A match is ``crowded`` if a third window has its min-hash.
+    ``with_own``, a document can be its own source. A match is ``crowded`` if a third window has its min-hash.
     """
-    with scratch(windows_by_document.sparkSession, "windows") as passing:
-        shared = _shared_windows(windows_by_document, passing)
+    with scratch(windows_by_document.sparkSession, "windows", compact=True) as passing:
+        shared = _shared_windows(windows_by_document, passing, with_own)
         window, earliest = F.struct("key", "first", "last", "end"), F.col("earliest")
         groups = shared.groupBy("minhash").agg(F.min(window).alias("earliest"), F.count("*").alias("n"))
-        later = shared.join(passing.store(groups.where("n > 1")), "minhash").where(window != earliest)
+        is_later = window != earliest if with_own else F.col("key") != earliest.key
+        later = shared.join(passing.store(groups.where("n > 1")), "minhash").where(is_later)
 
         in_source = (earliest[name].alias(f"source_{name}") for name in ("first", "last", "end"))
         match = F.struct("first", "last", "end", "function", *in_source, (F.col("n") > 2).alias("crowded"))
@@ -103,10 +116,11 @@ def _matches(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
         return work.store(pairs.agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
 
-def _shared_windows(windows_by_document: DataFrame, work: WorkFolder) -> DataFrame:
-    """A row for each window whose min-hash another one has too, and for a few others."""
+def _shared_windows(windows_by_document: DataFrame, work: WorkFolder, with_own: bool) -> DataFrame:
+    """A row for each window whose min-hash another document has too, or ``with_own`` its own, and for a few others."""
     stored = work.store(windows_by_document)
-    minhashes = stored.select(F.explode("windows.minhash").alias("minhash"))
+    counted = F.col("windows.minhash") if with_own else F.array_distinct("windows.minhash")
+    minhashes = stored.select(F.explode(counted).alias("minhash"))
     repeated = work.store(minhashes.groupBy("minhash").count().where("count > 1").drop("count"))
     return stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
 
@@ -122,32 +136,26 @@ def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings:
 
     sourced = matching(texts.withColumnRenamed("key", "source"), regions, "source")
     sourced = sourced.withColumn("original", excerpt("source_begin", "source_end")).drop("text")
-    both = texts.where(maybe_in(regions, "key")).join(sourced, "key")
+    both = texts.where(maybe_in(regions, "key")).join(sourced, "key").withColumn("source_id", id_in(sourced, "source"))
     alike = sliced_udf(partial(verified_passages, settings=settings), PASSAGES)(excerpt("begin", "end"), "original")
     passage = F.expr(
-        "struct(begin + alike.begin AS begin, begin + alike.end AS end, source.doc_id AS source_id,"
+        "struct(begin + alike.begin AS begin, begin + alike.end AS end, source_id,"
         " source_begin + alike.source_begin AS source_begin, source_begin + alike.source_end AS source_end,"
         " alike.similarity AS similarity)"
     )
     return work.store(both.withColumn("alike", F.explode(alike)).select("key", "source", passage.alias("passage")))
 
 
-def _unsettled_stretches(
-    matches: DataFrame, passages: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings
-) -> DataFrame:
-    """The stretches in no passage whose verbatim copies may be hidden from one another.
-
-    Copies are matched with the first of them unless it is the earliest under too few hash functions. Under all the
-    others, each copy's window is then a crowded match.
-    """
-    suspects = _crowded_regions(matches, settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
-    suspects = work.store(_with_settled(suspects, passages))
-    windows = sliced_udf(partial(verbatim_windows, settings=settings), WINDOWS)("text", "regions", "settled")
-    return matching(texts, suspects).select("key", windows.alias("windows"))
+def _hidden_verbatim_copies(suspects: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
+    """The passages among the unsettled stretches whose verbatim copies may be ``hidden`` from one another."""
+    windows = sliced_udf(partial(verbatim_windows, settings=settings), WINDOWS)("text", "hidden", "settled")
+    stretches = suspects.where(F.size("hidden") > 0).select("key", windows.alias("windows"))
+    matches = _matches(stretches, work, with_own=False)
+    return _verified(matches, suspects.select("key", "text"), work, replace(settings, n_hashes=1, min_agreeing=1))
 
 
 def _with_hidden_near_copies(
-    matches: DataFrame, passages: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings
+    suspects: DataFrame, passages: DataFrame, work: WorkFolder, settings: PassageSettings
 ) -> DataFrame:
     """The passages, and those whose source an earlier window has hidden.
 
@@ -155,64 +163,119 @@ def _with_hidden_near_copies(
     each shingle are tried first, so a large group of near copies is settled without meeting in all pairs. A document
     leaves the search only when it has nothing to look up or has met all sources.
     """
-    crowded = work.store(_crowded_regions(matches, settings.n_hashes, 1))
-    suspects = work.store(matching(texts, crowded))
-    holders = _shingle_holders(suspects, work, settings)
-    known = holders.where("is_later").groupBy("key").agg(F.collect_set(F.struct("minhash", "n")).alias("known"))
+    windows = sliced_udf(partial(shingle_windows, settings=settings), SHINGLES)("text", "regions", "settled")
+    shingles = work.store(suspects.select("key", "lot", F.length("text").alias("n_bytes"), windows.alias("windows")))
+    shared = work.store(_shared_shingles(shingles))
+    known = _known_shingles(shingles, shared, work, settings)
     probes = sliced_udf(partial(probing_windows, settings=settings), PROBES)("text", "regions", "settled", "known")
 
-    pending, n_sources, commonest = suspects.join(known, "key"), _WIDENING, F.array_max("counts")
+    pending = matching(suspects.select("key", "text", "regions"), known)
+    n_sources, commonest = _WIDENING, F.array_max("windows.n")
     while True:
-        probing = _with_settled(pending, passages).select("*", F.inline(F.array(probes))).where(F.size("windows") > 0)
-        probing, n_needed = work.store_measured(probing, F.max(commonest))
+        probing = _with_settled(pending, passages).withColumn("windows", F.explode(F.array(probes)))
+        probing, n_needed = work.store_measured(probing.where(F.size("windows") > 0), F.max(commonest))
         if not n_needed:
             return passages
-        rematched = _shingle_matches(probing, holders, n_sources)
-        found = _verified(rematched, suspects.drop("regions"), work, replace(settings, n_hashes=1, min_agreeing=1))
-        passages = passages.union(work.store(_further_passages(found, probing)))
+        passages = passages.union(_further_passages(probing, shingles, suspects, n_sources, work, settings))
         if n_needed <= n_sources:
             return passages
         pending = probing.where(commonest > n_sources).select(*pending.columns)
         n_sources *= _WIDENING
 
 
-def _shingle_holders(suspects: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
-    """The windows of the shingles that several suspects have, with their count ``n`` and whether one ``is_later``."""
-    with scratch(suspects.sparkSession, "shingles") as passing:
-        windows = sliced_udf(partial(shingle_windows, settings=settings), WINDOWS)("text", "regions")
-        shared = _shared_windows(suspects.select("key", windows.alias("windows")), passing)
-        extremes = F.min("key").alias("earliest"), F.max("key").alias("latest")
-        groups = shared.groupBy("minhash").agg(*extremes, F.count("*").alias("n"))
-        holders = shared.join(passing.store(groups.where("earliest != latest").drop("latest")), "minhash")
-        return work.store(holders.withColumn("is_later", F.col("key") != F.col("earliest")).drop("earliest"))
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """The shingles that several documents have, with the ``earliest`` of those and their count ``n``."""
+    extremes = F.min("key").alias("earliest"), F.max("key").alias("latest")
+    groups = _holdings(shingles).groupBy("minhash").agg(*extremes, F.count("*").alias("n"))
+    return groups.where("earliest != latest").drop("latest")
+
 
+def _known_shingles(shingles: DataFrame, shared: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
+    """For each document that may have a hidden source, the shingles ``known`` from earlier ones."""
+    maybe_shared = maybe_in(shared, "minhash")
 
-def _shingle_matches(probing: DataFrame, holders: DataFrame, n_sources: int) -> DataFrame:
-    """Like :func:`_matches`, with the earlier ones of about ``n_sources`` holders, or of all if there are no more."""
-    tried = holders.where(F.pmod(F.xxhash64("key"), F.lit(2**30)) / 2**30 * F.col("n") < n_sources)
-    in_source = {name: f"source_{name}" for name in ("first", "last", "end")}
-    sources = tried.select("minhash", F.col("key").alias("source"), *in_source).withColumnsRenamed(in_source)
-    pairs = probing.select("key", F.inline("windows")).join(sources, "minhash").where(F.col("source") < F.col("key"))
-    match = F.struct("first", "last", "end", "function", *in_source.values())
-    return pairs.groupBy("key", "source").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    def known(windows: DataFrame, *fields: Column | str) -> DataFrame:
+        later = windows.where(maybe_shared).join(shared, "minhash").where("key != earliest")
+        return later.groupBy("key").agg(F.collect_list(F.struct("place", *fields)).alias("known"))
 
+    outlines = known(shingles.select("key", F.inline("windows")).where(F.col("state") != SETTLED), "state")
+    possible = sliced_udf(partial(may_have_source, settings=settings), "boolean", _MATCHES_AT_ONCE)("known")
+    seekers = work.store(outlines.where(possible).select("key"))
+    windows = shingles.where(maybe_in(seekers, "key")).select("key", F.inline("windows"))
+    return work.store(known(windows, "n", F.xxhash64("earliest").alias("home")))
 
-def _further_passages(found: DataFrame, probing: DataFrame) -> DataFrame:
-    """The found passages that lie in no settled one, each with the earliest of its sources."""
-    begin, end = F.col("passage.begin"), F.col("passage.end")
-    covered = F.exists("settled", lambda settled: (settled.begin <= begin) & (end <= settled.end))
-    further = found.join(probing.select("key", "settled"), "key").where(~covered.eqNullSafe(True))
-    earliest = further.groupBy("key", begin, end).agg(F.min(F.struct("source", "passage")).alias("earliest"))
-    return earliest.select("key", "earliest.*")
 
+def _further_passages(
+    probing: DataFrame,
+    shingles: DataFrame,
+    suspects: DataFrame,
+    n_sources: int,
+    work: WorkFolder,
+    settings: PassageSettings,
+) -> DataFrame:
+    """The passages in no settled one, each with its earliest source among about ``n_sources`` holders of each probe.
+
+    The excerpts around probes meet the holders in a bucket chosen by the probe's home. The variants of one text thus
+    travel to a few buckets, and not once for each pair of them.
+    """
+    spark = probing.sparkSession
+    n_buckets = max(spark.sparkContext.defaultParallelism, probing.count() // _SEEKERS_PER_BUCKET)
+    begin, end = F.col("begin"), F.col("end")
+    areas = probing.select("*", F.inline(sliced_udf(probed_areas, AREAS, _MATCHES_AT_ONCE)("windows"))).select(
+        "key",
+        "begin",
+        "probes",
+        F.col("text").substr(begin + 1, end - begin).alias("excerpt"),
+        F.filter("settled", lambda settled: (settled.begin < end) & (begin < settled.end)).alias("settled"),
+        F.explode(F.array_distinct(F.transform("probes.home", lambda home: F.pmod(home, n_buckets)))).alias("bucket"),
+    )
+    with scratch(spark, "tiles", compact=True) as passing:
+        probed = probing.select("key", F.inline("windows")).withColumn("bucket", F.pmod("home", n_buckets))
+        probed = passing.store(probed.groupBy("minhash", "n", "bucket").agg(F.max("key").alias("latest")))
+        holders = matching(_holdings(shingles), probed, "minhash").where("key < latest")
+        tried = holders.where(F.col("lot") * F.col("n") < n_sources).select("key", "bucket", "n_bytes")
+        tried, areas = passing.store(tried.distinct()), passing.store(areas)
+        sources = matching(suspects.select("key", "text", "regions", "lot"), tried).withColumnRenamed("key", "source")
+
+        rows = areas.groupBy("bucket").agg(F.ceil(F.sum(F.length("excerpt")) / _TILE_EXCERPT_BYTES).alias("n_row"))
+        columns = tried.groupBy("bucket").agg(F.ceil(F.sum("n_bytes") / _TILE_SOURCE_BYTES).alias("n_column"))
+        grids = passing.store(rows.join(columns, "bucket"))
+        tiles = _tiled(areas, grids, "key", "row", "column").cogroup(_tiled(sources, grids, "source", "column", "row"))
 
-def _crowded_regions(matches: DataFrame, n_hashes: int, min_crowded: int) -> DataFrame:
-    """Each document's ``regions`` whose stretches are in crowded matches under ``min_crowded`` hash functions."""
+        def compare(areas, sources):
+            return further_passages(areas, sources, n_sources, n_buckets, settings)
+
+        key, spans = dict(probing.dtypes)["key"], "begin int, end int, source_begin int, source_end int"
+        found = tiles.applyInArrow(compare, f"key {key}, source {key}, {spans}, similarity double")
+        source_id = id_in(found, "source").alias("source_id")
+        passage = F.struct("begin", "end", source_id, "source_begin", "source_end", "similarity").alias("passage")
+        earliest = found.groupBy("key", "begin", "end").agg(F.min(F.struct("source", passage)).alias("earliest"))
+        return work.store(earliest.select("key", "earliest.*"))
+
+
+def _tiled(side: DataFrame, grids: DataFrame, key: str, own: str, across: str) -> GroupedData:
+    """Each document in one of its bucket's ``own`` lines of tiles, and there in every tile ``across``."""
+    line, tiles = F.pmod(F.xxhash64(key), f"n_{own}"), F.explode(F.sequence(F.lit(0), F.col(f"n_{across}") - 1))
+    placed = side.join(F.broadcast(grids), "bucket").withColumn(own, line).withColumn(across, tiles)
+    return placed.drop("n_row", "n_column").groupBy("bucket", "row", "column")
+
+
+def _holdings(shingles: DataFrame) -> DataFrame:
+    return shingles.select("key", "lot", "n_bytes", F.explode("windows.minhash").alias("minhash"))
+
+
+def _crowded_regions(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each document's ``regions`` whose stretches are in crowded matches, and those where copies may be ``hidden``.
+
+    Verbatim copies are matched with the first of them unless it is the earliest under too few hash functions. Under
+    all the others, each copy's window is then a crowded match.
+    """
     matched = matches.select("key", F.explode("matches").alias("match")).where("match.crowded")
     from_any_source = F.col("match").withField("source_first", F.lit(0))
     crowded = matched.groupBy("key").agg(F.sort_array(F.collect_list(from_any_source)).alias("matches"))
-    regions = _regions(F.col("matches"), n_hashes, min_crowded)
-    return crowded.select("key", F.explode(F.array(regions)).alias("regions")).where(F.size("regions") > 0)
+    regions = _regions(F.col("matches"), settings.n_hashes, 1)
+    hidden = _regions(F.col("matches"), settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
+    return crowded.select("key", regions.alias("regions"), hidden.alias("hidden"))
 
 
 def _with_settled(documents: DataFrame, passages: DataFrame) -> DataFrame:

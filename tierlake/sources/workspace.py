@@ -19,6 +19,9 @@ from tierlake.sources.measuring import measuring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Version 2 pages hold numbers as differences, which suits rising offsets. Hashes gain nothing from a dictionary.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a local session may go without one."""
@@ -34,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
 class WorkFolder:
     """A new folder with a name of its own, by default in the shared folder.
 
-    This is the only kind of folder that the library deletes, and only through the object that made it.
+    This is the only kind of folder that the library deletes, and only through the object that made it. A ``compact``
+    one encodes its tables for bulky texts, hashes and offsets.
     """
 
-    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None, compact: bool = False):
         self._spark = spark
+        self._encoding = _COMPACT if compact else {}
         self._tables = 0
         self.path = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
@@ -51,7 +56,7 @@ class WorkFolder:
         """
         self._tables += 1
         path = f"{self.path}/table-{self._tables}"
-        frame.write.options(**files.parquet_write_options(self._spark, path)).parquet(path)
+        frame.write.options(**files.parquet_write_options(self._spark, path), **self._encoding).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def store_measured(self, frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -66,9 +71,9 @@ class WorkFolder:
 
 
 @contextmanager
-def scratch(spark: SparkSession, label: str) -> Iterator[WorkFolder]:
+def scratch(spark: SparkSession, label: str, compact: bool = False) -> Iterator[WorkFolder]:
     """A working folder that is removed at the end of the block."""
-    folder = WorkFolder(spark, label)
+    folder = WorkFolder(spark, label, compact=compact)
     try:
         yield folder
     finally:
