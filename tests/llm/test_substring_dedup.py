@@ -1,20 +1,22 @@
 import random
 from collections import Counter
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import assert_passes_other_columns, corpus, edited, odd_rows, prose
 from tierlake.llm import source_search, substring_dedup
-from tierlake.llm.compact_windows import PassageSettings, wide_nodes
+from tierlake.llm.compact_windows import PassageSettings, verified_passages, wide_nodes
 from tierlake.llm.rare_shingles import Shingles
 from tierlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
-from tierlake.sources.workspace import WorkFolder
+from tierlake.llm.words import Words
+from tierlake.sources.workspace import SHUFFLE_CLEANUP_SETTING, WorkFolder
 
 
 def around(doc_id, passage):
@@ -192,5 +194,78 @@ def test_regions_that_are_ruled_out_hold_no_further_passage(monkeypatch, probed_
     assert len(screened) > 100 and screened == source_search.further_passages(*tile)
 
 
+@given(st.lists(st.lists(st.text("abé", min_size=1, max_size=40), max_size=6), max_size=4))
+def test_shingle_hashes_are_a_polynomial_in_the_xxh64_of_their_words(texts):
+    words = Words.of(pa.array([" ".join(text) for text in texts], pa.string()))
+    hashed = ([xxhash.xxh64_intdigest(f"{word} ".encode()) for word in text] for text in texts)
+    expected = [(first * 0x9E3779B97F4A7C15 + second) % 2**64 for text in hashed for first, second in pairwise(text)]
+    firsts = np.array([word for start, stop in pairwise(words.bounds) for word in range(start, stop - 1)], int)
+    assert words.rolling_shingles(2)[0].tolist() == expected
+    assert words.rolling_shingles_at(firsts[::3], 2).tolist() == expected[::3]
+
+
+def alike_by_hand(texts, places):
+    own, other = ([at for at in places[n] if texts[n][at] in {texts[1 - n][x] for x in places[1 - n]}] for n in (0, 1))
+    if not own or min(own[-1] - own[0], other[-1] - other[0]) < 2:
+        return []
+    left, right = (set(text[side[0] : side[-1] + 1]) for text, side in zip(texts, (own, other)))
+    if (similarity := len(left & right) / len(left | right)) >= 0.8:
+        return [(2 * own[0], 2 * own[-1] + 1, 2 * other[0], 2 * other[-1] + 1, similarity)]
+    side = max(own, other, key=lambda side: max(np.diff(side)))
+    widest = np.flatnonzero(np.diff(side) == max(np.diff(side))) + 1
+    halves = side[: widest[len(widest) // 2]], side[widest[len(widest) // 2] :]
+    return [found for half in halves for found in alike_by_hand(texts, (half, other) if side is own else (own, half))]
+
+
+@given(st.lists(st.tuples(st.text("abcdefwx", max_size=40), st.text("abcdefyz", max_size=40)), min_size=1, max_size=5))
+def test_pairs_verified_together_have_the_passages_that_each_has_alone(pairs):
+    sides = (pa.array(map(" ".join, side)) for side in zip(*pairs))
+    found = verified_passages(*sides, PassageSettings(min_words=3, shingle_words=1)).to_pylist()
+    for texts, passages in zip(pairs, found, strict=True):
+        expected = alike_by_hand(texts, [range(len(text)) for text in texts])
+        assert sorted(tuple(passage.values()) for passage in passages) == sorted(expected)
+
+
+def test_tiles_get_little_of_long_sources_and_lose_nothing_by_that_or_by_ruling_out_pairs(monkeypatch):
+    settings, plain = PassageSettings(), variants(40, 200)
+    middles = [text[:400] + text[300:] if n % 4 == 0 else text for n, text in enumerate(plain)]
+    texts = pa.array([f"{prose(n, 900)} {text} {prose(~n, 900)}".encode() for n, text in enumerate(middles)])
+    shingles = Shingles(texts, settings)
+    ones = np.ones(len(shingles.hashes), np.int64)
+    probed = np.flatnonzero(np.isin(shingles.hashes, Shingles(pa.array(plain[:1]), settings).hashes[::25]))
+    areas = pa.Table.from_pylist(
+        [
+            {**area, "key": n, "excerpt": texts[n].as_py()[area["begin"] : area["end"]], "bucket": 0, "settled": None}
+            for n, own in enumerate(source_search.probed_areas(shingles.windows(probed, n=ones, home=ones)).to_pylist())
+            for area in own
+        ]
+    )
+    regions = pa.array([[{"begin": 0, "end": 10**6}]] * 40)
+    places = (probed[shingles.text[probed] == n] - shingles.bounds[n] for n in range(40))
+    held = pa.array([[{"place": place, "reach": 0} for place in own] for own in places])
+    needed = source_search.surroundings(texts, regions, held, settings)
+    assert max(len(text.split()) for text in needed.field("text").to_pylist()) < 350
+
+    def passages(texts, regions):
+        sources = pa.table({"source": range(40), "text": texts, "lot": np.zeros(40), "regions": regions})
+        return source_search.further_passages(areas, sources, 32, 1, settings)
+
+    found = passages(needed.field("text"), needed.field("regions"))
+    monkeypatch.setattr(source_search, "_RUNS_AT_ONCE", 0)
+    assert len(found) > 30 and found == passages(texts, regions)
+
+
+def test_shuffles_are_dropped_step_by_step_and_the_session_is_left_as_it_was(spark, monkeypatch):
+    seen, store = set(), WorkFolder.store
+
+    def noting(folder, frame):
+        seen.add(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        return store(folder, frame)
+
+    monkeypatch.setattr(WorkFolder, "store", noting)
+    assert repeated_passages(corpus(spark, VERBATIM[:2])).count() == 1
+    assert seen == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_an_empty_table(spark):
     assert repeated_passages(corpus(spark, [])).count() == 0

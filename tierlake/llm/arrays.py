@@ -45,12 +45,23 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def middle_maxima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The index of the middle one of the greatest values in each range."""
+    indexes, owner = ranges(starts, stops - starts), np.repeat(np.arange(len(starts)), stops - starts)
+    greatest = values[indexes] == np.maximum.reduceat(values[indexes], offsets_of(stops - starts)[:-1])[owner]
+    counts = np.bincount(owner[greatest])
+    return indexes[greatest][offsets_of(counts)[:-1] + counts // 2]
+
+
 def scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers (SplitMix64) that orders them differently for every seed."""
     mixed = values.view(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> 31
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def lengths(values: pa.Array) -> np.ndarray:

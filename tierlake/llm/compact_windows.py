@@ -16,10 +16,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tierlake.llm.arrays import lengths, lists_by_owner, ranges, run_heads, scrambled, structs
+from tierlake.llm.arrays import (
+    blocks,
+    lengths,
+    lists_by_owner,
+    middle_maxima,
+    offsets_of,
+    ranges,
+    run_heads,
+    scrambled,
+    structs,
+)
+from tierlake.llm.occurrences import key_ranks, keys_of
 from tierlake.llm.words import Words
 
-WINDOWS = "array<struct<minhash long, function int, first int, last int, end int>>"
+WINDOW_FIELDS = "first", "last", "end", "function"
 REGIONS = "array<struct<begin int, end int, source_begin int, source_end int>>"
 PASSAGES = "array<struct<begin int, end int, source_begin int, source_end int, similarity double>>"
 
@@ -27,6 +38,7 @@ _LOW_HALF = np.uint64(2**32 - 1)
 # Equal tokens are ordered by their position times this number, which keeps the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _UNSCATTER = pow(_SCATTER, -1, 2**32)
+_TOKENS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -60,8 +72,9 @@ def wide_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray
     and ``right`` is the first beyond the subtree.
     """
     sizes = np.diff(bounds)
-    positions = ranges(np.zeros_like(sizes), sizes).view(np.uint64)
-    order = np.append(hashes & ~_LOW_HALF | positions * _SCATTER & _LOW_HALF, np.uint64(0))
+    positions = np.arange(len(hashes), dtype=np.uint32) - np.repeat(bounds[:-1].astype(np.uint32), sizes)
+    order = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    order.view("<u4")[:-2:2] = positions * _SCATTER
     text, left, right = np.arange(len(sizes)), np.zeros_like(sizes), sizes
     levels = [np.empty((4, 0), np.int64)]
     while (wide := right - left >= width).any():
@@ -93,20 +106,61 @@ def verbatim_windows(texts: pa.Array, regions: pa.Array, settled: pa.Array, sett
     """A window of its own, hashed whole, for each stretch that lies in one of the regions but in no settled span."""
     words = Words.of(texts)
     text_of_word = np.repeat(np.arange(len(texts)), words.counts)
-    first = np.setdiff1d(*(starts_within(words, spans, settings.min_words) for spans in (regions, settled)))
+    wanted = np.zeros(len(text_of_word), bool)
+    wanted[starts_within(words, regions, settings.min_words)] = True
+    wanted[starts_within(words, settled, settings.min_words)] = False
+    first = np.flatnonzero(wanted)
     hashes = words.hashes(first, first + settings.min_words).view(np.int64)
     return windows_by_text(words, text_of_word[first], hashes, np.zeros_like(first), first, first, settings)
 
 
 def starts_within(words: Words, spans: pa.Array, n_words: int) -> np.ndarray:
     """The first word of every run of ``n_words`` that lies in one of its text's spans."""
-    text_of_word = np.repeat(np.arange(len(spans)), words.counts)
     text, (begin, end) = flattened(spans, "begin", "end")
-    first = np.searchsorted(text_of_word << 32 | words.begins, text << 32 | begin)
-    stop = np.searchsorted(text_of_word << 32 | words.ends, text << 32 | end, "right") - n_words + 1
+    first = np.searchsorted(words.spans[0], text << 32 | begin)
+    stop = np.searchsorted(words.spans[1], text << 32 | end, "right") - n_words + 1
     return ranges(first, (stop - first).clip(0))
 
 
+def matched_regions(
+    windows: np.ndarray, text: np.ndarray, n_texts: int, settings: PassageSettings
+) -> dict[str, pa.Array]:
+    """What follows for some texts from matching each of their windows with the ``earliest`` of its min-hash.
+
+    ``candidates`` are the regions in which enough hashes agree with another text, each with that ``source``. A match is
+    crowded if a third window has its min-hash. ``regions`` hold the stretches that are in a crowded match, and
+    ``hidden`` those whose verbatim copies may be hidden: copies are matched with the first of them unless it is the
+    earliest under too few hash functions, and under all the others each copy's window is then a crowded match.
+    """
+    earliest = windows["earliest"]
+    foreign = (windows["key"] != earliest["key"]).any(axis=1)
+    later = np.flatnonzero(foreign | (windows["first"] != earliest["first"]))
+    start = text[later] << 32 | windows["first"][later]
+    stop = windows["last"][later].astype(np.int64) << 32 | windows["function"][later]
+    order = np.lexsort((stop, start))
+    later = later[order[run_heads(start[order]) | run_heads(stop[order])]]
+
+    def matches(chosen: np.ndarray, owner: np.ndarray, n_owners: int, **changed: np.ndarray) -> pa.Array:
+        fields = {name: windows[name][chosen] for name in WINDOW_FIELDS}
+        fields |= {f"source_{name}": earliest[name][chosen] for name in ("first", "last", "end")}
+        return lists_by_owner(owner, n_owners, structs(**fields | changed))
+
+    crowded = later[windows["n"][later] > 2]
+    from_any_source = matches(crowded, text[crowded], n_texts, source_first=np.zeros(len(crowded), np.int32))
+    regions = agreeing_regions(from_any_source, settings.n_hashes, 1)
+    hidden = agreeing_regions(from_any_source, settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
+
+    paired = later[foreign[later]]
+    _, firsts, pair, sizes = np.unique_all(text[paired] << 32 | key_ranks(earliest["key"][paired]))
+    enough = sizes[pair] >= settings.min_agreeing
+    by_pair = matches(paired[enough], pair[enough], len(sizes))
+    names = "begin", "end", "source_begin", "source_end"
+    pair, spans = flattened(agreeing_regions(by_pair, settings.n_hashes, settings.min_agreeing), *names)
+    window = paired[firsts[pair]]
+    candidates = structs(source=keys_of(earliest["key"][window]), **dict(zip(names, spans)))
+    return {"candidates": lists_by_owner(text[window], n_texts, candidates), "regions": regions, "hidden": hidden}
+
+
 def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.Array:
     """The interval join: where a stretch of a text and one of its source agree under enough hash functions.
 
@@ -144,62 +198,68 @@ def agreeing_regions(matches: pa.Array, n_hashes: int, min_agreeing: int) -> pa.
 def verified_passages(excerpts: pa.Array, sources: pa.Array, settings: PassageSettings) -> pa.Array:
     """The passages of each excerpt that are like a passage of its source, in bytes of the two."""
     sides = [Words.of(texts) for texts in (excerpts, sources)]
-    shingles = (words.rolling_shingles(settings.shingle_words) for words in sides)
-    tokens = [np.split(hashes, bounds[1:-1]) for hashes, bounds in shingles]
-
-    def described(row: int, own: np.ndarray, other: np.ndarray, similarity: float) -> Iterator[float]:
-        for words, positions in zip(sides, (own, other)):
-            yield words.begins[words.bounds[row] + positions[0]]
-            yield words.ends[words.bounds[row] + positions[-1] + settings.shingle_words - 1]
-        yield similarity
+    (own, own_bounds), (other, other_bounds) = (words.rolling_shingles(settings.shingle_words) for words in sides)
+    bounds = np.column_stack([own_bounds, other_bounds + len(own)])
+    row, first, last, similarity = map(np.concatenate, zip(*_alike(np.append(own, other), bounds, settings)))
+    spans = {}
+    for side, (prefix, words) in enumerate(zip(("", "source_"), sides)):
+        shift = words.bounds[row] - bounds[row, side]
+        spans[f"{prefix}begin"] = words.begins[first[:, side] + shift].astype(np.int32)
+        spans[f"{prefix}end"] = words.ends[last[:, side] + shift + settings.shingle_words - 1].astype(np.int32)
+    return lists_by_owner(row, len(excerpts), structs(**spans, similarity=similarity))
 
-    pairs = enumerate(zip(*tokens))
-    passages = [[tuple(described(row, *found)) for found in _alike(*pair, settings)] for row, pair in pairs]
-    offsets = [(name, pa.int32()) for name in ("begin", "end", "source_begin", "source_end")]
-    return pa.array(passages, pa.list_(pa.struct([*offsets, ("similarity", pa.float64())])))
 
-
-def _alike(tokens: np.ndarray, source: np.ndarray, settings: PassageSettings) -> Iterator[tuple]:
-    """The positions on both sides, and the exact similarity, of each pair of passages that are alike.
+def _alike(tokens: np.ndarray, bounds: np.ndarray, settings: PassageSettings) -> Iterator[tuple]:
+    """The rows, first and last tokens on both sides, and exact similarities of the pairs of passages that are alike.
 
     Both sides are trimmed to the tokens they share. If they are not alike then, they are tried again in two parts,
-    cut at the widest gap between shared tokens. A verbatim run has no gap, so it is never cut.
+    cut at the middle one of the widest gaps between shared tokens. A verbatim run has no gap, so it is never cut.
     """
-    distinct, numbers = np.unique(np.concatenate([tokens, source]), return_inverse=True)
-    holder = np.empty(len(distinct), np.intp)
-
-    def shared(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
-        holder[numbers[positions]] = -1
-        holder[numbers[others]] = 0
-        return positions[holder[numbers[positions]] == 0]
-
-    def n_distinct(positions: np.ndarray) -> int:
-        holder[numbers[positions]] = positions
-        return np.count_nonzero(holder[numbers[positions]] == positions)
-
-    pending = [np.split(np.arange(len(numbers)), [len(tokens)])]
+    pending = [(np.arange(len(bounds) - 1), bounds[:-1], np.diff(bounds, axis=0), np.ones(len(tokens), bool))]
     while pending:
-        own, other = pending.pop()
-        own, other = shared(own, other), shared(other, own)
-        if not len(own) or min(own[-1] - own[0], other[-1] - other[0]) + 1 < settings.width:
-            continue
-        sides = np.arange(own[0], own[-1] + 1), np.arange(other[0], other[-1] + 1)
-        n_either = n_distinct(np.concatenate(sides))
-        similarity = (sum(map(n_distinct, sides)) - n_either) / n_either
-        own_gaps, other_gaps = own[1:] - own[:-1], other[1:] - other[:-1]
-        if similarity >= settings.min_similarity:
-            yield own, other - len(tokens), similarity
-        elif own_gaps.max() >= other_gaps.max():
-            pending += [(half, other) for half in _halves(own, own_gaps, settings.width)]
-        else:
-            pending += [(own, half) for half in _halves(other, other_gaps, settings.width)]
-
-
-def _halves(positions: np.ndarray, gaps: np.ndarray, width: int) -> list[np.ndarray]:
-    """What lies on either side of the middle one of the widest gaps, if it can still hold a passage."""
-    (widest,) = (gaps == gaps.max()).nonzero()
-    cut = widest[len(widest) // 2] + 1
-    return [half for half in (positions[:cut], positions[cut:]) if half[-1] - half[0] + 1 >= width]
+        row, starts, counts, is_shared = pending.pop()
+        place, side = ranges(starts.ravel(), counts.ravel()), np.repeat(np.arange(counts.size), counts.ravel())
+        distinct, number = np.unique_inverse(tokens[place] ^ scrambled(np.arange(len(row)), 0)[side >> 1])
+        part_of, cell = np.empty(len(distinct), np.intp), 2 * number + (side & 1)
+        part_of[number] = side >> 1
+
+        is_shared &= _marked(cell[is_shared], 2 * len(distinct))[cell ^ 1]
+        shared = np.flatnonzero(is_shared)
+        edges = np.searchsorted(shared, offsets_of(counts.ravel()))
+        low, high = edges[:-1].reshape(-1, 2), edges[1:].reshape(-1, 2) - 1
+        part = np.flatnonzero((low < high).all(axis=1))
+        part = part[(shared[high[part]] - shared[low[part]] + 1 >= settings.width).all(axis=1)]
+        first, last = shared[low[part]], shared[high[part]]
+
+        held = _marked(cell[ranges(first.ravel(), (last - first + 1).ravel())], 2 * len(distinct))
+        both, either = held[::2] & held[1::2], held[::2] | held[1::2]
+        similarity = np.divide(*(np.bincount(part_of[chosen], minlength=len(row))[part] for chosen in (both, either)))
+        alike = similarity >= settings.min_similarity
+        yield row[part[alike]], place[first[alike]], place[last[alike]], similarity[alike]
+
+        unlike = part[~alike]
+        whole, first, last = _halves(shared, low[unlike], high[unlike], settings.width)
+        counts = last - first + 1
+        for some in blocks(counts.sum(axis=1), _TOKENS_AT_ONCE):
+            inside = ranges(first[some].ravel(), counts[some].ravel())
+            pending.append((row[unlike[whole[some]]], place[first[some]], counts[some], is_shared[inside]))
+
+
+def _halves(shared: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cut each pair on the side with the wider gap: the pair, first and last tokens of all halves still long enough."""
+    gaps, pair = np.diff(shared), np.arange(len(low))
+    widest = middle_maxima(gaps, low.ravel(), high.ravel()).reshape(-1, 2)
+    side = gaps[widest].argmax(axis=1)
+    first, last = (np.repeat(shared[edge], 2, axis=0) for edge in (low, high))
+    last[2 * pair, side], first[2 * pair + 1, side] = shared[widest[pair, side]], shared[widest[pair, side] + 1]
+    long = np.flatnonzero((last - first + 1 >= width).all(axis=1))
+    return long // 2, first[long], last[long]
+
+
+def _marked(places: np.ndarray, size: int) -> np.ndarray:
+    marks = np.zeros(size, bool)
+    marks[places] = True
+    return marks
 
 
 def windows_by_text(

@@ -13,7 +13,8 @@ from tierlake.llm.arrays import blocks, lists_by_owner, offsets_of, ranges, run_
 from tierlake.llm.compact_windows import PassageSettings, flattened, starts_within, windows_by_text
 from tierlake.llm.words import Words
 
-SHINGLES = "array<struct<minhash long, place int, state int>>"
+SHINGLE_FIELDS = "place", "reach", "state"
+SHARED = "shared array<struct<minhash long, place int, reach int>>, known array<struct<place int, n long, home long>>"
 PROBES = "array<struct<minhash long, function int, first int, last int, end int, n long, home long>>"
 
 # The states of a shingle: in no settled passage, with or without a repeated shingle close by, or else in one, with or
@@ -24,37 +25,67 @@ _CELLS_AT_ONCE = 1 << 18
 
 
 def shingle_windows(texts: pa.Array, regions: pa.Array, settled: pa.Array, settings: PassageSettings) -> pa.Array:
-    """The windows of all shingles in the regions, each as its hash, ``place`` in its text and ``state``."""
-    shingles, width = Shingles(texts, settings), settings.width
-    number = np.arange(len(shingles.hashes))
+    """The windows of all shingles in the regions, each as its hash, ``place`` in its text and ``state``.
+
+    Equal shingles close together share a window. Its ``reach`` is how far the last of them is from the first.
+    """
+    words, width = Words.of(texts), settings.width
+    inside, covered = np.zeros((2, len(words.begins)), bool)
+    inside[starts_within(words, regions, settings.shingle_words)] = True
+    covered[starts_within(words, settled, settings.shingle_words)] = True
+    word = np.flatnonzero(inside)
+    text, hashes = words.spans[0][word] >> 32, words.rolling_shingles_at(word, settings.shingle_words)
+    keys, number = _keys(text, hashes), np.arange(len(word))
+    order = stable_order(keys)
+    heads = run_heads(keys[order])
+    heads[1:] |= np.diff(word[order]) > width
 
     def near(marked: np.ndarray) -> np.ndarray:
         return _sums(marked, (number - width).clip(0), (number + width).clip(0, len(number))) > 0
 
-    unsettled = ~shingles.begin_within(settled, settings.shingle_words)
-    repeats = (shingles.previous >= 0) & (number - shingles.previous <= width)
+    unsettled, repeats = ~covered[word], np.zeros(len(word), bool)
+    repeats[order[~heads]] = True
     states = [unsettled & near(repeats), unsettled, near(unsettled)], [REPETITIVE, UNSETTLED, BORDERING]
-    places = np.flatnonzero(shingles.begin_within(regions, settings.shingle_words))
-    low, _, least = shingles.runs(places, state=np.select(*states, SETTLED).astype(np.int32))
-    text, hashes = shingles.text[low], shingles.hashes[low].view(np.int64)
-    place = (low - shingles.bounds[text]).astype(np.int32)
-    return lists_by_owner(text, len(texts), structs(minhash=hashes, place=place, **least))
+    state, reach, low = np.select(*states, SETTLED), np.zeros_like(word), order[heads]
+    state[low] = np.minimum.reduceat(state[order], np.flatnonzero(heads))
+    reach[low] = word[order[np.roll(heads, -1)]] - word[low]
+    fields = {"minhash": hashes.view(np.int64), "place": word - words.bounds[text], "reach": reach, "state": state}
+    return lists_by_owner(text[~repeats], len(texts), structs(**{name: fields[name][~repeats] for name in fields}))
 
 
-def may_have_source(known: pa.Array, settings: PassageSettings) -> pa.Array:
-    """Whether a text may have anything to look up, by the ``place`` and ``state`` of the shingles known from others.
+def shared_shingles(windows: np.ndarray, text: np.ndarray, n_texts: int, settings: PassageSettings) -> dict:
+    """Each text's windows that may be ``shared`` with a later text, and those ``known`` from an earlier one.
 
-    A stretch without repeats needs most of its shingles known, an unsettled one among them.
+    The latter are listed only for a text that may have a hidden source.
     """
-    text, (place, state) = flattened(known, "place", "state")
-    position = text << 32 | place
+    position = text << 32 | windows["place"]
     order = np.argsort(position)
+    order = order[run_heads(position[order])]
+    windows, text, position = windows.take(order), text[order], position[order]
+    later = (windows["key"] != windows["earliest"]["key"]).any(axis=1)
+    not_last = ~later | (windows["n"] > 2)
+    shared = structs(**{name: windows[name][not_last] for name in ("minhash", "place", "reach")})
+    outline = later & (windows["state"] != SETTLED)
+    later &= np.isin(text, _seekers(position[outline], windows["state"][outline], settings))
+    homes = scrambled(windows["earliest"]["key"][later].sum(axis=1), 0).view(np.int64)
+    known = structs(place=windows["place"][later], n=windows["n"][later], home=homes)
+    return {
+        "shared": lists_by_owner(text[not_last], n_texts, shared),
+        "known": lists_by_owner(text[later], n_texts, known),
+    }
+
+
+def _seekers(position: np.ndarray, state: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The texts that may have anything to look up, by the rising positions and the states of their known shingles.
+
+    A stretch without repeats needs most of its shingles known, an unsettled one among them.
+    """
     n_needed = max(1, settings.width - int(_may_lack(settings.width, settings)))
-    first = np.arange(len(order) - n_needed + 1)
+    first = np.arange(len(position) - n_needed + 1)
     last = first + n_needed - 1
-    close = position[order[last]] - position[order[first]] < settings.width
-    dense = first[close & (_sums(state[order] <= UNSETTLED, first, last + 1) > 0)]
-    return pa.array(np.isin(np.arange(len(known)), np.append(text[dense], text[state == REPETITIVE])))
+    close = position[last] - position[first] < settings.width
+    dense = first[close & (_sums(state <= UNSETTLED, first, last + 1) > 0)]
+    return np.append(position[dense], position[state == REPETITIVE]) >> 32
 
 
 def probing_windows(

@@ -10,11 +10,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tierlake.llm.arrays import (
     SLICE_BYTES,
     blocks,
+    lengths,
     lists_by_owner,
+    middle_maxima,
     offsets_of,
     ranges,
     run_heads,
@@ -22,13 +25,19 @@ from tierlake.llm.arrays import (
     structs,
     utf8,
 )
-from tierlake.llm.compact_windows import PassageSettings, agreeing_regions, flattened, verified_passages
+from tierlake.llm.compact_windows import PassageSettings, agreeing_regions, flattened, starts_within, verified_passages
+from tierlake.llm.occurrences import key_numbers, key_ranks
 from tierlake.llm.rare_shingles import PROBES, Shingles
+from tierlake.llm.words import Words
 
 AREAS = f"array<struct<begin int, end int, probes {PROBES}>>"
+SURROUNDINGS = "struct<text binary, regions array<struct<begin int, end int>>, n_bytes long>"
 
-_CELLS_AT_ONCE = 1 << 18
-_ROUNDING = 1e-6
+_MATCHES_AT_ONCE = 1 << 17
+_RUNS_AT_ONCE = 1 << 19
+_ROUNDING = 1e-3
+# A blank costs a tile about this many times less memory than a byte of text.
+_BLANKS_PER_BYTE = 6
 
 
 def probed_areas(probes: pa.Array) -> pa.Array:
@@ -42,6 +51,34 @@ def probed_areas(probes: pa.Array) -> pa.Array:
     return lists_by_owner(text[heads], len(probes), areas)
 
 
+def surroundings(texts: pa.Array, regions: pa.Array, held: pa.Array, settings: PassageSettings) -> pa.Array:
+    """What a tile needs of each source: its ``text``, blank outside the windows of the ``held`` shingles.
+
+    Offsets thus stay as they are. The ``regions`` are narrowed to those shingles, and ``n_bytes`` is the text's weight.
+    """
+    words, sizes = Words.of(texts), lengths(texts)
+    text, (place, reach) = flattened(held, "place", "reach")
+    low = words.bounds[text] + place
+    starts, stops = _united(low, low + reach + 1)
+    wanted, crowded = ranges(starts, stops - starts), np.zeros(len(words.begins), bool)
+    crowded[starts_within(words, regions, settings.shingle_words)] = True
+    wanted = wanted[crowded[wanted]]
+    owner = np.searchsorted(words.bounds, wanted, "right") - 1
+    heads = run_heads(owner) | run_heads(wanted - np.arange(len(wanted)))
+    begin, end = words.begins[wanted[heads]], words.ends[wanted[np.roll(heads, -1)] + settings.shingle_words - 1]
+    narrowed = lists_by_owner(owner[heads], len(texts), structs(begin=begin.astype(np.int32), end=end.astype(np.int32)))
+
+    first = np.maximum(low - settings.width + 1, words.bounds[text])
+    last = np.minimum(low + reach + settings.min_words, words.bounds[text + 1]) - 1
+    starts, stops = _united(text << 32 | words.begins[first], text << 32 | words.ends[last])
+    whole, blanked = utf8(texts), [bytearray(b" " * size) for size in sizes.tolist()]
+    for row, begin, end in np.column_stack([starts >> 32, starts & (2**32 - 1), stops & (2**32 - 1)]).tolist():
+        blanked[row][begin:end] = whole[row][begin:end]
+    kept = np.bincount(starts >> 32, stops - starts, len(texts)).astype(np.int64)
+    n_bytes = kept + (sizes - kept) // _BLANKS_PER_BYTE
+    return structs(text=pa.array(blanked, pa.binary()), regions=narrowed, n_bytes=n_bytes)
+
+
 def further_passages(
     areas: pa.Table, sources: pa.Table, n_sources: int, n_buckets: int, settings: PassageSettings
 ) -> pa.Table:
@@ -50,145 +87,247 @@ def further_passages(
     found = {}
     if len(areas["key"]) and len(sources["source"]):
         tile = _Tile(areas, sources, n_sources, n_buckets, settings)
-        for area in range(len(areas["key"])):
-            for begin, end, _, *in_source, source in sorted(tile.passages(area)):
-                found.setdefault((area, begin, end), (area, source, begin, end, *in_source))
-    *whole, similarity = np.array(list(found.values()), float).reshape(-1, 7).T
-    area, source, begin, end, source_begin, source_end = (values.astype(np.int32) for values in whole)
+        for area, begin, end, *in_source in tile.passages():
+            found[area, begin, end] = min(in_source, found.get((area, begin, end), in_source))
+    *whole, similarity = np.array([(*span, *found[span]) for span in sorted(found)], float).reshape(-1, 8).T
+    area, begin, end, _, source_begin, source_end, source = (values.astype(np.int32) for values in whole)
     keys = {"key": areas["key"].take(area), "source": sources["source"].take(source)}
     spans = {"begin": begin, "end": end, "source_begin": source_begin, "source_end": source_end}
     return pa.table({**keys, **spans, "similarity": similarity})
 
 
 class _Tile:
-    """Areas, and an index of their sources' shingles. The ``holders`` are the sources' windows of probed shingles."""
+    """Areas, and an index of their sources' shingles. The ``holders`` are the sources' windows of probed shingles.
+
+    A pair is the number of an area in the high half and that of a source in the low one.
+    """
 
     def __init__(self, areas: dict, sources: dict, n_sources: int, n_buckets: int, settings: PassageSettings):
-        self.areas, self.n_sources, self.n_buckets, self.settings = areas, n_sources, n_buckets, settings
+        self.n_sources, self.n_buckets, self.settings = n_sources, n_buckets, settings
         self.own_ranks, self.ranks = _ranks(areas["key"], sources["source"])
         self.texts, self.lots = utf8(sources["text"]), sources["lot"].to_numpy()
-        self.own, self.others = Shingles(areas["excerpt"], settings), Shingles(sources["text"], settings)
-        self.by_hash = stable_order(self.others.hashes)
-        self.sorted_hashes = self.others.hashes[self.by_hash]
-        self.n_novel = np.cumsum(self.others.previous < 0)
-        self.own_spans, self.spans = _spans(self.own), _spans(self.others)
+        self.excerpts, self.origins = utf8(areas["excerpt"]), areas["begin"].to_pylist()
+        self.buckets = areas["bucket"].to_pylist()
+        settled = (spans or [] for spans in areas["settled"].to_pylist())
+        self.settled = [{(span["begin"], span["end"]) for span in spans} for spans in settled]
 
-        probed = np.isin(self.others.hashes.view(np.int64), flattened(areas["probes"], "minhash")[1])
-        probed &= self.others.begin_within(sources["regions"], settings.shingle_words)
+        self.own, self.others = Shingles(areas["excerpt"], settings), Shingles(sources["text"], settings)
+        self.n_novel = np.cumsum(self.own.previous < 0), np.cumsum(self.others.previous < 0)
+        origins = np.array(self.origins)[self.own.text]
+        self.spans = [edges + origins for edges in _spans(self.own)], _spans(self.others)
+        self.runs, self.latest_starts = _CommonRuns(self.own, self.others), self._latest_starts()
+
+        elements, self.probe_bounds = areas["probes"].flatten(), offsets_of(lengths(areas["probes"]))
+        self.probes = {field.name: elements.field(field.name).to_numpy() for field in elements.type}
+        places = np.flatnonzero(self.others.begin_within(sources["regions"], settings.shingle_words))
+        probed = pc.is_in(self.others.hashes[places].view(np.int64), elements.field("minhash"))
         names = "minhash", "first", "last", "end"
-        source, fields = flattened(self.others.windows(np.flatnonzero(probed)), *names)
+        source, fields = flattened(self.others.windows(places[probed.to_numpy(False)]), *names)
         order = stable_order(fields[0])
         self.holders = {name: values[order] for name, values in zip(("source", *names), (source, *fields))}
-        self.holder_ranks = _window_ranks(self.holders)
-
-    def passages(self, area: int) -> Iterator[tuple]:
-        """Each further passage's span, its source's rank, the span there, their similarity, and the source."""
-        elements = self.areas["probes"][area].values
-        probes = {field.name: elements.field(field.name).to_numpy() for field in elements.type}
-        probe, holder = self._matches(area, probes)
-        if not len(probe):
-            return
-        origin, regions = self.areas["begin"][area].as_py(), self._regions(probes, probe, holder)
-        settled = [(span["begin"], span["end"]) for span in self.areas["settled"][area].as_py() or []]
-        regions = regions[self._promising(area, origin, regions, settled)]
-        for passage in self._verified(self.areas["excerpt"][area].as_py(), origin, regions):
-            if not any(begin <= passage[0] and passage[1] <= end for begin, end in settled):
-                yield passage
-
-    def _matches(self, area: int, probes: dict) -> tuple[np.ndarray, np.ndarray]:
+        self.probe_ranks, self.holder_ranks = _window_ranks(self.probes), _window_ranks(self.holders)
+
+    def passages(self) -> Iterator[tuple]:
+        """Each further passage's area and span, its source's rank, the span there, the source, and their similarity."""
+        for matches, runs in self._possible_pairs():
+            regions = self._regions(*matches)
+            for area, begin, end, *in_source in self._verified(regions[self._promising(regions, *runs)]):
+                if not any(first <= begin and end <= last for first, last in self.settled[area]):
+                    yield area, begin, end, *in_source
+
+    def _latest_starts(self) -> np.ndarray:
+        """For each shingle, the last one from which a passage up to it is long enough and within no settled one."""
+        begins, ends = self.spans[0]
+        latest = np.arange(len(begins)) - self.settings.width + 1
+        for area, spans in enumerate(self.settled):
+            for begin, end in spans:
+                inside = latest[self.own.bounds[area] : ends.searchsorted(area << 32 | end, "right")]
+                np.minimum(inside, begins.searchsorted(area << 32 | begin) - 1, out=inside)
+        return latest
+
+    def _possible_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some areas at a time, the matches and common runs of the pairs that may have a further passage.
+
+        An area with too many runs has none listed, and none of its pairs is ruled out.
+        """
+        no_runs = np.empty((4, 0), np.int64)
+        matches, runs, n_pending = [], [no_runs], 0
+        for area in range(len(self.excerpts)):
+            probe, holder = self._matches(area)
+            source, shingles = self.holders["source"][holder], slice(*self.own.bounds[area : area + 2])
+            possible = np.bincount(source, minlength=len(self.texts)) > 0
+            if len(probe) and self.runs.count(shingles) <= _RUNS_AT_ONCE:
+                own, other, size = self.runs.of(shingles, possible)
+                possible, holding = self._possible_sources(own, other, size), self.others.text[other]
+                runs.append(np.stack([area << 32 | holding, own, other, size])[:, possible[holding]])
+                n_pending += runs[-1].shape[1]
+            if possible.any():
+                matches.append(np.stack([area << 32 | source, probe, holder])[:, possible[source]])
+                n_pending += matches[-1].shape[1]
+            if n_pending >= _MATCHES_AT_ONCE:
+                yield np.hstack(matches), np.hstack(runs)
+                matches, runs, n_pending = [], [no_runs], 0
+        if matches:
+            yield np.hstack(matches), np.hstack(runs)
+
+    def _matches(self, area: int) -> tuple[np.ndarray, np.ndarray]:
         """Probes beside their earlier, tried holders. A pair that meets in several buckets is left to the first."""
-        probe, holder = _equal_pairs(probes["minhash"], self.holders["minhash"])
-        source = self.holders["source"][holder]
-        tried = (self.ranks[source] < self.own_ranks[area]) & (self.lots[source] * probes["n"][probe] < self.n_sources)
+        own = slice(*self.probe_bounds[area : area + 2])
+        probe, holder = _equal_pairs(self.probes["minhash"][own], self.holders["minhash"])
+        source, n_holders = self.holders["source"][holder], self.probes["n"][own][probe]
+        tried = (self.ranks[source] < self.own_ranks[area]) & (self.lots[source] * n_holders < self.n_sources)
         first_bucket = np.full(len(self.texts), self.n_buckets)
-        np.minimum.at(first_bucket, source[tried], (probes["home"] % self.n_buckets)[probe[tried]])
-        here = tried & (first_bucket[source] == self.areas["bucket"][area].as_py())
-        return probe[here], holder[here]
-
-    def _regions(self, probes: dict, probe: np.ndarray, holder: np.ndarray) -> np.ndarray:
-        """A row for each region of the matches: its source, its span in the area's text and that in the source."""
-        source = self.holders["source"][holder]
-        fields = {name: probes[name][probe] for name in ("first", "last", "end", "function")}
+        np.minimum.at(first_bucket, source[tried], (self.probes["home"][own] % self.n_buckets)[probe[tried]])
+        here = tried & (first_bucket[source] == self.buckets[area])
+        return own.start + probe[here], holder[here]
+
+    def _possible_sources(self, own: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """True for each source whose common runs with an area leave room for a further passage.
+
+        Where a source's runs do not follow each other on both sides, only the area's side is counted.
+        """
+        source, (possible, shuffled) = self.others.text[other], np.zeros((2, len(self.texts)), bool)
+        shuffled[_out_of_order(source, own, other, size)] = True
+        mixed = shuffled[source]
+        if mixed.any():
+            starts, stops = _united(*((source << 32 | edge)[mixed] for edge in (own, own + size)))
+            first, count = starts & (2**32 - 1), stops - starts
+            possible[self._outweighing(starts >> 32, first, count, self._between(count, first))] = True
+            source, own, other, size = (values[~mixed] for values in (source, own, other, size))
+        if len(source):
+            possible[self._outweighing(source, own, size, self._between(size, own, other))] = True
+        return possible
+
+    def _between(self, size: np.ndarray, *sides: np.ndarray) -> np.ndarray:
+        """The shingles between each run and the next.
+
+        They count only where they first occur in their text, so that a similarity is never underrated.
+        """
+        return sum(n[first[1:] - 1] - n[(first + size - 1)[:-1]] for n, first in zip(self.n_novel, sides))
+
+    def _outweighing(self, source: np.ndarray, own: np.ndarray, size: np.ndarray, between: np.ndarray) -> np.ndarray:
+        """The sources with consecutive runs that span a further passage and make up for the shingles between them.
+
+        A passage only gains by taking in its first and last run whole, so no other passages need be tried.
+        """
+        threshold = self.settings.min_similarity
+        # The balance falls so far from one source to the next that its least is always the present source's.
+        losses = np.where(source[1:] == source[:-1], between * threshold, (own + size).max() - own.min())
+        gains = size * (1 - threshold)
+        balance = np.append(0, np.cumsum(gains[:-1] - losses))
+        start = np.searchsorted((source << 32) + own, (source << 32) + self.latest_starts[own + size - 1], "right") - 1
+        reaches = balance + gains - np.minimum.accumulate(balance)[start] >= -_ROUNDING
+        return source[reaches & (start >= 0) & (source[start] == source)]
+
+    def _regions(self, pair: np.ndarray, probe: np.ndarray, holder: np.ndarray) -> np.ndarray:
+        """A row for each region of the matches: its area and source, its span in the area's text and in the source."""
+        order = np.argsort(self.probe_ranks[probe] << 32 | self.holder_ranks[holder])
+        (pairs, number), probe, holder = np.unique_inverse(pair[order]), probe[order], holder[order]
+        fields = {name: self.probes[name][probe] for name in ("first", "last", "end", "function")}
         fields |= {f"source_{name}": self.holders[name][holder] for name in ("first", "last", "end")}
-        order = np.argsort(_window_ranks(probes)[probe] << 32 | self.holder_ranks[holder])
-        regions = agreeing_regions(lists_by_owner(source[order], len(self.texts), structs(**fields).take(order)), 1, 1)
-        source, spans = flattened(regions, "begin", "end", "source_begin", "source_end")
-        return np.column_stack([source, *spans])
-
-    def _promising(self, area: int, origin: int, regions: np.ndarray, settled: list[tuple[int, int]]) -> np.ndarray:
-        """True for each region in which verification may find a further passage."""
-        shingles, width = slice(*self.own.bounds[area : area + 2]), self.settings.width
-        begins, ends = (edges[shingles] - (area << 32) + origin for edges in self.own_spans)
-        latest_starts, novel = _latest_starts(begins, ends, settled, width), self.own.previous[shingles] < 0
-        distinct, firsts, numbers, n_uses = np.unique_all(self.own.hashes[shingles])
-        number, entry = _equal_pairs(distinct, self.sorted_hashes)
-        shared = np.sort(self.by_hash[entry] << 32 | number)
-
-        source, begin, end, source_begin, source_end = regions.T
-        starts = np.searchsorted(shared, np.searchsorted(self.spans[0], source << 32 | source_begin) << 32)
-        stops = np.searchsorted(shared, np.searchsorted(self.spans[1], source << 32 | source_end, "right") << 32)
-        promising = np.zeros(len(regions), bool)
-        for part in blocks(stops - starts + len(numbers), _CELLS_AT_ONCE):
-            counts = (stops - starts)[part]
-            row, entries = np.repeat(np.arange(part.start, part.stop), counts), shared[ranges(starts[part], counts)]
-            other, number = entries >> 32, entries & (2**32 - 1)
-            own, repeated = firsts[number], n_uses[number] > 1
-            inside = repeated | (begin[row] <= begins[own]) & (ends[own] <= end[row])
-            row, own, other, number, repeated = (values[inside] for values in (row, own, other, number, repeated))
-
-            heads, shuffled = run_heads(row), np.zeros(len(regions), bool)
-            shuffled[row[repeated | ~heads & (own <= np.roll(own, 1))]] = True
-            aligned = (values[~shuffled[row]] for values in (row, own, other))
-            promising[self._with_alike_part(*aligned, novel, latest_starts)] = True
-            shuffled[row[heads]] &= other[np.roll(heads, -1)] - other[heads] >= width - 1
-            if shuffled.any():
-                held = np.zeros((len(distinct), shuffled.sum()), bool)
-                held[number[shuffled[row]], shuffled.cumsum()[row[shuffled[row]]] - 1] = True
-                promising[shuffled] = self._holds_enough(held[numbers], novel, latest_starts)
-        return promising
+        regions = agreeing_regions(lists_by_owner(number, len(pairs), structs(**fields)), 1, 1)
+        number, spans = flattened(regions, "begin", "end", "source_begin", "source_end")
+        return np.column_stack([pairs[number] >> 32, pairs[number] & (2**32 - 1), *spans])
 
-    def _with_alike_part(
-        self, row: np.ndarray, own: np.ndarray, other: np.ndarray, novel: np.ndarray, latest_starts: np.ndarray
+    def _promising(
+        self, regions: np.ndarray, pair: np.ndarray, own: np.ndarray, other: np.ndarray, size: np.ndarray
     ) -> np.ndarray:
-        """Cut all regions at once as verification would, given the places of shared shingles that rise on both sides.
+        """True for each region in which verification may find a further passage, given the runs of the pairs."""
+        area, source, *spans = regions.T
+        limits = [
+            (np.searchsorted(begins, text << 32 | begin), np.searchsorted(ends, text << 32 | end, "right"))
+            for (begins, ends), text, begin, end in zip(self.spans, (area, source), spans[::2], spans[1::2])
+        ]
+        starts, stops = (np.searchsorted(pair, area << 32 | source, side) for side in ("left", "right"))
+        promising, counts = starts == stops, stops - starts
+        for part in blocks(counts, _MATCHES_AT_ONCE):
+            row, run = np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(starts[part], counts[part])
+            sides = list(zip(limits, (own[run], other[run])))
+            skipped = np.maximum(*(low[row] - first for (low, _), first in sides)).clip(0)
+            left = np.minimum(*(high[row] - first for (_, high), first in sides)).clip(max=size[run]) - skipped
+            inside = np.stack([row, own[run] + skipped, other[run] + skipped, left])[:, left > 0]
+            promising[_out_of_order(*inside)] = True
+            promising[self._with_alike_part(*inside[:, ~promising[inside[0]]])] = True
+        return promising
 
-        Other shingles count only where they first occur in their text, so a part's similarity is never underrated.
-        """
-        heads = run_heads(row)
+    def _with_alike_part(self, row: np.ndarray, own: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Cut all regions at once as verification would, given their runs, which follow each other on both sides."""
+        own_last, other_last, heads = own + size - 1, other + size - 1, run_heads(row)
         # Of equally wide gaps, those in the area are cut before those in the source.
-        gaps = np.maximum(2 * np.diff(own) - 1, 2 * np.diff(other) - 2)
-        cuts = np.flatnonzero((gaps > 1) & ~heads[1:])
-        n_novel, alike = (novel.cumsum()[own], self.n_novel[other]), np.zeros(len(row), bool)
-        first, last = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
+        gaps = np.maximum(2 * (own[1:] - own_last[:-1]) - 1, 2 * (other[1:] - other_last[:-1]) - 2)
+        n_within, n_between = offsets_of(size), offsets_of(self._between(size, own, other))
+        first, last, alike = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1)), np.zeros(len(row), bool)
         while len(first):
-            further = (own[first] <= latest_starts[own[last]]) & (other[last] - other[first] >= self.settings.width - 1)
-            n_shared = last - first + 1
-            n_either = sum(np.maximum(side[last] - side[first] + 1, n_shared) for side in n_novel) - n_shared
-            reaches = n_shared / n_either >= self.settings.min_similarity
+            further = own[first] <= self.latest_starts[own_last[last]]
+            further &= other_last[last] - other[first] >= self.settings.width - 1
+            n_shared = n_within[last + 1] - n_within[first]
+            reaches = n_shared / (n_shared + n_between[last] - n_between[first]) >= self.settings.min_similarity
             alike[first[further & reaches]] = True
             first, last = first[further & ~reaches], last[further & ~reaches]
-            cut = cuts[_middle_maxima(gaps[cuts], np.searchsorted(cuts, first), np.searchsorted(cuts, last))]
+            cut = middle_maxima(gaps, first, last)
             first, last = np.append(first, cut + 1), np.append(cut, last)
         return row[alike]
 
-    def _holds_enough(self, held: np.ndarray, novel: np.ndarray, latest_starts: np.ndarray) -> np.ndarray:
-        """Whether a source has ``min_similarity`` of the shingles of some further passage, in whatever order."""
-        threshold = self.settings.min_similarity
-        balance = (held * (1 - threshold) - (novel[:, None] & ~held) * threshold).cumsum(axis=0)
-        least = np.minimum.accumulate(np.where(held, balance, np.inf))
-        last = np.flatnonzero(latest_starts >= 0)
-        return (held[last] & (balance[last] - least[latest_starts[last]] >= threshold - 1 - _ROUNDING)).any(axis=0)
-
-    def _verified(self, excerpt: bytes, origin: int, regions: np.ndarray) -> Iterator[tuple]:
-        for part in blocks((regions[:, 2::2] - regions[:, 1::2]).sum(axis=1), SLICE_BYTES):
-            rows = regions[part].tolist()
-            excerpts = pa.array([excerpt[begin - origin : end - origin] for _, begin, end, _, _ in rows])
-            originals = pa.array([self.texts[text][begin:end] for text, _, _, begin, end in rows])
-            alike = verified_passages(excerpts, originals, self.settings)
+    def _verified(self, regions: np.ndarray) -> Iterator[tuple]:
+        for part in blocks((regions[:, 3::2] - regions[:, 2::2]).sum(axis=1), SLICE_BYTES):
+            rows, origins = regions[part].tolist(), self.origins
+            excerpts = [self.excerpts[n][begin - origins[n] : end - origins[n]] for n, _, begin, end, _, _ in rows]
+            originals = [self.texts[text][begin:end] for _, text, _, _, begin, end in rows]
+            alike = verified_passages(pa.array(excerpts), pa.array(originals), self.settings)
             row, fields = flattened(alike, "begin", "end", "source_begin", "source_end", "similarity")
             for number, begin, end, first, last, similarity in zip(*(values.tolist() for values in (row, *fields))):
-                text, own, _, other, _ = rows[number]
-                yield own + begin, own + end, self.ranks[text], other + first, other + last, similarity, text
+                area, text, own, _, other, _ = rows[number]
+                yield area, own + begin, own + end, self.ranks[text], other + first, other + last, text, similarity
+
+
+class _CommonRuns:
+    """Finds the longest runs of shingles that an area has in common with sources, without visiting their insides.
+
+    A run begins at two equal shingles whose predecessors differ, and ends at two whose successors do.
+    """
+
+    def __init__(self, own: Shingles, others: Shingles):
+        numbers = np.split(np.unique_inverse(np.append(own.hashes, others.hashes)).inverse_indices, [len(own.hashes)])
+        self.sources, self.edges = others.text, []
+        common = np.flatnonzero(np.isin(numbers[1], numbers[0], kind="table"))
+        for step in (1, -1):
+            sought, codes = (
+                number << 32 | self._neighbours(side, number + 2, step, at_edge)
+                for at_edge, (side, number) in enumerate(zip((own, others), numbers))
+            )
+            order, (distinct, place) = common[np.argsort(codes[common])], np.unique_inverse(sought)
+            limits = np.stack([distinct >> 32 << 32, distinct, distinct + 1, (distinct >> 32) + 1 << 32])
+            bounds = np.searchsorted(codes[order], limits).T[place]
+            self.edges.append((order, bounds[:, ::2], bounds[:, 1::2] - bounds[:, ::2]))
+
+    def count(self, shingles: slice) -> int:
+        _, _, counts = self.edges[0]
+        return counts[shingles].sum()
+
+    def of(self, shingles: slice, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs with the ``wanted`` sources, in their order there: the first place on either side, and the size."""
+        places, ends = np.arange(2 * shingles.start, 2 * shingles.stop) // 2, []
+        for order, starts, counts in self.edges:
+            own = np.repeat(places, counts[shingles].ravel())
+            other = order[ranges(starts[shingles].ravel(), counts[shingles].ravel())]
+            ends.append(np.sort((other - own << 32 | own)[wanted[self.sources[other]]]))
+        own = ends[0] & (2**32 - 1)
+        other = (ends[0] >> 32) + own
+        order = np.argsort(other)
+        return own[order], other[order], (ends[1] - ends[0] + 1)[order]
+
+    @staticmethod
+    def _neighbours(side: Shingles, numbers: np.ndarray, step: int, at_edge: int) -> np.ndarray:
+        neighbours = np.roll(numbers, step)
+        neighbours[np.roll(run_heads(side.text), min(step, 0))] = at_edge
+        return neighbours
+
+
+def _united(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest ranges that cover the same as the given ones."""
+    starts, stops, apart = np.sort(starts), np.sort(stops), np.ones(len(starts), bool)
+    apart[1:] = starts[1:] > stops[:-1]
+    return starts[apart], stops[np.roll(apart, -1)]
 
 
 def _spans(shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
@@ -197,13 +336,9 @@ def _spans(shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
     return text | shingles.words.begins[shingles.first_word], text | shingles.words.ends[last_word]
 
 
-def _latest_starts(begins: np.ndarray, ends: np.ndarray, settled: list[tuple[int, int]], width: int) -> np.ndarray:
-    """For each shingle, the last one from which a passage up to it is long enough and within no settled one."""
-    latest = np.arange(len(begins)) - width + 1
-    for begin, end in settled:
-        inside = latest[: np.searchsorted(ends, end, "right")]
-        np.minimum(inside, np.searchsorted(begins, begin) - 1, out=inside)
-    return latest
+def _out_of_order(owner: np.ndarray, own: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The owners of runs that do not begin, on both sides, after the one before has ended."""
+    return owner[1:][(owner[1:] == owner[:-1]) & (np.minimum(np.diff(own), np.diff(other)) < size[:-1])]
 
 
 def _window_ranks(windows: dict) -> np.ndarray:
@@ -217,17 +352,6 @@ def _equal_pairs(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, n
     return np.repeat(np.arange(len(values)), counts), ranges(starts, counts)
 
 
-def _middle_maxima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The index of the middle one of the greatest values in each range."""
-    indexes, owner = ranges(starts, stops - starts), np.repeat(np.arange(len(starts)), stops - starts)
-    greatest = values[indexes] == np.maximum.reduceat(values[indexes], offsets_of(stops - starts)[:-1])[owner]
-    counts = np.bincount(owner[greatest])
-    return indexes[greatest][offsets_of(counts)[:-1] + counts // 2]
-
-
 def _ranks(keys: pa.Array, others: pa.Array) -> list[np.ndarray]:
     """Numbers that compare as two arrays of document keys do."""
-    both = pa.concat_arrays([keys, others.cast(keys.type)])
-    fields = both.flatten() if pa.types.is_struct(both.type) else [both]
-    rows = np.column_stack([field.cast(pa.int64()).fill_null(0) for field in fields])
-    return np.split(np.unique(rows, axis=0, return_inverse=True)[1].ravel(), [len(keys)])
+    return np.split(key_ranks(np.vstack([key_numbers(keys), key_numbers(others)])), [len(keys)])

@@ -15,6 +15,7 @@ Words end at ASCII white space and have A-Z lower-cased. Documents are ordered b
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -25,26 +26,30 @@ from tierlake.llm.arrays import sliced_udf
 from tierlake.llm.compact_windows import (
     PASSAGES,
     REGIONS,
-    WINDOWS,
+    WINDOW_FIELDS,
     PassageSettings,
-    agreeing_regions,
     compact_windows,
+    matched_regions,
     verbatim_windows,
     verified_passages,
 )
 from tierlake.llm.documents import annotated, document_key, id_in, matching, maybe_in, shortest_key, unpacked
 from tierlake.llm.expressions import let, running
-from tierlake.llm.rare_shingles import PROBES, SETTLED, SHINGLES, may_have_source, probing_windows, shingle_windows
-from tierlake.llm.source_search import AREAS, further_passages, probed_areas
-from tierlake.sources.workspace import WorkFolder, scratch
+from tierlake.llm.occurrences import shared_occurrences
+from tierlake.llm.rare_shingles import PROBES, SHARED, SHINGLE_FIELDS, probing_windows, shared_shingles, shingle_windows
+from tierlake.llm.source_search import AREAS, SURROUNDINGS, further_passages, probed_areas, surroundings
+from tierlake.sources.workspace import WorkFolder, scratch, short_lived_shuffles
 
 _MATCHES_AT_ONCE = 100_000
+# The hashes of about this much text are counted together.
+_SHARD_BYTES = 3 << 20
 # Each step of the search for near copies tries this many times more of a shingle's sources, until it has tried all.
 _WIDENING = 32
 _SEEKERS_PER_BUCKET = 256
 # About this much of a bucket's excerpts meets this much of its sources in one task.
-_TILE_EXCERPT_BYTES = 1 << 20
+_TILE_EXCERPT_BYTES = 2 << 20
 _TILE_SOURCE_BYTES = 3 << 20
+_SPANS = "begin int, end int, source_begin int, source_end int"
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -82,54 +87,34 @@ def _passages_by_document(docs: DataFrame, key: Column, settings: PassageSetting
     lot = F.pmod(F.xxhash64(document_key()), F.lit(2**30)) / 2**30
     with_lots = docs.select(key, F.col("text").cast("binary").alias("text"), lot.alias("lot"))
     texts = with_lots.drop("lot")
-    with scratch(docs.sparkSession, "compact-windows", compact=True) as work:
-        windows = sliced_udf(partial(compact_windows, settings=settings), WINDOWS)("text")
-        with scratch(docs.sparkSession, "matches", compact=True) as passing:
-            matches = _matches(texts.select("key", windows.alias("windows")), passing)
-            passages = _verified(matches, texts, work, settings)
-            crowded = passing.store(_with_settled(_crowded_regions(matches, settings), passages))
-            suspects = work.store(matching(with_lots, crowded))
-
-        passages = passages.union(_hidden_verbatim_copies(suspects, work, settings))
-        passages = _with_hidden_near_copies(suspects, passages, work, settings)
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _SHARD_BYTES)
+    with short_lived_shuffles(docs.sparkSession), scratch(docs.sparkSession, "compact-windows", compact=True) as work:
+        matched = _matched(texts, partial(compact_windows, settings=settings), n_shards, work, settings)
+        passages = _verified(matched, texts, work, settings)
+        crowded = work.store(_with_settled(matched.where(F.size("regions") > 0).drop("candidates"), passages))
+        suspects = work.store(matching(with_lots, crowded))
+
+        passages = passages.union(_hidden_verbatim_copies(suspects, n_shards, work, settings))
+        passages = _with_hidden_near_copies(suspects, passages, n_shards, work, settings)
         roles = passages.drop("source").union(passages.select("source", F.lit(None)))
         own, n_repeats = F.sort_array(F.collect_set("passage")), F.count_if(F.isnull("passage"))
         gathered = roles.groupBy("key").agg(own.alias("passages"), n_repeats.alias("n_repeats"))
         return WorkFolder(docs.sparkSession, "passages").store(gathered)
 
 
-def _matches(windows_by_document: DataFrame, work: WorkFolder, with_own: bool = True) -> DataFrame:
-    """For each document and ``source``: its windows whose min-hash that source has first, beside the source's.
-
-    ``with_own``, a document can be its own source. A match is ``crowded`` if a third window has its min-hash.
-    """
-    with scratch(windows_by_document.sparkSession, "windows", compact=True) as passing:
-        shared = _shared_windows(windows_by_document, passing, with_own)
-        window, earliest = F.struct("key", "first", "last", "end"), F.col("earliest")
-        groups = shared.groupBy("minhash").agg(F.min(window).alias("earliest"), F.count("*").alias("n"))
-        is_later = window != earliest if with_own else F.col("key") != earliest.key
-        later = shared.join(passing.store(groups.where("n > 1")), "minhash").where(is_later)
-
-        in_source = (earliest[name].alias(f"source_{name}") for name in ("first", "last", "end"))
-        match = F.struct("first", "last", "end", "function", *in_source, (F.col("n") > 2).alias("crowded"))
-        pairs = later.groupBy("key", earliest.key.alias("source"))
-        return work.store(pairs.agg(F.sort_array(F.collect_set(match)).alias("matches")))
-
-
-def _shared_windows(windows_by_document: DataFrame, work: WorkFolder, with_own: bool) -> DataFrame:
-    """A row for each window whose min-hash another document has too, or ``with_own`` its own, and for a few others."""
-    stored = work.store(windows_by_document)
-    counted = F.col("windows.minhash") if with_own else F.array_distinct("windows.minhash")
-    minhashes = stored.select(F.explode(counted).alias("minhash"))
-    repeated = work.store(minhashes.groupBy("minhash").count().where("count > 1").drop("count"))
-    return stored.select("key", F.inline("windows")).where(maybe_in(repeated, "minhash"))
+def _matched(
+    documents: DataFrame, windows: Callable, n_shards: int, work: WorkFolder, settings: PassageSettings
+) -> DataFrame:
+    """The :func:`matched_regions` of each document's ``windows``, among those of all documents."""
+    key, summary = dict(documents.dtypes)["key"], partial(matched_regions, settings=settings)
+    returns = f"candidates array<struct<source {key}, {_SPANS}>>, regions {REGIONS}, hidden {REGIONS}"
+    return shared_occurrences(documents, windows, WINDOW_FIELDS, summary, returns, n_shards, work)
 
 
-def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
+def _verified(matched: DataFrame, texts: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
     """``key``, ``source`` and each ``passage`` that is verified in the regions in which enough hashes agree."""
-    pairs = matches.where((F.col("key") != F.col("source")) & (F.size("matches") >= settings.min_agreeing))
-    found = _regions(F.col("matches"), settings.n_hashes, settings.min_agreeing)
-    regions = work.store(pairs.select("key", "source", F.inline(found)))
+    regions = work.store(matched.select("key", F.inline("candidates")))
 
     def excerpt(begin: str, end: str) -> Column:
         return F.col("text").substr(F.col(begin) + 1, F.col(end) - F.col(begin))
@@ -146,16 +131,18 @@ def _verified(matches: DataFrame, texts: DataFrame, work: WorkFolder, settings:
     return work.store(both.withColumn("alike", F.explode(alike)).select("key", "source", passage.alias("passage")))
 
 
-def _hidden_verbatim_copies(suspects: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
+def _hidden_verbatim_copies(
+    suspects: DataFrame, n_shards: int, work: WorkFolder, settings: PassageSettings
+) -> DataFrame:
     """The passages among the unsettled stretches whose verbatim copies may be ``hidden`` from one another."""
-    windows = sliced_udf(partial(verbatim_windows, settings=settings), WINDOWS)("text", "hidden", "settled")
-    stretches = suspects.where(F.size("hidden") > 0).select("key", windows.alias("windows"))
-    matches = _matches(stretches, work, with_own=False)
-    return _verified(matches, suspects.select("key", "text"), work, replace(settings, n_hashes=1, min_agreeing=1))
+    whole = replace(settings, n_hashes=1, min_agreeing=1)
+    stretches = suspects.where(F.size("hidden") > 0).select("key", "text", "hidden", "settled")
+    matched = _matched(stretches, partial(verbatim_windows, settings=whole), n_shards, work, whole)
+    return _verified(matched, suspects.select("key", "text"), work, whole)
 
 
 def _with_hidden_near_copies(
-    suspects: DataFrame, passages: DataFrame, work: WorkFolder, settings: PassageSettings
+    suspects: DataFrame, passages: DataFrame, n_shards: int, work: WorkFolder, settings: PassageSettings
 ) -> DataFrame:
     """The passages, and those whose source an earlier window has hidden.
 
@@ -163,10 +150,10 @@ def _with_hidden_near_copies(
     each shingle are tried first, so a large group of near copies is settled without meeting in all pairs. A document
     leaves the search only when it has nothing to look up or has met all sources.
     """
-    windows = sliced_udf(partial(shingle_windows, settings=settings), SHINGLES)("text", "regions", "settled")
-    shingles = work.store(suspects.select("key", "lot", F.length("text").alias("n_bytes"), windows.alias("windows")))
-    shared = work.store(_shared_shingles(shingles))
-    known = _known_shingles(shingles, shared, work, settings)
+    windows, summary = partial(shingle_windows, settings=settings), partial(shared_shingles, settings=settings)
+    stretches = suspects.select("key", "text", "regions", "settled")
+    shingles = shared_occurrences(stretches, windows, SHINGLE_FIELDS, summary, SHARED, n_shards, work)
+    known = work.store(shingles.select("key", "known").where(F.size("known") > 0))
     probes = sliced_udf(partial(probing_windows, settings=settings), PROBES)("text", "regions", "settled", "known")
 
     pending = matching(suspects.select("key", "text", "regions"), known)
@@ -183,28 +170,6 @@ def _with_hidden_near_copies(
         n_sources *= _WIDENING
 
 
-def _shared_shingles(shingles: DataFrame) -> DataFrame:
-    """The shingles that several documents have, with the ``earliest`` of those and their count ``n``."""
-    extremes = F.min("key").alias("earliest"), F.max("key").alias("latest")
-    groups = _holdings(shingles).groupBy("minhash").agg(*extremes, F.count("*").alias("n"))
-    return groups.where("earliest != latest").drop("latest")
-
-
-def _known_shingles(shingles: DataFrame, shared: DataFrame, work: WorkFolder, settings: PassageSettings) -> DataFrame:
-    """For each document that may have a hidden source, the shingles ``known`` from earlier ones."""
-    maybe_shared = maybe_in(shared, "minhash")
-
-    def known(windows: DataFrame, *fields: Column | str) -> DataFrame:
-        later = windows.where(maybe_shared).join(shared, "minhash").where("key != earliest")
-        return later.groupBy("key").agg(F.collect_list(F.struct("place", *fields)).alias("known"))
-
-    outlines = known(shingles.select("key", F.inline("windows")).where(F.col("state") != SETTLED), "state")
-    possible = sliced_udf(partial(may_have_source, settings=settings), "boolean", _MATCHES_AT_ONCE)("known")
-    seekers = work.store(outlines.where(possible).select("key"))
-    windows = shingles.where(maybe_in(seekers, "key")).select("key", F.inline("windows"))
-    return work.store(known(windows, "n", F.xxhash64("earliest").alias("home")))
-
-
 def _further_passages(
     probing: DataFrame,
     shingles: DataFrame,
@@ -232,27 +197,42 @@ def _further_passages(
     with scratch(spark, "tiles", compact=True) as passing:
         probed = probing.select("key", F.inline("windows")).withColumn("bucket", F.pmod("home", n_buckets))
         probed = passing.store(probed.groupBy("minhash", "n", "bucket").agg(F.max("key").alias("latest")))
-        holders = matching(_holdings(shingles), probed, "minhash").where("key < latest")
-        tried = holders.where(F.col("lot") * F.col("n") < n_sources).select("key", "bucket", "n_bytes")
-        tried, areas = passing.store(tried.distinct()), passing.store(areas)
-        sources = matching(suspects.select("key", "text", "regions", "lot"), tried).withColumnRenamed("key", "source")
+        sources, areas = _tried_sources(probed, shingles, suspects, n_sources, passing, settings), passing.store(areas)
 
         rows = areas.groupBy("bucket").agg(F.ceil(F.sum(F.length("excerpt")) / _TILE_EXCERPT_BYTES).alias("n_row"))
-        columns = tried.groupBy("bucket").agg(F.ceil(F.sum("n_bytes") / _TILE_SOURCE_BYTES).alias("n_column"))
+        columns = sources.groupBy("bucket").agg(F.ceil(F.sum("n_bytes") / _TILE_SOURCE_BYTES).alias("n_column"))
         grids = passing.store(rows.join(columns, "bucket"))
         tiles = _tiled(areas, grids, "key", "row", "column").cogroup(_tiled(sources, grids, "source", "column", "row"))
 
         def compare(areas, sources):
             return further_passages(areas, sources, n_sources, n_buckets, settings)
 
-        key, spans = dict(probing.dtypes)["key"], "begin int, end int, source_begin int, source_end int"
-        found = tiles.applyInArrow(compare, f"key {key}, source {key}, {spans}, similarity double")
+        key = dict(probing.dtypes)["key"]
+        found = tiles.applyInArrow(compare, f"key {key}, source {key}, {_SPANS}, similarity double")
         source_id = id_in(found, "source").alias("source_id")
         passage = F.struct("begin", "end", source_id, "source_begin", "source_end", "similarity").alias("passage")
         earliest = found.groupBy("key", "begin", "end").agg(F.min(F.struct("source", passage)).alias("earliest"))
         return work.store(earliest.select("key", "earliest.*"))
 
 
+def _tried_sources(
+    probed: DataFrame,
+    shingles: DataFrame,
+    suspects: DataFrame,
+    n_sources: int,
+    work: WorkFolder,
+    settings: PassageSettings,
+) -> DataFrame:
+    """The :func:`surroundings` of the probed shingles that a ``source`` is tried for, in each of their buckets."""
+    holders = matching(shingles.select("key", F.inline("shared")), probed, "minhash").where("key < latest")
+    tried = holders.join(suspects.select("key", "lot").distinct(), "key").where(F.col("lot") * F.col("n") < n_sources)
+    held, buckets = F.collect_list(F.struct("place", "reach")), F.collect_set("bucket")
+    tried = work.store(tried.groupBy("key").agg(held.alias("held"), buckets.alias("buckets")))
+    needed = sliced_udf(partial(surroundings, settings=settings), SURROUNDINGS)("text", "regions", "held")
+    sources = matching(suspects, tried).select(F.col("key").alias("source"), "lot", "buckets", needed.alias("needed"))
+    return work.store(sources).select("source", "lot", "needed.*", F.explode("buckets").alias("bucket"))
+
+
 def _tiled(side: DataFrame, grids: DataFrame, key: str, own: str, across: str) -> GroupedData:
     """Each document in one of its bucket's ``own`` lines of tiles, and there in every tile ``across``."""
     line, tiles = F.pmod(F.xxhash64(key), f"n_{own}"), F.explode(F.sequence(F.lit(0), F.col(f"n_{across}") - 1))
@@ -260,28 +240,5 @@ def _tiled(side: DataFrame, grids: DataFrame, key: str, own: str, across: str) -
     return placed.drop("n_row", "n_column").groupBy("bucket", "row", "column")
 
 
-def _holdings(shingles: DataFrame) -> DataFrame:
-    return shingles.select("key", "lot", "n_bytes", F.explode("windows.minhash").alias("minhash"))
-
-
-def _crowded_regions(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's ``regions`` whose stretches are in crowded matches, and those where copies may be ``hidden``.
-
-    Verbatim copies are matched with the first of them unless it is the earliest under too few hash functions. Under
-    all the others, each copy's window is then a crowded match.
-    """
-    matched = matches.select("key", F.explode("matches").alias("match")).where("match.crowded")
-    from_any_source = F.col("match").withField("source_first", F.lit(0))
-    crowded = matched.groupBy("key").agg(F.sort_array(F.collect_list(from_any_source)).alias("matches"))
-    regions = _regions(F.col("matches"), settings.n_hashes, 1)
-    hidden = _regions(F.col("matches"), settings.n_hashes, settings.n_hashes - settings.min_agreeing + 1)
-    return crowded.select("key", regions.alias("regions"), hidden.alias("hidden"))
-
-
 def _with_settled(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return documents.join(passages.groupBy("key").agg(F.collect_list("passage").alias("settled")), "key", "left")
-
-
-def _regions(matches: Column, n_hashes: int, min_agreeing: int) -> Column:
-    kernel = partial(agreeing_regions, n_hashes=n_hashes, min_agreeing=min_agreeing)
-    return sliced_udf(kernel, REGIONS, _MATCHES_AT_ONCE)(matches)

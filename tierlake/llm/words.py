@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Container
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,10 @@ _SPACE = ord(" ")
 # The seed of Spark's xxhash64, so that SQL gets the same hashes.
 _SEED = 42
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# XXH64's constants, and the length from which it works in stripes.
+_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_STRIPE = 32
 
 
 def _folding(separators: Container[int]) -> bytes:
@@ -55,6 +60,12 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @cached_property
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """``begins`` and ``ends`` with the text's number in the high half, so that both rise throughout."""
+        text = np.repeat(np.arange(len(self.counts)) << 32, self.counts)
+        return text | self.begins, text | self.ends
+
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.joined)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.begins), buffers)
@@ -73,11 +84,56 @@ class Words:
 
     def rolling_shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`shingles`, by a much faster polynomial over the hashes of words. A shorter text has none."""
-        encoded = self.to_arrow().dictionary_encode()
-        vocabulary = np.fromiter(map(xxhash.xxh64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
-        of_word, counts = vocabulary[encoded.indices.to_numpy()], (self.counts - size + 1).clip(0)
-        firsts = ranges(self.bounds[:-1], counts)
-        hashes = np.zeros(len(firsts), np.uint64)
+        counts = (self.counts - size + 1).clip(0)
+        return _rolled(self._word_hashes(slice(None)), size)[ranges(self.bounds[:-1], counts)], offsets_of(counts)
+
+    def rolling_shingles_at(self, firsts: np.ndarray, size: int) -> np.ndarray:
+        """Those hashes of :meth:`rolling_shingles` that begin at the given words. No other words are hashed."""
+        needed = np.zeros(len(self.begins), bool)
         for place in range(size):
-            hashes = hashes * _MULTIPLIER + of_word[place:][firsts]
-        return hashes, offsets_of(counts)
+            needed[place:][firsts] = True
+        words = np.flatnonzero(needed)
+        return _rolled(self._word_hashes(words), size)[np.searchsorted(words, firsts)]
+
+    def _word_hashes(self, words: np.ndarray | slice) -> np.ndarray:
+        """Unseeded XXH64 of each word with its space. All short words of one length are hashed at once."""
+        starts, stops = self.offsets[:-1][words], self.offsets[1:][words]
+        sizes = np.minimum(stops - starts, _STRIPE).astype(np.uint8)
+        limits = np.bincount(sizes, minlength=_STRIPE).cumsum()[:_STRIPE]
+        *short, long = np.split(np.argsort(sizes, kind="stable"), limits)
+        hashes = np.empty(len(sizes), np.uint64)
+        for size, alike in enumerate(short):
+            if len(alike):
+                hashes[alike] = _short_hashes(self.joined, starts[alike], size)
+        spans = zip(starts[long].data, stops[long].data)
+        hashes[long] = np.fromiter((xxhash.xxh64_intdigest(self.joined[begin:end]) for begin, end in spans), np.uint64)
+        return hashes
+
+
+def _rolled(of_word: np.ndarray, size: int) -> np.ndarray:
+    hashes = of_word[: max(0, len(of_word) - size + 1)].copy()
+    for place in range(1, size):
+        hashes *= _MULTIPLIER
+        hashes += of_word[place : place + len(hashes)]
+    return hashes
+
+
+def _short_hashes(data: bytes, starts: np.ndarray, size: int) -> np.ndarray:
+    """Unseeded XXH64 of the ``size`` bytes from each start, which are fewer than a stripe."""
+
+    def read(at: int, width: int) -> np.ndarray:
+        return np.ndarray(len(data) - at - width + 1, f"<u{width}", data, at, (1,))[starts].astype(np.uint64)
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 64 - bits
+
+    hashes = np.full(len(starts), _P5 + size, np.uint64)
+    for at in range(0, size - 7, 8):
+        hashes = rotated(hashes ^ rotated(read(at, 8) * _P2, 31) * _P1, 27) * _P1 + _P4
+    if size & 4:
+        hashes = rotated(hashes ^ read(size & ~7, 4) * _P1, 23) * _P2 + _P3
+    for at in range(size & ~3, size):
+        hashes = rotated(hashes ^ read(at, 1) * _P5, 11) * _P1
+    hashes = (hashes ^ hashes >> 33) * _P2
+    hashes = (hashes ^ hashes >> 29) * _P3
+    return hashes ^ hashes >> 32

@@ -50,7 +50,7 @@ def build_session(
 def tune(spark: SparkSession) -> SparkSession:
     """Suit a session to skewed data and wide rows, wherever its owner has not chosen a setting.
 
-    Jobs never change a session's settings themselves, and their results depend on none of these.
+    Jobs leave a session's settings as they found them, and their results depend on none of these.
     """
     tuning, context = dict(TUNING), spark.sparkContext
     if context.master.startswith("local"):

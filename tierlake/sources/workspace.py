@@ -18,6 +18,7 @@ from tierlake.sources import files
 from tierlake.sources.measuring import measuring
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Version 2 pages hold numbers as differences, which suits rising offsets. Hashes gain nothing from a dictionary.
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -80,6 +81,22 @@ def scratch(spark: SparkSession, label: str, compact: bool = False) -> Iterator[
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark drops a query's shuffle files when it ends, unless the session's owner chose otherwise.
+
+    That suits steps whose results are stored. Their shuffles would pile up until the driver collects its garbage.
+    """
+    undecided = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if undecided:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tierlake-")
